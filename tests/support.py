@@ -7,7 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-from tillhouse.tables import DELIVERIES, STAGING
+from tillhouse.tables import DELIVERIES, STAGING, Table
 
 LOAD_TIME = datetime(2030, 1, 1)
 
@@ -41,6 +41,7 @@ BASE_LINE = {
 }
 
 _ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
@@ -65,6 +66,10 @@ def frame(spark, table, rows):
     return spark.createDataFrame(arrow_table(table, rows), table.ddl)
 
 
+def table_of(spark, ddl, rows):
+    return frame(spark, Table("rows", ddl), rows)
+
+
 def lines_frame(spark, rows):
     return frame(spark, STAGING, rows)
 
@@ -86,6 +91,15 @@ def duckdb_over(data_dir):
     return connection
 
 
+def connected_groups(links):
+    """The sets of nodes that links connect, by merging sets one link at a time."""
+    group_of = {}
+    for ends in links:
+        merged = frozenset().union(*(group_of.get(node, {node}) for node in ends))
+        group_of |= dict.fromkeys(merged, merged)
+    return set(group_of.values())
+
+
 def assert_same_rows(actual, expected):
     """Compare two bags of rows, allowing floating-point numbers to differ by summation order."""
     actual = rows_of(actual) if hasattr(actual, "collect") else actual

@@ -73,15 +73,14 @@ class SnowflakeLoader:
         clients, salesmen = concurrently(self._load.spark, self.clients, self.salesmen)
         return self.insert_if_absent(SALES, snowflake.build_sales(self._lines, clients, salesmen))
 
-    def sale_items(self, replace: bool = False) -> DataFrame:
-        """Load all eight tables. Sale items have no key, so they are either all appended or all replaced."""
+    def sale_items(self) -> DataFrame:
+        """Load all eight tables. Sale items have no key, so every usable line adds one."""
         self._load.create(*SNOWFLAKE)
         had_sales = self._load.was_written(SALES)
         sales, items = concurrently(self._load.spark, self.sales, self.items)
         rows = snowflake.build_sale_items(self._lines, self._rivals(SALES) if had_sales else sales, items)
         # Sorted within each task, so that a rerun numbers the same rows alike.
-        numbered = self._numbered(SALE_ITEMS, rows.sortWithinPartitions(rows.columns))
-        (self._load.replace if replace else self._load.append)(SALE_ITEMS, numbered)
+        self._load.append(SALE_ITEMS, self._numbered(SALE_ITEMS, rows.sortWithinPartitions(rows.columns)))
         return self._load.read(SALE_ITEMS)
 
     def insert_if_absent(self, table: Table, offered: DataFrame) -> DataFrame:
@@ -135,10 +134,9 @@ def normalize(load: Load, lines: DataFrame, also_count: Sequence[Table] = ()) ->
     Returns ``row_count`` and ``violations`` for each ``table_name`` either way. Sale items are rebuilt
     and the other tables only gain what is absent, so a rerun leaves the same rows.
     """
+    load.drop(SALE_ITEMS)
     loader = SnowflakeLoader(load, lines)
-    _, broken = concurrently(
-        load.spark, lambda: loader.sale_items(replace=True), snowflake.violations(lines).collect
-    )
+    _, broken = concurrently(load.spark, loader.sale_items, snowflake.violations(lines).collect)
     if broken:
         load.abandon()
     violations = F.lit(0).cast("bigint")
