@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_revenue
-from tillhouse.jobs.marts import add_to_rollup, rebuild_marts
+from tillhouse.jobs.marts import add_to_rollup, extend_marts
 from tillhouse.jobs.updates import months_in
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
 from tillhouse.plans.deliveries import judge_deliveries, latest_versions
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import concurrently, materialize, sized
 from tillhouse.sources.warehouse import Load, Snapshot, Warehouse
 from tillhouse.tables import (
     DATE_PURCHASES_BY_GENDER,
@@ -65,12 +65,12 @@ def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 
 def catch_up_marts(warehouse: Warehouse, load_time: datetime) -> None:
-    """The second step of a nightly run: rebuild the marts if a staged delivery is missing from them."""
+    """The second step of a nightly run: add the staged deliveries that the marts still lack."""
     with warehouse.load() as load:
         missing = _pending(load, _finished(load, STAGED), IN_MARTS)
         if not missing.isEmpty():
-            rebuild = partial(rebuild_marts, load, load.read(DELIVERED_STAGING), load_time, DELIVERED_PURCHASES)
-            concurrently(load.spark, rebuild, partial(_record, load, missing, IN_MARTS))
+            extend = partial(extend_marts, load, load_time, by_delivery=True)
+            concurrently(load.spark, extend, partial(_record, load, missing, IN_MARTS))
 
 
 def nightly_run(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime) -> DataFrame:
@@ -123,7 +123,7 @@ def upsert_corrected_lines(warehouse: Warehouse, deliveries: DataFrame) -> DataF
     with warehouse.load() as load:
         new = _pending(load, deliveries, CORRECTED)
         stored = load.read(CURRENT_LINES).select("id", "date_")
-        outdated = lookup(stored, new.select("id").distinct(), ["id"], "left_semi")
+        outdated = lookup(stored, sized(new.select("id").distinct()), ["id"], "left_semi")
         months = months_in(outdated.union(new.select("id", "date_")), "date_")
         if months:
             rows = latest_versions(load.read(CURRENT_LINES, months), new)

@@ -37,6 +37,8 @@ from tillhouse.tables import (
 
 OVERLONG_GENDER_LINES = Table("overlong_gender_lines", LINE_DDL)
 
+_IDS_SEEN = "ids seen up to version"
+
 
 class SnowflakeLoader:
     """Adds what some lines bring to the normalized tables of a load.
@@ -87,10 +89,10 @@ class SnowflakeLoader:
         """Give ids to the offered rows whose key is not stored and append them. Return the whole table."""
         if self._load.was_written(table):
             offered = absent_rows(offered, self._rivals(table), snowflake.identity(table))
-        if table != SALES:
-            # Dimension ids ascend with the business key, so the variant with the lowest ids is well defined.
-            offered = offered.orderBy([F.asc_nulls_last(name) for name in offered.columns])
-        self._load.append(table, self._numbered(table, offered))
+        # Ids ascend with the key, so "the variant with the lowest ids" does not depend on the input's layout.
+        # Sales are in time order first, which keeps each task from writing a file for every month.
+        order = [F.asc_nulls_last(name) for name in (table.month_of, *offered.columns) if name]
+        self._load.append(table, self._numbered(table, offered.orderBy(order)))
         return self._load.read(table)
 
     def _numbered(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -105,17 +107,25 @@ class SnowflakeLoader:
         return months_in(self._lines, "date_")
 
 
-def _first_free_ids(snapshot: Snapshot) -> dict[str, int]:
-    """For each id column, a value above all that are stored or pointed to, so no new row adopts an orphan."""
-    first_free = {table.id_column: 1 for table in SNOWFLAKE}
+def _first_free_ids(load: Load) -> dict[str, int]:
+    """For each id column, a value above all that are stored or pointed to, so no new row adopts an orphan.
+
+    Each load notes the highest values that it found, and the next one scans only the rows written since.
+    """
+    id_columns = [table.id_column for table in SNOWFLAKE]
+    highest = {name: load.marks.get(f"highest {name}", 0) for name in id_columns}
     maxima = []
-    for table in filter(snapshot.was_written, SNOWFLAKE):
-        ids = [name for name in table.columns if name in first_free]
-        highest = snapshot.read(table).agg(*(F.max(name).alias(name) for name in ids))
-        maxima.append(highest.unpivot([], ids, "id_column", "highest"))
-    for id_column, highest in union_all(maxima).dropna().collect() if maxima else []:
-        first_free[id_column] = max(first_free[id_column], highest + 1)
-    return first_free
+    for table in filter(load.was_written, SNOWFLAKE):
+        ids = [name for name in table.columns if name in id_columns]
+        unseen = load.read_since(table, load.marks.get(_IDS_SEEN, 0))
+        maxima.append(unseen.agg(*(F.max(name).alias(name) for name in ids)).unpivot([], ids, "name", "value"))
+    if maxima:
+        for name, value in union_all(maxima).dropna().collect():
+            highest[name] = load.marks[f"highest {name}"] = max(highest[name], value)
+        load.marks[_IDS_SEEN] = load.version
+    if not load.was_written(SALE_ITEMS):
+        highest[SALE_ITEMS.id_column] = 0
+    return {name: value + 1 for name, value in highest.items()}
 
 
 def require_constraints(lines: DataFrame) -> None:

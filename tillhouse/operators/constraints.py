@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present, is_overlong
 from tillhouse.operators.joins import lookup
+from tillhouse.session import sized
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
@@ -18,7 +19,7 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], id_column: str) -> DataF
     """
     keyed = rows.where(all_present(*key))
     counted = keyed.groupBy(*key).agg(F.min(id_column).alias("first_id"), F.count("*").alias("copies"))
-    return lookup(keyed, counted.where(F.col("copies") > 1), key)
+    return lookup(keyed, sized(counted.where(F.col("copies") > 1)), key)
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, id_column: str) -> DataFrame:

@@ -8,8 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
-from tillhouse.sources.files import input_fits
+from tillhouse.session import fits_broadcast, shuffle_partitions
 
 # Keys on a smaller share of the rows than this are left to adaptive skew-join splitting.
 _LOWEST_HOT_SHARE = 0.001
@@ -55,7 +54,7 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(on)
-    if not input_fits(table, "spark.sql.autoBroadcastJoinThreshold"):
+    if not fits_broadcast(table):
         rows, table = _salted(rows, table, on, (hot or HotKeys(rows, on)).hashes)
         keys.append("_salt")
     renamed = {key: f"_table_{key}" for key in keys}

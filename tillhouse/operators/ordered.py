@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.session import materialize
+from tillhouse.session import materialize, sized
 
 
 def running_totals(
@@ -57,7 +57,7 @@ def latest_before(probes: DataFrame, events: DataFrame, by: Sequence[str], time:
     are merged into one timeline per key, along which the latest event is carried forward.
     """
     moment = [*by, time]
-    relevant = lookup(events.select(*moment, value), probes.select(*by).distinct(), by, "left_semi")
+    relevant = lookup(events.select(*moment, value), sized(probes.select(*by).distinct()), by, "left_semi")
     timeline = (
         relevant.select(*moment, F.struct(time, value).alias("event"))
         .unionByName(probes.select(*moment, F.lit(True).alias("probed")), allowMissingColumns=True)

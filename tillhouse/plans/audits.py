@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import PLACEHOLDER, all_present, null_if_empty
+from tillhouse.functions.cleaning import PLACEHOLDER, null_if_empty
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.functions.times import EPOCH, wall_clock
 from tillhouse.operators import constraints
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.plans import snowflake
+from tillhouse.session import sized
 from tillhouse.tables import BRANCHES, FOREIGN_KEYS, UNIQUELY_KEYED, TableReader
 
 # Each stand-in for a missing value: the column type it occurs in, and how to recognize it.
@@ -114,7 +115,8 @@ def ambiguous_salesmen(lines: DataFrame, salesmen: DataFrame, branches: DataFram
 def contradicted_branches(branches: DataFrame, lines: DataFrame) -> DataFrame:
     """Add ``differing_lines`` to each store: the lines with its number but another description."""
     described = BRANCHES.columns[1:]
-    variants = snowflake.branch_descriptions(lines).groupBy(*described).agg(F.count("*").alias("agreeing"))
+    variants = snowflake.branch_descriptions(lines).groupBy(*described)
+    variants = sized(variants.agg(F.count("*").alias("agreeing")))
     totals = variants.groupBy("branch_nr").agg(F.sum("agreeing").alias("offered"))
     counted = lookup(branches, variants, described, "left", null_safe=described)
     counted = lookup(counted, totals, ["branch_nr"], "left", hot=HotKeys(branches, ["branch_nr"]))

@@ -15,7 +15,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.ordered import exact_quantiles
 from tillhouse.plans.marts import finite_purchases
-from tillhouse.session import materialize
+from tillhouse.session import materialize, sized
 from tillhouse.tables import RECEIPT
 
 _SCORE_LEVELS = 5
@@ -80,5 +80,5 @@ def _links_to_smallest(coded: DataFrame, shared: list[str]) -> DataFrame:
     keyed = coded.where(all_present(*shared))
     codes = keyed.select(*shared, "clientcode").distinct()
     smallest = codes.groupBy(*shared).agg(F.min("clientcode").alias("smallest"), F.count("*").alias("codes"))
-    links = lookup(codes, smallest.where(F.col("codes") > 1), shared, hot=HotKeys(keyed, shared))
+    links = lookup(codes, sized(smallest.where(F.col("codes") > 1)), shared, hot=HotKeys(keyed, shared))
     return links.select("clientcode", "smallest")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.constraints import overlong_values
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.plans import snowflake
+from tillhouse.session import sized
 from tillhouse.tables import GENDER_LENGTH
 
 # A nightly delivery brings the day before, so only lines older than this many days are late.
@@ -75,9 +77,10 @@ def latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     without an id never conflict. Only the rows of delivered ids are compared; the rest pass through.
     """
     identified = delivered.where(F.isnotnull("id"))
-    ids = identified.select("id").distinct()
-    contenders = lookup(stored, ids, ["id"], "left_semi").unionByName(identified)
+    ids = sized(identified.select("id").distinct())
+    hot = HotKeys(stored, ["id"])
+    contenders = sized(lookup(stored, ids, ["id"], "left_semi", hot=hot).unionByName(identified).distinct())
     latest = contenders.groupBy("id").agg(F.max("delivered_at").alias("delivered_at"))
     winners = lookup(contenders, latest, ["id", "delivered_at"], "left_semi", null_safe=["delivered_at"])
-    uncontested = lookup(stored, ids, ["id"], "left_anti").unionByName(delivered.where(F.isnull("id")))
-    return uncontested.unionByName(winners.distinct())
+    uncontested = lookup(stored, ids, ["id"], "left_anti", hot=hot)
+    return union_all([uncontested, winners, delivered.where(F.isnull("id"))])

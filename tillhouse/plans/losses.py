@@ -13,6 +13,7 @@ from tillhouse.functions.times import wall_clock
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.plans import snowflake
 from tillhouse.plans.marts import is_purchase
+from tillhouse.session import sized
 from tillhouse.tables import RECEIPT
 
 _ITEM_FAULTS = ("no_name", "no_price", "no_brand", "no_category")
@@ -30,7 +31,7 @@ def lost_items(lines: DataFrame) -> DataFrame:
     ).count()
 
     coded = lines.where(snowflake.describes_brand() & (F.col("brandcode") != ""))
-    brands = coded.select("brandcode").distinct().withColumn("no_brand", F.lit(False))
+    brands = sized(coded.select("brandcode").distinct()).withColumn("no_brand", F.lit(False))
     variants = lookup(variants, brands, ["brandcode"], "left", hot=HotKeys(sold, ["brandcode"]))
     items = variants.fillna({"no_brand": True}).groupBy("itemcode")
     counted = items.agg(
@@ -43,14 +44,13 @@ def lost_items(lines: DataFrame) -> DataFrame:
 
 def lost_receipts(lines: DataFrame) -> DataFrame:
     """The receipts of which no line has both a client and a seller that get loaded."""
-    branches = lines.where(snowflake.describes_branch()).select("branchnr").distinct()
-    posts = lines.select("salesman", "branchnr").distinct()
-    posts = lookup(posts, branches, ["branchnr"], hot=HotKeys(lines, ["branchnr"]))
+    posts = sized(lines.select("salesman", "branchnr", snowflake.describes_branch().alias("whole")).distinct())
+    posts = lookup(posts, posts.where("whole").select("branchnr").distinct(), ["branchnr"])
     loaded = {"salesman": posts, "clientcode": lines.where(snowflake.describes_client())}
 
     headers = lines.where(all_present(*RECEIPT)).select(*RECEIPT, *loaded).distinct()
     for key, source in loaded.items():
-        known = source.select(key).distinct().withColumn(f"known_{key}", F.lit(True))
+        known = sized(source.select(key).distinct()).withColumn(f"known_{key}", F.lit(True))
         headers = lookup(headers, known, [key], "left", hot=HotKeys(lines, [key]))
     complete = all_present("known_salesman", "known_clientcode")
     receipts = headers.groupBy(*RECEIPT).agg(F.bool_or(complete).alias("loaded"))
@@ -78,8 +78,8 @@ def reconcile_marts_with_sale_items(lines: DataFrame, load_time: datetime) -> Da
 def _with_loss_reason(lines: DataFrame, keep: list[str]) -> DataFrame:
     """Lines are joined to the lost receipts and items, which are far fewer than the loaded ones."""
     judged = lines.select(*keep, *RECEIPT, "itemcode", snowflake.has_measures().alias("measured"))
-    receipts = lost_receipts(lines).withColumn("receipt_lost", F.lit(True))
-    items = lost_items(lines).select("itemcode", F.lit(True).alias("item_lost"))
+    receipts = sized(lost_receipts(lines)).withColumn("receipt_lost", F.lit(True))
+    items = sized(lost_items(lines).select("itemcode")).withColumn("item_lost", F.lit(True))
     judged = lookup(judged, receipts, RECEIPT, "left")
     judged = lookup(judged, items, ["itemcode"], "left", hot=HotKeys(lines, ["itemcode"]))
     reason = (

@@ -12,6 +12,7 @@ from tillhouse.functions.measures import is_finite, is_positive
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import one_per_key
 from tillhouse.operators.ordered import exact_quantiles, latest_before
+from tillhouse.session import sized
 
 
 def catalog_price_drift(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def catalog_price_drift(lines: DataFrame, items: DataFrame) -> DataFrame:
 
 def median_prices(lines: DataFrame) -> DataFrame:
     """The exact ``median_price`` of each ``itemcode``, over its lines with a price above 0."""
-    return exact_quantiles(_priced(lines), ["itemcode"], "price", {"median_price": Fraction(1, 2)})
+    return sized(exact_quantiles(_priced(lines), ["itemcode"], "price", {"median_price": Fraction(1, 2)}))
 
 
 def price_outliers(lines: DataFrame, factor: float = 4) -> DataFrame:
@@ -77,7 +78,7 @@ def match_returns(lines: DataFrame) -> DataFrame:
     finite = is_finite(F.col("amount")) & is_finite(F.col("price"))
     usable = lines.where(all_present("clientcode", "itemcode", "date_") & finite)
     usable = usable.select("id", "clientcode", "itemcode", "date_", "amount", "price")
-    returns, purchases = usable.where(F.col("amount") < 0), usable.where(F.col("amount") > 0)
+    returns, purchases = sized(usable.where(F.col("amount") < 0)), usable.where(F.col("amount") > 0)
     return latest_before(returns, purchases, ["clientcode", "itemcode"], "date_", "price").select(
         "id",
         "clientcode",

@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.sources.files import ScratchFolder
+from tillhouse.sources.files import ScratchFolder, input_fits
 
 T = TypeVar("T")
 
@@ -60,6 +60,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _copy(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
 
 
+def sized(summary: DataFrame) -> DataFrame:
+    """Prepare a summary of a large table for a join, by letting the planner see how small it came out.
+
+    Otherwise Spark finds out that it can be broadcast only after it has shuffled the other side.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    return input_fits(rows, "spark.sql.autoBroadcastJoinThreshold")
+
+
 @contextmanager
 def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but read by the given session and removed as soon as the block ends."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +11,9 @@ class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        path = self._jvm.org.apache.hadoop.fs.Path(str(location))
-        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        path = self._hadoop_path(str(location))
+        self._fs = path.getFileSystem(_hadoop_settings(spark))
         self._root = self._fs.makeQualified(path)
         self.uri = self._root.toString()
 
@@ -29,6 +28,11 @@ class Folder:
         matches = self._glob(subfolder, pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def empty_files(self) -> list[str]:
+        """The names of the visible files that have no bytes."""
+        listing = self._fs.globStatus(self._path("[^._]*")) or []
+        return [status.getPath().getName() for status in listing if not status.getLen() and status.isFile()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:
@@ -50,7 +54,7 @@ class Folder:
         return self._fs.globStatus(self._path(f"{subfolder}/{pattern}")) or []
 
     def _path(self, name: str):
-        return self._jvm.org.apache.hadoop.fs.Path(f"{self.uri}/{name}")
+        return self._hadoop_path(f"{self.uri}/{name}")
 
 
 class ScratchFolder(Folder):
@@ -77,29 +81,25 @@ def watch(
     return reader.load(folder)
 
 
-def input_sizes(rows: DataFrame) -> Iterator[tuple[str, int]]:
-    """The URI and the size in bytes of each file behind ``rows``, looked up one at a time."""
-    spark = rows.sparkSession
-    hadoop_path, java_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
-    settings = spark._jsc.hadoopConfiguration()
-    for uri in rows.inputFiles():
-        path = hadoop_path(java_uri(uri))
-        yield uri, path.getFileSystem(settings).getFileStatus(path).getLen()
-
-
 def input_fits(rows: DataFrame, size_setting: str) -> bool:
     """Whether ``rows`` come from files that together stay within the size that a Spark setting gives.
 
     Rows that come from no file are of unknown size, and so do not fit.
     """
-    spark = rows.sparkSession
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
     limit = spark.conf.get(size_setting)
     if limit.startswith("-"):
         return False
-    allowed = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
+    allowed = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
+    hadoop_path, java_uri, settings = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI, _hadoop_settings(spark)
     total = 0
-    for _, size in input_sizes(rows):
-        total += size
+    for uri in rows.inputFiles():
+        path = hadoop_path(java_uri(uri))
+        total += path.getFileSystem(settings).getFileStatus(path).getLen()
         if total > allowed:
             return False
     return total > 0
+
+
+def _hadoop_settings(spark: SparkSession):
+    return spark._jsc.hadoopConfiguration()

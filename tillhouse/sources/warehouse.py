@@ -3,8 +3,8 @@
 A job writes its rows into fresh folders that no reader looks at, checks them, and then publishes one
 small file that lists the folders of every table::
 
-    <root>/temp_data/5f0c.../part-*.parquet
-    <root>/purchases/91ab.../yyyymm=202401/part-*.parquet
+    <root>/temp_data/load6-5f0c.../part-*.parquet
+    <root>/purchases/load7-91ab.../yyyymm=202401/part-*.parquet
     <root>/_published/000000007.json
 
 So a load of nine tables appears at once or not at all, a job that dies leaves no trace in any table, and a
@@ -56,6 +56,7 @@ class Snapshot:
     """One consistent state of all tables. Later loads do not affect it.
 
     Attributes:
+        version: the number of loads published so far.
         marks: small notes that jobs publish together with their rows, such as the last batch applied.
     """
 
@@ -81,6 +82,11 @@ class Snapshot:
         folders = self._folders.get(table.name, [])
         return self._read(table, [folder for folder in folders if _in_months(folder, months)])
 
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The table's rows that were written after an earlier version of the warehouse."""
+        folders = self._folders.get(table.name, [])
+        return self._read(table, [folder for folder in folders if _version(folder) > version])
+
     def months(self, table: Table) -> set[int]:
         """The months that a table stored by month has rows of."""
         return {_month(folder) for folder in self._folders.get(table.name, [])}
@@ -124,6 +130,7 @@ class Load(Snapshot):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
+        self.next_version = self.version + 1
         self._listing_at_start = self._listing()
         self._abandoned = False
 
@@ -138,7 +145,7 @@ class Load(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name and ignoring others. Return the added rows as written."""
         self.create(table)
-        write = f"{table.name}/{uuid.uuid4().hex}"
+        write = f"{table.name}/load{self.next_version}-{uuid.uuid4().hex}"
         writer = _arrange(table, rows).write
         writer.parquet(f"{self._folder.uri}/{write}", partitionBy=_MONTH if table.month_of else None)
         folders = self._month_folders(write) if table.month_of else [write]
@@ -165,13 +172,17 @@ class Load(Snapshot):
         listing = self._listing()
         if self._abandoned or listing == self._listing_at_start:
             return
-        if not self._folder.create_text(f"{_PUBLISHED}/{self.version + 1:09d}.json", listing):
+        if not self._folder.create_text(f"{_PUBLISHED}/{self.next_version:09d}.json", listing):
             raise ConcurrentLoad(f"{self._folder.uri} was changed by another load; nothing was published")
 
     def _listing(self) -> str:
         return json.dumps({"types": self._types, "folders": self._folders, "marks": self.marks}, indent=1)
 
 
+def _version(folder: str) -> int:
+    return int(folder.partition("/load")[2].partition("-")[0])
+
+
 def _month(folder: str) -> int:
     return int(folder.rpartition(f"/{_MONTH}=")[2])
 

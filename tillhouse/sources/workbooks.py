@@ -6,7 +6,7 @@ import sys
 import uuid
 from collections.abc import Iterator
 from itertools import islice
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.sources import xlsx
-from tillhouse.sources.files import Folder, input_fits, input_sizes, watch
+from tillhouse.sources.files import Folder, input_fits, watch
 from tillhouse.tables import LINE_COLUMNS, SHEET_ROWS
 
 # The code that runs inside tasks travels with them, so executors need not have the package installed.
@@ -32,8 +32,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
     As everywhere in Spark, names that start with '.' or '_' are hidden: upload under one, then rename.
     """
-    scan = spark.read.format("binaryFile").load(folder)
-    return _named(scan).unionByName(_empty_files(scan))
+    return _named(spark.read.format("binaryFile").load(folder)).unionByName(empty_files(spark, folder))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -43,19 +42,14 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files of no bytes in a folder. Spark's scans pass over them, yet they are uploads that failed."""
-    return _empty_files(spark.read.format("binaryFile").load(folder))
+    names = pa.array(Folder(spark, folder).empty_files(), pa.string())
+    return spark.createDataFrame(pa.table({"file_name": names, "file_bytes": pa.repeat(b"", len(names))}))
 
 
 def _named(scan: DataFrame) -> DataFrame:
     return scan.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    names = [unquote(uri.rpartition("/")[2]) for uri, size in input_sizes(scan) if size == 0]
-    files = {"file_name": pa.array(names, pa.string()), "file_bytes": pa.repeat(b"", len(names))}
-    return scan.sparkSession.createDataFrame(pa.table(files))
-
-
 def unpack(files: DataFrame) -> DataFrame:
     """The first sheet of each workbook as cell text, bound to the 26 line columns by position.
 

@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.jobs.marts import extend_marts, marts_are_current, rebuild_marts
+from tillhouse.jobs.marts import extend_marts
 from tillhouse.jobs.snowflake import merge_lines
 from tillhouse.jobs.workbooks import WORKBOOK_CHECKS, report_checks, stage_valid_rows
 from tillhouse.operators.keys import absent_rows
@@ -15,7 +15,6 @@ from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Load
 from tillhouse.sources.workbooks import empty_files, stream_files, unpack
 from tillhouse.streaming.sink import StreamJob
-from tillhouse.tables import STAGING
 
 
 def ingest_workbooks(
@@ -35,10 +34,8 @@ def ingest_workbooks(
         report_checks(load, unpacked.unionByName(unreported, allowMissingColumns=True))
 
     def ingest(load: Load, unpacked: DataFrame) -> None:
-        current = marts_are_current(load)
         new_lines = stage_valid_rows(load, unpacked)
-        refresh, lines = (extend_marts, new_lines) if current else (rebuild_marts, load.read(STAGING))
-        refresh_marts = partial(refresh, load, lines, load_time or datetime.now())
+        refresh_marts = partial(extend_marts, load, load_time or datetime.now())
         concurrently(spark, partial(merge_lines, load, new_lines), refresh_marts)
 
     def apply(load: Load, unpacked: DataFrame) -> None:
