@@ -11,7 +11,7 @@ from tillhouse.errors import ConcurrentLoad, SchemaMismatch
 from tillhouse.jobs.updates import upsert
 from tillhouse.session import materialize, temporary_copy
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import PURCHASES, Table
+from tillhouse.tables import PURCHASES_BY_TIME, Table
 
 NOTES = Table("notes", "n bigint, text string")
 COPIES = Table("copies", NOTES.ddl)
@@ -97,7 +97,7 @@ def test_sorted_files_do_not_overlap_and_share_a_hot_time(strained, tmp_path):
         F.timestamp_add("minute", minutes, F.lit("2024-01-01").cast("timestamp_ntz")).alias("timestamp"),
     )
     with Warehouse(strained, str(tmp_path)).load() as load:
-        written = load.replace(PURCHASES, purchases)
+        written = load.replace(PURCHASES_BY_TIME, purchases)
 
     files = sorted(pq.ParquetFile(path).read()["timestamp"].to_pylist() for path in files_of(written))
     in_file_order = [time for times in files for time in times]

@@ -1,8 +1,5 @@
 """Tills write 0, '', 'N/A' or 1970-01-01 where they have no value. These functions turn those into null."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +11,7 @@ PLACEHOLDER = "N/A"
 
 def all_present(*names: str) -> Column:
     """True where none of the named columns is null. Unlike ``dropna``, it takes NaN for a value."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def nan_to_null(number: Column) -> Column:

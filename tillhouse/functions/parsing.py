@@ -37,8 +37,8 @@ _TIME = r"(?!0000)\d{4}-\d{2}-\d{2}(?: \d{2}:\d{2}:\d{2})?"
 
 def missing_to_null(*names: str) -> dict[str, Column]:
     """For ``withColumns``: the named text columns, with every missing marker turned into null."""
-    markers = [F.lit(marker) for marker in MISSING_MARKERS]
-    return {name: F.when(~F.col(name).isin(markers), F.col(name)) for name in names}
+    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+    return {name: F.expr(f"IF(`{name}` IN ({markers}), NULL, `{name}`)") for name in names}
 
 
 def to_long(text: Column) -> Column:

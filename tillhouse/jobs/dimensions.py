@@ -8,43 +8,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.jobs.snowflake import OVERLONG_GENDER_LINES, SnowflakeLoader, first_offer
+from tillhouse.jobs.snowflake import OVERLONG_GENDER_LINES, SnowflakeLoader
+from tillhouse.jobs.updates import first_offer
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import snowflake
 from tillhouse.plans.audits import contradicted_branches
+from tillhouse.session import materialize
 from tillhouse.sources.warehouse import Load, Warehouse
 from tillhouse.tables import BRANCHES, BRANDS, CATEGORIES, CLIENTS, ITEMS, SALES, SALESMEN, Table
 
 
 def load_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Publish the stores, unless a number has two descriptions. Return all descriptions, with ``conflict``."""
+    variants = materialize(snowflake.store_variants(lines))
     with warehouse.load() as load:
-        descriptions = snowflake.branch_descriptions(lines).distinct()
-        branches = SnowflakeLoader(load, lines).insert_if_absent(BRANCHES, descriptions)
-        return _audited(load, branches, snowflake.conflicting_branches(lines), "conflict")
+        SnowflakeLoader(load, lines).insert_if_absent(BRANCHES, snowflake.branch_descriptions(variants).distinct())
+        return _audited(load, BRANCHES, snowflake.conflicting_branches(variants), "conflict")
 
 
 def load_clients(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Publish the clients, unless a line gives one an overlong gender. Return them all, with ``overlong``."""
+    variants = materialize(snowflake.client_variants(lines))
     with warehouse.load() as load:
-        clients = SnowflakeLoader(load, lines).clients()
-        return _audited(load, clients, snowflake.overlong_clients(lines), "overlong")
+        SnowflakeLoader(load, lines).insert_if_absent(CLIENTS, snowflake.build_clients(variants))
+        return _audited(load, CLIENTS, snowflake.overlong_clients(variants), "overlong")
 
 
 def merge_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add newly seen stores. ``differing_lines`` counts the lines that contradict each row."""
+    offered = snowflake.build_branches(snowflake.store_variants(lines))
     with warehouse.load() as load:
-        return contradicted_branches(_merge(load, lines, BRANCHES, snowflake.build_branches(lines)), lines)
+        return contradicted_branches(_merge(load, lines, BRANCHES, offered), lines)
 
 
 def merge_clients(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Add unknown clients as their earliest delivery names them. Overlong genders go to a quarantine."""
     overlong = deliveries.where(snowflake.has_overlong_gender())
-    fitting = deliveries.where(~snowflake.has_overlong_gender())
+    variants = snowflake.client_variants(deliveries.where(~snowflake.has_overlong_gender()), keep=["delivered_at"])
     with warehouse.load() as load:
         if first_offer(load, "quarantine", overlong):
             load.append(OVERLONG_GENDER_LINES, overlong)
-        return _merge(load, fitting, CLIENTS, snowflake.build_clients(fitting, first_by=["delivered_at"]))
+        return _merge(load, deliveries, CLIENTS, snowflake.build_clients(variants, first_by=["delivered_at"]))
 
 
 def merge_brands(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -62,28 +66,34 @@ def merge_categories(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def merge_items(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add unknown items whose brand and category are stored. Stored prices never change."""
     with warehouse.load() as load:
-        offered = snowflake.build_items(lines, load.read(BRANDS), load.read(CATEGORIES))
+        variants = snowflake.product_variants(lines)
+        offered = snowflake.build_items(variants, _stored_ids(load, BRANDS), _stored_ids(load, CATEGORIES))
         return _merge(load, lines, ITEMS, offered)
 
 
 def merge_sales(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add unknown receipts whose client and seller are stored. Stored receipts win."""
     with warehouse.load() as load:
-        offered = snowflake.build_sales(lines, load.read(CLIENTS), load.read(SALESMEN))
+        offered = snowflake.build_sales(lines, _stored_ids(load, CLIENTS), load.read(SALESMEN))
         return _merge(load, lines, SALES, offered)
 
 
+def _stored_ids(load: Load, table: Table) -> DataFrame:
+    return snowflake.lowest_ids(load.read(table), table.key)
+
+
 def _merge(load: Load, lines: DataFrame, table: Table, offered: DataFrame) -> DataFrame:
     loader = SnowflakeLoader(load, lines)
+    loader.insert_if_absent(table, offered)
     id_column, *others = table.columns
     stored_id = F.when(F.col(id_column) < loader.first_new_ids[id_column], F.col(id_column))
-    return loader.insert_if_absent(table, offered).select(id_column, stored_id.alias("stored_id"), *others)
+    return load.read(table).select(id_column, stored_id.alias("stored_id"), *others)
 
 
-def _audited(load: Load, rows: DataFrame, bad_keys: DataFrame, flag: str) -> DataFrame:
-    """Flag the rows with a bad key, and abandon the load if there are any."""
-    if not bad_keys.isEmpty():
-        load.abandon()
-        flagged = lookup(rows, bad_keys.withColumn(flag, F.lit(True)), bad_keys.columns, "left")
-        return flagged.fillna({flag: False})
-    return rows.withColumn(flag, F.lit(False))
+def _audited(load: Load, table: Table, bad_keys: DataFrame, flag: str) -> DataFrame:
+    """Flag the table's rows that have a bad key, and abandon the load if there are any."""
+    if bad_keys.isEmpty():
+        return load.read(table).withColumn(flag, F.lit(False))
+    load.abandon()
+    flagged = lookup(load.read(table), bad_keys.withColumn(flag, F.lit(True)), bad_keys.columns, "left")
+    return flagged.fillna({flag: False})

@@ -14,19 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintViolation
-from tillhouse.jobs.updates import months_in
+from tillhouse.jobs.updates import first_offer, months_in
 from tillhouse.operators.frames import row_counts, union_all
 from tillhouse.operators.keys import absent_rows, serial_ids
 from tillhouse.plans import snowflake
-from tillhouse.session import concurrently
-from tillhouse.sources.warehouse import Load, Snapshot, Warehouse
+from tillhouse.session import concurrently, temporary_copy
+from tillhouse.sources.warehouse import Load, Warehouse
 from tillhouse.tables import (
     BRANCHES,
     BRANDS,
     CATEGORIES,
     CLIENTS,
     ITEMS,
-    LINE_COLUMNS,
     LINE_DDL,
     SALE_ITEMS,
     SALES,
@@ -43,64 +42,78 @@ _IDS_SEEN = "ids seen up to version"
 class SnowflakeLoader:
     """Adds what some lines bring to the normalized tables of a load.
 
-    The method named after a table loads its parents first, independent ones side by side, then the table
-    itself, and returns its stored and new rows.
+    A method named after a table loads its parents first, independent ones side by side, and then the table
+    itself. It returns the id of each key, stored or new, for the table's children to look up.
+
+    Attributes:
+        first_new_ids: for each id column, a value that no new id is below and no stored one reaches.
+        violations: for the branches and the clients, once loaded, how many keys break their constraint.
     """
 
     def __init__(self, load: Load, lines: DataFrame):
-        self._load, self._lines = load, lines
+        self._load, self._lines, self._spark = load, lines, load.spark
         self.first_new_ids = _first_free_ids(load)
-
-    def branches(self) -> DataFrame:
-        return self.insert_if_absent(BRANCHES, snowflake.build_branches(self._lines))
+        self.violations: dict[Table, int] = {}
 
     def salesmen(self) -> DataFrame:
-        return self.insert_if_absent(SALESMEN, snowflake.build_salesmen(self._lines, self.branches()))
+        with temporary_copy(snowflake.store_variants(self._lines), self._spark) as variants:
 
-    def clients(self) -> DataFrame:
-        return self.insert_if_absent(CLIENTS, snowflake.build_clients(self._lines))
+            def insert() -> DataFrame:
+                branch_ids = self.insert_if_absent(BRANCHES, snowflake.build_branches(variants))
+                return self.insert_if_absent(SALESMEN, snowflake.build_salesmen(variants, branch_ids))
 
-    def brands(self) -> DataFrame:
-        return self.insert_if_absent(BRANDS, snowflake.build_brands(self._lines))
+            conflicts = snowflake.conflicting_branches(variants)
+            ids, self.violations[BRANCHES] = concurrently(self._spark, insert, conflicts.count)
+        return ids
 
-    def categories(self) -> DataFrame:
-        return self.insert_if_absent(CATEGORIES, snowflake.build_categories(self._lines))
+    def clients(self) -> DataFrame:
+        with temporary_copy(snowflake.client_variants(self._lines), self._spark) as variants:
+            ids, self.violations[CLIENTS] = concurrently(
+                self._spark,
+                lambda: self.insert_if_absent(CLIENTS, snowflake.build_clients(variants)),
+                snowflake.overlong_clients(variants).count,
+            )
+        return ids
 
     def items(self) -> DataFrame:
-        brands, categories = concurrently(self._load.spark, self.brands, self.categories)
-        resolvable = self._lines.where((F.col("brandcode") != "") & snowflake.has_clean_category())
-        return self.insert_if_absent(ITEMS, snowflake.build_items(resolvable, brands, categories))
+        with temporary_copy(snowflake.product_variants(self._lines), self._spark) as variants:
+            brand_ids, category_ids = concurrently(
+                self._spark,
+                lambda: self.insert_if_absent(BRANDS, snowflake.build_brands(variants)),
+                lambda: self.insert_if_absent(CATEGORIES, snowflake.build_categories(variants)),
+            )
+            # A blank or a placeholder finds no parent, not even an imported one that was stored uncleaned.
+            resolvable = variants.where((F.col("brandcode") != "") & snowflake.has_clean_category())
+            return self.insert_if_absent(ITEMS, snowflake.build_items(resolvable, brand_ids, category_ids))
 
     def sales(self) -> DataFrame:
-        clients, salesmen = concurrently(self._load.spark, self.clients, self.salesmen)
-        return self.insert_if_absent(SALES, snowflake.build_sales(self._lines, clients, salesmen))
+        client_ids, salesmen = concurrently(self._spark, self.clients, self.salesmen)
+        return self.insert_if_absent(SALES, snowflake.build_sales(self._lines, client_ids, salesmen))
 
-    def sale_items(self) -> DataFrame:
+    def all_tables(self) -> None:
         """Load all eight tables. Sale items have no key, so every usable line adds one."""
         self._load.create(*SNOWFLAKE)
-        had_sales = self._load.was_written(SALES)
-        sales, items = concurrently(self._load.spark, self.sales, self.items)
-        rows = snowflake.build_sale_items(self._lines, self._rivals(SALES) if had_sales else sales, items)
+        sale_ids, item_ids = concurrently(self._spark, self.sales, self.items)
+        rows = snowflake.build_sale_items(self._lines, sale_ids, item_ids)
         # Sorted within each task, so that a rerun numbers the same rows alike.
-        self._load.append(SALE_ITEMS, self._numbered(SALE_ITEMS, rows.sortWithinPartitions(rows.columns)))
-        return self._load.read(SALE_ITEMS)
+        self._append_numbered(SALE_ITEMS, rows.sortWithinPartitions(rows.columns))
 
     def insert_if_absent(self, table: Table, offered: DataFrame) -> DataFrame:
-        """Give ids to the offered rows whose key is not stored and append them. Return the whole table."""
+        """Give ids to the offered rows whose key is not stored and append them. Return the id of each key."""
+        stored_ids = []
         if self._load.was_written(table):
-            offered = absent_rows(offered, self._rivals(table), snowflake.identity(table))
+            # A receipt's time is part of its key, so only the stored sales of the same months can match.
+            stored = self._load.read(table, self._sale_months if table == SALES else None)
+            stored_ids.append(snowflake.lowest_ids(stored, table.key))
+            offered = absent_rows(offered, stored, snowflake.identity(table))
         # Ids ascend with the key, so "the variant with the lowest ids" does not depend on the input's layout.
         # Sales are in time order first, which keeps each task from writing a file for every month.
         order = [F.asc_nulls_last(name) for name in (table.month_of, *offered.columns) if name]
-        self._load.append(table, self._numbered(table, offered.orderBy(order)))
-        return self._load.read(table)
-
-    def _numbered(self, table: Table, rows: DataFrame) -> DataFrame:
-        return serial_ids(rows, table.id_column, self.first_new_ids[table.id_column])
+        added = self._append_numbered(table, offered.orderBy(order))
+        return union_all([added.select(table.id_column, *table.key), *stored_ids])
 
-    def _rivals(self, table: Table) -> DataFrame:
-        """The stored rows that may share a key with the lines. Of the sales, those of the same months."""
-        return self._load.read(table, self._sale_months if table == SALES else None)
+    def _append_numbered(self, table: Table, rows: DataFrame) -> DataFrame:
+        return self._load.append(table, serial_ids(rows, table.id_column, self.first_new_ids[table.id_column]))
 
     @cached_property
     def _sale_months(self) -> set[int]:
@@ -114,30 +127,18 @@ def _first_free_ids(load: Load) -> dict[str, int]:
     """
     id_columns = [table.id_column for table in SNOWFLAKE]
     highest = {name: load.marks.get(f"highest {name}", 0) for name in id_columns}
-    maxima = []
-    for table in filter(load.was_written, SNOWFLAKE):
-        ids = [name for name in table.columns if name in id_columns]
-        unseen = load.read_since(table, load.marks.get(_IDS_SEEN, 0))
-        maxima.append(unseen.agg(*(F.max(name).alias(name) for name in ids)).unpivot([], ids, "name", "value"))
-    if maxima:
-        for name, value in union_all(maxima).dropna().collect():
-            highest[name] = load.marks[f"highest {name}"] = max(highest[name], value)
+    unseen = [load.read_since(table, load.marks.get(_IDS_SEEN, 0)) for table in SNOWFLAKE if load.was_written(table)]
+    if unseen:
+        rows = union_all(unseen, allow_missing=True)
+        maxima = rows.selectExpr([f"max({name}) AS {name}" for name in id_columns if name in rows.columns]).first()
+        for name, value in maxima.asDict().items():
+            highest[name] = load.marks[f"highest {name}"] = max(highest[name], value or 0)
         load.marks[_IDS_SEEN] = load.version
     if not load.was_written(SALE_ITEMS):
         highest[SALE_ITEMS.id_column] = 0
     return {name: value + 1 for name, value in highest.items()}
 
 
-def require_constraints(lines: DataFrame) -> None:
-    """Fail if the lines describe a store in two ways or give a client an overlong gender."""
-    broken = dict(snowflake.violations(lines).collect())
-    if broken:
-        raise ConstraintViolation(
-            f"{broken.get(BRANCHES.name, 0)} store numbers have several descriptions and "
-            f"{broken.get(CLIENTS.name, 0)} clients have an overlong gender"
-        )
-
-
 def normalize(load: Load, lines: DataFrame, also_count: Sequence[Table] = ()) -> DataFrame:
     """Fill the eight tables from all staged lines, and abandon the load if they break a constraint.
 
@@ -146,12 +147,12 @@ def normalize(load: Load, lines: DataFrame, also_count: Sequence[Table] = ()) ->
     """
     load.drop(SALE_ITEMS)
     loader = SnowflakeLoader(load, lines)
-    _, broken = concurrently(load.spark, loader.sale_items, snowflake.violations(lines).collect)
-    if broken:
+    loader.all_tables()
+    if any(loader.violations.values()):
         load.abandon()
     violations = F.lit(0).cast("bigint")
-    for name, count in broken:
-        violations = F.when(F.col("table_name") == name, count).otherwise(violations)
+    for table, count in loader.violations.items():
+        violations = F.when(F.col("table_name") == table.name, count).otherwise(violations)
     counts = row_counts({table.name: load.read(table) for table in (*also_count, *SNOWFLAKE)})
     return counts.withColumn("violations", violations)
 
@@ -162,36 +163,32 @@ def normalize_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         return normalize(load, lines)
 
 
+def merge_lines_or_fail(load: Load, lines: DataFrame) -> None:
+    """Add new lines to all eight tables. Fail if they describe a store in two ways or hold an overlong gender."""
+    loader = SnowflakeLoader(load, lines)
+    loader.all_tables()
+    if any(loader.violations.values()):
+        raise ConstraintViolation(
+            f"{loader.violations[BRANCHES]} store numbers have several descriptions and "
+            f"{loader.violations[CLIENTS]} clients have an overlong gender"
+        )
+
+
 def merge_lines(load: Load, lines: DataFrame) -> None:
     """Add new lines to all eight tables. Lines with an overlong gender go to a quarantine instead."""
+    overlong = snowflake.has_overlong_gender()
     concurrently(
         load.spark,
-        SnowflakeLoader(load, lines.where(~snowflake.has_overlong_gender())).sale_items,
-        lambda: load.append(OVERLONG_GENDER_LINES, lines.where(snowflake.has_overlong_gender())),
+        lambda: SnowflakeLoader(load, lines.where(~overlong)).all_tables(),
+        lambda: load.append(OVERLONG_GENDER_LINES, lines.where(overlong)),
     )
 
 
 def incremental_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge a batch of lines into a filled schema, once. Return each table's rows before, added and after."""
     with warehouse.load() as load:
-        before = row_counts({table.name: load.read(table) for table in SNOWFLAKE})
+        before = row_counts({table.name: load.read(table) for table in SNOWFLAKE}, "rows_before")
         if first_offer(load, "snowflake", lines):
             merge_lines(load, lines)
-    after = row_counts({table.name: load.read(table) for table in SNOWFLAKE})
-    counts = before.toDF("table_name", "rows_before").join(after.toDF("table_name", "rows_after"), "table_name")
-    added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
-    return counts.select("table_name", "rows_before", added, "rows_after")
-
-
-def first_offer(load: Load, purpose: str, lines: DataFrame) -> bool:
-    """Whether these very lines are new for a purpose. They are marked as seen together with the load.
-
-    Rows without a key cannot show that they are already stored, so a batch is recognized by its size and
-    the sum of its row hashes, whatever its order.
-    """
-    values = [part for name in LINE_COLUMNS for part in (F.isnull(name), name)]
-    count, digest = lines.agg(F.count("*"), F.sum(F.xxhash64(*values).cast("decimal(38, 0)"))).first()
-    mark = f"{purpose} batch {count}:{digest}"
-    is_new = mark not in load.marks
-    load.marks[mark] = count
-    return is_new
+    added = row_counts({table.name: load.read_since(table, load.version) for table in SNOWFLAKE}, "rows_added")
+    return before.join(added, "table_name").withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))

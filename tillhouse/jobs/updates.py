@@ -1,25 +1,44 @@
-"""Reading and rewriting only the months of a table that a change touches."""
+"""Helpers for jobs that change stored tables: touching only some months, and noticing a repeated batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_number
 from tillhouse.operators.keys import absent_rows
 from tillhouse.sources.warehouse import Load
-from tillhouse.tables import Table
+from tillhouse.tables import LINE_COLUMNS, Table
 
 
 def months_in(rows: DataFrame, time_column: str | None) -> set[int] | None:
     """The months that occur in a column. Without a column it gives None, which stands for a whole table."""
     if time_column is None:
         return None
-    return {month for (month,) in rows.select(month_number(F.col(time_column))).distinct().collect()}
+    return {month for (month,) in rows.select(month_number(rows[time_column])).distinct().collect()}
+
+
+def touched_months(load: Load, table: Table, rows: DataFrame) -> set[int] | None:
+    """The months of a stored table that new rows fall in. While the table is empty, the rows are not read."""
+    return months_in(rows, table.month_of) if load.was_written(table) else None
 
 
 def upsert(load: Load, table: Table, rows: DataFrame) -> None:
     """Insert rows, replacing the stored rows with the same key. The key must include the month column."""
-    months = months_in(rows, table.month_of)
+    months = touched_months(load, table, rows)
     untouched = absent_rows(load.read(table, months), rows, table.key)
     load.replace(table, untouched.unionByName(rows), months)
+
+
+def first_offer(load: Load, purpose: str, lines: DataFrame) -> bool:
+    """Whether these very lines are new for a purpose. They are marked as seen together with the load.
+
+    Rows without a key cannot show that they are already stored, so a batch is recognized by its size and
+    the sum of its row hashes, whatever its order.
+    """
+    # The hash skips nulls, so where they are is hashed as well.
+    values = ", ".join(f"{name} IS NULL, {name}" for name in LINE_COLUMNS)
+    count, digest = lines.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(38, 0)))").first()
+    mark = f"{purpose} batch {count}:{digest}"
+    is_new = mark not in load.marks
+    load.marks[mark] = count
+    return is_new

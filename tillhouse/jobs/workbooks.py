@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.marts import rebuild_marts
-from tillhouse.jobs.snowflake import SnowflakeLoader, normalize, require_constraints
+from tillhouse.jobs.snowflake import merge_lines_or_fail, normalize
 from tillhouse.jobs.staging import REJECTED_SHEET_ROWS
 from tillhouse.operators.frames import require_rows, row_counts
 from tillhouse.plans import sheets
@@ -80,15 +80,14 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
         report_checks(load, unpacked)
     with warehouse.load() as load:
         new_lines = require_rows(stage_valid_rows(load, unpacked))
-        require_constraints(new_lines)
         refresh = partial(rebuild_marts, load, load.read(STAGING), load_time)
-        concurrently(load.spark, SnowflakeLoader(load, new_lines).sale_items, refresh)
+        concurrently(load.spark, partial(merge_lines_or_fail, load, new_lines), refresh)
     return row_counts({table.name: load.read(table) for table in tables})
 
 
 def report_checks(load: Load, unpacked: DataFrame) -> None:
     """Record the verdict on each file, and each row that validation drops."""
-    cells = sheets.sheet_rows(unpacked, sheets.REQUIRED_HEADERS)
+    cells = sheets.sheet_rows(unpacked, check_names=True)
     concurrently(
         load.spark,
         lambda: load.append(WORKBOOK_CHECKS, sheets.check_workbooks(unpacked)),
@@ -98,7 +97,7 @@ def report_checks(load: Load, unpacked: DataFrame) -> None:
 
 def stage_valid_rows(load: Load, unpacked: DataFrame) -> DataFrame:
     """Append the valid rows of the acceptable files to staging, and return them."""
-    cells = sheets.sheet_rows(unpacked, sheets.REQUIRED_HEADERS)
+    cells = sheets.sheet_rows(unpacked, check_names=True)
     return load.append(STAGING, sheets.stage_lines(sheets.validate_lines(cells)))
 
 

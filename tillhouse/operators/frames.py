@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from tillhouse.errors import MissingColumns, NoValidRows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, empty ones included."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in tables.items()
-    )
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of all frames, matching columns by name. With ``allow_missing``, absent ones become null."""
+    return reduce(lambda first, second: first.unionByName(second, allow_missing), frames)
+
+
+def row_counts(tables: Mapping[str, DataFrame], count_column: str = "row_count") -> DataFrame:
+    """The ``table_name`` and number of rows of each table, empty ones included, from a single shuffle."""
+    spark = next(iter(tables.values())).sparkSession
+    zeros = spark.range(1).select(F.explode(F.lit(list(tables))), F.lit(0))
+    ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
+    tallies = reduce(DataFrame.union, ones, zeros).toDF("table_name", "rows")
+    return tallies.groupBy("table_name").agg(F.sum("rows").alias(count_column))
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -40,10 +40,10 @@ def lookup(
 ) -> DataFrame:
     """Equi-join ``rows``, whose keys may be very uneven, to a ``table`` with few rows per key.
 
-    A table whose files are within Spark's broadcast threshold is joined plainly, and Spark broadcasts it.
-    Beyond that size both sides are shuffled: the rows of each hot key are salted over all partitions and
-    that key's table rows are copied to each. The salt also gives both sides an exchange of their own,
-    which adaptive execution needs in order to split any skew that remains.
+    A table whose inputs are within Spark's broadcast threshold is broadcast. Beyond that size both sides
+    are shuffled: the rows of each hot key are salted over all partitions and that key's table rows are
+    copied to each. The salt also gives both sides an exchange of their own, which adaptive execution needs
+    in order to split any skew that remains.
 
     Args:
         on: key columns, named alike on both sides. The result has those of ``rows``.
@@ -54,7 +54,9 @@ def lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(on)
-    if not fits_broadcast(table):
+    if fits_broadcast(table):
+        table = F.broadcast(table)
+    else:
         rows, table = _salted(rows, table, on, (hot or HotKeys(rows, on)).hashes)
         keys.append("_salt")
     renamed = {key: f"_table_{key}" for key in keys}

@@ -15,7 +15,7 @@ def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one whole row for each key: the smallest by the other columns, left to right, with nulls last.
 
     The winner does not depend on the order of the input. This is an aggregate and not a window, so each
-    task sends on one row per key, however many it read.
+    task sends on one row per key, however many it read. It sorts its input, so remove mass repeats first.
     """
     others = [name for name in rows.columns if name not in key]
     ranking = [part for name in others for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))]
@@ -33,6 +33,16 @@ def absent_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str | Co
     return incoming.select("*", whole_key).join(taken, "_key", "left_anti").drop("_key")
 
 
+def unseen_rows(incoming: DataFrame, seen: DataFrame) -> DataFrame:
+    """Each distinct incoming row that is not among the ``seen`` rows. Nulls equal each other.
+
+    This is SQL's EXCEPT as one aggregate. Spark's own plans a join, which sends all copies of a row to one task.
+    """
+    both = seen.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))
+    judged = both.groupBy(incoming.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+    return judged.where("_is_new").drop("_is_new")
+
+
 def serial_ids(rows: DataFrame, id_column: str, start: int = 1) -> DataFrame:
     """Add unique ids from ``start`` upward, with gaps, at the cost of no shuffle and no second pass.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.constraints import overlong_values
 from tillhouse.operators.frames import union_all
@@ -71,16 +72,20 @@ def late_and_resent_lines(deliveries: DataFrame, staged: DataFrame) -> DataFrame
 
 
 def latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Apply delivered lines to stored ones: of each delivered id, only the latest delivery's rows remain.
+    """Apply new deliveries to stored lines: of each delivered id, only the latest delivery's rows remain.
 
     Equal rows of that delivery count once. A null ``delivered_at`` is older than any delivery, and lines
-    without an id never conflict. Only the rows of delivered ids are compared; the rest pass through.
+    without an id never conflict. The latest delivery of each id is worked out from two columns, and the
+    whole lines are then only filtered by it.
     """
+    version = ["id", "delivered_at"]
     identified = delivered.where(F.isnotnull("id"))
-    ids = sized(identified.select("id").distinct())
-    hot = HotKeys(stored, ["id"])
-    contenders = sized(lookup(stored, ids, ["id"], "left_semi", hot=hot).unionByName(identified).distinct())
-    latest = contenders.groupBy("id").agg(F.max("delivered_at").alias("delivered_at"))
-    winners = lookup(contenders, latest, ["id", "delivered_at"], "left_semi", null_safe=["delivered_at"])
-    uncontested = lookup(stored, ids, ["id"], "left_anti", hot=hot)
-    return union_all([uncontested, winners, delivered.where(F.isnull("id"))])
+    offered = identified.select(*version, F.lit(True).alias("new"))
+    versions = offered.unionByName(stored.select(version), allowMissingColumns=True)
+    by_id = versions.where(all_present(*version)).groupBy("id")
+    latest = by_id.agg(F.max("delivered_at").alias("latest"), F.bool_or("new").alias("new"))
+    latest = sized(latest.where("new").drop("new"))
+
+    lines = union_all([stored, identified.distinct(), delivered.where(F.isnull("id"))])
+    judged = lookup(lines, latest, ["id"], "left", hot=HotKeys(stored.unionByName(delivered), ["id"]))
+    return judged.where(F.isnull("latest") | (F.col("delivered_at") == F.col("latest"))).drop("latest")

@@ -52,7 +52,8 @@ def finite_purchases(lines: DataFrame) -> DataFrame:
 
 
 def _purchases(lines: DataFrame, *more: Column | str) -> DataFrame:
-    client = to_long(F.col("clientcode")).alias("clientcode")
+    # The filter has checked the code's form, so a plain cast will do.
+    client = F.col("clientcode").try_cast("bigint").alias("clientcode")
     gender = F.coalesce("gender", F.lit(UNKNOWN_GENDER)).alias("gender")
     return lines.where(is_purchase()).select(client, gender, "price", "amount", *more)
 

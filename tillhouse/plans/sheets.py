@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cleaning import null_if_empty
 from tillhouse.functions.parsing import CONVERTERS, missing_to_null, to_double, to_long
 from tillhouse.operators.frames import require_columns
-from tillhouse.tables import LINE_COLUMNS, SHEET_ROWS, STAGING
+from tillhouse.tables import LINE_COLUMNS, REQUIRED_HEADERS, SHEET_ROWS, STAGING
 
-# The headers that a workbook needs for the daily run, spelled exactly so.
-REQUIRED_HEADERS = ("CLIENTCODE", "GENDER", "PRICE", "AMOUNT", "DATE_")
+_REQUIRED_COLUMNS = [name.lower() for name in REQUIRED_HEADERS]
 
 # The cells that validation checks, in the order in which it reports them.
 _VALIDATED = {"clientcode": to_long, "price": to_double, "amount": to_double}
@@ -26,11 +24,10 @@ def check_workbooks(unpacked: DataFrame) -> DataFrame:
     ``status`` is the first that applies of 'unreadable', 'missing_columns', 'wrong_width', 'no_valid_rows'
     and 'accepted'.
     """
-    is_data = F.col("row_nr").isNotNull()
-    fault = _header_fault(REQUIRED_HEADERS).alias("fault")
-    files = unpacked.groupBy("file_name", fault, _lacking(REQUIRED_HEADERS).alias("missing_columns")).agg(
-        F.count_if(is_data).alias("data_rows"),
-        F.count_if(is_data & _first_error().isNull()).alias("valid_rows"),
+    is_valid = F.isnotnull("row_nr") & _first_error().isNull()
+    rows = unpacked.withColumns({"fault": _header_fault(check_names=True), "is_valid": is_valid})
+    files = rows.groupBy("file_name", "fault", "missing_columns").agg(
+        F.count("row_nr").alias("data_rows"), F.count_if("is_valid").alias("valid_rows")
     )
     status = F.coalesce("fault", F.when(F.col("valid_rows") == 0, "no_valid_rows").otherwise("accepted"))
     counts = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in ("data_rows", "valid_rows")]
@@ -39,14 +36,14 @@ def check_workbooks(unpacked: DataFrame) -> DataFrame:
 
 def skipped_workbooks(unpacked: DataFrame) -> DataFrame:
     """The files that cannot be bound by position even when header names do not matter, with a ``reason``."""
-    files = unpacked.where(F.isnull("row_nr")).select("file_name", _header_fault(()).alias("reason"))
-    return files.where(F.isnotnull("reason"))
+    files = unpacked.where(F.isnull("row_nr"))
+    return files.select("file_name", _header_fault(check_names=False).alias("reason")).where(F.isnotnull("reason"))
 
 
-def sheet_rows(unpacked: DataFrame, required_headers: Sequence[str] = ()) -> DataFrame:
-    """The data rows of the readable files that have 26 headers, the required ones among them."""
-    usable = F.isnotnull("row_nr") & _header_fault(required_headers).isNull()
-    return unpacked.where(usable).select(SHEET_ROWS.columns)
+def sheet_rows(unpacked: DataFrame, check_names: bool = False) -> DataFrame:
+    """The data rows of the readable files that have 26 headers; with ``check_names``, the required ones too."""
+    usable = F.isnotnull("row_nr") & _header_fault(check_names).isNull()
+    return unpacked.where(usable).selectExpr(SHEET_ROWS.columns)
 
 
 def validate_lines(cells: DataFrame) -> DataFrame:
@@ -54,8 +51,7 @@ def validate_lines(cells: DataFrame) -> DataFrame:
 
     The rows stay text. The client code is rewritten as the plain integer, so '007' and '+7' become '7'.
     """
-    require_columns(cells, [name.lower() for name in REQUIRED_HEADERS])
-    valid = cells.where(_first_error().isNull())
+    valid = require_columns(cells, _REQUIRED_COLUMNS).where(_first_error().isNull())
     return valid.withColumn("clientcode", to_long(F.col("clientcode")).cast("string"))
 
 
@@ -63,13 +59,13 @@ def validated_values(valid: DataFrame) -> DataFrame:
     """The five required cells of valid rows: price and amount as numbers, the others as text or null."""
     numbers = {name: to_double(F.col(name)) for name in ("price", "amount")}
     values = valid.withColumns(numbers | missing_to_null("gender", "date_"))
-    return values.select("file_name", "row_nr", *(name.lower() for name in REQUIRED_HEADERS))
+    return values.select("file_name", "row_nr", *_REQUIRED_COLUMNS)
 
 
 def rejected_sheet_rows(cells: DataFrame) -> DataFrame:
     """The rows that ``validate_lines`` drops, unchanged, with their first ``bad_column`` and ``bad_value``."""
     rejected = cells.withColumn("_error", _first_error()).where(F.isnotnull("_error"))
-    return rejected.select(*cells.columns, "_error.*")
+    return rejected.select("*", "_error.*").drop("_error")
 
 
 def stage_lines(cells: DataFrame) -> DataFrame:
@@ -77,28 +73,30 @@ def stage_lines(cells: DataFrame) -> DataFrame:
 
     Missing markers and malformed cells become null; ``bad_cells`` counts the latter.
     """
-    present = cells.withColumns(missing_to_null(*LINE_COLUMNS))
-    present = present.withColumn("bad_cells", _values_among(_CONVERTED))
+    values = _values_among(_CONVERTED)
+    present = cells.withColumns(missing_to_null(*LINE_COLUMNS)).withColumn("_offered", values)
     typed = present.withColumns({name: convert(F.col(name)) for name, convert in _CONVERTED.items()})
-    return typed.withColumn("bad_cells", F.col("bad_cells") - _values_among(_CONVERTED))
+    return typed.withColumn("bad_cells", F.col("_offered") - values).drop("_offered")
 
 
 def malformed_cells(cells: DataFrame) -> DataFrame:
     """Each cell that ``stage_lines`` nulls for its form: file, row, ``column_name`` and ``cell_text``."""
-    faults = F.array_compact(F.array(*_faults(_CONVERTED)))
-    return cells.select("file_name", "row_nr", F.inline(faults).alias("column_name", "cell_text"))
+    faults = cells.select("file_name", "row_nr", F.explode(F.array(*_faults(_CONVERTED))).alias("fault"))
+    found = faults.where(F.isnotnull("fault")).select("file_name", "row_nr", "fault.*")
+    return found.toDF("file_name", "row_nr", "column_name", "cell_text")
 
 
-def _values_among(names: Sequence[str]) -> Column:
-    return sum(F.isnotnull(name).cast("int") for name in names)
+def _values_among(names: Iterable[str]) -> Column:
+    """How many of the named columns are not null."""
+    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
 
 
-def _faults(converters: dict) -> list[Column]:
+def _faults(converters: Mapping[str, Callable[[Column], Column]]) -> list[Column]:
     """For each column: its name and text where the cell is present but does not convert, else null."""
     return [
         F.when(
             converters[name](F.col(name)).isNull() & text.isNotNull(),
-            F.struct(F.lit(name).alias("bad_column"), F.col(name).alias("bad_value")),
+            F.expr(f"struct('{name}' AS bad_column, {name} AS bad_value)"),
         )
         for name, text in missing_to_null(*converters).items()
     ]
@@ -108,14 +106,8 @@ def _first_error() -> Column:
     return F.coalesce(*_faults(_VALIDATED))
 
 
-def _lacking(required: Sequence[str]) -> Column:
-    absent = (F.when(~F.array_contains("header", name), name) for name in required)
-    return null_if_empty(F.concat_ws(",", *absent))
-
-
-def _header_fault(required: Sequence[str]) -> Column:
-    return (
-        F.when(F.isnull("header"), "unreadable")
-        .when(_lacking(required).isNotNull(), "missing_columns")
-        .when(F.size("header") != len(LINE_COLUMNS), "wrong_width")
-    )
+def _header_fault(check_names: bool) -> Column:
+    fault = F.when(F.isnull("header_cells"), "unreadable")
+    if check_names:
+        fault = fault.when(F.isnotnull("missing_columns"), "missing_columns")
+    return fault.when(F.col("header_cells") != len(LINE_COLUMNS), "wrong_width")

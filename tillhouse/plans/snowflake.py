@@ -3,13 +3,14 @@
 Filters and lookups see a line's raw values, while the rows hold cleaned ones. That order matters: a line
 with 'N/A' as its second category level creates the path with a null there, and then fails to find it.
 
-Where lines disagree about a key, one whole variant wins: the smallest by the table's columns. Where a
-parent table holds a key twice, the lowest id is taken, so no lookup ever multiplies lines.
+Lines repeat the same stores, clients and products over and over. So they are first reduced to their
+*variants*, the distinct ways in which they describe each of those, and the six dimensions are built from
+these. Where variants disagree about a key, one whole variant wins: the smallest by the table's columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from tillhouse.functions.cleaning import (
 )
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.keys import assign_keys, one_per_key
-from tillhouse.tables import BRANCHES, BRANDS, CATEGORY_PATH, CLIENTS, GENDER_LENGTH, RECEIPT, SALES, Table
+from tillhouse.tables import BRANCHES, BRANDS, CATEGORY_PATH, CLIENTS, GENDER_LENGTH, ITEMS, RECEIPT, SALES, Table
 
 # The measures of a line, and their names in the sale items.
 _MEASURES = {"amount": "amount", "linenettotal": "line_net_total", "linenet": "line_net"}
@@ -54,24 +55,33 @@ def has_overlong_gender() -> Column:
 
 def has_clean_category() -> Column:
     """Whether a line's path has a top level and is unchanged by cleaning, so that it can find its category."""
-    _, second, third = _cleaned_path()
-    unchanged = second.eqNullSafe(F.col("category_name2")) & third.eqNullSafe(F.col("category_name3"))
-    return null_if_empty(F.col("category_name1")).isNotNull() & unchanged
+    top, second, third = _cleaned_path()
+    return top.isNotNull() & second.eqNullSafe(F.col("category_name2")) & third.eqNullSafe(F.col("category_name3"))
 
 
 def has_measures() -> Column:
     return all_present(*_MEASURES) & ~F.isnan("amount") & ~F.isnan("linenettotal") & ~F.isnan("linenet")
 
 
-def identity(table: Table) -> list[str | Column]:
-    """What makes an offered row the same as a stored one. Brands without a code go by their name."""
-    if table == BRANDS:
-        return ["brand_code", F.when(F.isnull("brand_code"), F.col("brand_name")).alias("brand_name")]
-    return list(table.key)
+def store_variants(lines: DataFrame) -> DataFrame:
+    """Each description of a store, with each seller name that occurs beside it."""
+    described = lines.select("branchnr", "branch", "city", "region", "latitude", "longitude", "salesman")
+    return described.where(F.isnotnull("branchnr")).distinct()
+
+
+def client_variants(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each name and gender given to a client code, for each value of the columns to ``keep``."""
+    return lines.where(describes_client()).select("clientcode", "clientname", "gender", *keep).distinct()
+
+
+def product_variants(lines: DataFrame) -> DataFrame:
+    """Each combination of item, brand and category path, with its lowest price."""
+    products = lines.groupBy("itemcode", "itemname", "brandcode", "brand", *CATEGORY_PATH)
+    return products.agg(F.min("price").alias("price"))
 
 
 def branch_descriptions(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The store as each line describes it. A coordinate of 0 means that it is unknown."""
+    """The store as each line or variant describes it. A coordinate of 0 means that it is unknown."""
     position = [null_if_zero(nan_to_null(F.col(name))).alias(name) for name in ("latitude", "longitude")]
     names = F.col("branchnr").alias("branch_nr"), F.col("branch").alias("branch_name"), "city", "region"
     return lines.where(describes_branch()).select(*keep, *names, *position)
@@ -83,34 +93,25 @@ def conflicting_branches(lines: DataFrame, within: Sequence[str] = ()) -> DataFr
     return variants.where(F.col("count") > 1).drop("count")
 
 
-def overlong_clients(lines: DataFrame) -> DataFrame:
-    """Each ``client_code`` that some line gives a gender too long for the clients table."""
-    overlong = lines.where(describes_client() & has_overlong_gender())
-    return overlong.select(F.col("clientcode").alias("client_code")).distinct()
-
+def overlong_clients(variants: DataFrame) -> DataFrame:
+    """Each ``client_code`` that some client variant gives a gender too long for the clients table."""
+    return variants.where(has_overlong_gender()).select(F.col("clientcode").alias("client_code")).distinct()
 
-def violations(lines: DataFrame) -> DataFrame:
-    """``table_name`` and number of ``violations`` for each table whose constraints the lines break."""
-    branches = conflicting_branches(lines).select(F.lit(BRANCHES.name).alias("table_name"))
-    clients = overlong_clients(lines).select(F.lit(CLIENTS.name).alias("table_name"))
-    return branches.union(clients).groupBy("table_name").agg(F.count("*").alias("violations"))
 
+def build_branches(variants: DataFrame) -> DataFrame:
+    """From store variants: one description for each store number."""
+    return one_per_key(branch_descriptions(variants), BRANCHES.key)
 
-def build_branches(lines: DataFrame) -> DataFrame:
-    """One description for each store number."""
-    return one_per_key(branch_descriptions(lines), BRANCHES.key)
 
+def build_salesmen(variants: DataFrame, branch_ids: DataFrame) -> DataFrame:
+    """From store variants: each seller name at each known store."""
+    posts = variants.where(F.isnotnull("salesman")).select("salesman", "branchnr").distinct()
+    return _resolve(posts, branch_ids, ["branchnr"], variants).withColumnRenamed("salesman", "salesman_name")
 
-def build_salesmen(lines: DataFrame, branches: DataFrame) -> DataFrame:
-    """Each seller name at each known store."""
-    posts = lines.where(all_present("salesman", "branchnr")).select("salesman", "branchnr").distinct()
-    placed = resolve(posts, branches, {"branchnr": "branch_nr"}, lines)
-    return placed.select(F.col("salesman").alias("salesman_name"), "branch_id")
 
-
-def build_clients(lines: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
-    """One name and gender for each client code. ``first_by`` names line columns that outrank both."""
-    candidates = lines.where(describes_client()).select(
+def build_clients(variants: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
+    """From client variants: one name and gender for each code. ``first_by`` names columns that outrank both."""
+    candidates = variants.select(
         F.col("clientcode").alias("client_code"),
         *first_by,
         F.col("clientname").alias("client_name"),
@@ -119,34 +120,34 @@ def build_clients(lines: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
     return one_per_key(candidates, CLIENTS.key).drop(*first_by)
 
 
-def build_brands(lines: DataFrame) -> DataFrame:
-    """One name for each brand code, and a row with a null code for each name that has the code ''."""
-    candidates = lines.where(describes_brand()).select(
+def build_brands(products: DataFrame) -> DataFrame:
+    """From lines or product variants: one name for each brand code.
+
+    The code '' is stored as null, in one row for each of its names.
+    """
+    candidates = products.where(describes_brand()).select(
         null_if_empty(F.col("brandcode")).alias("brand_code"),
         null_if_empty(F.col("brand")).alias("brand_name"),
     )
-    identified = candidates.withColumn("_identity", F.struct(*identity(BRANDS)))
+    identified = candidates.distinct().withColumn("_identity", F.struct(*identity(BRANDS)))
     return one_per_key(identified, ["_identity"]).drop("_identity")
 
 
-def build_categories(lines: DataFrame) -> DataFrame:
-    """Each cleaned three-level path."""
+def build_categories(products: DataFrame) -> DataFrame:
+    """From lines or product variants: each cleaned three-level path."""
     path = [level.alias(name) for name, level in zip(CATEGORY_PATH, _cleaned_path())]
-    return lines.where(F.isnotnull("category_name1")).select(path).distinct()
+    return products.where(F.isnotnull("category_name1")).select(path).distinct()
 
 
-def build_items(lines: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
-    """One name, brand, category and price for each item code that has a line with all four."""
-    variants = lines.where(describes_item()).groupBy("itemcode", "itemname", "brandcode", *CATEGORY_PATH)
-    variants = variants.agg(F.min("price").alias("price"))
-    variants = resolve(variants, brands, {"brandcode": "brand_code"}, lines)
-    path = {name: name for name in CATEGORY_PATH}
-    variants = resolve(variants, categories, path, lines, null_safe=CATEGORY_PATH[1:])
+def build_items(variants: DataFrame, brand_ids: DataFrame, category_ids: DataFrame) -> DataFrame:
+    """From product variants: one name, brand, category and price for each item code that has all four."""
+    branded = _resolve(variants.where(describes_item()), brand_ids, ["brandcode"], variants)
+    placed = _resolve(branded, category_ids, CATEGORY_PATH, variants, null_safe=CATEGORY_PATH[1:])
     names = F.col("itemcode").alias("item_code"), F.col("itemname").alias("item_name")
-    return one_per_key(variants.select(*names, "brand_id", "category_id", "price"), ["item_code"])
+    return one_per_key(placed.select(*names, "brand_id", "category_id", "price"), ITEMS.key)
 
 
-def build_sales(lines: DataFrame, clients: DataFrame, salesmen: DataFrame) -> DataFrame:
+def build_sales(lines: DataFrame, client_ids: DataFrame, salesmen: DataFrame) -> DataFrame:
     """One header for each receipt that has a line with a known client and a known seller.
 
     Sellers are found by name alone, so a name used at several stores may credit the wrong one;
@@ -154,8 +155,8 @@ def build_sales(lines: DataFrame, clients: DataFrame, salesmen: DataFrame) -> Da
     """
     header = [*RECEIPT, "clientcode", "salesman"]
     variants = lines.where(all_present(*header)).select(*header, "startdate", "enddate").distinct()
-    variants = resolve(variants, salesmen, {"salesman": "salesman_name"}, lines)
-    variants = resolve(variants, clients, {"clientcode": "client_code"}, lines)
+    variants = _resolve(variants, lowest_ids(salesmen, ["salesman_name"]), ["salesman"], lines)
+    variants = _resolve(variants, client_ids, ["clientcode"], lines)
     candidates = variants.select(
         F.col("ficheno").alias("fisheno"),
         F.col("date_").alias("sale_date"),
@@ -167,13 +168,13 @@ def build_sales(lines: DataFrame, clients: DataFrame, salesmen: DataFrame) -> Da
     return one_per_key(candidates, SALES.key)
 
 
-def build_sale_items(lines: DataFrame, sales: DataFrame, items: DataFrame) -> DataFrame:
+def build_sale_items(lines: DataFrame, sale_ids: DataFrame, item_ids: DataFrame) -> DataFrame:
     """Every line with all three measures whose receipt and item are known. Repeats stay; zeros become null."""
     measures = [null_if_zero(F.col(name)).alias(stored_as) for name, stored_as in _MEASURES.items()]
-    usable = lines.where(has_measures() & all_present(*RECEIPT, "itemcode"))
-    facts = usable.select(*RECEIPT, "itemcode", *measures)
-    facts = resolve(facts, sales, dict(zip(RECEIPT, SALES.key)), usable)
-    facts = resolve(facts, items, {"itemcode": "item_code"}, usable)
+    facts = lines.where(has_measures() & all_present(*RECEIPT, "itemcode")).select(*RECEIPT, "itemcode", *measures)
+    # Receipts come last, so that even after a shuffle the lines of one receipt are written side by side.
+    facts = _resolve(facts, item_ids, ["itemcode"], lines)
+    facts = _resolve(facts, sale_ids, RECEIPT, lines)
     return facts.select("sale_id", "item_id", *_MEASURES.values())
 
 
@@ -183,20 +184,31 @@ def receipt_keys(lines: DataFrame) -> DataFrame:
     return assign_keys(receipts, "sale_id", RECEIPT)
 
 
-def resolve(
-    rows: DataFrame,
-    parent: DataFrame,
-    on: Mapping[str, str],
-    lines: DataFrame,
-    null_safe: Sequence[str] = (),
+def identity(table: Table) -> list[str | Column]:
+    """What makes an offered row the same as a stored one. Brands without a code go by their name."""
+    if table == BRANDS:
+        return ["brand_code", F.when(F.isnull("brand_code"), F.col("brand_name")).alias("brand_name")]
+    return list(table.key)
+
+
+def lowest_ids(stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ids that children look up in a stored table: the id column and the key, one row per key.
+
+    A key that is stored twice resolves to its lowest id, so no lookup ever multiplies lines.
+    """
+    id_column = stored.columns[0]
+    return stored.groupBy(*key).agg(F.min(id_column).alias(id_column)).select(id_column, *key)
+
+
+def _resolve(
+    rows: DataFrame, ids: DataFrame, on: Sequence[str], source: DataFrame, null_safe: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace business keys with the id, the first column, of the parent row. Rows without one drop out.
+    """Replace the columns ``on`` with the id of that key. Rows whose key has none drop out.
 
-    ``on`` maps line columns to parent columns. Hot keys are sought in the ``lines`` that ``rows`` came from.
+    Hot keys are sought in the ``source`` that ``rows`` came from, which is cheaper to read a second time.
     """
-    id_column, keys = parent.columns[0], list(on)
-    ids = parent.groupBy(*on.values()).agg(F.min(id_column)).toDF(*keys, id_column)
-    return lookup(rows, ids, keys, null_safe=null_safe, hot=HotKeys(lines, keys)).drop(*keys)
+    ids = ids.toDF(ids.columns[0], *on)
+    return lookup(rows, ids, on, null_safe=null_safe, hot=HotKeys(source, on)).drop(*on)
 
 
 def _cleaned_path() -> list[Column]:

@@ -7,9 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import wall_clock
 from tillhouse.jobs.staging import import_tables
 from tillhouse.plans.marts import to_purchases
 from tillhouse.session import scratch_folder
+from tillhouse.sources.deliveries import stream_deliveries
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import DELIVERIES, SHEET_ROWS, STAGING, UPLOADS, Table, TableReader
 
@@ -36,6 +38,11 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, DELIVERIES)
 
 
+def delivery_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered lines as a stream. The braces make the path a pattern, which may also match a single file."""
+    return stream_deliveries(spark, extract_path(data_dir, "{" + DELIVERIES.name + "}"))
+
+
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, UPLOADS)
 
@@ -70,8 +77,9 @@ def written(table: Table, rows: DataFrame) -> DataFrame:
 def in_two_waves(rows: DataFrame, arrival: str) -> tuple[DataFrame, DataFrame]:
     """All rows, parted at the middle of the time over which they arrived, to replay them in order."""
     first, last = F.min(arrival), F.max(arrival)
-    middle = rows.agg(first + (last - first) / 2).scalar()
-    return rows.where(F.col(arrival) <= middle), rows.where(F.col(arrival) > middle)
+    (middle,) = rows.agg(first + (last - first) / 2).first()
+    is_early = F.col(arrival) <= wall_clock(middle or LOAD_TIME)
+    return rows.where(is_early), rows.where(~is_early)
 
 
 def _read(spark: SparkSession, data_dir: str, table: Table, prefix: str = "") -> DataFrame:

@@ -76,7 +76,8 @@ BUILD_CLIENTS_SQL = f"{WITH_SNOWFLAKE} FROM clients"
 
 def build_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the brands, where coded ones are unique and uncoded ones never conflict."""
-    return _loaded(spark, data_dir, SnowflakeLoader.brands)(BRANDS)
+    brands = dimensions.merge_brands(inputs.empty_warehouse(spark), inputs.staged_lines(spark, data_dir))
+    return brands.select(BRANDS.columns)
 
 
 BUILD_BRANDS_SQL = f"{WITH_SNOWFLAKE} FROM brands"
@@ -84,7 +85,8 @@ BUILD_BRANDS_SQL = f"{WITH_SNOWFLAKE} FROM brands"
 
 def build_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned three-level category paths."""
-    return _loaded(spark, data_dir, SnowflakeLoader.categories)(CATEGORIES)
+    categories = dimensions.merge_categories(inputs.empty_warehouse(spark), inputs.staged_lines(spark, data_dir))
+    return categories.select(CATEGORIES.columns)
 
 
 BUILD_CATEGORIES_SQL = f"{WITH_SNOWFLAKE} FROM categories"
@@ -113,7 +115,7 @@ BUILD_SALES_SQL = f"{WITH_SNOWFLAKE} FROM sales"
 
 def build_sale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the line-level fact table, tying every usable line to its receipt and item."""
-    read = _loaded(spark, data_dir, SnowflakeLoader.sale_items)
+    read = _loaded(spark, data_dir, SnowflakeLoader.all_tables)
     lines = with_parents(read(SALE_ITEMS), read(SALES), read(ITEMS))
     return lines.select("sale_item_id", *SALES.key, "item_code", "amount", "line_net_total", "line_net")
 
@@ -132,7 +134,7 @@ FROM temp_data WHERE ficheno IS NOT NULL AND date_ IS NOT NULL GROUP BY ficheno,
 """
 
 
-def _loaded(spark: SparkSession, data_dir: str, step: Callable[[SnowflakeLoader], DataFrame]) -> TableReader:
+def _loaded(spark: SparkSession, data_dir: str, step: Callable[[SnowflakeLoader], object]) -> TableReader:
     warehouse = inputs.empty_warehouse(spark)
     with warehouse.load() as load:
         step(SnowflakeLoader(load, inputs.staged_lines(spark, data_dir)))

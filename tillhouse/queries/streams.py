@@ -1,6 +1,7 @@
 """The streaming jobs, run over the delivered lines and uploaded workbooks until they have caught up.
 
-The input arrives in two waves, and each job is started anew from its checkpoint for the second.
+The jobs that load tables get their input in two waves and are started anew from their checkpoint for the
+second, as on two nights. The reports stream the extract where it lies.
 """
 
 from __future__ import annotations
@@ -91,7 +92,7 @@ FROM daily_lines WHERE ficheno IS NOT NULL AND date_ IS NOT NULL GROUP BY 1, 2
 def stream_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look arriving lines up in the stored items and keep daily revenue per top-level category."""
     items, categories = map(inputs.stored_tables(spark, data_dir), (ITEMS, CATEGORIES))
-    warehouse = _replay(spark, data_dir, lambda stream: rollups.category_revenue(stream, items, categories))
+    warehouse = _run_once(spark, data_dir, lambda stream: rollups.category_revenue(stream, items, categories))
     return warehouse.read(rollups.CATEGORY_REVENUE).drop("unrounded")
 
 
@@ -110,7 +111,7 @@ GROUP BY 1, 2
 
 def stream_branch_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each store's revenue over sliding seven-day windows of sale time."""
-    return _replay(spark, data_dir, rollups.branch_weekly_revenue).read(rollups.BRANCH_WEEKLY_REVENUE)
+    return _run_once(spark, data_dir, rollups.branch_weekly_revenue).read(rollups.BRANCH_WEEKLY_REVENUE)
 
 
 STREAM_BRANCH_WEEKLY_REVENUE_SQL = f"""
@@ -123,7 +124,7 @@ WHERE branchnr IS NOT NULL GROUP BY 1, 2
 
 def stream_client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each client's arriving lines into shopping visits."""
-    return _replay(spark, data_dir, receipts.client_visits).read(receipts.CLIENT_VISITS).drop("unrounded")
+    return _run_once(spark, data_dir, receipts.client_visits).read(receipts.CLIENT_VISITS).drop("unrounded")
 
 
 STREAM_CLIENT_VISITS_SQL = f"""
@@ -137,6 +138,12 @@ GROUP BY clientcode, visit
 """
 
 
+def _run_once(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], StreamJob]) -> Warehouse:
+    warehouse = inputs.empty_warehouse(spark)
+    job(inputs.delivery_stream(spark, data_dir)).catch_up(warehouse)
+    return warehouse
+
+
 def _replay(spark: SparkSession, data_dir: str, job: Callable[[DataFrame], StreamJob]) -> Warehouse:
     warehouse, landing = inputs.empty_warehouse(spark), scratch_folder(spark, "landing")
     for wave in inputs.in_two_waves(inputs.delivered_lines(spark, data_dir), "delivered_at"):

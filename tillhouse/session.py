@@ -1,4 +1,4 @@
-"""The Spark session, shared scratch space, and running independent actions side by side."""
+"""The Spark session, shared scratch space, size checks, and running independent actions side by side."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import TillhouseError
-from tillhouse.sources.files import ScratchFolder, input_fits
+from tillhouse.sources.files import ScratchFolder
 
 T = TypeVar("T")
 
@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Past 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Noting the Python line of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every start of a stream compiles its code anew and launches Python workers of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -36,40 +40,39 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    return ScratchFolder(spark, _shared_folder(spark), label).uri
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise TillhouseError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into shared scratch space, and read them back.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all the inputs of ``rows`` together are within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the planner its true size.
+    That bounds ``rows`` as long as they come from filters, aggregates and lookups, which add no rows.
+    Spark's own estimate is of no use here, as it multiplies the sizes of joined tables. An input of
+    unknown size never fits.
     """
-    return _copy(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def sized(summary: DataFrame) -> DataFrame:
-    """Prepare a summary of a large table for a join, by letting the planner see how small it came out.
+    """Prepare a summary of a large table for a join, by writing it so that its true size can be checked.
 
     Otherwise Spark finds out that it can be broadcast only after it has shuffled the other side.
     """
     return summary if fits_broadcast(summary) else materialize(summary)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return input_fits(rows, "spark.sql.autoBroadcastJoinThreshold")
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into shared scratch space, and read them back.
+
+    Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the planner its true size.
+    """
+    return _copy(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "rows"))
 
 
 @contextmanager
@@ -82,13 +85,36 @@ def temporary_copy(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
         scratch.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a block, so that repeated passes reuse their partitioning.
+
+    The lineage stays whole: a partition that is lost with its executor is computed again.
+    """
+    try:
+        # The planner learns how a cache is partitioned only once it has been filled.
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
+    return ScratchFolder(spark, _shared_folder(spark), label).uri
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise TillhouseError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
+
+
 def _copy(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/data")
     return spark.read.schema(rows.schema).parquet(f"{folder}/data")
-
-
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]

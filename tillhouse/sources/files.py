@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ class Folder:
     """A folder on any file system that Spark can reach. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         path = self._hadoop_path(str(location))
-        self._fs = path.getFileSystem(_hadoop_settings(spark))
+        self._fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(path)
         self.uri = self._root.toString()
 
@@ -30,8 +32,13 @@ class Folder:
 
     def empty_files(self) -> list[str]:
         """The names of the visible files that have no bytes."""
-        listing = self._fs.globStatus(self._path("[^._]*")) or []
-        return [status.getPath().getName() for status in listing if not status.getLen() and status.isFile()]
+        listing = self._fs.globStatus(self._path("[^._]*"))
+        # All sizes come over from the JVM in one call. A call per file would take minutes for a large folder.
+        commons = self._jvm.org.apache.commons.collections4
+        size_of = commons.TransformerUtils.invokerTransformer("getLen")
+        sizes = commons.CollectionUtils.collect(commons.IteratorUtils.getIterator(listing), size_of)
+        empty = (listing[index] for index, size in enumerate(json.loads(sizes.toString())) if not size)
+        return [status.getPath().getName() for status in empty if status.isFile()]
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -79,27 +86,3 @@ def watch(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder)
-
-
-def input_fits(rows: DataFrame, size_setting: str) -> bool:
-    """Whether ``rows`` come from files that together stay within the size that a Spark setting gives.
-
-    Rows that come from no file are of unknown size, and so do not fit.
-    """
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    limit = spark.conf.get(size_setting)
-    if limit.startswith("-"):
-        return False
-    allowed = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
-    hadoop_path, java_uri, settings = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI, _hadoop_settings(spark)
-    total = 0
-    for uri in rows.inputFiles():
-        path = hadoop_path(java_uri(uri))
-        total += path.getFileSystem(settings).getFileStatus(path).getLen()
-        if total > allowed:
-            return False
-    return total > 0
-
-
-def _hadoop_settings(spark: SparkSession):
-    return spark._jsc.hadoopConfiguration()

@@ -14,18 +14,22 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources import xlsx
-from tillhouse.sources.files import Folder, input_fits, watch
-from tillhouse.tables import LINE_COLUMNS, SHEET_ROWS
+from tillhouse.sources.files import Folder, watch
+from tillhouse.tables import LINE_COLUMNS, REQUIRED_HEADERS, SHEET_ROWS
 
 # The code that runs inside tasks travels with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_UNPACKED_DDL = f"{SHEET_ROWS.ddl}, header array<string>"
+_UNPACKED_DDL = f"{SHEET_ROWS.ddl}, header_cells int, missing_columns string"
 _ROWS_PER_BATCH = 10_000
 
+# The row that stands for a file itself: it has no number and no cells.
+_FILE_ROW = (None, {})
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``file_bytes`` of every file in a folder, empty ones included.
@@ -54,55 +58,61 @@ def unpack(files: DataFrame) -> DataFrame:
     """The first sheet of each workbook as cell text, bound to the 26 line columns by position.
 
     Each data row gives a row, and each file gives one more whose ``row_nr`` is null, so that files without
-    data still show. All carry the file's ``header`` cells, so a file can be judged without a join. A file
-    that cannot be read to its end gives only its own row, with a null header.
+    data still show. All carry the file's number of ``header_cells`` and the required headers that it lacks
+    as ``missing_columns``, so a row can be judged without a join. A file that cannot be read to its end
+    gives only its own row, in which both are null.
     """
-    files = files.select("file_name", "file_bytes")
-    if _is_one_small_file(files):
-        # Unpacking costs far more than scanning, so even a small table of uploads is worth all cores.
-        files = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_name")
-    return files.mapInArrow(_unpack_files, _UNPACKED_DDL)
-
-
-def _is_one_small_file(rows: DataFrame) -> bool:
-    single = not rows.isStreaming and len(rows.inputFiles()) == 1
-    return single and input_fits(rows, "spark.sql.files.maxPartitionBytes")
+    # Unpacking a file costs about a hundred times more than moving it, so the files are dealt out evenly.
+    dealt = files.select("file_name", "file_bytes").repartition(shuffle_partitions(files.sparkSession), "file_name")
+    return dealt.mapInArrow(_unpack_files, _UNPACKED_DDL)
 
 
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"]):
-            try:
-                # Held back until the whole sheet has been read. The format allows it 1,048,576 rows.
-                unpacked = list(_unpack_file(name, content.as_py()))
-            except xlsx.DAMAGE:
-                unpacked = [_record_batch(name, None, [(None, {})])]
-            yield from unpacked
+    for name, content in _each_file(batches):
+        try:
+            # Held back until the whole sheet has been read. The format allows it 1,048,576 rows.
+            unpacked = list(_unpack_file(name, content))
+        except xlsx.DAMAGE:
+            unpacked = [_record_batch(name, [_FILE_ROW], None, None)]
+        yield from unpacked
 
 
 def _unpack_file(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
     rows = xlsx.Workbook(content).rows()
     chunk = list(islice(rows, _ROWS_PER_BATCH))
     header = list(chunk.pop(0)[1].values()) if chunk and chunk[0][0] == 1 else []
-    chunk.append((None, {}))
+    missing_columns = ",".join(required for required in REQUIRED_HEADERS if required not in header) or None
+    chunk.append(_FILE_ROW)
     while chunk:
-        yield _record_batch(name, header, chunk)
+        yield _record_batch(name, chunk, len(header), missing_columns)
         chunk = list(islice(rows, _ROWS_PER_BATCH))
 
 
-def _record_batch(name: str, header: list[str] | None, rows: list[tuple]) -> pa.RecordBatch:
+def _record_batch(
+    name: str, rows: list[tuple], header_cells: int | None, missing_columns: str | None
+) -> pa.RecordBatch:
+    def repeated(value: str | int | None, data_type: pa.DataType) -> pa.Array:
+        return pa.repeat(pa.scalar(value, data_type), len(rows))
+
     columns = {
-        "file_name": pa.repeat(name, len(rows)),
+        "file_name": repeated(name, pa.string()),
         "row_nr": pa.array([number for number, _ in rows], pa.int64()),
     }
     for position, column in enumerate(LINE_COLUMNS):
         columns[column] = pa.array([cells.get(position) for _, cells in rows], pa.string())
-    columns["header"] = pa.array([header] * len(rows), pa.list_(pa.string()))
+    columns["header_cells"] = repeated(header_cells, pa.int32())
+    columns["missing_columns"] = repeated(missing_columns, pa.string())
     return pa.record_batch(columns)
 
 
+def _each_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    for batch in batches:
+        for name, content in zip(batch["file_name"], batch["file_bytes"]):
+            yield name.as_py(), content.as_py()
+
+
 def export_uploads(uploads: DataFrame, folder: str) -> None:
-    """Write each row of a table of uploads into a folder, as a file under its ``file_name``.
+    """Have the executors write each row of a table of uploads into a folder, as a file under its ``file_name``.
 
     Characters that would hide a file or lead out of the folder are percent-encoded; see ``upload_name``.
     """
@@ -112,16 +122,17 @@ def export_uploads(uploads: DataFrame, folder: str) -> None:
     scheme = "s3" if address.scheme == "s3a" else address.scheme
     uri = f"{scheme}://{address.netloc}{quote(address.path)}"
 
-    def write(rows: Iterator) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, path = pyarrow.fs.FileSystem.from_uri(uri)
-        for name, content in rows:
+        for name, content in _each_file(batches):
             # Written under a hidden name first: a task that dies must not leave half a file to be read.
             draft = f"{path}/.{uuid.uuid4().hex}"
             with fs.open_output_stream(draft) as stream:
                 stream.write(content)
             fs.move(draft, f"{path}/{_safe_name(name)}")
+        return iter(())
 
-    uploads.select("file_name", "file_bytes").foreachPartition(write)
+    uploads.select("file_name", "file_bytes").mapInArrow(write, "file_name string").count()
 
 
 def upload_name(file_name: Column) -> Column:

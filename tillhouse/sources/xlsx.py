@@ -13,6 +13,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import cache, lru_cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -33,7 +34,10 @@ DAMAGE = (
 _DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _DAY_ZERO, _DAY_ZERO_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
 
+_CHUNK_BYTES = 1 << 16
+
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_PLAIN_NUMBER = re.compile(r"-?[1-9][0-9]*(?:\.[0-9]*[1-9])?")
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -48,35 +52,38 @@ class Workbook:
             path = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
             parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = path
 
-        first_tab = {_local(name): value for name, value in book.findall("{*}sheets/*")[0].items()}
-        self._sheet = parts[first_tab["id"]]
+        # The strict and the transitional form of the format put the same elements in different namespaces.
+        namespace = book.tag.removesuffix("workbook")
+        self._tags = {name: namespace + name for name in ("sheetData", "v", "is", "sst", "r", "t")}
+        first_tab = book.findall("{*}sheets/*")[0]
+        self._sheet = parts[{name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]]
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.findall("{*}workbookPr"))
-        self._day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
+        day_zero = _DAY_ZERO_1904 if from_1904 else _DAY_ZERO
+        # The lines of a receipt follow each other and repeat its times.
+        self._date_text = lru_cache(lambda days: _date_text(day_zero, days))
         self._date_styles = _date_styles(self._parse(parts["styles"])) if "styles" in parts else set()
-        shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        self._strings = [_rich_text(entry) for entry in shared]
+        shared = self._stream(parts["sharedStrings"], "sst") if "sharedStrings" in parts else ()
+        self._strings = [self._rich_text(entry) for entry in shared]
 
     def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
         """Each row that holds a value: its number, and its cell texts by zero-based column position."""
-        number = 0
-        for row in self._stream(self._sheet, "row"):
+        number, position_of = 0, cache(_position)
+        for row in self._stream(self._sheet, "sheetData"):
             number = int(row.get("r", number + 1))
             cells, position = {}, -1
             for cell in row:
                 address = cell.get("r")
-                position = _position(address.rstrip("0123456789")) if address else position + 1
+                position = position_of(address.rstrip("0123456789")) if address else position + 1
                 if (text := self._text(cell)) is not None:
                     cells[position] = text
             if cells:
                 yield number, cells
 
     def _text(self, cell: Element) -> str | None:
-        content = {_local(child.tag): child for child in cell}
-        if "is" in content:
-            return _rich_text(content["is"])
-        value, kind = content["v"].text if "v" in content else None, cell.get("t", "n")
-        if value is None:
-            return None
+        value, kind = cell.findtext(self._tags["v"]), cell.get("t", "n")
+        if not value:
+            inline = cell.find(self._tags["is"])
+            return None if inline is None else self._rich_text(inline)
         if kind == "s":
             return self._strings[int(value)]
         if kind == "b":
@@ -87,22 +94,29 @@ class Workbook:
             return value
         return self._date_text(value) if cell.get("s", "0") in self._date_styles else _number_text(value)
 
-    def _date_text(self, days: str) -> str:
-        try:
-            return _time_text(self._day_zero + timedelta(days=float(days)))
-        except OverflowError:
-            return days
+    def _rich_text(self, entry: Element) -> str:
+        """Plain text and formatted runs joined together, without phonetic hints."""
+        text = entry.findtext(self._tags["t"], "")
+        for run in entry.findall(self._tags["r"]):
+            text += run.findtext(self._tags["t"], "")
+        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
     def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[Element]:
-        """The elements of one name, each emptied after use so that a long sheet is never held as a tree."""
+    def _stream(self, part: str, parent_name: str) -> Iterator[Element]:
+        """The children of one element, handed out as they are parsed so that a long sheet is never held whole."""
+        builder = ElementTree.TreeBuilder()
+        tree, parser, parent = builder.start("part", {}), ElementTree.XMLParser(target=builder), []
         with self._archive.open(part) as xml:
-            for _, element in ElementTree.iterparse(xml):
-                if _local(element.tag) == tag:
-                    yield element
-                    element.clear()
+            while chunk := xml.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                parent = next(tree.iter(self._tags[parent_name]), [])
+                # The last child may still be open.
+                yield from parent[:-1]
+                del parent[:-1]
+        parser.close()
+        yield from parent
 
 
 def _date_styles(styles: Element) -> set[str]:
@@ -114,20 +128,22 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in cell_styles if int(style.get("numFmtId", 0)) in formats}
 
 
-def _rich_text(entry: Element) -> str:
-    """Plain text and formatted runs joined together, without phonetic hints."""
-    parts = [part for child in entry for part in (child if _local(child.tag) == "r" else [child])]
-    text = "".join(part.text or "" for part in parts if _local(part.tag) == "t")
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-
-
 def _number_text(value: str) -> str:
     """Whole numbers as plain digits, since codes are often typed into number cells: '1.2E+3' is '1200'."""
+    if _PLAIN_NUMBER.fullmatch(value):
+        return value
     number = Decimal(value)
     whole = number.to_integral_value()
     return f"{whole:f}" if whole == number and abs(number.adjusted()) <= 308 else value
 
 
+def _date_text(day_zero: datetime, days: str) -> str:
+    try:
+        return _time_text(day_zero + timedelta(days=float(days)))
+    except OverflowError:
+        return days
+
+
 def _time_text(moment: datetime) -> str:
     return (moment + timedelta(seconds=0.5)).isoformat(" ", "seconds")
 
@@ -138,7 +154,3 @@ def _position(letters: str) -> int:
     for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1
-
-
-def _local(name: str) -> str:
-    return name.rpartition("}")[2]

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.marts import REJECTED_PURCHASES
-from tillhouse.jobs.updates import months_in
-from tillhouse.operators.keys import absent_rows, one_per_key
+from tillhouse.jobs.updates import touched_months
+from tillhouse.operators.keys import absent_rows, one_per_key, unseen_rows
 from tillhouse.plans import marts
 from tillhouse.plans.snowflake import describes_client
 from tillhouse.session import concurrently
@@ -36,7 +36,7 @@ def purchases(deliveries: DataFrame, load_time: datetime | None = None) -> Strea
             lambda: load.append(REJECTED_DELIVERED_LINES, marts.rejected_purchases(lines)),
         )
 
-    return StreamJob(DELIVERED_PURCHASES.name, deliveries, apply)
+    return StreamJob(DELIVERED_PURCHASES.name, deliveries.select("delivered_at", "id", *marts.PURCHASE_COLUMNS), apply)
 
 
 def distinct_lines(deliveries: DataFrame) -> StreamJob:
@@ -47,8 +47,8 @@ def distinct_lines(deliveries: DataFrame) -> StreamJob:
     """
 
     def apply(load: Load, lines: DataFrame) -> None:
-        seen = load.read(DISTINCT_LINES, months_in(lines, "date_"))
-        load.append(DISTINCT_LINES, absent_rows(lines.distinct(), seen, LINE_COLUMNS))
+        seen = load.read(DISTINCT_LINES, touched_months(load, DISTINCT_LINES, lines))
+        load.append(DISTINCT_LINES, unseen_rows(lines, seen))
 
     return StreamJob(DISTINCT_LINES.name, deliveries.select(LINE_COLUMNS), apply)
 
@@ -58,7 +58,8 @@ def new_clients(deliveries: DataFrame, known_clients: DataFrame) -> StreamJob:
 
     def apply(load: Load, mentions: DataFrame) -> None:
         taken = known_clients.select("client_code").union(load.read(NEW_CLIENTS).select("client_code"))
-        load.append(NEW_CLIENTS, absent_rows(one_per_key(mentions, ["client_code"]), taken, ["client_code"]))
+        first_mentions = one_per_key(mentions.distinct(), ["client_code"])
+        load.append(NEW_CLIENTS, absent_rows(first_mentions, taken, ["client_code"]))
 
     mentions = deliveries.where(describes_client()).select(
         F.col("clientcode").alias("client_code"),

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_finite, line_revenue, round_money
-from tillhouse.jobs.updates import months_in, upsert
+from tillhouse.jobs.updates import touched_months, upsert
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
+from tillhouse.session import temporary_copy
 from tillhouse.sources.warehouse import Load
 from tillhouse.streaming.sink import StreamJob
 from tillhouse.tables import ROLLUP_MEASURES_DDL, Table
@@ -66,7 +67,7 @@ def category_revenue(deliveries: DataFrame, items: DataFrame, categories: DataFr
     def apply(load: Load, lines: DataFrame) -> None:
         sold = lines.groupBy("day", "itemcode").agg(*sums).join(catalog, "itemcode", "left")
         added = sold.withColumn("category", F.coalesce("category_name1", F.lit(UNKNOWN_CATEGORY)))
-        months = months_in(lines, "day")
+        months = touched_months(load, CATEGORY_REVENUE, lines)
         both = load.read(CATEGORY_REVENUE, months).unionByName(added, allowMissingColumns=True)
         totals = both.groupBy(*CATEGORY_REVENUE.key).agg(*sums)
         load.replace(CATEGORY_REVENUE, totals.withColumn("revenue", round_money("unrounded")), months)
@@ -82,7 +83,13 @@ def category_revenue(deliveries: DataFrame, items: DataFrame, categories: DataFr
 
 def _upserting(table: Table, aggregate: DataFrame) -> StreamJob:
     """Each batch of a streaming aggregate brings the rows that changed, which replace their stored versions."""
-    return StreamJob(table.name, aggregate, lambda load, rows: upsert(load, table, rows), "update")
+
+    def apply(load: Load, batch: DataFrame) -> None:
+        # The upsert reads its rows more than once, while the state should be updated only once.
+        with temporary_copy(batch, load.spark) as changed:
+            upsert(load, table, changed)
+
+    return StreamJob(table.name, aggregate, apply, "update")
 
 
 def _is_valued() -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.errors import TillhouseError
-from tillhouse.session import temporary_copy
 from tillhouse.sources.warehouse import Load, Warehouse
 
 
@@ -21,7 +20,8 @@ class StreamJob:
     recognized and skipped. The stream's checkpoint lies in the warehouse folder, under its name.
 
     Attributes:
-        apply: gets a load and one batch, which has been computed once and is cheap to read repeatedly.
+        rows: the stream. Spark cannot prune the columns of a batch, so it should have only those needed.
+        apply: gets a load and one batch. Each action on the batch computes it anew.
     """
 
     name: str
@@ -46,11 +46,13 @@ class StreamJob:
 
     def _write(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         mark = f"stream {self.name}"
-        # A replayed batch is computed too: that is what makes stateful operators commit their state.
-        with temporary_copy(batch, warehouse.spark) as rows, warehouse.load() as load:
+        with warehouse.load() as load:
             applied = load.marks.get(mark, -1)
             if number < applied:
                 raise TillhouseError(f"the checkpoint of {self.name} is older than the tables it has written")
             if number > applied:
-                self.apply(load, rows)
+                self.apply(load, batch)
                 load.marks[mark] = number
+            else:
+                # A replayed batch is still computed: that is what makes stateful operators commit their state.
+                batch.write.format("noop").mode("overwrite").save()

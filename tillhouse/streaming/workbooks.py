@@ -11,7 +11,7 @@ from tillhouse.jobs.marts import extend_marts
 from tillhouse.jobs.snowflake import merge_lines
 from tillhouse.jobs.workbooks import WORKBOOK_CHECKS, report_checks, stage_valid_rows
 from tillhouse.operators.keys import absent_rows
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, temporary_copy
 from tillhouse.sources.warehouse import Load
 from tillhouse.sources.workbooks import empty_files, stream_files, unpack
 from tillhouse.streaming.sink import StreamJob
@@ -27,18 +27,15 @@ def ingest_workbooks(
     Undated lines get ``load_time``, by default the time at which their batch is processed.
     """
 
-    def report(load: Load, unpacked: DataFrame) -> None:
-        # The stream takes note of empty files but gives no row for them, so they are looked up apart.
-        empty = empty_files(spark, folder).select("file_name")
-        unreported = absent_rows(empty, load.read(WORKBOOK_CHECKS), ["file_name"])
-        report_checks(load, unpacked.unionByName(unreported, allowMissingColumns=True))
-
     def ingest(load: Load, unpacked: DataFrame) -> None:
         new_lines = stage_valid_rows(load, unpacked)
         refresh_marts = partial(extend_marts, load, load_time or datetime.now())
         concurrently(spark, partial(merge_lines, load, new_lines), refresh_marts)
 
-    def apply(load: Load, unpacked: DataFrame) -> None:
-        concurrently(spark, partial(report, load, unpacked), partial(ingest, load, unpacked))
+    def apply(load: Load, files: DataFrame) -> None:
+        # The stream takes note of empty files but gives no row for them, so they are looked up apart.
+        unreported = absent_rows(empty_files(spark, folder), load.read(WORKBOOK_CHECKS), ["file_name"])
+        with temporary_copy(unpack(unreported.unionByName(files)), spark) as unpacked:
+            concurrently(spark, partial(report_checks, load, unpacked), partial(ingest, load, unpacked))
 
-    return StreamJob("workbooks", unpack(stream_files(spark, folder, files_per_batch)), apply)
+    return StreamJob("workbooks", stream_files(spark, folder, files_per_batch), apply)

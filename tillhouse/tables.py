@@ -69,6 +69,9 @@ SHEET_ROWS = Table(
 )
 UPLOADS = Table("workbooks", "file_name string, arrived_at timestamp_ntz, file_bytes binary")
 
+# The headers that a workbook needs for the daily run, spelled exactly so.
+REQUIRED_HEADERS = ("CLIENTCODE", "GENDER", "PRICE", "AMOUNT", "DATE_")
+
 # The snowflake schema.
 BRANCHES = Table(
     "branches",
@@ -133,8 +136,6 @@ ROLLUP_MEASURES_DDL = "date_amount double, date_price double, average_price doub
 PURCHASES = Table(
     "purchases",
     "id string, clientcode bigint, gender string, price double, amount double, timestamp timestamp_ntz",
-    order=("timestamp",),
-    month_of="timestamp",
     uuid_column="id",
 )
 DATE_PURCHASES = Table(
@@ -154,6 +155,9 @@ DATE_PURCHASES_BY_GENDER = Table(
 )
 MARTS = (PURCHASES, DATE_PURCHASES, DATE_PURCHASES_BY_GENDER)
 
+# Purchases are written as they come, which needs no shuffle. This is the same table laid out in time order.
+PURCHASES_BY_TIME = replace(PURCHASES, order=("timestamp",))
+
 # Lines that came in a delivery keep its time, in staging and in the purchases fact.
 DELIVERED_STAGING = STAGING.widened("delivered_at timestamp_ntz")
 DELIVERED_PURCHASES = PURCHASES.widened("delivered_at timestamp_ntz")
