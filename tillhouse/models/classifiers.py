@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import null_if_empty, null_if_placeholder
 from tillhouse.functions.measures import is_positive
-from tillhouse.models.features import only_value, weight_vectors, with_split
-from tillhouse.operators.joins import HotKeys, lookup
-from tillhouse.session import materialize
+from tillhouse.models.features import agreed_labels, share_vectors, with_split
+from tillhouse.session import concurrently, materialize
 
-# Shares are computed as if each client had this many more lines, so that a few lines say little.
-_PRIOR_LINES = 5
+# Shares are computed as if each client had five more lines, of two levels each, so that a few lines say little.
+_PRIOR_COUNT = 10
 
 # Words are hashed into this many buckets, which bounds what is gathered for one item.
 _WORD_BUCKETS = 1 << 18
@@ -33,24 +32,21 @@ def predict_client_gender(lines: DataFrame) -> DataFrame:
     The ``label`` is 'F' or 'M' if the client's lines show exactly one of the two.
     """
     known = lines.where(F.isnotnull("clientcode"))
-    label = only_value(F.when(F.col("gender").isin("F", "M"), F.col("gender")))
-    clients = known.groupBy("clientcode").agg(label.alias("label"), F.count("*").alias("lines"))
-    clients = with_split(clients, "clientcode").withColumn("female", (F.col("label") == "F").cast("double"))
+    gender = F.when(F.col("gender").isin("F", "M"), F.col("gender"))
+    clients, vectors = concurrently(
+        lines.sparkSession,
+        lambda: with_split(agreed_labels(known, "clientcode", gender), "clientcode"),
+        lambda: share_vectors(materialize(_category_counts(known)), "clientcode", _PRIOR_COUNT),
+    )
+    clients = clients.withColumn("female", (F.col("label") == "F").cast("double"))
 
     (female_share,) = clients.where(_is_training()).agg(F.avg("female")).first()
     if female_share in (None, 0, 1):
         constant = F.lit(0.5 if female_share is None else female_share)
         return clients.select("clientcode", "label", "split", constant.alias("p_female"))
 
-    top, second = (F.coalesce(F.col(f"category_name{level}"), F.lit("")) for level in (1, 2))
-    tokens = known.select("clientcode", F.explode(F.array(top, F.concat_ws(" > ", top, second))).alias("token"))
-    counts = tokens.groupBy("clientcode", "token").count()
-    counts = lookup(counts, clients, ["clientcode"], hot=HotKeys(known, ["clientcode"]))
-    share = (F.col("count") / (F.col("lines") + _PRIOR_LINES)).alias("weight")
-    vectors = weight_vectors(materialize(counts.select("clientcode", "token", share)), "clientcode")
     examples = materialize(clients.join(vectors, "clientcode"))
-
-    learner = LogisticRegression(labelCol="female", regParam=1e-3, standardization=False, maxIter=_MAX_ITERATIONS)
+    learner = LogisticRegression(labelCol="female", regParam=2.5e-4, standardization=False, maxIter=_MAX_ITERATIONS)
     scored = learner.fit(examples.where(_is_training())).transform(examples)
     return scored.select("clientcode", "label", "split", vector_to_array("probability")[1].alias("p_female"))
 
@@ -61,8 +57,7 @@ def predict_item_category(lines: DataFrame) -> DataFrame:
     The ``label`` is the item's top-level category if its lines show exactly one.
     """
     known = lines.where(F.isnotnull("itemcode"))
-    label = only_value(null_if_placeholder(F.col("category_name1")))
-    items = with_split(known.groupBy("itemcode").agg(label.alias("label")), "itemcode")
+    items = with_split(agreed_labels(known, "itemcode", null_if_placeholder(F.col("category_name1"))), "itemcode")
 
     lowest, highest = items.where(_is_training()).agg(F.min("label"), F.max("label")).first()
     if lowest == highest:
@@ -80,6 +75,14 @@ def predict_item_category(lines: DataFrame) -> DataFrame:
     return scored.select("itemcode", F.col("known_label").alias("label"), "split", predicted.alias("predicted"))
 
 
+def _category_counts(lines: DataFrame) -> DataFrame:
+    """Each client's lines, counted once under their top-level category and once under their second-level one."""
+    top, second = (F.coalesce(F.col(f"category_name{level}"), F.lit("")) for level in (1, 2))
+    counts = lines.groupBy("clientcode", top.alias("top"), second.alias("second")).count()
+    tokens = F.array("top", F.concat_ws(" > ", "top", "second"))
+    return counts.select("clientcode", F.explode(tokens).alias("token"), "count")
+
+
 def _item_words(lines: DataFrame) -> DataFrame:
     """For each item, the hashed ``words`` of all its names, brands and price bands."""
     band = F.when(is_positive(F.col("price")), F.floor(F.log2("price")))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.operators.keys import assign_keys
 
@@ -15,9 +16,10 @@ _TEST_EVERY = 5
 _VOCABULARY_SIZE = 255
 
 
-def only_value(values: Column) -> Column:
-    """An aggregate: the group's non-null value if it has exactly one, else null."""
-    return F.when(F.min(values) == F.max(values), F.min(values))
+def agreed_labels(rows: DataFrame, key: str, value: Column) -> DataFrame:
+    """Each ``key`` with its ``label``: the non-null value of its rows if they have exactly one, else null."""
+    values = rows.select(key, value.alias("value")).distinct()
+    return values.groupBy(key).agg(F.when(F.count("value") == 1, F.min("value")).alias("label"))
 
 
 def with_split(labelled: DataFrame, key: str) -> DataFrame:
@@ -31,17 +33,24 @@ def with_split(labelled: DataFrame, key: str) -> DataFrame:
     return numbered.select(*labelled.columns, split.alias("split"))
 
 
-def weight_vectors(weights: DataFrame, key: str) -> DataFrame:
-    """From rows of ``key``, ``token`` and ``weight``: one ``features`` vector per key.
+def share_vectors(counts: DataFrame, key: str, prior: float = 0) -> DataFrame:
+    """From rows of ``key``, ``token`` and ``count``: each key's ``total``, and its tokens' shares as ``features``.
 
-    The heaviest tokens get a dimension each and all others share one more, so what is gathered for a key,
-    and the vocabulary that is collected, have a fixed size.
+    Shares are taken as if the total were larger by ``prior``. The commonest tokens get a dimension each and
+    all others share one more, so what is gathered for a key, and the vocabulary, have a fixed size.
     """
-    heaviest = weights.groupBy("token").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "token")
-    vocabulary = sorted(row.token for row in heaviest.take(_VOCABULARY_SIZE))
-    dimension = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("token")).cast("int")
-    sums = weights.groupBy(key, dimension.alias("dimension")).agg(F.sum("weight").alias("weight"))
-    entries = F.map_from_entries(F.collect_list(F.struct("dimension", "weight")))
-    dimensions = F.sequence(F.lit(0), F.lit(len(vocabulary)))
-    dense = F.transform(dimensions, lambda index: F.zeroifnull(F.try_element_at("entries", index)))
-    return sums.groupBy(key).agg(entries.alias("entries")).select(key, array_to_vector(dense).alias("features"))
+    commonest = counts.groupBy("token").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "token")
+    vocabulary = sorted(row.token for row in commonest.take(_VOCABULARY_SIZE))
+    dimension = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("token")).alias("dimension")
+    sums = counts.groupBy(key, dimension).agg(F.sum("count").alias("count"))
+    entries = F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("entries")
+    gathered = sums.groupBy(key).agg(entries, F.sum("count").alias("total"))
+    shares = F.transform("entries.count", lambda count: count / (F.col("total") + prior))
+    features = _sparse_vector(len(vocabulary) + 1, F.col("entries.dimension"), shares)
+    return gathered.select(key, "total", features.alias("features"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON without calling Python."""
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    return F.from_json(F.to_json(F.array(F.struct(*parts))), ArrayType(VectorUDT()))[0]

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present, null_if_placeholder
 from tillhouse.functions.measures import is_positive
-from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import top_k
-from tillhouse.session import concurrently, materialize
+from tillhouse.session import concurrently, materialize, sized
 
 # How many of a client's own purchases weigh as much as the habits of all clients.
 PRIOR_PURCHASES = 20
@@ -31,9 +32,11 @@ def recommend_items(lines: DataFrame, count: int = 10, held_out_days: int = 56)
     The last ``held_out_days`` days are not learned from, so that the lists can be checked against them. Give
     0 to learn from everything.
     """
-    history = materialize(_history(lines, held_out_days))
-    items = materialize(_popularity(history))
-    own = materialize(lookup(history.drop("category"), items, ["itemcode"]))
+    bought = _learned_from(lines, held_out_days)
+    days = bought.select("clientcode", "itemcode", "day").distinct()
+    history = materialize(days.groupBy("clientcode", "itemcode").agg(F.count("*").alias("times")))
+    items = materialize(_popularity(history, bought))
+    own = lookup(history, items, ["itemcode"])
     by_popularity = [F.desc("popularity"), "itemcode"]
     habits, leaders = concurrently(
         lines.sparkSession,
@@ -41,43 +44,47 @@ def recommend_items(lines: DataFrame, count: int = 10, held_out_days: int = 56)
         lambda: materialize(top_k(items, ["category"], by_popularity, count).drop("position")),
     )
     clients = habits.groupBy("clientcode").agg(F.sum("in_category").alias("in_all"))
-
     best_sellers = leaders.orderBy(*by_popularity).limit(count).agg(F.collect_list(F.struct(*items.columns)))
-    candidates = (
-        clients.select("clientcode", best_sellers.scalar().alias("best_sellers"))
-        .select("clientcode", F.inline("best_sellers"))
-        .unionByName(lookup(habits.drop("in_category"), leaders, ["category"]))
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("clientcode", *items.columns)
-        .agg(F.zeroifnull(F.max("times")).alias("times"))
-    )
-    habit = ["clientcode", "category"]
-    candidates = lookup(candidates, habits, habit, "left", hot=HotKeys(own, habit))
-    candidates = lookup(candidates, clients, ["clientcode"], hot=HotKeys(own, ["clientcode"]))
+    for_everyone = clients.select("clientcode", best_sellers.scalar().alias("best_sellers"))
+
+    # What a source does not know about the client it takes for 0, which can only lower an item's weight.
+    # An item's true weight is therefore the highest that any source gives it.
+    own = lookup(sized(own), habits, ["clientcode", "category"])
+    in_habit = lookup(habits, leaders, ["category"]).withColumn("times", F.lit(0))
+    unknown = {"times": F.lit(0), "in_category": F.lit(0)}
+    overall = for_everyone.select("clientcode", F.inline("best_sellers")).withColumns(unknown)
+    shortlist = union_all(_best(_weighed(source), count) for source in (own, in_habit, overall))
+    best = _best(shortlist.groupBy("clientcode", "itemcode").agg(F.max("weight").alias("weight")), count)
+
+    score = F.col("weight") / (F.col("in_all") + PRIOR_PURCHASES)
+    return best.join(clients, "clientcode").select("clientcode", "position", "itemcode", score.alias("score"))
+
+
+def _weighed(candidates: DataFrame) -> DataFrame:
+    """Each candidate's ``weight``: its probability, up to a factor that is the same for all of a client's items."""
+    category = F.col("in_category") + PRIOR_PURCHASES * F.col("category_popularity")
+    expected = PRIOR_PURCHASES * F.col("popularity") / F.col("category_popularity")
+    item = (F.col("times") + expected) / (F.col("in_category") + PRIOR_PURCHASES)
+    return candidates.select("clientcode", "itemcode", (category * item).alias("weight"))
+
 
-    in_category, category_share = F.zeroifnull("in_category"), F.col("category_popularity")
-    category = (in_category + PRIOR_PURCHASES * category_share) / (F.col("in_all") + PRIOR_PURCHASES)
-    expected = PRIOR_PURCHASES * F.col("popularity") / category_share
-    item = (F.col("times") + expected) / (in_category + PRIOR_PURCHASES)
-    scored = candidates.select("clientcode", "itemcode", (category * item).alias("score"))
-    best = top_k(scored, ["clientcode"], [F.desc("score"), "itemcode"], count)
-    return best.select("clientcode", "position", "itemcode", "score")
+def _best(weighed: DataFrame, count: int) -> DataFrame:
+    return top_k(weighed, ["clientcode"], [F.desc("weight"), "itemcode"], count)
 
 
-def _history(lines: DataFrame, held_out_days: int) -> DataFrame:
-    """On how many days each client bought each item (``times``), and a ``category`` that its lines name."""
+def _learned_from(lines: DataFrame, held_out_days: int) -> DataFrame:
+    """The lines on which a known client bought a known item before the held-out days, with their ``day``."""
     usable = lines.where(all_present("clientcode", "itemcode", "date_") & is_positive(F.col("amount")))
     usable = usable.withColumn("day", F.to_date("date_"))
-    last_learned = usable.agg(F.date_sub(F.max("day"), held_out_days)).scalar()
-    pairs = usable.where(F.col("day") <= last_learned).groupBy("clientcode", "itemcode")
-    category = F.min(null_if_placeholder(F.col("category_name1")))
-    return pairs.agg(F.count_distinct("day").alias("times"), category.alias("category"))
+    (last_learned,) = usable.agg(F.date_sub(F.max("day"), held_out_days)).first()
+    return usable.where(F.col("day") <= F.lit(last_learned))
 
 
-def _popularity(history: DataFrame) -> DataFrame:
-    """Each item's ``category``, its share of all purchases, and that of its category."""
-    category = F.coalesce(F.min("category"), F.lit("")).alias("category")
-    items = history.groupBy("itemcode").agg(category, F.sum("times").alias("times"))
+def _popularity(history: DataFrame, bought: DataFrame) -> DataFrame:
+    """Each item's ``category`` as its lines name it, its share of all purchases, and that of its category."""
+    named = bought.select("itemcode", null_if_placeholder(F.col("category_name1")).alias("category")).distinct()
+    placed = named.groupBy("itemcode").agg(F.coalesce(F.min("category"), F.lit("")).alias("category"))
+    items = sized(history.groupBy("itemcode").agg(F.sum("times").alias("times")).join(placed, "itemcode"))
     categories = items.groupBy("category").agg(F.sum("times").alias("category_times"))
     total = history.agg(F.sum("times")).scalar()
     return lookup(items, categories, ["category"]).select(

@@ -6,10 +6,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.features import weight_vectors
-from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.models.features import share_vectors
+from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
+_MAX_ITERATIONS = 40
+
 
 def segment_clients(lines: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Cluster clients by k-means on their profiles: the share of their lines in each top-level category.
@@ -18,26 +20,23 @@ def segment_clients(lines: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     the mean profile of that segment.
     """
     usable = lines.where(F.isnotnull("clientcode") & (F.col("category_name1") != ""))
-    counts = usable.groupBy("clientcode", F.col("category_name1").alias("token")).count()
-    totals = counts.groupBy("clientcode").agg(F.sum("count").alias("line_count"))
-    shares = lookup(counts, totals, ["clientcode"], hot=HotKeys(usable, ["clientcode"]))
-    shares = materialize(shares.withColumn("weight", F.col("count") / F.col("line_count")))
-
-    profiles = materialize(weight_vectors(shares, "clientcode"))
+    counts = materialize(usable.groupBy("clientcode", F.col("category_name1").alias("token")).count())
+    profiles = materialize(share_vectors(counts, "clientcode").withColumnRenamed("total", "line_count"))
     if profiles.isEmpty():
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=segments, seed=seed, maxIter=40, predictionCol="segment").fit(profiles).transform(profiles)
-    return _with_distances(shares, materialize(assigned.select("clientcode", "segment")))
+        learner = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
+        assigned = learner.fit(profiles).transform(profiles)
+    return _with_distances(counts, materialize(assigned.drop("features")))
 
 
-def _with_distances(shares: DataFrame, assigned: DataFrame) -> DataFrame:
-    """Distances over all categories, computed from the sparse shares.
+def _with_distances(counts: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Distances over all categories, computed from the counts of those that each client bought.
 
     A category that a client never bought adds the square of the segment's mean. Those terms are what is left
     of the mean's squared length after the categories that the client did buy.
     """
-    placed = lookup(shares, assigned, ["clientcode"])
+    placed = lookup(counts, assigned, ["clientcode"]).withColumn("weight", F.col("count") / F.col("line_count"))
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("clients"))
     sums = placed.groupBy("segment", "token").agg(F.sum("weight").alias("sum"))
     # Broadcast without a check, as there is one row per segment.

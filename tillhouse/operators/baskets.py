@@ -1,27 +1,29 @@
 """Exact co-occurrence measures over baskets of any size.
 
 Joining a basket of k items with itself costs k² rows in one task, and a till fault can put a whole
-assortment on one receipt. Nothing here does that, and nothing caps or drops a large basket either.
+assortment on one receipt. Nothing here does that, and nothing caps or drops a large basket either: each
+measure has a plain way for ordinary baskets, and a longer but equally exact one for large baskets.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.keys import assign_keys, serial_ids
 from tillhouse.operators.ordered import top_k
-from tillhouse.session import concurrently, materialize, shuffle_partitions
+from tillhouse.session import cached, concurrently, materialize, shuffle_partitions, sized
 
 # Baskets with more items than this are large. It is also the side of the tiles that they are cut into.
-LARGE_BASKET = 32
+LARGE_BASKET = 128
 
+# How many of an item's largest baskets are merged once for all the items that have the same ones.
 _SHARED_BASKETS = 3
-_ITERATIONS_PER_WRITE = 2
+
+# Scores are written at least this often, which keeps plans short and bounds what a lost executor costs.
+_ITERATIONS_PER_WRITE = 4
 
 
 class Baskets:
@@ -30,6 +32,7 @@ class Baskets:
     Attributes:
         items: ``item``, numbered from 0 by falling popularity, its ``code`` and its number of ``baskets``.
         members: ``basket``, ``item`` and the basket's ``size``.
+        count: the number of baskets.
     """
 
     def __init__(self, contents: DataFrame, large: int = LARGE_BASKET):
@@ -37,21 +40,21 @@ class Baskets:
         pairs = materialize(contents.select(F.col("basket").alias("label"), "code").distinct())
         popularity = pairs.groupBy("code").agg(F.count("*").alias("baskets"))
         sizes = pairs.groupBy("label").agg(F.count("*").alias("size"))
-        self.items, self._baskets = concurrently(
+        self.items, baskets = concurrently(
             self._spark,
             lambda: assign_keys(popularity, "item", [F.desc("baskets"), "code"], start=0),
             lambda: materialize(serial_ids(sizes, "basket")),
         )
-        numbered = lookup(pairs, self._baskets, ["label"]).drop("label")
-        numbered = lookup(numbered, self.items.select("code", "item"), ["code"], hot=HotKeys(pairs, ["code"]))
-        self.members = materialize(numbered.select("basket", "item", "size"))
+        numbered = lookup(pairs, self.items.select("code", "item"), ["code"]).drop("code")
+        numbered = lookup(numbered, baskets, ["label"], hot=HotKeys(pairs, ["label"]))
+        self.members, (self.count, self._has_large) = concurrently(
+            self._spark,
+            lambda: materialize(numbered.select("basket", "item", "size")),
+            baskets.agg(F.count("*"), F.bool_or(self._is_large())).first,
+        )
         self._hot_items = HotKeys(self.members, ["item"])
         self._hot_baskets = HotKeys(self.members, ["basket"])
 
-    @cached_property
-    def count(self) -> int:
-        return self._baskets.count()
-
     def frequent_pairs(self, min_baskets: int) -> DataFrame:
         """Items ``a`` < ``b`` that share at least ``min_baskets`` baskets, and how many: ``together``.
 
@@ -59,113 +62,141 @@ class Baskets:
         baskets share one that is among the m - 1 largest of neither. So those are set aside for each item
         when candidates are sought, and afterwards only asked whether they hold a candidate's other item.
         """
-        common = self.items.where(F.col("baskets") >= min_baskets).count()
-        members = self.members.where(F.col("item") < common)
-        aside, rest = self._set_aside_largest(members, min_baskets - 1)
-        candidates = self._tiled_pair_counts(rest)
-        if aside.isEmpty():
-            return candidates.where(F.col("together") >= min_baskets)
-
-        for side in "ab":
-            candidates = self.by_item(candidates, aside.toDF(side, f"aside_{side}"), side, "left")
-        aside_a, aside_b = _or_no_baskets("aside_a"), _or_no_baskets("aside_b")
-        questions = F.concat(
-            _questions(F.array_except(aside_a, aside_b), "b"),
-            _questions(F.array_except(aside_b, aside_a), "a"),
-        )
-        certain = F.col("together") + F.size(F.array_intersect(aside_a, aside_b))
-        bounded = candidates.select("a", "b", certain.alias("together"), questions.alias("questions"))
-        hopeful = materialize(bounded.where(F.col("together") + F.size("questions") >= min_baskets))
-
-        in_large = members.where(F.col("size") > self._large).select("basket", "item")
-        confirmed = lookup(hopeful.select("a", "b", F.inline("questions")), in_large, ["basket", "item"])
-        counts = hopeful.drop("questions").unionByName(confirmed.select("a", "b", F.lit(1).alias("together")))
-        totals = counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
-        return totals.where(F.col("together") >= min_baskets)
+        common_items = self.items.where(F.col("baskets") >= min_baskets).count()
+        members = self.members.where((F.col("item") < common_items) & (F.col("size") > 1))
+        if self._has_large:
+            aside, rest = self._set_aside_largest(members, min_baskets - 1)
+            counts = self._add_baskets_set_aside(self._tiled_pair_counts(rest), aside, min_baskets)
+        else:
+            counts = self._tiled_pair_counts(members)
+        return counts.where(F.col("together") >= min_baskets)
 
     def neighbor_counts(self) -> DataFrame:
         """For each ``item``, the number of other items that share a basket with it: ``neighbors``.
 
-        Baskets become bitmaps of 64-bit words, and an item's neighborhood is the OR of its baskets. The OR
-        of its largest baskets is computed once for all items that have the same ones.
+        Baskets become bitmaps of 64-bit words, and an item's neighborhood is the OR of its baskets.
         """
         bit = F.expr("shiftleft(1L, CAST(item & 63 AS INT))")
         by_word = self.members.groupBy("basket", F.shiftright("item", 6).alias("word"))
-        words = materialize(by_word.agg(F.bit_or(bit).alias("bits")))
-        aside, rest = self._set_aside_largest(self.members, _SHARED_BASKETS)
-
-        combinations = aside.select("aside").distinct().withColumn("basket", F.explode("aside"))
-        shared = self._by_basket(combinations, words).groupBy("aside", "word")
-        shared = materialize(shared.agg(F.bit_or("bits").alias("shared_bits")))
-        shared_reach = shared.groupBy("aside").agg(F.sum(F.bit_count("shared_bits")).alias("reach"))
-
-        own = self._by_basket(rest.select("basket", "item", "aside"), words).groupBy("item", "aside", "word")
-        own = materialize(own.agg(F.bit_or("bits").alias("bits")))
-        further = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("shared_bits")))
-        own_reach = lookup(own, shared, ["aside", "word"], "left").withColumn("reach", F.bit_count(further))
-
-        reach = lookup(aside, shared_reach, ["aside"]).select("item", "reach")
-        reach = reach.unionByName(own_reach.select("item", "reach"))
+        words = by_word.agg(F.bit_or(bit).alias("bits"))
+        if self._has_large:
+            reach = self._reach_sharing_large_baskets(materialize(words))
+        else:
+            reach = self._united(self.members, words, ["item"]).withColumn("reach", F.bit_count("bits"))
         return reach.groupBy("item").agg((F.sum("reach") - 1).alias("neighbors"))
 
     def page_rank(self, iterations: int, damping: float) -> DataFrame:
         """Each ``item``'s PageRank ``score``, where an edge weighs as many baskets as its items share.
 
-        The edges are never built. An item pays an equal rate for each place beside it in a basket; a
-        basket sums the rates of its items; and an item receives the sums of its baskets, less its own rates.
+        The edges are never built. An item pays an equal ``rate`` for each place beside it in a basket; a
+        basket sums the rates of its items in a ``pot``; and an item receives each of its pots less its own rate.
         Items that are always alone spread their score over all items, so they keep one common score.
         """
-        shared = self.members.where(F.col("size") > 1)
-        totals = F.sum(F.col("size") - 1).alias("places"), F.count("*").alias("baskets")
-        linked = materialize(shared.groupBy("item").agg(*totals))
+        linked = self.members.where(F.col("size") > 1)
+        places = F.sum(F.col("size") - 1).alias("places")
         item_count = max(self.items.count(), 1)
-        alone_share = 1 - linked.count() / item_count
-
-        # An item's own rates are taken back through a basket of its own, with a negative id and weight.
-        rate = (1 / F.col("places")).alias("rate")
-        real = self.by_item(shared, linked).select("basket", "item", rate, F.lit(1).alias("weight"))
-        own = linked.select(-1 - F.col("item"), "item", rate, -F.col("baskets"))
-        links = materialize(real.union(own))
-
         alone_score = 1 / item_count
-        scores = linked.select("item", F.lit(alone_score).alias("score"))
-        for iteration in range(1, iterations + 1):
-            alone_score = (1 - damping) / item_count + damping * alone_share * alone_score
-            paid = self.by_item(links.select("basket", "item", "rate"), scores)
-            pots = paid.groupBy("basket").agg(F.sum(F.col("rate") * F.col("score")).alias("pot"))
-            drawn = self._by_basket(links.select("basket", "item", "weight"), pots)
-            received = F.sum(F.col("weight") * F.col("pot"))
-            scores = drawn.groupBy("item").agg((alone_score + damping * received).alias("score"))
-            if iteration % _ITERATIONS_PER_WRITE == 0:
-                scores = materialize(scores)
-        return self.items.select("item").join(scores, "item", "left").fillna(alone_score, ["score"])
+        scores = materialize(linked.groupBy("item").agg(places, F.lit(alone_score).alias("score")))
+        alone_share = 1 - scores.count() / item_count
+
+        # Laid out by basket once, so that while the scores fit a broadcast no iteration shuffles the members.
+        laid_out = linked.where(~self._is_large()).repartition("basket").sortWithinPartitions("basket")
+        with cached(laid_out) as ordinary:
+            for iteration in range(1, iterations + 1):
+                alone_score = (1 - damping) / item_count + damping * alone_share * alone_score
+                score = alone_score + damping * F.expr("sum(pot - rate)")
+                scores = self._with_pots(ordinary, scores).groupBy("item").agg(places, score.alias("score"))
+                is_due = iteration == iterations or iteration % _ITERATIONS_PER_WRITE == 0
+                scores = materialize(scores) if is_due or self._has_large else sized(scores)
+        return self.items.select("item").join(scores.drop("places"), "item", "left").fillna(alone_score, ["score"])
 
     def by_item(self, rows: DataFrame, table: DataFrame, item: str = "item", how: str = "inner") -> DataFrame:
         """Look rows up by a column of item numbers, spreading the best sellers."""
         return lookup(rows, table, [item], how, hot=self._hot_items)
 
+    def _by_basket(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        return lookup(rows, table, ["basket"], hot=self._hot_baskets)
+
+    def _is_large(self) -> Column:
+        return F.col("size") > self._large
+
     def _set_aside_largest(self, members: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
         """Each ``item``'s up to ``limit`` largest large baskets as the array ``aside``, and all other members."""
-        large = members.where(F.col("size") > self._large)
-        largest = top_k(large, ["item"], [F.desc("size"), "basket"], limit)
+        largest = top_k(members.where(self._is_large()), ["item"], [F.desc("size"), "basket"], limit)
         aside = materialize(largest.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("aside")))
         marked = self.by_item(members, aside, how="left")
         return aside, marked.where(~F.array_contains(_or_no_baskets("aside"), F.col("basket")))
 
     def _tiled_pair_counts(self, members: DataFrame) -> DataFrame:
-        """Count co-occurrences tile by tile, so that no join key holds much more than ``large`` items."""
+        """Count co-occurrences tile by tile, so that no join key holds more than a few hundred items.
+
+        A basket is cut into strips of about ``large`` items, and each two of its strips meet in one tile.
+        An ordinary basket is a single strip, and so a single tile.
+        """
         strips = F.ceil(F.col("size") / self._large)
         placed = members.withColumn("strip", F.pmod(F.xxhash64("item"), strips))
-        crossed = placed.select("basket", "item", "strip", F.explode(F.sequence(F.lit(0), strips - 1)))
+        placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
+        tile = (F.least("strip", "other") * strips + F.greatest("strip", "other")).alias("tile")
+        # Only opposite sides of a tile meet. The tile of a strip with itself has just side 0.
+        side = F.signum(F.col("strip") - F.col("other")).cast("int").alias("side")
         # An explicit count stops adaptive execution from merging partitions that are about to grow.
-        tile, partitions = ["basket", "row", "column"], shuffle_partitions(self._spark)
-        left = crossed.toDF("basket", "a", "row", "column").repartition(partitions, *tile)
-        right = crossed.toDF("basket", "b", "column", "row").repartition(partitions, *tile)
-        met = left.join(right.hint("merge"), tile).where(F.col("a") < F.col("b"))
+        key = ["basket", "tile"]
+        tiles = placed.select("basket", tile, "item", side).repartition(shuffle_partitions(self._spark), *key)
+        met = tiles.toDF(*key, "a", "side_a").join(tiles.toDF(*key, "b", "side_b").hint("merge"), key)
+        met = met.where((F.col("a") < F.col("b")) & (F.col("side_a") + F.col("side_b") == 0))
         return met.groupBy("a", "b").agg(F.count("*").alias("together"))
 
-    def _by_basket(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        return lookup(rows, table, ["basket"], hot=self._hot_baskets)
+    def _add_baskets_set_aside(self, candidates: DataFrame, aside: DataFrame, min_baskets: int) -> DataFrame:
+        """Complete the counts of the candidate pairs that can still reach ``min_baskets``."""
+        for side in "ab":
+            candidates = self.by_item(candidates, aside.toDF(side, f"aside_{side}"), side, "left")
+        aside_a, aside_b = _or_no_baskets("aside_a"), _or_no_baskets("aside_b")
+        questions = F.concat(
+            _questions(F.array_except(aside_a, aside_b), "b"),
+            _questions(F.array_except(aside_b, aside_a), "a"),
+        )
+        certain = F.col("together") + F.size(F.array_intersect(aside_a, aside_b))
+        # A cheap upper bound comes first. It removes most pairs before any arrays are compared.
+        hopeful = candidates.where(F.col("together") + F.size(aside_a) + F.size(aside_b) >= min_baskets)
+        hopeful = hopeful.select("a", "b", certain.alias("together"), questions.alias("questions"))
+        hopeful = materialize(hopeful.where(F.col("together") + F.size("questions") >= min_baskets))
+
+        in_large = self.members.where(self._is_large()).select("basket", "item")
+        confirmed = lookup(hopeful.select("a", "b", F.inline("questions")), in_large, ["basket", "item"])
+        counts = hopeful.drop("questions").unionByName(confirmed.select("a", "b", F.lit(1).alias("together")))
+        return counts.groupBy("a", "b").agg(F.sum("together").alias("together"))
+
+    def _united(self, rows: DataFrame, words: DataFrame, by: list[str]) -> DataFrame:
+        """For each group of ``rows``, the OR of the bitmaps of their baskets: ``word`` and ``bits``."""
+        reached = self._by_basket(rows.select("basket", *by), words)
+        return reached.groupBy(*by, "word").agg(F.bit_or("bits").alias("bits"))
+
+    def _reach_sharing_large_baskets(self, words: DataFrame) -> DataFrame:
+        """Rows of ``item`` and ``reach`` that add up to the size of each item's neighborhood.
+
+        The OR of an item's largest baskets is computed once for all items that have the same ones. Its
+        other baskets then only add the bits that are not in there.
+        """
+        aside, rest = self._set_aside_largest(self.members, _SHARED_BASKETS)
+        combinations = aside.select("aside").distinct().withColumn("basket", F.explode("aside"))
+        shared = materialize(self._united(combinations, words, ["aside"]).withColumnRenamed("bits", "shared_bits"))
+        shared_reach = shared.groupBy("aside").agg(F.sum(F.bit_count("shared_bits")).alias("reach"))
+
+        own = materialize(self._united(rest, words, ["item", "aside"]))
+        further = F.col("bits").bitwiseAND(F.bitwise_not(F.zeroifnull("shared_bits")))
+        own_reach = lookup(own, shared, ["aside", "word"], "left").select("item", F.bit_count(further).alias("reach"))
+        return lookup(aside, shared_reach, ["aside"]).select("item", "reach").unionByName(own_reach)
+
+    def _with_pots(self, ordinary: DataFrame, scores: DataFrame) -> DataFrame:
+        """Each member of a basket of several items, with its item's ``rate`` and its basket's ``pot``."""
+        rates = scores.selectExpr("item", "score / places AS rate")
+        members = self.by_item(ordinary, rates).withColumn("pot", F.sum("rate").over(Window.partitionBy("basket")))
+        if not self._has_large:
+            return members
+        # A window would gather a large basket in one task, so these pots are summed apart and looked up.
+        in_large = self.by_item(self.members.where(self._is_large()), rates)
+        pots = in_large.groupBy("basket").agg(F.sum("rate").alias("pot"))
+        return members.unionByName(self._by_basket(in_large, pots))
 
 
 def _or_no_baskets(name: str) -> Column:
