@@ -73,7 +73,10 @@ def write_odd_tables(folder, seed=1):
     delivered = [row | {"delivered_at": draw.choice(nights)} for row in lines(200) + staged[2:30]]
     delivered.append(staged[2] | {"delivered_at": datetime(2023, 7, 2, 2), "gender": "F "})
     cells = [("a.xlsx", number, *draw.choices([None, *_CELLS], k=26)) for number in range(2, 300)]
+    contents = [b"", b"same", b"same", b"other"]
+    uploads = [(f"{number}.xlsx", draw.choice(nights), draw.choice(contents)) for number in range(20)]
 
+    _write(folder, UPLOADS, uploads)
     _write(folder, STAGING, staged)
     _write(folder, DELIVERIES, delivered)
     _write(folder, SHEET_ROWS, cells)

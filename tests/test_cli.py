@@ -1,8 +1,12 @@
+from datetime import datetime
+
 import pytest
 
 from tests.support import LOAD_TIME, deliveries_frame, line, rows_of
 from tests.workbook_files import workbook_of, write_files
 from tillhouse.cli import main
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.tables import PURCHASES, SALE_ITEMS, SALES, STAGING
 
 
 @pytest.fixture
@@ -24,6 +28,24 @@ def test_a_daily_run_can_be_queried_afterwards(spark, run, tmp_path, capsys):
     assert "/warehouse/purchases/" in capsys.readouterr().out
 
 
+def test_each_nightly_run_takes_only_the_new_delivery_into_all_tables(spark, run, tmp_path, capsys):
+    landing, warehouse = str(tmp_path / "landing"), Warehouse(spark, str(tmp_path / "warehouse"))
+    for day in (3, 4):
+        deliveries_frame(spark, [line(delivered_at=datetime(2017, 1, day))]).write.mode("append").parquet(landing)
+        assert run("nightly-run", "--input", landing) == 0
+        shown = capsys.readouterr().out
+    assert "2017-01-04" in shown and "2017-01-03" not in shown
+    assert [warehouse.read(table).count() for table in (STAGING, PURCHASES, SALES, SALE_ITEMS)] == [2, 2, 1, 2]
+
+    purchases = set(rows_of(warehouse.read(PURCHASES)))
+    assert run("sort-purchases") == 0
+    assert set(rows_of(warehouse.read(PURCHASES))) == purchases
+
+    for name, expected in [("top_items_per_branch", "Milk"), ("catalog_price_drift", "I1")]:
+        assert run("report", name) == 0
+        assert expected in capsys.readouterr().out
+
+
 def test_a_refused_load_exits_with_an_error(spark, run, tmp_path, capsys):
     staging = str(tmp_path / "staging")
     deliveries_frame(spark, [line(gender="Female")]).write.parquet(staging)

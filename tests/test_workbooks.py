@@ -135,7 +135,7 @@ def test_a_violation_leaves_all_nine_tables_empty(warehouse, tmp_path):
     assert {table.name for table in (STAGING, *SNOWFLAKE)} <= {table.name for table in stored.tables()}
 
 
-def test_daily_runs_add_up(warehouse, uploads, tmp_path):
+def test_daily_runs_add_up_but_a_retried_one_adds_nothing(warehouse, uploads, tmp_path):
     counts = dict(rows_of(workbooks.daily_run(warehouse, uploads, LOAD_TIME)))
     assert len(counts) == 12 and (counts["temp_data"], counts["sale_items"], counts["purchases"]) == (4, 2, 4)
     assert warehouse.read(workbooks.WORKBOOK_CHECKS).count() == len(FILES)
@@ -144,6 +144,8 @@ def test_daily_runs_add_up(warehouse, uploads, tmp_path):
     clients = rows_of(warehouse.read(CLIENTS), "client_code", "client_id")
     assert {code for code, _ in clients} == {"7", "100"}
 
+    assert dict(rows_of(workbooks.daily_run(warehouse, uploads, LOAD_TIME))) == counts
+
     next_day = write_files(tmp_path / "next", {"late.xlsx": workbook_of([line(clientcode=1, ficheno="F2")])})
     counts = dict(rows_of(workbooks.daily_run(warehouse, next_day, LOAD_TIME)))
     assert (counts["temp_data"], counts["sales"], counts["sale_items"]) == (5, 2, 3)

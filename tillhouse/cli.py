@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import sys
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import ConstraintViolation, TillhouseError
-from tillhouse.jobs import deliveries, marts, snowflake, workbooks
-from tillhouse.jobs.transfer import transfer_purchases
-from tillhouse.plans.marts import revenue_for_gender, total_revenue
+from tillhouse.jobs import deliveries, marts, snowflake, transfer, workbooks
+from tillhouse.plans.marts import monthly_purchases, revenue_for_gender, total_revenue
 from tillhouse.queries.catalog import named_queries
+from tillhouse.reports import REPORTS
 from tillhouse.session import get_session
 from tillhouse.sources.deliveries import read_deliveries, stream_deliveries
-from tillhouse.sources.jdbc import DEFAULT_BATCH_SIZE, Database
+from tillhouse.sources.jdbc import DEFAULT_BATCH_SIZE, DEFAULT_CONNECTIONS, Database
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import lines, receipts, rollups
 from tillhouse.streaming.workbooks import ingest_workbooks
 from tillhouse.tables import CATEGORIES, CLIENTS, ITEMS, PURCHASES, STAGING
 
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
+
 # How to set up each delivery stream from the arriving lines, a table reader and the options.
 _STREAMS = {
     "purchases": lambda rows, read, options: lines.purchases(rows, options.load_time),
@@ -29,75 +31,117 @@ _STREAMS = {
     "new-clients": lambda rows, read, options: lines.new_clients(rows, read(CLIENTS)),
     "gender-rollup": lambda rows, read, options: rollups.date_purchases_by_gender(rows, _load_time(options)),
     "weekly-revenue": lambda rows, read, options: rollups.branch_weekly_revenue(rows),
-    "category-revenue": lambda rows, read, _: rollups.category_revenue(rows, read(ITEMS), read(CATEGORIES)),
+    "category-revenue": lambda rows, read, options: rollups.category_revenue(rows, read(ITEMS), read(CATEGORIES)),
     "receipt-totals": lambda rows, read, options: receipts.receipt_totals(rows),
     "client-visits": lambda rows, read, options: receipts.client_visits(rows),
 }
 
-_OPTIONS = {
+# Every argument of any command, as keywords for ``add_argument``.
+_ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--input": {"required": True, "help": "the folder to read"},
     "--staging": {"help": "Parquet lines to use in place of the warehouse's own staging table"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the time given to undated lines (default: now)"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
-    "--source": {"required": True, "help": "JDBC address of the database that holds temp_data"},
-    "--target": {"required": True, "help": "JDBC address of the database whose purchases are replaced"},
+    "--source": {"required": True, "help": "JDBC address of the database to read"},
+    "--target": {"required": True, "help": "JDBC address of the database whose marts are replaced"},
+    "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "connections per database table"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert"},
     "--gender": {"help": "count only this gender"},
     "--data": {"required": True, "help": "the folder of Parquet extracts"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
     "stream": {"choices": _STREAMS},
     "statement": {"help": "a Spark SQL query"},
-    "name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "report": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
+    "query": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"},
 }
 
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def _command(*arguments: str) -> Callable[[Command], Command]:
+    """Offer a function as the command of the same name, with its docstring as the help."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = arguments
+        return run
 
+    return register
+
+
+@_command("--input", "--warehouse", "--output")
 def initial_load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fill an empty warehouse from a folder of workbooks."""
     return _unless_violated(workbooks.initial_load(Warehouse(spark, options.warehouse), options.input))
 
 
+@_command("--input", "--warehouse", "--load-time", "--output")
 def daily_run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Validate, stage and normalize a folder of new workbooks, and rebuild the marts."""
     return workbooks.daily_run(Warehouse(spark, options.warehouse), options.input, _load_time(options))
 
 
+@_command("--input", "--warehouse", "--load-time", "--output")
 def nightly_run(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Stage the deliveries in a folder that are new, and bring the marts up to date."""
-    delivered = read_deliveries(spark, options.input)
-    return deliveries.nightly_run(Warehouse(spark, options.warehouse), delivered, _load_time(options))
+    """Stage the new deliveries in a folder, and add them to the marts and the snowflake schema."""
+    warehouse = Warehouse(spark, options.warehouse)
+    version_before = warehouse.snapshot().version
+    deliveries.nightly_run(warehouse, read_deliveries(spark, options.input), _load_time(options))
+    deliveries.catch_up_snowflake(warehouse)
+    return deliveries.delivery_totals(warehouse.snapshot(), since_version=version_before)
 
 
+@_command("--warehouse", "--staging", "--output")
 def normalize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fill the snowflake schema from all staged lines."""
     warehouse = Warehouse(spark, options.warehouse)
     return _unless_violated(snowflake.normalize_staging(warehouse, _staged(warehouse, options)))
 
 
+@_command("--input", "--warehouse", "--output")
 def merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add a batch of Parquet lines to a filled snowflake schema."""
     return snowflake.incremental_load(Warehouse(spark, options.warehouse), _lines(spark, options.input))
 
 
+@_command("--warehouse", "--staging", "--load-time", "--output")
 def refresh_marts(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the three marts from all staged lines."""
     warehouse = Warehouse(spark, options.warehouse)
     return marts.refresh_marts(warehouse, _staged(warehouse, options), _load_time(options))
 
 
-def transfer(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Replace the purchases of one database with those staged in another."""
-    warehouse, databases = Warehouse(spark, options.warehouse), map(Database, (options.source, options.target))
-    return transfer_purchases(warehouse, *databases, _load_time(options), options.batch_size)
+@_command("--warehouse", "--output")
+def sort_purchases(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rewrite the purchases fact in time order, so that readers of one period skip the other files."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return monthly_purchases(marts.store_purchases_by_time(warehouse))
+
 
+@_command("--source", "--warehouse", "--load-time", "--connections")
+def import_database(spark: SparkSession, options: Namespace) -> None:
+    """Take over staging and the snowflake schema from a relational database, and build the marts."""
+    source = Database(options.source, connections=options.connections)
+    transfer.import_database(Warehouse(spark, options.warehouse), source, _load_time(options))
 
+
+@_command("--source", "--target", "--warehouse", "--load-time", "--connections", "--batch-size")
+def transfer_marts(spark: SparkSession, options: Namespace) -> None:
+    """Replace the three marts in one database from the lines staged in another."""
+    warehouse = Warehouse(spark, options.warehouse)
+    source, target = (Database(url, connections=options.connections) for url in (options.source, options.target))
+    transfer.transfer_purchases(warehouse, source, target, _load_time(options), options.batch_size, with_rollups=True)
+
+
+@_command("--input", "--warehouse", "--load-time", "--every", "--files-per-batch")
 def watch_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Take the new workbooks in a folder into all tables, each file once."""
     job = ingest_workbooks(spark, options.input, options.load_time, options.files_per_batch)
     job.start(Warehouse(spark, options.warehouse), options.every).awaitTermination()
 
 
+@_command("stream", "--input", "--warehouse", "--load-time", "--every", "--files-per-batch")
 def watch_deliveries(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the new delivery files in a folder."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -106,56 +150,41 @@ def watch_deliveries(spark: SparkSession, options: Namespace) -> None:
     job.start(warehouse, options.every).awaitTermination()
 
 
+@_command("--warehouse", "--gender", "--output")
 def revenue(spark: SparkSession, options: Namespace) -> DataFrame:
     """Total the revenue in the purchases fact."""
     purchases = Warehouse(spark, options.warehouse).read(PURCHASES)
     return total_revenue(purchases) if options.gender is None else revenue_for_gender(purchases, options.gender)
 
 
+@_command("report", "--warehouse", "--output")
+def report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run an audit, report or model on the warehouse's tables."""
+    return REPORTS[options.report](Warehouse(spark, options.warehouse).snapshot().read)
+
+
+@_command("statement", "--warehouse", "--output")
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Query the warehouse's tables by name."""
     Warehouse(spark, options.warehouse).snapshot().create_views()
     return spark.sql(options.statement)
 
 
+@_command("--warehouse")
 def unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to remove."""
     for folder in Warehouse(spark, options.warehouse).snapshot().unused_folders():
         print(folder)
 
 
+@_command("query", "--data", "--output")
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a named job or report on a folder of extracts."""
-    return named_queries()[options.name](spark, options.data)
-
-
-_COMMANDS = {
-    initial_load: "--input --warehouse --output",
-    daily_run: "--input --warehouse --load-time --output",
-    nightly_run: "--input --warehouse --load-time --output",
-    normalize: "--warehouse --staging --output",
-    merge: "--input --warehouse --output",
-    refresh_marts: "--warehouse --staging --load-time --output",
-    transfer: "--source --target --warehouse --load-time --batch-size --output",
-    watch_workbooks: "--input --warehouse --load-time --every --files-per-batch",
-    watch_deliveries: "stream --input --warehouse --load-time --every --files-per-batch",
-    revenue: "--warehouse --gender --output",
-    sql: "statement --warehouse --output",
-    unused_folders: "--warehouse",
-    query: "name --data --output",
-}
+    """Try a job or report on a folder of extracts, without touching any warehouse."""
+    return named_queries()[options.query](spark, options.data)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    parser = ArgumentParser(prog="tillhouse", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for run, names in _COMMANDS.items():
-        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for name in names.split():
-            command.add_argument(name, **_OPTIONS[name])
-    options = parser.parse_args(arguments)
-
+    options = _parser().parse_args(arguments)
     try:
         result = options.run(get_session(), options)
     except TillhouseError as error:
@@ -168,6 +197,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tillhouse", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for run, arguments in _COMMANDS.items():
+        command = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for name in arguments:
+            command.add_argument(name, **_ARGUMENTS[name])
+    return parser
+
+
 def _load_time(options: Namespace) -> datetime:
     return options.load_time or datetime.now()
 
@@ -180,8 +220,8 @@ def _staged(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return _lines(warehouse.spark, options.staging) if options.staging else warehouse.read(STAGING)
 
 
-def _unless_violated(report: DataFrame) -> DataFrame:
-    broken = [f"{row.violations} in {row.table_name}" for row in report.where("violations > 0").collect()]
+def _unless_violated(counts: DataFrame) -> DataFrame:
+    broken = [f"{row.violations} in {row.table_name}" for row in counts.where("violations > 0").collect()]
     if broken:
         raise ConstraintViolation(f"nothing was published; violations: {', '.join(broken)}")
-    return report
+    return counts

@@ -7,27 +7,23 @@ do what is still to be done.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_revenue
+from tillhouse.functions.times import wall_clock
 from tillhouse.jobs.marts import add_to_rollup, extend_marts
+from tillhouse.jobs.snowflake import extend_snowflake
 from tillhouse.jobs.updates import months_in
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
 from tillhouse.plans.deliveries import judge_deliveries, latest_versions
 from tillhouse.session import concurrently, materialize, sized
 from tillhouse.sources.warehouse import Load, Snapshot, Warehouse
-from tillhouse.tables import (
-    DATE_PURCHASES_BY_GENDER,
-    DELIVERED_PURCHASES,
-    DELIVERED_STAGING,
-    DELIVERIES,
-    Table,
-)
+from tillhouse.tables import DATE_PURCHASES_BY_GENDER, DELIVERED_PURCHASES, DELIVERED_STAGING, DELIVERIES, Table
 
 DELIVERY_STEPS = Table("delivery_steps", "delivered_at timestamp_ntz, step string")
 REFUSED_LINES = Table("refused_lines", f"{DELIVERIES.ddl}, branch_conflicts bigint, overlong_genders bigint")
@@ -35,7 +31,9 @@ REFUSED_LINES = Table("refused_lines", f"{DELIVERIES.ddl}, branch_conflicts bigi
 # Staging with corrections applied: it holds each line id in its latest version only.
 CURRENT_LINES = Table("current_lines", DELIVERIES.ddl, month_of="date_")
 
-STAGED, REFUSED, IN_MARTS, IN_ROLLUP, CORRECTED = "staged", "refused", "in_marts", "in_rollup", "corrected"
+# The steps that a delivery can have been through.
+STAGED, REFUSED, NORMALIZED = "staged", "refused", "normalized"
+IN_MARTS, IN_ROLLUP, CORRECTED = "in_marts", "in_rollup", "corrected"
 
 
 def load_deliveries_atomically(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -45,61 +43,73 @@ def load_deliveries_atomically(warehouse: Warehouse, deliveries: DataFrame) -> D
     """
     verdicts = materialize(judge_deliveries(deliveries))
 
-    def route(status: str, step: str, table: Table) -> None:
+    def route(load: Load, status: str, step: str, table: Table) -> DataFrame:
         due = _pending(load, verdicts.where(F.col("status") == status), step)
         load.append(table, lookup(deliveries, due, ["delivered_at"]))
-        _record(load, due, step)
+        return due.withColumn("step", F.lit(step))
 
     with warehouse.load() as load:
-        route("committed", STAGED, DELIVERED_STAGING)
-        route("refused", REFUSED, REFUSED_LINES)
-    return verdicts.join(_staged_rows(load), "delivered_at", "left").fillna({"staged_rows": 0})
+        staged, refused = concurrently(
+            load.spark,
+            lambda: route(load, "committed", STAGED, DELIVERED_STAGING),
+            lambda: route(load, "refused", REFUSED, REFUSED_LINES),
+        )
+        load.append(DELIVERY_STEPS, staged.unionByName(refused))
+    return verdicts.join(_staged_rows(load.read(DELIVERED_STAGING)), "delivered_at", "left").fillna({"staged_rows": 0})
+
+
+def nightly_run(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime) -> DataFrame:
+    """Stage new deliveries and refresh the marts, going on from wherever an earlier run stopped.
+
+    Returns the ``delivery_totals`` of the whole warehouse.
+    """
+    stage_deliveries(warehouse, deliveries)
+    catch_up_marts(warehouse, load_time)
+    return delivery_totals(warehouse.snapshot())
 
 
 def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """The first step of a nightly run: append the deliveries that are not staged yet."""
+    """Append the deliveries that are not staged yet."""
     with warehouse.load() as load:
-        new = _pending(load, deliveries, STAGED)
-        if not new.isEmpty():
-            _record(load, load.append(DELIVERED_STAGING, new), STAGED)
+        _run_step(load, STAGED, deliveries, lambda new: load.append(DELIVERED_STAGING, new))
 
 
 def catch_up_marts(warehouse: Warehouse, load_time: datetime) -> None:
-    """The second step of a nightly run: add the staged deliveries that the marts still lack."""
+    """Add the staged deliveries that the marts still lack."""
     with warehouse.load() as load:
-        missing = _pending(load, _finished(load, STAGED), IN_MARTS)
-        if not missing.isEmpty():
-            extend = partial(extend_marts, load, load_time, by_delivery=True)
-            concurrently(load.spark, extend, partial(_record, load, missing, IN_MARTS))
+        _run_step(load, IN_MARTS, _finished(load, STAGED), lambda _: extend_marts(load, load_time, by_delivery=True))
 
 
-def nightly_run(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime) -> DataFrame:
-    """Stage new deliveries and refresh the marts, going on from wherever an earlier run stopped.
+def catch_up_snowflake(warehouse: Warehouse) -> None:
+    """Add the staged deliveries that the snowflake schema still lacks."""
+    with warehouse.load() as load:
+        _run_step(load, NORMALIZED, _finished(load, STAGED), lambda _: extend_snowflake(load))
+
 
-    Returns, for each delivery in the warehouse, its ``staged_rows``, ``purchase_count`` and ``revenue``.
+def delivery_totals(stored: Snapshot, since_version: int = 0) -> DataFrame:
+    """Each delivery's ``staged_rows``, ``purchase_count`` and ``revenue``, counted in the stored tables.
+
+    With ``since_version``, only what was written after that version of the warehouse is read.
     """
-    stage_deliveries(warehouse, deliveries)
-    catch_up_marts(warehouse, load_time)
-    stored = warehouse.snapshot()
-    bought = stored.read(DELIVERED_PURCHASES).groupBy("delivered_at")
+    bought = stored.read_since(DELIVERED_PURCHASES, since_version).groupBy("delivered_at")
     bought = bought.agg(F.count("*").alias("purchase_count"), F.sum(line_revenue()).alias("revenue"))
+    staged = _staged_rows(stored.read_since(DELIVERED_STAGING, since_version))
     zeros = {name: F.zeroifnull(name) for name in ("purchase_count", "revenue")}
-    return _staged_rows(stored).join(bought, "delivered_at", "left").withColumns(zeros)
+    return staged.join(bought, "delivered_at", "left").withColumns(zeros)
 
 
 def upsert_daily_rollup(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime) -> DataFrame:
     """Fold new deliveries into the stored gender rollup without reading any older line.
 
+    This is for a warehouse that keeps only the rollup; ``nightly_run`` does the same among its other work.
     Returns the rollup with the ``action`` taken on each row: 'kept', 'updated' or 'inserted'.
     """
     table, key = DATE_PURCHASES_BY_GENDER, list(DATE_PURCHASES_BY_GENDER.key)
     with warehouse.load() as load:
         before = load.read(table)
-        new = _pending(load, deliveries, IN_ROLLUP)
+        new = _pending(load, deliveries, IN_ROLLUP, IN_MARTS)
         added = materialize(marts.date_purchases_by_gender(marts.to_purchases(new, load_time)))
-        if not new.isEmpty():
-            fold_in = partial(add_to_rollup, load, table, added)
-            concurrently(load.spark, fold_in, partial(_record, load, new, IN_ROLLUP))
+        _run_step(load, IN_ROLLUP, new, lambda _: add_to_rollup(load, table, added))
 
     rollup = load.read(table)
     marked = rollup.join(before.select(*key, F.lit(True).alias("was_stored")), key, "left")
@@ -120,33 +130,40 @@ def upsert_corrected_lines(warehouse: Warehouse, deliveries: DataFrame) -> DataF
 
     Only the months that gain or lose a line are rewritten; of the others just two columns are read.
     """
-    with warehouse.load() as load:
-        new = _pending(load, deliveries, CORRECTED)
+
+    def rewrite(new: DataFrame) -> None:
         stored = load.read(CURRENT_LINES).select("id", "date_")
         outdated = lookup(stored, sized(new.select("id").distinct()), ["id"], "left_semi")
         months = months_in(outdated.union(new.select("id", "date_")), "date_")
-        if months:
-            rows = latest_versions(load.read(CURRENT_LINES, months), new)
-            rewrite = partial(load.replace, CURRENT_LINES, rows, months)
-            concurrently(load.spark, rewrite, partial(_record, load, new, CORRECTED))
+        load.replace(CURRENT_LINES, latest_versions(load.read(CURRENT_LINES, months), new), months)
+
+    with warehouse.load() as load:
+        _run_step(load, CORRECTED, deliveries, rewrite)
     return load.read(CURRENT_LINES)
 
 
-def _finished(stored: Snapshot, step: str) -> DataFrame:
-    return stored.read(DELIVERY_STEPS).where(F.col("step") == step).select("delivered_at")
+def _run_step(load: Load, step: str, rows: DataFrame, work: Callable[[DataFrame], object]) -> None:
+    """Do the work on the rows of the deliveries that have not been through a step, if any, and record it."""
+    pending = _pending(load, rows, step)
+    (earliest,) = pending.agg(F.min("delivered_at")).first()
+    if earliest is not None:
+        # Unlike the join, this filter reaches the scan, which then skips the files of earlier nights.
+        new = pending.where(F.col("delivered_at") >= wall_clock(earliest))
+        done = new.select("delivered_at", F.lit(step).alias("step")).distinct()
+        concurrently(load.spark, lambda: work(new), lambda: load.append(DELIVERY_STEPS, done))
 
 
-def _pending(stored: Snapshot, rows: DataFrame, step: str) -> DataFrame:
-    """The rows of the deliveries that have not been through a step."""
-    if not stored.was_written(DELIVERY_STEPS):
-        return rows
-    return lookup(rows, _finished(stored, step), ["delivered_at"], "left_anti")
+def _finished(stored: Snapshot, *steps: str) -> DataFrame:
+    return stored.read(DELIVERY_STEPS).where(F.col("step").isin(*steps)).select("delivered_at")
 
 
-def _record(load: Load, rows: DataFrame, step: str) -> None:
-    load.append(DELIVERY_STEPS, rows.select("delivered_at", F.lit(step).alias("step")).distinct())
+def _pending(stored: Snapshot, rows: DataFrame, *steps: str) -> DataFrame:
+    """The rows of the deliveries that have been through none of the steps."""
+    if not stored.was_written(DELIVERY_STEPS):
+        return rows
+    return lookup(rows, _finished(stored, *steps), ["delivered_at"], "left_anti")
 
 
-def _staged_rows(stored: Snapshot) -> DataFrame:
-    delivered = stored.read(DELIVERED_STAGING).where(F.isnotnull("delivered_at"))
+def _staged_rows(staging: DataFrame) -> DataFrame:
+    delivered = staging.where(F.isnotnull("delivered_at"))
     return delivered.groupBy("delivered_at").agg(F.count("*").alias("staged_rows"))

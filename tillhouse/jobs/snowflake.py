@@ -31,12 +31,14 @@ from tillhouse.tables import (
     SALES,
     SALESMEN,
     SNOWFLAKE,
+    STAGING,
     Table,
 )
 
 OVERLONG_GENDER_LINES = Table("overlong_gender_lines", LINE_DDL)
 
 _IDS_SEEN = "ids seen up to version"
+_STAGING_SEEN = "snowflake holds staging up to version"
 
 
 class SnowflakeLoader:
@@ -148,6 +150,7 @@ def normalize(load: Load, lines: DataFrame, also_count: Sequence[Table] = ()) ->
     load.drop(SALE_ITEMS)
     loader = SnowflakeLoader(load, lines)
     loader.all_tables()
+    mark_staging_normalized(load)
     if any(loader.violations.values()):
         load.abandon()
     violations = F.lit(0).cast("bigint")
@@ -163,8 +166,26 @@ def normalize_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         return normalize(load, lines)
 
 
-def merge_lines_or_fail(load: Load, lines: DataFrame) -> None:
-    """Add new lines to all eight tables. Fail if they describe a store in two ways or hold an overlong gender."""
+def extend_snowflake(load: Load, strict: bool = False) -> None:
+    """Add the lines staged since the snowflake schema last took any, at a cost that follows those lines.
+
+    If they describe a store in two ways or hold an overlong gender, a ``strict`` load fails. Otherwise one
+    description wins, and the lines with such a gender go to a quarantine.
+    """
+    lines = load.read_since(STAGING, load.marks.get(_STAGING_SEEN, 0))
+    if strict:
+        _merge_lines_or_fail(load, lines)
+    else:
+        _merge_lines(load, lines)
+    mark_staging_normalized(load)
+
+
+def mark_staging_normalized(load: Load) -> None:
+    """Note that the snowflake schema holds all of staging, so that ``extend_snowflake`` adds no line twice."""
+    load.marks[_STAGING_SEEN] = load.next_version
+
+
+def _merge_lines_or_fail(load: Load, lines: DataFrame) -> None:
     loader = SnowflakeLoader(load, lines)
     loader.all_tables()
     if any(loader.violations.values()):
@@ -174,8 +195,7 @@ def merge_lines_or_fail(load: Load, lines: DataFrame) -> None:
         )
 
 
-def merge_lines(load: Load, lines: DataFrame) -> None:
-    """Add new lines to all eight tables. Lines with an overlong gender go to a quarantine instead."""
+def _merge_lines(load: Load, lines: DataFrame) -> None:
     overlong = snowflake.has_overlong_gender()
     concurrently(
         load.spark,
@@ -185,10 +205,13 @@ def merge_lines(load: Load, lines: DataFrame) -> None:
 
 
 def incremental_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Merge a batch of lines into a filled schema, once. Return each table's rows before, added and after."""
+    """Merge a batch of lines that are not staged into a filled schema. The same batch again adds nothing.
+
+    Lines with an overlong gender go to a quarantine. Returns each table's rows before, added and after.
+    """
     with warehouse.load() as load:
         before = row_counts({table.name: load.read(table) for table in SNOWFLAKE}, "rows_before")
         if first_offer(load, "snowflake", lines):
-            merge_lines(load, lines)
+            _merge_lines(load, lines)
     added = row_counts({table.name: load.read_since(table, load.version) for table in SNOWFLAKE}, "rows_added")
     return before.join(added, "table_name").withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))

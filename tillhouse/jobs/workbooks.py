@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.marts import rebuild_marts
-from tillhouse.jobs.snowflake import merge_lines_or_fail, normalize
+from tillhouse.jobs.snowflake import extend_snowflake, normalize
 from tillhouse.jobs.staging import REJECTED_SHEET_ROWS
+from tillhouse.jobs.updates import first_offer
 from tillhouse.operators.frames import require_rows, row_counts
 from tillhouse.plans import sheets
 from tillhouse.session import concurrently, materialize
@@ -66,8 +67,10 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
     """Validate and stage a folder of new workbooks, add them to the snowflake schema and rebuild the marts.
 
     Returns the ``row_count`` of the twelve tables. Refused files and dropped rows are reported in
-    ``workbook_checks`` and ``rejected_sheet_rows``, also if the run then fails. Every file in the folder is
-    taken for new; for a folder that keeps old files, use ``streaming.workbooks``.
+    ``workbook_checks`` and ``rejected_sheet_rows``, also if the run then fails.
+
+    A run that finds exactly the lines of an earlier run loads nothing, so a scheduler may retry it. Apart
+    from that every file is taken for new; for a folder that keeps old files, use ``streaming.workbooks``.
 
     Raises:
         NoValidRows: if validation leaves nothing.
@@ -80,9 +83,13 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
         report_checks(load, unpacked)
     with warehouse.load() as load:
         new_lines = require_rows(stage_valid_rows(load, unpacked))
-        refresh = partial(rebuild_marts, load, load.read(STAGING), load_time)
-        concurrently(load.spark, partial(merge_lines_or_fail, load, new_lines), refresh)
-    return row_counts({table.name: load.read(table) for table in tables})
+        if first_offer(load, "daily run", new_lines):
+            refresh = partial(rebuild_marts, load, load.read(STAGING), load_time)
+            concurrently(load.spark, partial(extend_snowflake, load, strict=True), refresh)
+        else:
+            load.abandon()
+    stored = warehouse.snapshot()
+    return row_counts({table.name: stored.read(table) for table in tables})
 
 
 def report_checks(load: Load, unpacked: DataFrame) -> None:

@@ -21,12 +21,13 @@ from tillhouse.queries import (
     sales_reports,
     snowflake,
     streams,
+    tills,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _LOADING = (ingestion, snowflake, merges, marts, deliveries, streams)
-_READING = (audits, sales_reports, prices, clients, baskets, estimates, models)
+_READING = (audits, tills, sales_reports, prices, clients, baskets, estimates, models)
 
 
 def named_queries() -> dict[str, Query]:

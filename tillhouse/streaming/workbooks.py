@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.marts import extend_marts
-from tillhouse.jobs.snowflake import merge_lines
+from tillhouse.jobs.snowflake import extend_snowflake
 from tillhouse.jobs.workbooks import WORKBOOK_CHECKS, report_checks, stage_valid_rows
 from tillhouse.operators.keys import absent_rows
 from tillhouse.session import concurrently, temporary_copy
@@ -28,9 +28,9 @@ def ingest_workbooks(
     """
 
     def ingest(load: Load, unpacked: DataFrame) -> None:
-        new_lines = stage_valid_rows(load, unpacked)
+        stage_valid_rows(load, unpacked)
         refresh_marts = partial(extend_marts, load, load_time or datetime.now())
-        concurrently(spark, partial(merge_lines, load, new_lines), refresh_marts)
+        concurrently(spark, partial(extend_snowflake, load), refresh_marts)
 
     def apply(load: Load, files: DataFrame) -> None:
         # The stream takes note of empty files but gives no row for them, so they are looked up apart.
