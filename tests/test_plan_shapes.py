@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import LOAD_TIME
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import absent_rows
 from tillhouse.plans import marts, sales_reports, sheets, snowflake
 from tillhouse.queries import inputs
 from tillhouse.session import fits_broadcast, materialize, sized
+from tillhouse.tables import STAGING
 
 
 @pytest.fixture
@@ -48,11 +50,22 @@ def test_lines_are_reduced_to_variants_without_being_sorted(spark, sample, plan_
     assert "HashAggregate" in plan and "Sort" not in plan
 
 
+def test_repeated_brands_are_removed_before_anything_is_sorted(spark, sample, plan_of):
+    plan = plan_of(snowflake.build_brands(inputs.staged_lines(spark, sample)))
+    steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("Sort")
+
+
 def test_cells_are_validated_and_converted_without_python(spark, sample, plan_of):
     plan = plan_of(sheets.stage_lines(sheets.validate_lines(inputs.sheet_cells(spark, sample))))
     assert not re.search("Python|Arrow|Exchange", plan)
 
 
+def test_a_table_without_files_costs_no_join(spark, warehouse, sample, plan_of):
+    lines, empty = inputs.staged_lines(spark, sample), warehouse.read(STAGING)
+    assert "Join" not in plan_of(absent_rows(lines, empty, ["id"])) + plan_of(absent_rows(empty, lines, ["id"]))
+
+
 def test_the_ledger_broadcasts_small_parents_and_salts_large_ones(spark, strained, sample, plan_of):
     small = plan_of(sales_reports.sales_ledger(inputs.stored_tables(spark, sample)))
     assert "BroadcastHashJoin" in small and "hashpartitioning" not in small

@@ -13,7 +13,7 @@ from tillhouse.jobs.updates import first_offer
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import snowflake
 from tillhouse.plans.audits import contradicted_branches
-from tillhouse.session import materialize
+from tillhouse.session import materialize, sized
 from tillhouse.sources.warehouse import Load, Warehouse
 from tillhouse.tables import BRANCHES, BRANDS, CATEGORIES, CLIENTS, ITEMS, SALES, SALESMEN, Table
 
@@ -36,7 +36,7 @@ def load_clients(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def merge_branches(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add newly seen stores. ``differing_lines`` counts the lines that contradict each row."""
-    offered = snowflake.build_branches(snowflake.store_variants(lines))
+    offered = snowflake.build_branches(sized(snowflake.store_variants(lines)))
     with warehouse.load() as load:
         return contradicted_branches(_merge(load, lines, BRANCHES, offered), lines)
 
@@ -48,7 +48,7 @@ def merge_clients(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     with warehouse.load() as load:
         if first_offer(load, "quarantine", overlong):
             load.append(OVERLONG_GENDER_LINES, overlong)
-        return _merge(load, deliveries, CLIENTS, snowflake.build_clients(variants, first_by=["delivered_at"]))
+        return _merge(load, deliveries, CLIENTS, snowflake.build_clients(sized(variants), first_by=["delivered_at"]))
 
 
 def merge_brands(warehouse: Warehouse, lines: DataFrame) -> DataFrame:

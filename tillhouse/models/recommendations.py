@@ -19,6 +19,7 @@ from tillhouse.functions.cleaning import all_present, null_if_placeholder
 from tillhouse.functions.measures import is_positive
 from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import one_per_key
 from tillhouse.operators.ordered import top_k
 from tillhouse.session import concurrently, materialize, sized
 
@@ -82,8 +83,8 @@ def _learned_from(lines: DataFrame, held_out_days: int) -> DataFrame:
 
 def _popularity(history: DataFrame, bought: DataFrame) -> DataFrame:
     """Each item's ``category`` as its lines name it, its share of all purchases, and that of its category."""
-    named = bought.select("itemcode", null_if_placeholder(F.col("category_name1")).alias("category")).distinct()
-    placed = named.groupBy("itemcode").agg(F.coalesce(F.min("category"), F.lit("")).alias("category"))
+    named = bought.select("itemcode", null_if_placeholder(F.col("category_name1")).alias("category"))
+    placed = one_per_key(named, ["itemcode"], mostly_repeats=True).fillna("", ["category"])
     items = sized(history.groupBy("itemcode").agg(F.sum("times").alias("times")).join(placed, "itemcode"))
     categories = items.groupBy("category").agg(F.sum("times").alias("category_times"))
     total = history.agg(F.sum("times")).scalar()

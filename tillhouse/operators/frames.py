@@ -17,12 +17,10 @@ def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataF
 
 
 def row_counts(tables: Mapping[str, DataFrame], count_column: str = "row_count") -> DataFrame:
-    """The ``table_name`` and number of rows of each table, empty ones included, from a single shuffle."""
-    spark = next(iter(tables.values())).sparkSession
-    zeros = spark.range(1).select(F.explode(F.lit(list(tables))), F.lit(0))
-    ones = (rows.select(F.lit(name), F.lit(1)) for name, rows in tables.items())
-    tallies = reduce(DataFrame.union, ones, zeros).toDF("table_name", "rows")
-    return tallies.groupBy("table_name").agg(F.sum("rows").alias(count_column))
+    """The ``table_name`` and number of rows of each table, empty ones included, from a single aggregate."""
+    tagged = union_all(rows.selectExpr(f"{tag} AS tag") for tag, rows in enumerate(tables.values()))
+    counts = tagged.selectExpr([f"count_if(tag = {tag}) AS `{name}`" for tag, name in enumerate(tables)])
+    return counts.unpivot([], list(tables), "table_name", count_column)
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from tillhouse.session import materialize
 
 
-def one_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def one_per_key(rows: DataFrame, key: Sequence[str], mostly_repeats: bool = False) -> DataFrame:
     """Keep one whole row for each key: the smallest by the other columns, left to right, with nulls last.
 
     The winner does not depend on the order of the input. This is an aggregate and not a window, so each
-    task sends on one row per key, however many it read. It sorts its input, so remove mass repeats first.
+    task sends on one row per key, however many it read. It has to sort its rows, though; if they are
+    ``mostly_repeats``, it pays to remove those by hashing first.
     """
     others = [name for name in rows.columns if name not in key]
-    ranking = [part for name in others for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))]
-    winners = rows.groupBy(*key).agg(F.min(F.struct(*ranking)).alias("_winner"))
-    return winners.select([name if name in key else F.col(f"_winner.{name}") for name in rows.columns])
+    ranking = F.struct([part for name in others for part in (F.isnull(name).alias(f"_no_{name}"), name)])
+    # Before a plain minimum, the optimizer would drop the distinct as redundant.
+    rows, winner = (rows.distinct(), F.min_by(ranking, ranking)) if mostly_repeats else (rows, F.min(ranking))
+    winners = rows.groupBy(*key).agg(winner.alias("_winner"))
+    return winners.select([name if name in key else f"_winner.{name}" for name in rows.columns])
 
 
 def absent_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str | Column]) -> DataFrame:

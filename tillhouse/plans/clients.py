@@ -12,7 +12,7 @@ from tillhouse.functions.measures import line_revenue, round_money
 from tillhouse.functions.parsing import to_long
 from tillhouse.functions.times import start_of_month
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import exact_quantiles
 from tillhouse.plans.marts import finite_purchases
 from tillhouse.session import materialize, sized
@@ -55,8 +55,9 @@ def client_cohort_retention(lines: DataFrame) -> DataFrame:
     active = months.distinct().withColumn("cohort_month", F.min("month").over(Window.partitionBy("clientcode")))
     later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
     cohorts = active.groupBy("cohort_month", later).agg(F.count("*").alias("active_clients"))
-    sized = cohorts.withColumn("cohort_size", F.max("active_clients").over(Window.partitionBy("cohort_month")))
-    return sized.withColumn("retention", F.col("active_clients") / F.col("cohort_size"))
+    # A cohort is at its largest in its first month, when all its clients are active.
+    cohorts = cohorts.withColumn("cohort_size", F.max("active_clients").over(Window.partitionBy("cohort_month")))
+    return cohorts.withColumn("retention", F.col("active_clients") / F.col("cohort_size"))
 
 
 def linked_client_codes(lines: DataFrame) -> DataFrame:
@@ -65,20 +66,21 @@ def linked_client_codes(lines: DataFrame) -> DataFrame:
     Each code is linked only to the smallest code of its receipt or number. That connects the same groups
     as linking all pairs would, with one link per code.
     """
-    coded = lines.where(F.col("clientcode") != "").withColumn("number", to_long(F.col("clientcode")))
-    links = _links_to_smallest(coded, RECEIPT).union(_links_to_smallest(coded, ["number"]))
+    on_receipts = materialize(lines.where(F.col("clientcode") != "").select(*RECEIPT, "clientcode").distinct())
+    codes = sized(on_receipts.select("clientcode").distinct())
+    numbered = codes.withColumn("number", to_long(F.col("clientcode")))
+    links = _links_to_smallest(on_receipts, RECEIPT).union(_links_to_smallest(numbered, ["number"]))
     members = connected_components(links).toDF("clientcode", "group_code")
 
     groups = members.groupBy("group_code").agg((F.count("*") + 1).alias("group_size"))
     roots = groups.withColumn("clientcode", F.col("group_code"))
     linked = lookup(members, groups, ["group_code"]).unionByName(roots)
-    codes = coded.select("clientcode").distinct().join(linked, "clientcode", "left")
-    return codes.withColumn("group_code", F.coalesce("group_code", "clientcode")).fillna({"group_size": 1})
+    grouped = codes.join(linked, "clientcode", "left")
+    return grouped.withColumn("group_code", F.coalesce("group_code", "clientcode")).fillna({"group_size": 1})
 
 
-def _links_to_smallest(coded: DataFrame, shared: list[str]) -> DataFrame:
-    keyed = coded.where(all_present(*shared))
-    codes = keyed.select(*shared, "clientcode").distinct()
-    smallest = codes.groupBy(*shared).agg(F.min("clientcode").alias("smallest"), F.count("*").alias("codes"))
-    links = lookup(codes, sized(smallest.where(F.col("codes") > 1)), shared, hot=HotKeys(keyed, shared))
-    return links.select("clientcode", "smallest")
+def _links_to_smallest(codes: DataFrame, shared: list[str]) -> DataFrame:
+    """From distinct rows: each code with the smallest code that has the same ``shared`` values, if another has."""
+    keyed = codes.where(all_present(*shared))
+    groups = keyed.groupBy(*shared).agg(F.min("clientcode").alias("smallest"), F.count("*").alias("codes"))
+    return lookup(keyed, sized(groups.where(F.col("codes") > 1)), shared).select("clientcode", "smallest")

@@ -129,8 +129,8 @@ def build_brands(products: DataFrame) -> DataFrame:
         null_if_empty(F.col("brandcode")).alias("brand_code"),
         null_if_empty(F.col("brand")).alias("brand_name"),
     )
-    identified = candidates.distinct().withColumn("_identity", F.struct(*identity(BRANDS)))
-    return one_per_key(identified, ["_identity"]).drop("_identity")
+    identified = candidates.withColumn("_identity", F.struct(*identity(BRANDS)))
+    return one_per_key(identified, ["_identity"], mostly_repeats=True).drop("_identity")
 
 
 def build_categories(products: DataFrame) -> DataFrame:

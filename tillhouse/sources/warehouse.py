@@ -114,8 +114,9 @@ class Snapshot:
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(data_type).alias(name) for name, data_type in table.types.items()]
-            return self.spark.range(0).select(nulls).limit(0)
+            # The optimizer can see that this is empty, and removes it from the joins and unions that use it.
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.types.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         return self.spark.read.schema(table.ddl).parquet(*(f"{self._folder.uri}/{name}" for name in folders))
 
     def _month_folders(self, write: str) -> list[str]:

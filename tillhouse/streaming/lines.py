@@ -58,7 +58,7 @@ def new_clients(deliveries: DataFrame, known_clients: DataFrame) -> StreamJob:
 
     def apply(load: Load, mentions: DataFrame) -> None:
         taken = known_clients.select("client_code").union(load.read(NEW_CLIENTS).select("client_code"))
-        first_mentions = one_per_key(mentions.distinct(), ["client_code"])
+        first_mentions = one_per_key(mentions, ["client_code"], mostly_repeats=True)
         load.append(NEW_CLIENTS, absent_rows(first_mentions, taken, ["client_code"]))
 
     mentions = deliveries.where(describes_client()).select(
