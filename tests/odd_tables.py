@@ -16,7 +16,7 @@ from tillhouse.tables import DELIVERIES, SHEET_ROWS, SNOWFLAKE, STAGING, UPLOADS
 _EPOCH = datetime(1970, 1, 1)
 _NAMES = ["Acme", "acme", "Acme ", "", "É", "￿", "😀"]
 _LEVELS = ["Food", "Home", "Toys", "", "N/A", "n/a"]
-_MONEY = [2.5, 1.0, 1.25, 3.0, 12.0, 40.0, 0.25, 0.0, -1.0, -2.5, math.nan]
+_MONEY = [2.5, 1.0, 1.25, 3.0, 12.0, 40.0, 0.25, 0.0, -0.0, -1.0, -2.5, math.nan]
 _IDS = [1, 2, 3, 4, 5, 6, 8, 9, 11, 14, 999]
 _TIMES = [
     datetime(2023, 3, 25, 23, 45),
@@ -27,9 +27,11 @@ _TIMES = [
     datetime(2023, 4, 2, 12),
     datetime(2023, 6, 30, 23, 59, 59, 999_999),
     datetime(1969, 12, 31, 23, 59, 59, 500_000),
+    datetime(1582, 10, 10, 1),
+    datetime(9999, 12, 20),
 ]
 _POOLS = {
-    ("id",): list(range(150)),
+    ("id",): [*range(150), -1, 2**63 - 1],
     ("itemcode", "item_code"): ["1", "01", "2", "3", "4", "5", "6", "7", "8", "", "é"],
     ("ficheno", "fisheno"): ["A", "B", "a", "C", "D", ""],
     ("date_", "sale_date"): _TIMES,

@@ -61,6 +61,22 @@ def test_neighbors_and_page_rank_match_the_explicit_graph(baskets, mixed):
     assert_same_rows(ranked.select("code", "neighbors", "score"), centrality(mixed, 3))
 
 
+def test_page_rank_survives_the_loss_of_its_cache(spark, mixed, monkeypatch):
+    with_pots = Baskets._with_pots
+
+    def lose_cached_blocks_first(*arguments):
+        held = list(spark.sparkContext._jsc.getPersistentRDDs().values())
+        assert held
+        for rdd in held:
+            spark._jvm.org.apache.spark.SparkEnv.get().blockManager().removeRdd(rdd.id())
+        return with_pots(*arguments)
+
+    monkeypatch.setattr(Baskets, "_with_pots", lose_cached_blocks_first)
+    baskets = Baskets(contents_of(spark, mixed), large=200)
+    scores = baskets.items.join(baskets.page_rank(5, 0.85), "item").select("code", "score")
+    assert_same_rows(scores, [(code, score) for code, _, score in centrality(mixed, 5)])
+
+
 def test_a_whole_assortment_on_one_receipt_is_never_paired(spark):
     # Five billion pairs, were they formed.
     size = 100_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, connected_groups, rows_of, table_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import absent_rows, assign_keys, one_per_key
+from tillhouse.operators.keys import absent_rows, assign_keys, one_per_key, unseen_rows
 from tillhouse.operators.ordered import exact_quantiles, latest_before, running_totals, top_k
 from tillhouse.operators.sampling import repeatable_sample
 from tillhouse.operators.sessions import event_spans, merge_spans
@@ -43,9 +43,10 @@ def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
         lookup(spark.range(1), spark.range(1), ["id"], "full")
 
 
-def test_one_whole_row_wins_per_key_with_nulls_last(spark):
+@pytest.mark.parametrize("mostly_repeats", [False, True])
+def test_one_whole_row_wins_per_key_with_nulls_last(spark, mostly_repeats):
     rows = [("k", "b", 1), ("k", "a", None), ("k", "a", 9), ("k", None, 0), ("other", None, None)]
-    winners = one_per_key(table_of(spark, "key string, name string, n bigint", rows), ["key"])
+    winners = one_per_key(table_of(spark, "key string, name string, n bigint", rows * 2), ["key"], mostly_repeats)
     assert_same_rows(winners, [("k", "a", 9), ("other", None, None)])
 
 
@@ -55,6 +56,13 @@ def test_nulls_keep_their_places_in_a_key(spark):
     assert rows_of(absent_rows(incoming, existing, ["a", "b"])) == [(None, "x")]
 
 
+def test_unseen_rows_come_once_and_take_null_and_nan_for_values(spark):
+    seen = [("x", None), (None, math.nan), ("only seen", 1.0)]
+    incoming = [*seen[:2], ("x", math.nan), (None, None)] * 2
+    unseen = unseen_rows(*(table_of(spark, "a string, b double", rows) for rows in (incoming, seen)))
+    assert_same_rows(unseen, [("x", math.nan), (None, None)])
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_dense_keys_follow_the_order_whatever_the_layout(strained, draw, partitions):
     codes = [str(number) for number in draw.sample(range(10_000), 500)] + ["", "é", "😀", "￿"]

@@ -10,7 +10,7 @@ from tests.workbook_files import workbook_of, write_files
 from tillhouse.jobs.snowflake import OVERLONG_GENDER_LINES
 from tillhouse.jobs.workbooks import WORKBOOK_CHECKS, initial_load
 from tillhouse.sources.deliveries import stream_deliveries
-from tillhouse.sources.warehouse import Load
+from tillhouse.sources.warehouse import Load, Warehouse
 from tillhouse.streaming import lines, receipts, rollups
 from tillhouse.streaming.workbooks import ingest_workbooks
 from tillhouse.tables import CLIENTS, DATE_PURCHASES, PURCHASES, SALE_ITEMS, STAGING
@@ -70,6 +70,17 @@ def test_a_stream_whose_checkpoint_is_behind_its_tables_refuses_to_run(deliver,
         deliver(lines.distinct_lines, line())
 
 
+def test_an_aggregate_keeps_few_state_partitions_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session, landing = spark.newSession(), str(tmp_path / "landing")
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    deliveries_frame(session, [line(delivered_at=FIRST)]).write.parquet(landing)
+    job = rollups.branch_weekly_revenue(stream_deliveries(session, landing))
+    running = job.start(Warehouse(session, str(tmp_path / "warehouse")))
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators[0].numShufflePartitions == 8
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_unusable_lines_are_set_aside(deliver, warehouse):
     deliver(lines.purchases, line(clientcode="X9"), line(price=None), line(date_=None))
     rejected = warehouse.read(lines.REJECTED_DELIVERED_LINES).select("delivered_at", "reason")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.keys import assign_keys, serial_ids
 from tillhouse.operators.ordered import top_k
-from tillhouse.session import cached, concurrently, materialize, shuffle_partitions, sized
+from tillhouse.session import cached, concurrently, materialize, shuffle_partitions, sized, spread
 
 # Baskets with more items than this are large. It is also the side of the tiles that they are cut into.
 LARGE_BASKET = 128
@@ -100,7 +100,7 @@ class Baskets:
         alone_share = 1 - scores.count() / item_count
 
         # Laid out by basket once, so that while the scores fit a broadcast no iteration shuffles the members.
-        laid_out = linked.where(~self._is_large()).repartition("basket").sortWithinPartitions("basket")
+        laid_out = spread(linked.where(~self._is_large()), "basket").sortWithinPartitions("basket")
         with cached(laid_out) as ordinary:
             for iteration in range(1, iterations + 1):
                 alone_score = (1 - damping) / item_count + damping * alone_share * alone_score
@@ -139,9 +139,8 @@ class Baskets:
         tile = (F.least("strip", "other") * strips + F.greatest("strip", "other")).alias("tile")
         # Only opposite sides of a tile meet. The tile of a strip with itself has just side 0.
         side = F.signum(F.col("strip") - F.col("other")).cast("int").alias("side")
-        # An explicit count stops adaptive execution from merging partitions that are about to grow.
         key = ["basket", "tile"]
-        tiles = placed.select("basket", tile, "item", side).repartition(shuffle_partitions(self._spark), *key)
+        tiles = spread(placed.select("basket", tile, "item", side), *key)
         met = tiles.toDF(*key, "a", "side_a").join(tiles.toDF(*key, "b", "side_b").hint("merge"), key)
         met = met.where((F.col("a") < F.col("b")) & (F.col("side_a") + F.col("side_b") == 0))
         return met.groupBy("a", "b").agg(F.count("*").alias("together"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Past 2,000 partitions Spark averages shuffle block sizes, which would hide skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Where every partition of a shuffled lookup table turns out this small, the lines are joined unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One load generates more classes than the default cache holds, so each batch would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With isolation, every start of a stream compiles its code anew and launches Python workers of its own.
@@ -28,6 +33,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# How much input ``spread`` aims to give each task.
+_SPREAD_BYTES = 1 << 20
+
+_SETTING_LOCK = threading.Lock()
+
 
 def get_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to the cluster's settings."""
@@ -40,6 +50,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the length of a short block. Threads take turns, so each restores the right value."""
+    with _SETTING_LOCK:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -54,9 +79,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate is of no use here, as it multiplies the sizes of joined tables. An input of
     unknown size never fits.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by a key ahead of work that costs far more than their size suggests.
+
+    The count is explicit, as adaptive execution would merge the partitions by their bytes. It gives every
+    core a task, and grows with the input up to the session's number of shuffle partitions.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _SPREAD_BYTES)
+    return rows.repartition(min(wanted, shuffle_partitions(spark)), *key)
 
 
 def sized(summary: DataFrame) -> DataFrame:
@@ -104,6 +138,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return ScratchFolder(spark, _shared_folder(spark), label).uri
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The total size of the files, caches and other inputs that ``rows`` are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import spread
 from tillhouse.sources import xlsx
 from tillhouse.sources.files import Folder, watch
 from tillhouse.tables import LINE_COLUMNS, REQUIRED_HEADERS, SHEET_ROWS
@@ -63,8 +63,7 @@ def unpack(files: DataFrame) -> DataFrame:
     gives only its own row, in which both are null.
     """
     # Unpacking a file costs about a hundred times more than moving it, so the files are dealt out evenly.
-    dealt = files.select("file_name", "file_bytes").repartition(shuffle_partitions(files.sparkSession), "file_name")
-    return dealt.mapInArrow(_unpack_files, _UNPACKED_DDL)
+    return spread(files.select("file_name", "file_bytes"), "file_name").mapInArrow(_unpack_files, _UNPACKED_DDL)
 
 
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.errors import TillhouseError
+from tillhouse.session import session_setting, shuffle_partitions
 from tillhouse.sources.warehouse import Load, Warehouse
 
+# Every partition of an aggregate commits state files in every batch. The aggregates here hold a few rows per
+# day, summed before the shuffle, so they do not get the thousands of partitions that the lines need.
+_STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -22,23 +27,28 @@ class StreamJob:
     Attributes:
         rows: the stream. Spark cannot prune the columns of a batch, so it should have only those needed.
         apply: gets a load and one batch. Each action on the batch computes it anew.
+        is_aggregate: whether ``rows`` are a streaming aggregate, of which a batch holds the rows that changed.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Load, DataFrame], None]
-    output_mode: str = "append"
+    is_aggregate: bool = False
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Take what has arrived and then stop, or look for more at an interval such as '5 minutes'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{warehouse.folder.uri}/_checkpoints/{self.name}")
+        writer = (
+            self.rows.writeStream.option("checkpointLocation", f"{warehouse.folder.uri}/_checkpoints/{self.name}")
             .foreachBatch(lambda batch, number: self._write(warehouse, batch, number))
             .trigger(**trigger)
-            .start()
         )
+        if not self.is_aggregate:
+            return writer.start()
+        spark = self.rows.sparkSession
+        # A stream copies the session's settings when it starts.
+        with session_setting(spark, "spark.sql.shuffle.partitions", min(_STATE_PARTITIONS, shuffle_partitions(spark))):
+            return writer.outputMode("update").start()
 
     def catch_up(self, warehouse: Warehouse) -> None:
         """Process everything that has arrived since the last run, and wait until that is done."""
@@ -53,6 +63,6 @@ class StreamJob:
             if number > applied:
                 self.apply(load, batch)
                 load.marks[mark] = number
-            else:
-                # A replayed batch is still computed: that is what makes stateful operators commit their state.
+            elif self.is_aggregate:
+                # A replayed batch is still computed: that is what makes the aggregate commit its state.
                 batch.write.format("noop").mode("overwrite").save()
