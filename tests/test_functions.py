@@ -28,7 +28,8 @@ def at(text):
         (parsing.to_long, dict.fromkeys(["12.0", "1e3", "", " ", "X9", "1_0", "٧", "7\x00", str(2**63), None])),
         (parsing.to_double, {"3": 3.0, ".5": 0.5, "4.": 4.0, " -1.2E+1\n": -12.0}),
         (parsing.to_double, dict.fromkeys(["1,5", "1d", "0x1p3", "inf", "NaN", ".", "1e", "1.2.3", "2 pcs"])),
-        (parsing.to_time, {"2024-02-29": datetime(2024, 2, 29), " 1970-01-01 00:00:01 ": datetime(1970, 1, 1, 0, 0, 1)}),
+        (parsing.to_time, {"2024-02-29": datetime(2024, 2, 29)}),
+        (parsing.to_time, {" 1970-01-01 00:00:01 ": datetime(1970, 1, 1, 0, 0, 1)}),
         (parsing.to_time, dict.fromkeys(["2023-02-29", "2024", "2024-01-01 24:00:00", "0000-01-01", "31/01/2024"])),
         (cleaning.nan_to_null, {math.nan: None, math.inf: math.inf, 0.0: 0.0}),
         (cleaning.null_if_zero, {-0.0: None, -1.0: -1.0}),

@@ -99,8 +99,9 @@ def test_the_latest_earlier_event_is_found_across_slices(strained, draw):
         earlier = [(-when, value) for other, when, value in events if other == key and when < time]
         return (key, time, -min(earlier)[0], min(earlier)[1]) if earlier else (key, time, None, None)
 
-    tables = table_of(strained, "k string, t bigint", probes), table_of(strained, "k string, t bigint, v bigint", events)
-    matched = latest_before(*tables, ["k"], "t", "v").select("k", "t", "match.*")
+    probe_rows = table_of(strained, "k string, t bigint", probes)
+    event_rows = table_of(strained, "k string, t bigint, v bigint", events)
+    matched = latest_before(probe_rows, event_rows, ["k"], "t", "v").select("k", "t", "match.*")
     assert_same_rows(matched, [expected(*probe) for probe in probes])
 
 

@@ -1,5 +1,6 @@
 """Streams under restarts, replayed batches, split deliveries and late lines."""
 
+import math
 from datetime import datetime, timedelta
 
 import pytest
@@ -105,6 +106,25 @@ def test_a_late_line_joins_two_visits_across_the_end_of_a_month(deliver, warehou
     assert_same_rows(visits, [(long_ago, long_ago, 1, 6.0), (evening, night, 3, 18.0)])
 
 
+def test_a_very_late_line_leaves_the_months_after_it_alone(deliver, warehouse):
+    long_ago, midnight = datetime(2016, 11, 5), datetime(2017, 2, 1)
+    crossing = [line(date_=midnight + timedelta(minutes=minutes)) for minutes in (-40, -20, 5)]
+    deliver(receipts.client_visits, line(date_=datetime(2016, 12, 5)), *crossing)
+    december = warehouse.read(receipts.CLIENT_VISITS, [201612]).inputFiles()
+    deliver(receipts.client_visits, line(date_=long_ago), line(date_=midnight - timedelta(minutes=60)))
+    assert december and warehouse.read(receipts.CLIENT_VISITS, [201612]).inputFiles() == december
+    assert_same_rows(warehouse.read(receipts.CLIENT_VISITS).select("line_count"), [(1,), (1,), (4,)])
+
+
+def test_copies_are_recognized_across_restarts_but_corrections_pass(deliver, warehouse):
+    first = [line(amount=0.0), line(price=math.nan, date_=None), line(city="Central", region=None)]
+    # The second of these hashes like the last of the first batch, since nulls are not hashed.
+    new = [line(amount=9.0), line(city=None, region="Central")]
+    deliver(lines.distinct_lines, *first, *first)
+    deliver(lines.distinct_lines, line(amount=-0.0), *first[1:], *new, *new)
+    assert_same_rows(warehouse.read(lines.DISTINCT_LINES), [row.values() for row in first + new])
+
+
 def test_watched_workbooks_are_each_taken_once(spark, warehouse, tmp_path):
     initial_load(warehouse, write_files(tmp_path / "history", {"old.xlsx": workbook_of([line(clientcode="5")])}))
     content = workbook_of([line(), line(clientcode="X9"), line(clientcode="300", gender="Female")])

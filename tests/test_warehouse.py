@@ -49,6 +49,14 @@ def test_a_load_that_fails_changes_no_table(spark, warehouse):
     assert warehouse.snapshot().tables() == [NOTES]
 
 
+def test_only_the_folders_of_loads_are_reported_as_unused(spark, warehouse, tmp_path):
+    with warehouse.load() as load:
+        written = load.append(NOTES, frame(spark, NOTES, [(1, "never published")]))
+        load.abandon()
+    (tmp_path / "warehouse" / "notes" / "kept by someone else").mkdir()
+    assert warehouse.snapshot().unused_folders() == [f"file:{files_of(written).pop().parent}"]
+
+
 def test_a_table_is_rewritten_from_itself_while_a_reader_keeps_its_snapshot(spark, warehouse):
     with warehouse.load() as load:
         first = load.append(NOTES, frame(spark, NOTES, [(1, "a")]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -48,6 +49,7 @@ _ARGUMENTS = {
     "--target": {"required": True, "help": "JDBC address of the database whose marts are replaced"},
     "--connections": {"type": int, "default": DEFAULT_CONNECTIONS, "help": "connections per database table"},
     "--batch-size": {"type": int, "default": DEFAULT_BATCH_SIZE, "help": "rows per insert"},
+    "--table-options": {"default": "", "help": "text that ends each CREATE TABLE, such as an engine clause"},
     "--gender": {"help": "count only this gender"},
     "--data": {"required": True, "help": "the folder of Parquet extracts"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
@@ -126,11 +128,12 @@ def import_database(spark: SparkSession, options: Namespace) -> None:
     transfer.import_database(Warehouse(spark, options.warehouse), source, _load_time(options))
 
 
-@_command("--source", "--target", "--warehouse", "--load-time", "--connections", "--batch-size")
+@_command("--source", "--target", "--warehouse", "--load-time", "--connections", "--batch-size", "--table-options")
 def transfer_marts(spark: SparkSession, options: Namespace) -> None:
     """Replace the three marts in one database from the lines staged in another."""
     warehouse = Warehouse(spark, options.warehouse)
-    source, target = (Database(url, connections=options.connections) for url in (options.source, options.target))
+    source = Database(options.source, connections=options.connections)
+    target = Database(options.target, {"createTableOptions": options.table_options}, options.connections)
     transfer.transfer_purchases(warehouse, source, target, _load_time(options), options.batch_size, with_rollups=True)
 
 
@@ -185,6 +188,8 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = options.run(get_session(), options)
     except TillhouseError as error:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # The time that tills write when they do not know one.
 EPOCH = datetime(1970, 1, 1)
 
+# The month number of a null time.
+NO_MONTH = 0
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal that shows the same date and time of day as ``moment``."""
@@ -28,9 +31,9 @@ def start_of_month(time: Column) -> Column:
 
 
 def month_number(time: Column) -> Column:
-    """The month as an integer such as 202401, or 0 for null."""
+    """The month as an integer such as 202401, or ``NO_MONTH`` for null."""
     day = time.cast("date")
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
 
 
 def second_of_day(time: Column) -> Column:

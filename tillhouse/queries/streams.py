@@ -124,7 +124,8 @@ WHERE branchnr IS NOT NULL GROUP BY 1, 2
 
 def stream_client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each client's arriving lines into shopping visits."""
-    return _run_once(spark, data_dir, receipts.client_visits).read(receipts.CLIENT_VISITS).drop("unrounded")
+    warehouse = _run_once(spark, data_dir, receipts.client_visits)
+    return warehouse.read(receipts.CLIENT_VISITS).drop("unrounded", "month")
 
 
 STREAM_CLIENT_VISITS_SQL = f"""

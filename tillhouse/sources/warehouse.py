@@ -14,6 +14,7 @@ table can be rewritten from itself. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -28,6 +29,9 @@ from tillhouse.tables import Table
 
 _PUBLISHED = "_published"
 _MONTH = "yyyymm"
+_WRITE_PATTERN = "load[0-9]*-" + "[0-9a-f]" * 32
+
+_log = logging.getLogger(__name__)
 
 
 class Warehouse:
@@ -87,10 +91,6 @@ class Snapshot:
         folders = self._folders.get(table.name, [])
         return self._read(table, [folder for folder in folders if _version(folder) > version])
 
-    def months(self, table: Table) -> set[int]:
-        """The months that a table stored by month has rows of."""
-        return {_month(folder) for folder in self._folders.get(table.name, [])}
-
     def was_written(self, table: Table) -> bool:
         """Whether the table has any files. If not, it is certainly empty."""
         return bool(self._folders.get(table.name))
@@ -106,9 +106,9 @@ class Snapshot:
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and failed loads. They may be removed while no job or reader is running."""
         unused = []
-        for name in self._types:
+        for name in self._folder.names(".", "[^_]*"):
             used = set(self._folders.get(name, []))
-            for write in (f"{name}/{child}" for child in self._folder.names(name, "*")):
+            for write in (f"{name}/{child}" for child in self._folder.names(name, _WRITE_PATTERN)):
                 unused += [folder for folder in self._month_folders(write) or [write] if folder not in used]
         return [f"{self._folder.uri}/{folder}" for folder in unused]
 
@@ -151,6 +151,7 @@ class Load(Snapshot):
         writer.parquet(f"{self._folder.uri}/{write}", partitionBy=_MONTH if table.month_of else None)
         folders = self._month_folders(write) if table.month_of else [write]
         self._folders.setdefault(table.name, []).extend(folders)
+        _log.info("wrote %s", write)
         return self._read(table, folders)
 
     def replace(self, table: Table, rows: DataFrame, months: Collection[int] | None = None) -> DataFrame:
@@ -167,14 +168,17 @@ class Load(Snapshot):
 
     def abandon(self) -> None:
         """Never publish this load. What it wrote can still be read through it, to report on what failed."""
+        _log.warning("abandoned a load of %s; its tables stay at version %d", self._folder.uri, self.version)
         self._abandoned = True
 
     def publish(self) -> None:
+        """Make all changes visible at once. A load that changed nothing adds no version."""
         listing = self._listing()
         if self._abandoned or listing == self._listing_at_start:
             return
         if not self._folder.create_text(f"{_PUBLISHED}/{self.next_version:09d}.json", listing):
             raise ConcurrentLoad(f"{self._folder.uri} was changed by another load; nothing was published")
+        _log.info("published version %d of %s", self.next_version, self._folder.uri)
 
     def _listing(self) -> str:
         return json.dumps({"types": self._types, "folders": self._folders, "marks": self.marks}, indent=1)

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.marts import REJECTED_PURCHASES
-from tillhouse.jobs.updates import touched_months
+from tillhouse.jobs.updates import months_in
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import absent_rows, one_per_key, unseen_rows
 from tillhouse.plans import marts
 from tillhouse.plans.snowflake import describes_client
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, fits_broadcast, temporary_copy
 from tillhouse.sources.warehouse import Load
 from tillhouse.streaming.sink import StreamJob
 from tillhouse.tables import DELIVERED_PURCHASES, LINE_COLUMNS, LINE_DDL, Table
@@ -42,17 +43,35 @@ def purchases(deliveries: DataFrame, load_time: datetime | None = None) -> Strea
 def distinct_lines(deliveries: DataFrame) -> StreamJob:
     """Append each line to ``distinct_lines`` once, however far apart its copies arrive. Corrections pass.
 
-    Copies share their sale time, so a batch is compared only with the stored lines of its own months.
-    ``dropDuplicates`` would instead keep every line ever seen in the state store.
+    The table itself is the memory. ``dropDuplicates`` would keep every line a second time, in the state store.
     """
 
     def apply(load: Load, lines: DataFrame) -> None:
-        seen = load.read(DISTINCT_LINES, touched_months(load, DISTINCT_LINES, lines))
-        load.append(DISTINCT_LINES, unseen_rows(lines, seen))
+        if not load.was_written(DISTINCT_LINES):
+            load.append(DISTINCT_LINES, lines.distinct())
+            return
+        with temporary_copy(lines.select("date_", _line_hash()), load.spark) as keys:
+            load.append(DISTINCT_LINES, unseen_rows(lines, _possible_copies(load, keys)))
 
     return StreamJob(DISTINCT_LINES.name, deliveries.select(LINE_COLUMNS), apply)
 
 
+def _possible_copies(load: Load, keys: DataFrame) -> DataFrame:
+    """The stored lines that a batch has to be compared with, from the times and hashes of its lines.
+
+    Copies share their sale time, so only the batch's own months are read. If its hashes can be broadcast,
+    they keep nearly all of those lines out of the shuffle.
+    """
+    stored = load.read(DISTINCT_LINES, months_in(keys, "date_"))
+    if not fits_broadcast(keys):
+        return stored
+    return lookup(stored.select("*", _line_hash()), keys.select("hash"), ["hash"], "left_semi").drop("hash")
+
+
+def _line_hash() -> Column:
+    return F.xxhash64(*LINE_COLUMNS).alias("hash")
+
+
 def new_clients(deliveries: DataFrame, known_clients: DataFrame) -> StreamJob:
     """Append a client to ``new_clients`` the first time a delivery names one that is not known."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import finite_or_zero, round_money
-from tillhouse.functions.times import month_number
+from tillhouse.functions.times import NO_MONTH, start_of_month
 from tillhouse.jobs.updates import months_in
 from tillhouse.operators.sessions import event_spans, merge_spans
 from tillhouse.sources.warehouse import Load
@@ -28,12 +28,13 @@ RECEIPT_TOTALS = Table(
     key=tuple(RECEIPT),
     month_of="date_",
 )
+# A visit is filed under its month. The few that cross the end of one have a null ``month``.
 CLIENT_VISITS = Table(
     "client_visits",
     "clientcode string, first_time timestamp_ntz, last_time timestamp_ntz, line_count bigint, "
-    "total double, unrounded double",
+    "total double, unrounded double, month date",
     key=("clientcode", "first_time"),
-    month_of="last_time",
+    month_of="month",
 )
 
 VISIT_GAP = timedelta(minutes=30)
@@ -66,24 +67,29 @@ def receipt_totals(deliveries: DataFrame) -> StreamJob:
 def client_visits(deliveries: DataFrame, gap: timedelta = VISIT_GAP) -> StreamJob:
     """Keep each client's visits in ``client_visits``: runs of lines that are at most ``gap`` apart.
 
-    A late line may extend a visit or join two into one. Visits that ended more than ``gap`` before a batch's
-    earliest line cannot change, so earlier months are left alone.
+    A late line may extend a visit or join two into one. Only the months within ``gap`` of a batch's lines
+    are read and rewritten, together with the visits that lie in several months.
     """
     measures = ["line_count", "unrounded"]
 
     def apply(load: Load, lines: DataFrame) -> None:
-        (first_month,) = lines.agg(F.min(month_number(F.col("date_") - F.lit(gap)))).first()
-        if first_month is None:
-            return
-        months = {month for month in load.months(CLIENT_VISITS) if month >= first_month}
-        stored = load.read(CLIENT_VISITS, months).drop("total")
+        months = _months_within(lines, gap) | {NO_MONTH} if load.was_written(CLIENT_VISITS) else None
+        stored = load.read(CLIENT_VISITS, months).drop("total", "month")
         spans = stored.unionByName(event_spans(lines, "clientcode", "date_", gap, measures))
         visits = merge_spans(spans, "clientcode", gap, measures)
-        load.replace(CLIENT_VISITS, visits.withColumn("total", round_money("unrounded")), months)
+        first_month, last_month = (start_of_month(F.col(name)) for name in ("first_time", "last_time"))
+        derived = {"total": round_money("unrounded"), "month": F.when(first_month == last_month, first_month)}
+        load.replace(CLIENT_VISITS, visits.withColumns(derived), months)
 
     lines = deliveries.where(all_present("clientcode", "date_")).select("clientcode", "date_", *_line_measures())
     return StreamJob(CLIENT_VISITS.name, lines, apply)
 
 
+def _months_within(lines: DataFrame, gap: timedelta) -> set[int]:
+    earliest, latest = (start_of_month(F.col("date_") + F.lit(shift)) for shift in (-gap, gap))
+    reaches = lines.select(earliest.alias("earliest"), latest.alias("latest")).distinct()
+    return months_in(reaches.selectExpr("explode(sequence(earliest, latest)) AS day"), "day")
+
+
 def _line_measures() -> list[Column]:
     return [F.lit(1).alias("line_count"), finite_or_zero(F.col("linenettotal")).alias("unrounded")]

@@ -89,7 +89,7 @@ def _upserting(table: Table, aggregate: DataFrame) -> StreamJob:
         with temporary_copy(batch, load.spark) as changed:
             upsert(load, table, changed)
 
-    return StreamJob(table.name, aggregate, apply, "update")
+    return StreamJob(table.name, aggregate, apply, is_aggregate=True)
 
 
 def _is_valued() -> Column:
