@@ -114,6 +114,14 @@ def test_sorted_files_do_not_overlap_and_share_a_hot_time(strained, tmp_path):
     assert written.select("id").distinct().count() == 6000
 
 
+def test_copies_of_one_purchase_fill_several_files_although_they_compress_well(spark, warehouse):
+    copies = spark.range(0, 9000, numPartitions=9).selectExpr(
+        "7 AS clientcode", "'F' AS gender", "1.0 AS price", "1.0 AS amount", "'2024-01-01' AS timestamp"
+    )
+    with warehouse.load() as load:
+        assert len(files_of(load.replace(PURCHASES_BY_TIME, copies))) > 1
+
+
 def test_scratch_copies_lie_in_the_folder_that_the_session_names(spark):
     copy = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

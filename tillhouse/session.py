@@ -82,15 +82,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition rows by a key ahead of work that costs far more than their size suggests.
+def spread(rows: DataFrame, *key: str, by_range: bool = False) -> DataFrame:
+    """Partition rows by a key ahead of work that costs far more than their compressed size suggests.
 
     The count is explicit, as adaptive execution would merge the partitions by their bytes. It gives every
     core a task, and grows with the input up to the session's number of shuffle partitions.
     """
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, _input_bytes(rows) // _SPREAD_BYTES)
-    return rows.repartition(min(wanted, shuffle_partitions(spark)), *key)
+    count = min(wanted, shuffle_partitions(spark))
+    return rows.repartitionByRange(count, *key) if by_range else rows.repartition(count, *key)
 
 
 def sized(summary: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentLoad, SchemaMismatch
 from tillhouse.functions.times import month_number
+from tillhouse.session import spread
 from tillhouse.sources.files import Folder
 from tillhouse.tables import Table
 
@@ -202,9 +203,7 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
         rows = rows.withColumn(table.uuid_column, F.lit(None))
     rows = rows.selectExpr([f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()])
     if table.order:
-        # Ties are split by the partition they came from, so that one frequent value fills many files.
-        tagged = rows.withColumn("_origin", F.spark_partition_id())
-        rows = tagged.repartitionByRange(*table.order, "_origin").drop("_origin")
+        rows = _in_ranges(table, rows)
     if table.month_of:
         rows = rows.withColumn(_MONTH, month_number(F.col(table.month_of)))
     if table.order:
@@ -213,3 +212,12 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
         # Drawn after the shuffle: a retried task may draw other UUIDs, which must not move rows.
         rows = rows.withColumn(table.uuid_column, F.coalesce(table.uuid_column, F.expr("uuid()")))
     return rows
+
+
+def _in_ranges(table: Table, rows: DataFrame) -> DataFrame:
+    if table.order == table.key:
+        return rows.repartitionByRange(*table.order)
+    # One frequent value must fill many files. Its rows are told apart by their content and by the partition
+    # they came from, both of which are the same when a task is retried.
+    tagged = rows.withColumn("_tie", F.hash(*rows.columns, F.spark_partition_id()))
+    return spread(tagged, *table.order, "_tie", by_range=True).drop("_tie")
