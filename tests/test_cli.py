@@ -53,6 +53,11 @@ def test_a_refused_load_exits_with_an_error(spark, run, tmp_path, capsys):
     assert "1 in clients" in capsys.readouterr().err
 
 
+def test_a_folder_without_a_warehouse_is_not_taken_for_an_empty_one(run, capsys):
+    assert run("revenue") == 1
+    assert "no warehouse" in capsys.readouterr().err
+
+
 def test_a_stream_catches_up_and_stops(spark, run, tmp_path, capsys):
     landing = str(tmp_path / "landing")
     deliveries_frame(spark, [line(delivered_at=LOAD_TIME)] * 2).write.parquet(landing)

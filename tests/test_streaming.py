@@ -13,6 +13,7 @@ from tillhouse.jobs.workbooks import WORKBOOK_CHECKS, initial_load
 from tillhouse.sources.deliveries import stream_deliveries
 from tillhouse.sources.warehouse import Load, Warehouse
 from tillhouse.streaming import lines, receipts, rollups
+from tillhouse.streaming.sink import StreamJob
 from tillhouse.streaming.workbooks import ingest_workbooks
 from tillhouse.tables import CLIENTS, DATE_PURCHASES, PURCHASES, SALE_ITEMS, STAGING
 
@@ -64,6 +65,17 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(deliver, warehouse, monkeypat
     assert warehouse.snapshot().version == version
 
 
+def test_a_batch_is_applied_anew_when_another_job_publishes_first(deliver, warehouse):
+    def apply(load, batch):
+        load.append(STAGING, batch)
+        with warehouse.load() as other:
+            other.create(CLIENTS)
+
+    deliver(lambda stream: StreamJob("staging", stream, apply), line())
+    assert [table.name for table in warehouse.snapshot().tables()] == [CLIENTS.name, STAGING.name]
+    assert warehouse.read(STAGING).count() == 1
+
+
 def test_a_stream_whose_checkpoint_is_behind_its_tables_refuses_to_run(deliver, warehouse):
     with warehouse.load() as load:
         load.marks["stream distinct_lines"] = 5

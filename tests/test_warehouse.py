@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, table_of
+from tests.support import LOAD_TIME, assert_same_rows, frame, line, lines_frame, rows_of, table_of
 from tillhouse.errors import ConcurrentLoad, SchemaMismatch
+from tillhouse.jobs.maintenance import compact
+from tillhouse.jobs.marts import extend_marts
 from tillhouse.jobs.updates import upsert
 from tillhouse.session import materialize, temporary_copy
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.tables import PURCHASES_BY_TIME, Table
+from tillhouse.tables import PURCHASES, PURCHASES_BY_TIME, STAGING, Table
 
 NOTES = Table("notes", "n bigint, text string")
 COPIES = Table("copies", NOTES.ddl)
@@ -95,6 +97,31 @@ def test_an_upsert_leaves_other_months_files_alone(spark, warehouse):
     assert files_of(warehouse.read(READINGS, [202401])) == january
 
 
+def test_compaction_merges_small_folders_month_by_month(spark, warehouse):
+    rows = [(JANUARY, 1), (FEBRUARY, 2), (MID_FEBRUARY, 3)]
+    for row in rows:
+        with warehouse.load() as load:
+            load.append(READINGS, frame(spark, READINGS, [row]))
+    compact(warehouse, small_bytes=1)
+    assert len(files_of(warehouse.read(READINGS))) == 3
+    compact(warehouse)
+    assert len(files_of(warehouse.read(READINGS))) == 2
+    assert_same_rows(warehouse.read(READINGS, [202402]), rows[1:])
+
+
+def test_compaction_makes_the_marts_neither_skip_nor_repeat_a_staged_line(spark, warehouse):
+    for amount in (1.0, 2.0, 3.0):
+        with warehouse.load() as load:
+            load.append(STAGING, lines_frame(spark, [line(amount=amount)]))
+            if amount == 2:
+                extend_marts(load, LOAD_TIME)
+    compact(warehouse)
+    assert len({path.parent for path in files_of(warehouse.read(STAGING))}) == 2
+    with warehouse.load() as load:
+        extend_marts(load, LOAD_TIME)
+    assert_same_rows(warehouse.read(PURCHASES).select("amount"), [(1.0,), (2.0,), (3.0,)])
+
+
 def test_sorted_files_do_not_overlap_and_share_a_hot_time(strained, tmp_path):
     minutes = F.when(F.col("id") % 3 == 0, 45_000).otherwise(F.col("id") * 7919 % 90_000)
     purchases = strained.range(0, 6000, numPartitions=6).select(

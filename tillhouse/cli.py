@@ -10,8 +10,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.errors import ConstraintViolation, TillhouseError
-from tillhouse.jobs import deliveries, marts, snowflake, transfer, workbooks
+from tillhouse.errors import ConstraintViolation, NoWarehouse, TillhouseError
+from tillhouse.jobs import deliveries, maintenance, marts, snowflake, transfer, workbooks
 from tillhouse.plans.marts import monthly_purchases, revenue_for_gender, total_revenue
 from tillhouse.queries.catalog import named_queries
 from tillhouse.reports import REPORTS
@@ -117,8 +117,7 @@ def refresh_marts(spark: SparkSession, options: Namespace) -> DataFrame:
 @_command("--warehouse", "--output")
 def sort_purchases(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rewrite the purchases fact in time order, so that readers of one period skip the other files."""
-    warehouse = Warehouse(spark, options.warehouse)
-    return monthly_purchases(marts.store_purchases_by_time(warehouse))
+    return monthly_purchases(marts.store_purchases_by_time(_existing(spark, options)))
 
 
 @_command("--source", "--warehouse", "--load-time", "--connections")
@@ -156,27 +155,33 @@ def watch_deliveries(spark: SparkSession, options: Namespace) -> None:
 @_command("--warehouse", "--gender", "--output")
 def revenue(spark: SparkSession, options: Namespace) -> DataFrame:
     """Total the revenue in the purchases fact."""
-    purchases = Warehouse(spark, options.warehouse).read(PURCHASES)
+    purchases = _existing(spark, options).read(PURCHASES)
     return total_revenue(purchases) if options.gender is None else revenue_for_gender(purchases, options.gender)
 
 
 @_command("report", "--warehouse", "--output")
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run an audit, report or model on the warehouse's tables."""
-    return REPORTS[options.report](Warehouse(spark, options.warehouse).snapshot().read)
+    return REPORTS[options.report](_existing(spark, options).snapshot().read)
 
 
 @_command("statement", "--warehouse", "--output")
 def sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Query the warehouse's tables by name."""
-    Warehouse(spark, options.warehouse).snapshot().create_views()
+    _existing(spark, options).snapshot().create_views()
     return spark.sql(options.statement)
 
 
+@_command("--warehouse")
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small folders that frequent loads leave behind."""
+    maintenance.compact(_existing(spark, options))
+
+
 @_command("--warehouse")
 def unused_folders(spark: SparkSession, options: Namespace) -> None:
     """List the folders that no table uses any more, for a retention job to remove."""
-    for folder in Warehouse(spark, options.warehouse).snapshot().unused_folders():
+    for folder in _existing(spark, options).snapshot().unused_folders():
         print(folder)
 
 
@@ -213,6 +218,14 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
+    """A mistyped folder must not pass for an empty warehouse."""
+    warehouse = Warehouse(spark, options.warehouse)
+    if not warehouse.snapshot().version:
+        raise NoWarehouse(f"there is no warehouse in {warehouse.folder.uri}")
+    return warehouse
+
+
 def _load_time(options: Namespace) -> datetime:
     return options.load_time or datetime.now()
 

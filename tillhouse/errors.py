@@ -21,6 +21,10 @@ class SchemaMismatch(TillhouseError):
     """A table is stored with other column types than it is declared with."""
 
 
+class NoWarehouse(TillhouseError):
+    """Nothing has been published in the folder that was to be read."""
+
+
 class ConcurrentLoad(TillhouseError):
     """Another load was published after this one began. Running the job again is safe."""
 

@@ -37,8 +37,8 @@ from tillhouse.tables import (
 
 OVERLONG_GENDER_LINES = Table("overlong_gender_lines", LINE_DDL)
 
+SNOWFLAKE_MARK = "snowflake holds staging up to version"
 _IDS_SEEN = "ids seen up to version"
-_STAGING_SEEN = "snowflake holds staging up to version"
 
 
 class SnowflakeLoader:
@@ -172,7 +172,7 @@ def extend_snowflake(load: Load, strict: bool = False) -> None:
     If they describe a store in two ways or hold an overlong gender, a ``strict`` load fails. Otherwise one
     description wins, and the lines with such a gender go to a quarantine.
     """
-    lines = load.read_since(STAGING, load.marks.get(_STAGING_SEEN, 0))
+    lines = load.read_since(STAGING, load.marks.get(SNOWFLAKE_MARK, 0))
     if strict:
         _merge_lines_or_fail(load, lines)
     else:
@@ -182,7 +182,7 @@ def extend_snowflake(load: Load, strict: bool = False) -> None:
 
 def mark_staging_normalized(load: Load) -> None:
     """Note that the snowflake schema holds all of staging, so that ``extend_snowflake`` adds no line twice."""
-    load.marks[_STAGING_SEEN] = load.next_version
+    load.marks[SNOWFLAKE_MARK] = load.next_version
 
 
 def _merge_lines_or_fail(load: Load, lines: DataFrame) -> None:

@@ -40,6 +40,10 @@ class Folder:
         empty = (listing[index] for index, size in enumerate(json.loads(sizes.toString())) if not size)
         return [status.getPath().getName() for status in empty if status.isFile()]
 
+    def size(self, subfolder: str) -> int:
+        """The bytes of all files under a subfolder."""
+        return self._fs.getContentSummary(self._path(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

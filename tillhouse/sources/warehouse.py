@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
@@ -147,7 +148,7 @@ class Load(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matching columns by name and ignoring others. Return the added rows as written."""
         self.create(table)
-        write = f"{table.name}/load{self.next_version}-{uuid.uuid4().hex}"
+        write = _new_write(table, self.next_version)
         writer = _arrange(table, rows).write
         writer.parquet(f"{self._folder.uri}/{write}", partitionBy=_MONTH if table.month_of else None)
         folders = self._month_folders(write) if table.month_of else [write]
@@ -161,6 +162,22 @@ class Load(Snapshot):
         self._folders[table.name] = [folder for folder in folders if not _in_months(folder, months)]
         return self.append(table, rows)
 
+    def merge_small_folders(self, table: Table, small_bytes: int, up_to_version: int) -> None:
+        """Rewrite the small folders written up to a version as one, or as one for each month.
+
+        The merged rows count as written with the latest of them, not as new.
+        """
+        folders, small_by_month = self._folders.get(table.name, []), defaultdict(list)
+        for folder in folders:
+            if _version(folder) <= up_to_version and self._folder.size(folder) < small_bytes:
+                _, _, *month_folder = folder.split("/")
+                small_by_month[tuple(month_folder)].append(folder)
+        for month_folder, small in small_by_month.items():
+            if len(small) > 1:
+                merged = "/".join([_new_write(table, max(map(_version, small))), *month_folder])
+                self._read(table, small).hint("rebalance").write.parquet(f"{self._folder.uri}/{merged}")
+                folders[:] = [*sorted(set(folders) - set(small)), merged]
+
     def drop(self, *tables: Table) -> None:
         """Take tables out of the warehouse, if they exist."""
         for table in tables:
@@ -185,6 +202,10 @@ class Load(Snapshot):
         return json.dumps({"types": self._types, "folders": self._folders, "marks": self.marks}, indent=1)
 
 
+def _new_write(table: Table, version: int) -> str:
+    return f"{table.name}/load{version}-{uuid.uuid4().hex}"
+
+
 def _version(folder: str) -> int:
     return int(folder.partition("/load")[2].partition("-")[0])
 

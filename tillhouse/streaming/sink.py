@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.errors import TillhouseError
+from tillhouse.errors import ConcurrentLoad, TillhouseError
 from tillhouse.session import session_setting, shuffle_partitions
 from tillhouse.sources.warehouse import Load, Warehouse
 
@@ -16,6 +17,9 @@ from tillhouse.sources.warehouse import Load, Warehouse
 # day, summed before the shuffle, so they do not get the thousands of partitions that the lines need.
 _STATE_PARTITIONS = 8
 
+# How often a batch is applied anew because another job published to the same warehouse in the meantime.
+_RETRIES = 10
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -55,6 +59,12 @@ class StreamJob:
         self.start(warehouse).awaitTermination()
 
     def _write(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
+        for _ in range(_RETRIES):
+            with suppress(ConcurrentLoad):
+                return self._write_once(warehouse, batch, number)
+        return self._write_once(warehouse, batch, number)
+
+    def _write_once(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         mark = f"stream {self.name}"
         with warehouse.load() as load:
             applied = load.marks.get(mark, -1)
