@@ -12,6 +12,7 @@ from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, line, lines_frame, rows_of
 from tillhouse.models.anomalies import score_unusual_receipts
 from tillhouse.models.classifiers import predict_client_gender, predict_item_category
+from tillhouse.models.features import share_vectors
 from tillhouse.models.forecast import forecast_daily_amount
 from tillhouse.models.recommendations import PRIOR_PURCHASES, recommend_items
 from tillhouse.models.segments import segment_clients
@@ -84,6 +85,12 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_root):
     assert (result.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
+def test_tokens_beyond_the_vocabulary_share_a_dimension_and_lose_no_weight(spark):
+    counts = spark.range(400).selectExpr("'client' AS key", "CAST(id AS string) AS token", "1L AS count")
+    (row,) = share_vectors(counts, "key").collect()
+    assert row.total == 400 and list(row.features.toArray()) == [145 / 400] + [1 / 400] * 255
+
+
 def test_recommendations_beat_the_best_sellers(spark, data_root):
     result = models.recommend_items(spark, f"{data_root}/sf0.1").toPandas()
     lines = pd.read_parquet(f"{data_root}/sf0.1/temp_data.parquet").dropna(subset=["clientcode", "itemcode", "date_"])

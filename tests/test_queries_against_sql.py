@@ -24,7 +24,7 @@ def runs(request, spark, strained, data_root, tmp_path_factory):
     session = strained if kind == "odd" else spark
     selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     names = [params["name"] for params in selected if params["runs"] == kind]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(8) as pool:
         results = {name: pool.submit(lambda query: query(session, folder).toArrow(), QUERIES[name]) for name in names}
         yield kind, folder, results
 

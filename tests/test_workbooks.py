@@ -1,6 +1,7 @@
 """Workbooks written by the tests, read back and loaded. The damaged files are made up for the tests."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tillhouse.jobs import workbooks
 from tillhouse.jobs.staging import REJECTED_SHEET_ROWS
 from tillhouse.plans import sheets
 from tillhouse.queries import ingestion, streams
+from tillhouse.session import concurrently
 from tillhouse.sources.workbooks import export_uploads, read_files, unpack, upload_name
 from tillhouse.sources.xlsx import Workbook
 from tillhouse.tables import CLIENTS, DATE_PURCHASES, MARTS, SHEET_ROWS, SNOWFLAKE, STAGING, UPLOADS
@@ -170,13 +172,15 @@ def test_a_failed_daily_run_leaves_only_its_reports(warehouse, tmp_path, lines,
 
 
 def test_the_sample_workbooks_give_the_same_totals_in_every_job(spark, data_root):
+    jobs = [ingestion.daily_etl_run, streams.stream_ingest_workbooks, ingestion.read_workbooks, ingestion.initial_load]
     folder = f"{data_root}/sf0.01"
-    by_gender = ingestion.daily_etl_run(spark, folder)
+    by_gender, streamed, lines, counts = concurrently(spark, *(partial(job, spark, folder) for job in jobs))
+
     by_day = by_gender.groupBy("day").agg(F.sum("date_amount"), F.sum("date_price"))
     assert not by_day.isEmpty()
-    assert_same_rows(streams.stream_ingest_workbooks(spark, folder).drop("average_price"), rows_of(by_day))
+    assert_same_rows(streamed.drop("average_price"), rows_of(by_day))
 
-    lines_by_file = dict(rows_of(ingestion.read_workbooks(spark, folder).groupBy("file_name").count()))
+    lines_by_file = dict(rows_of(lines.groupBy("file_name").count()))
     checked = ingestion.check_workbooks(spark, folder).where("data_rows > 0")
     assert dict(rows_of(checked, "file_name", "data_rows")).items() <= lines_by_file.items()
-    assert ("temp_data", sum(lines_by_file.values()), 0) in rows_of(ingestion.initial_load(spark, folder))
+    assert ("temp_data", sum(lines_by_file.values()), 0) in rows_of(counts)

@@ -19,6 +19,7 @@ from tillhouse.jobs.marts import add_to_rollup, extend_marts
 from tillhouse.jobs.snowflake import extend_snowflake
 from tillhouse.jobs.updates import months_in
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.keys import drop_copies
 from tillhouse.plans import marts
 from tillhouse.plans.deliveries import judge_deliveries, latest_versions
 from tillhouse.session import concurrently, materialize, sized
@@ -120,9 +121,8 @@ def upsert_daily_rollup(warehouse: Warehouse, deliveries: DataFrame, load_time:
 
 def start_current_lines(warehouse: Warehouse, staged: DataFrame) -> None:
     """Begin ``current_lines`` from staged lines, as older than any delivery. Copies with an id count once."""
-    lines = staged.where(F.isnotnull("id")).distinct().unionByName(staged.where(F.isnull("id")))
     with warehouse.load() as load:
-        load.replace(CURRENT_LINES, lines.withColumn("delivered_at", F.lit(None)))
+        load.replace(CURRENT_LINES, drop_copies(staged, ["id"]).withColumn("delivered_at", F.lit(None)))
 
 
 def upsert_corrected_lines(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import wall_clock
 from tillhouse.jobs.marts import rebuild_marts
 from tillhouse.jobs.snowflake import extend_snowflake, normalize
 from tillhouse.jobs.staging import REJECTED_SHEET_ROWS
@@ -24,9 +25,8 @@ WORKBOOK_CHECKS = Table(
     "file_name string, status string, missing_columns string, data_rows bigint, valid_rows bigint",
 )
 SKIPPED_WORKBOOKS = Table("skipped_workbooks", "file_name string, reason string")
-MALFORMED_CELLS = Table(
-    "malformed_cells", "file_name string, row_nr bigint, column_name string, cell_text string"
-)
+MALFORMED_CELLS = Table("malformed_cells", "file_name string, row_nr bigint, column_name string, cell_text string")
+DAILY_RUN_COUNTS = Table("daily_run_counts", "load_time timestamp_ntz, table_name string, row_count bigint")
 
 
 def read_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -66,8 +66,8 @@ def initial_load(warehouse: Warehouse, folder: str) -> DataFrame:
 def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFrame:
     """Validate and stage a folder of new workbooks, add them to the snowflake schema and rebuild the marts.
 
-    Returns the ``row_count`` of the twelve tables. Refused files and dropped rows are reported in
-    ``workbook_checks`` and ``rejected_sheet_rows``, also if the run then fails.
+    Returns the ``row_count`` of the twelve tables, and keeps it in ``daily_run_counts``. Refused files and
+    dropped rows are reported in ``workbook_checks`` and ``rejected_sheet_rows``, also if the run then fails.
 
     A run that finds exactly the lines of an earlier run loads nothing, so a scheduler may retry it. Apart
     from that every file is taken for new; for a folder that keeps old files, use ``streaming.workbooks``.
@@ -88,8 +88,9 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
             concurrently(load.spark, partial(extend_snowflake, load, strict=True), refresh)
         else:
             load.abandon()
-    stored = warehouse.snapshot()
-    return row_counts({table.name: stored.read(table) for table in tables})
+    with warehouse.load() as load:
+        counts = row_counts({table.name: load.read(table) for table in tables})
+        return load.append(DAILY_RUN_COUNTS, counts.withColumn("load_time", wall_clock(load_time))).drop("load_time")
 
 
 def report_checks(load: Load, unpacked: DataFrame) -> None:

@@ -16,9 +16,10 @@ from tillhouse.functions.cleaning import null_if_empty, null_if_placeholder
 from tillhouse.functions.measures import is_positive
 from tillhouse.models.features import agreed_labels, share_vectors, with_split
 from tillhouse.session import concurrently, materialize
+from tillhouse.tables import CATEGORY_PATH
 
-# Shares are computed as if each client had five more lines, of two levels each, so that a few lines say little.
-_PRIOR_COUNT = 10
+# Shares are computed as if each client had this many more lines, so that a few lines say little.
+_PRIOR_LINES = 5
 
 # Words are hashed into this many buckets, which bounds what is gathered for one item.
 _WORD_BUCKETS = 1 << 18
@@ -36,7 +37,7 @@ def predict_client_gender(lines: DataFrame) -> DataFrame:
     clients, vectors = concurrently(
         lines.sparkSession,
         lambda: with_split(agreed_labels(known, "clientcode", gender), "clientcode"),
-        lambda: share_vectors(materialize(_category_counts(known)), "clientcode", _PRIOR_COUNT),
+        lambda: share_vectors(materialize(_category_counts(known)), "clientcode", _PRIOR_LINES),
     )
     clients = clients.withColumn("female", (F.col("label") == "F").cast("double"))
 
@@ -45,8 +46,9 @@ def predict_client_gender(lines: DataFrame) -> DataFrame:
         constant = F.lit(0.5 if female_share is None else female_share)
         return clients.select("clientcode", "label", "split", constant.alias("p_female"))
 
-    examples = materialize(clients.join(vectors, "clientcode"))
-    learner = LogisticRegression(labelCol="female", regParam=2.5e-4, standardization=False, maxIter=_MAX_ITERATIONS)
+    # Spark would judge the vectors by the much smaller counts that they come from, and broadcast them.
+    examples = materialize(clients.join(vectors.hint("merge"), "clientcode"))
+    learner = LogisticRegression(labelCol="female", regParam=1e-3, standardization=False, maxIter=_MAX_ITERATIONS)
     scored = learner.fit(examples.where(_is_training())).transform(examples)
     return scored.select("clientcode", "label", "split", vector_to_array("probability")[1].alias("p_female"))
 
@@ -76,11 +78,9 @@ def predict_item_category(lines: DataFrame) -> DataFrame:
 
 
 def _category_counts(lines: DataFrame) -> DataFrame:
-    """Each client's lines, counted once under their top-level category and once under their second-level one."""
-    top, second = (F.coalesce(F.col(f"category_name{level}"), F.lit("")) for level in (1, 2))
-    counts = lines.groupBy("clientcode", top.alias("top"), second.alias("second")).count()
-    tokens = F.array("top", F.concat_ws(" > ", "top", "second"))
-    return counts.select("clientcode", F.explode(tokens).alias("token"), "count")
+    """Each client's number of lines in each second-level category."""
+    path = F.concat_ws(" > ", *(F.coalesce(F.col(level), F.lit("")) for level in CATEGORY_PATH[:2]))
+    return lines.groupBy("clientcode", path.alias("token")).count()
 
 
 def _item_words(lines: DataFrame) -> DataFrame:

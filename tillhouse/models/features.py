@@ -34,7 +34,7 @@ def with_split(labelled: DataFrame, key: str) -> DataFrame:
 
 
 def share_vectors(counts: DataFrame, key: str, prior: float = 0) -> DataFrame:
-    """From rows of ``key``, ``token`` and ``count``: each key's ``total``, and its tokens' shares as ``features``.
+    """From a ``count`` per ``key`` and ``token``: each key's ``total``, and its tokens' shares as ``features``.
 
     Shares are taken as if the total were larger by ``prior``. The commonest tokens get a dimension each and
     all others share one more, so what is gathered for a key, and the vocabulary, have a fixed size.
@@ -42,7 +42,9 @@ def share_vectors(counts: DataFrame, key: str, prior: float = 0) -> DataFrame:
     commonest = counts.groupBy("token").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "token")
     vocabulary = sorted(row.token for row in commonest.take(_VOCABULARY_SIZE))
     dimension = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("token")).alias("dimension")
-    sums = counts.groupBy(key, dimension).agg(F.sum("count").alias("count"))
+    sums = counts.select(key, dimension, "count")
+    if len(vocabulary) == _VOCABULARY_SIZE:
+        sums = sums.groupBy(key, "dimension").agg(F.sum("count").alias("count"))
     entries = F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("entries")
     gathered = sums.groupBy(key).agg(entries, F.sum("count").alias("total"))
     shares = F.transform("entries.count", lambda count: count / (F.col("total") + prior))

@@ -8,7 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import materialize
+from tillhouse.functions.cleaning import all_present
+from tillhouse.operators.joins import lookup
+from tillhouse.session import fits_broadcast, materialize, sized
 
 
 def one_per_key(rows: DataFrame, key: Sequence[str], mostly_repeats: bool = False) -> DataFrame:
@@ -26,6 +28,18 @@ def one_per_key(rows: DataFrame, key: Sequence[str], mostly_repeats: bool = Fals
     return winners.select([name if name in key else f"_winner.{name}" for name in rows.columns])
 
 
+def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one of each set of wholly equal rows, except that rows with a null in ``key`` all stay.
+
+    While the keys that occur more than once can be broadcast, only their rows are shuffled.
+    """
+    keyed = rows.where(all_present(*key))
+    repeated = sized(keyed.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
+    if not fits_broadcast(repeated):
+        return keyed.distinct().unionByName(rows.where(~all_present(*key)))
+    return lookup(rows, repeated, key, "left_anti").unionByName(lookup(rows, repeated, key, "left_semi").distinct())
+
+
 def absent_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str | Column]) -> DataFrame:
     """The incoming rows whose key no existing row has. Nulls equal each other.
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import sum_or_zero
 from tillhouse.operators.constraints import overlong_values
-from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.operators.keys import drop_copies
 from tillhouse.plans import snowflake
 from tillhouse.session import sized
 from tillhouse.tables import GENDER_LENGTH
@@ -79,13 +79,12 @@ def latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     whole lines are then only filtered by it.
     """
     version = ["id", "delivered_at"]
-    identified = delivered.where(F.isnotnull("id"))
-    offered = identified.select(*version, F.lit(True).alias("new"))
+    offered = delivered.select(*version, F.lit(True).alias("new"))
     versions = offered.unionByName(stored.select(version), allowMissingColumns=True)
     by_id = versions.where(all_present(*version)).groupBy("id")
     latest = by_id.agg(F.max("delivered_at").alias("latest"), F.bool_or("new").alias("new"))
     latest = sized(latest.where("new").drop("new"))
 
-    lines = union_all([stored, identified.distinct(), delivered.where(F.isnull("id"))])
+    lines = stored.unionByName(drop_copies(delivered, version))
     judged = lookup(lines, latest, ["id"], "left", hot=HotKeys(stored.unionByName(delivered), ["id"]))
     return judged.where(F.isnull("latest") | (F.col("delivered_at") == F.col("latest"))).drop("latest")

@@ -10,6 +10,7 @@ from tillhouse.jobs.staging import import_tables
 from tillhouse.plans import deliveries, marts
 from tillhouse.queries import inputs
 from tillhouse.queries import shared_sql as sql
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import DATE_PURCHASES_BY_GENDER
 
 
@@ -41,7 +42,8 @@ def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = delivered.where(F.col("delivered_at") < delivered.agg(F.max("delivered_at")).scalar())
     delivery_jobs.nightly_run(warehouse, earlier, inputs.LOAD_TIME)
     delivery_jobs.stage_deliveries(warehouse, delivered)
-    return delivery_jobs.nightly_run(warehouse, delivered, inputs.LOAD_TIME)
+    reopened = Warehouse(spark, warehouse.folder.uri)
+    return delivery_jobs.nightly_run(reopened, delivered, inputs.LOAD_TIME)
 
 
 RESUME_INTERRUPTED_RUN_SQL = f"""
