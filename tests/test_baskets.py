@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, rows_of, table_of
-from tillhouse.operators.baskets import Baskets, frequent_sets
+from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.queries.baskets import item_copurchase_rank
 
 
@@ -96,6 +97,14 @@ def test_frequent_sets_are_all_found(spark, min_baskets, one_in, threshold):
     assert_same_rows(frequent_sets(contents_of(spark, drawn), min_baskets, one_in), expected)
 
 
+def test_frequent_sets_count_a_receipt_that_holds_every_frequent_item(strained):
+    triples = [[f"{number}{letter}" for letter in "abc"] for number in range(500)]
+    everything = [code for triple in triples for code in triple]
+    expected = [list(part) for triple in triples for size in (1, 2, 3) for part in combinations(triple, size)]
+    found = frequent_sets(contents_of(strained, [everything, *triples * 4]), min_baskets=5, one_in=1000)
+    assert_same_rows(found, [(codes, 5, 5 / 2001) for codes in expected])
+
+
 def test_copurchase_rank_of_the_sample(spark, data_root):
     folder = f"{data_root}/sf0.01"
     receipts = duckdb_over(folder).sql(

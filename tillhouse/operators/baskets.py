@@ -7,14 +7,13 @@ measure has a plain way for ordinary baskets, and a longer but equally exact one
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.operators.keys import assign_keys, serial_ids
 from tillhouse.operators.ordered import top_k
-from tillhouse.session import cached, concurrently, materialize, shuffle_partitions, sized, spread
+from tillhouse.session import cached, concurrently, materialize, sized, spread
 
 # Baskets with more items than this are large. It is also the side of the tiles that they are cut into.
 LARGE_BASKET = 128
@@ -205,31 +204,3 @@ def _or_no_baskets(name: str) -> Column:
 def _questions(baskets: Column, item: str) -> Column:
     """Pairs of ``basket`` and ``item``, each asking whether the one holds the other."""
     return F.transform(baskets, lambda basket: F.struct(basket.alias("basket"), F.col(item).alias("item")))
-
-
-def frequent_sets(contents: DataFrame, min_baskets: int, one_in: int) -> DataFrame:
-    """All sets of ``code`` found in at least ``min_baskets`` of the ``basket``s, and in one of every ``one_in``.
-
-    Returns the sorted ``codes``, their number of ``baskets`` and their ``support``. Rare codes are removed
-    before baskets are gathered for FP-growth. At most ``one_in`` times the mean basket size codes can be
-    frequent, which bounds each gathered basket whatever the size of the input.
-    """
-    pairs = materialize(contents.select("basket", "code").distinct())
-    basket_count = pairs.select("basket").distinct().count()
-    threshold = max(min_baskets, -(-basket_count // one_in), 1)
-    frequent = pairs.groupBy("code").count().where(F.col("count") >= threshold).select("code")
-    kept = lookup(pairs, materialize(frequent), ["code"], "left_semi")
-    gathered = materialize(kept.groupBy("basket").agg(F.collect_list("code").alias("items")).select("items"))
-
-    # FP-growth takes a share and rounds its count up; half a basket less lands on the threshold exactly.
-    gathered_count = gathered.count()
-    if gathered_count:
-        share, partitions = (threshold - 0.5) / gathered_count, shuffle_partitions(contents.sparkSession)
-        found = FPGrowth(minSupport=share, numPartitions=partitions).fit(gathered).freqItemsets
-    else:
-        found = gathered.withColumn("freq", F.lit(0).cast("bigint"))
-    return found.select(
-        F.sort_array("items").alias("codes"),
-        F.col("freq").alias("baskets"),
-        F.try_divide("freq", F.lit(basket_count)).alias("support"),
-    )

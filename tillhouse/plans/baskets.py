@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import is_positive
-from tillhouse.operators.baskets import Baskets, frequent_sets
+from tillhouse.operators.baskets import Baskets
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.session import concurrently
 from tillhouse.tables import RECEIPT
 
