@@ -88,10 +88,12 @@ def test_an_aggregate_keeps_few_state_partitions_and_leaves_the_session_as_it_wa
     session.conf.set("spark.sql.shuffle.partitions", "500")
     deliveries_frame(session, [line(delivered_at=FIRST)]).write.parquet(landing)
     job = rollups.branch_weekly_revenue(stream_deliveries(session, landing))
-    running = job.start(Warehouse(session, str(tmp_path / "warehouse")))
+    warehouse, settings = Warehouse(session, str(tmp_path / "warehouse")), session.conf.getAll
+    running = job.start(warehouse)
     running.awaitTermination()
     assert running.lastProgress.stateOperators[0].numShufflePartitions == 8
-    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+    job.catch_up(warehouse)
+    assert session.conf.getAll == settings
 
 
 def test_unusable_lines_are_set_aside(deliver, warehouse):

@@ -140,7 +140,7 @@ def transfer_marts(spark: SparkSession, options: Namespace) -> None:
 def watch_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Take the new workbooks in a folder into all tables, each file once."""
     job = ingest_workbooks(spark, options.input, options.load_time, options.files_per_batch)
-    job.start(Warehouse(spark, options.warehouse), options.every).awaitTermination()
+    job.catch_up(Warehouse(spark, options.warehouse), options.every)
 
 
 @_command("stream", "--input", "--warehouse", "--load-time", "--every", "--files-per-batch")
@@ -149,7 +149,7 @@ def watch_deliveries(spark: SparkSession, options: Namespace) -> None:
     warehouse = Warehouse(spark, options.warehouse)
     arriving = stream_deliveries(spark, options.input, options.files_per_batch)
     job = _STREAMS[options.stream](arriving, warehouse.read, options)
-    job.start(warehouse, options.every).awaitTermination()
+    job.catch_up(warehouse, options.every)
 
 
 @_command("--warehouse", "--gender", "--output")

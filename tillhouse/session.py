@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -36,8 +35,6 @@ SETTINGS = {
 # How much input ``spread`` aims to give each task.
 _SPREAD_BYTES = 1 << 20
 
-_SETTING_LOCK = threading.Lock()
-
 
 def get_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to the cluster's settings."""
@@ -52,17 +49,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a setting for the length of a short block. Threads take turns, so each restores the right value."""
-    with _SETTING_LOCK:
-        before = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            if before is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before)
+    """Change a setting for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

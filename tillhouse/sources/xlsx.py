@@ -107,16 +107,17 @@ class Workbook:
     def _stream(self, part: str, parent_name: str) -> Iterator[Element]:
         """The children of one element, handed out as they are parsed so that a long sheet is never held whole."""
         builder = ElementTree.TreeBuilder()
-        tree, parser, parent = builder.start("part", {}), ElementTree.XMLParser(target=builder), []
+        tree, parser = builder.start("part", {}), ElementTree.XMLParser(target=builder)
+        parent_tag = self._tags[parent_name]
         with self._archive.open(part) as xml:
             while chunk := xml.read(_CHUNK_BYTES):
                 parser.feed(chunk)
-                parent = next(tree.iter(self._tags[parent_name]), [])
+                parent = next(tree.iter(parent_tag), [])
                 # The last child may still be open.
                 yield from parent[:-1]
                 del parent[:-1]
         parser.close()
-        yield from parent
+        yield from next(tree.iter(parent_tag), [])
 
 
 def _date_styles(styles: Element) -> set[str]:

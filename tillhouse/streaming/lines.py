@@ -26,7 +26,8 @@ NEW_CLIENTS = Table("new_clients", "client_code string, client_name string, firs
 def purchases(deliveries: DataFrame, load_time: datetime | None = None) -> StreamJob:
     """Append arriving lines to ``purchases``, and the unusable ones to ``rejected_purchases``.
 
-    Undated lines get ``load_time``, by default the time at which their batch is processed.
+    Undated lines get ``load_time``, by default the time at which their batch is processed. The lines are not
+    staged, so this is for a warehouse whose purchases no other job builds.
     """
 
     def apply(load: Load, lines: DataFrame) -> None:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,12 @@ _STATE_PARTITIONS = 8
 # How often a batch is applied anew because another job published to the same warehouse in the meantime.
 _RETRIES = 10
 
+# By default Spark looks up each file of a batch in a task of its own, which takes longer than reading small files.
+_LISTING_SETTING, _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 64
+
+# Aggregates start in turn, as each changes a setting of the session while it does.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,13 +57,17 @@ class StreamJob:
         if not self.is_aggregate:
             return writer.start()
         spark = self.rows.sparkSession
+        partitions = min(_STATE_PARTITIONS, shuffle_partitions(spark))
         # A stream copies the session's settings when it starts.
-        with session_setting(spark, "spark.sql.shuffle.partitions", min(_STATE_PARTITIONS, shuffle_partitions(spark))):
+        with _STARTING, session_setting(spark, "spark.sql.shuffle.partitions", partitions):
             return writer.outputMode("update").start()
 
-    def catch_up(self, warehouse: Warehouse) -> None:
-        """Process everything that has arrived since the last run, and wait until that is done."""
-        self.start(warehouse).awaitTermination()
+    def catch_up(self, warehouse: Warehouse, every: str | None = None) -> None:
+        """Process all that has arrived since the last run, and wait for that. With ``every``, go on until stopped."""
+        spark = self.rows.sparkSession
+        is_tuned = spark.conf.get(_LISTING_SETTING, None) is not None
+        with nullcontext() if is_tuned else session_setting(spark, _LISTING_SETTING, _LISTING_TASKS):
+            self.start(warehouse, every).awaitTermination()
 
     def _write(self, warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         for _ in range(_RETRIES):
