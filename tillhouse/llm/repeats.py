@@ -107,7 +107,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Re
         for part in slices(batch["text"], _SLICE_BYTES):
             docs = batch[part]
             data, offsets = flat_bytes(docs["text"])
-            runs = anchors.runs(data, suffixes.windows_within(offsets, window))
+            runs = anchors.runs(data, offsets, suffixes.windows_within(offsets, window))
             doc = owners(offsets, runs.starts)
             place = {name: docs[name].take(doc) for name in IDENTITY} | {"start": runs.starts - offsets[doc]}
             yield pa.record_batch(place | {"length": runs.lengths, "anchor": runs.anchors, "recurs": runs.recurs})
@@ -142,9 +142,10 @@ def _sort(runs: pa.Table, window: int, level: int) -> pa.Table:
 
     undecided = windows & np.repeat(runs["parts"].to_numpy() > 1, np.diff(offsets))
     undecided[repeated[~opens_group]] = False
-    onward = _anchors(window, level + 1).runs(data, undecided)
+    onward = _anchors(window, level + 1).runs(data, offsets, undecided)
     text = binary_array(data[ranges(onward.starts, onward.lengths)], offsets_of(onward.lengths))
-    handed_on = located(onward.starts, onward.lengths) | {"anchor": onward.anchors, "recurs": onward.recurs, "text": text}
+    handed_on = located(onward.starts, onward.lengths)
+    handed_on |= {"anchor": onward.anchors, "recurs": onward.recurs, "text": text}
     return pa.concat_tables([pa.table(handed_on), whole, partial_spans], promote_options="default")
 
 

@@ -37,23 +37,25 @@ class Anchors:
         )
         self._inverse_powers *= np.uint64(base)
 
-    def runs(self, data: np.ndarray, windows: np.ndarray) -> Runs:
+    def runs(self, data: np.ndarray, offsets: np.ndarray, windows: np.ndarray) -> Runs:
+        """The runs of some windows of the texts that have these offsets."""
+        joined = _joined(windows, offsets)
         found = [Runs(*(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, bool)))]
         for first in range(0, len(data) - self._window + 1, _BLOCK_WINDOWS):
             block = data[first : first + _BLOCK_WINDOWS + self._window - 1]
             wanted = windows[first : first + len(block) - self._window + 1]
             if wanted.any():
-                found.append(self._block_runs(block, wanted, first))
+                found.append(self._block_runs(block, wanted, joined[first + 1 : first + len(wanted)], first))
         return Runs(*map(np.concatenate, zip(*found)))
 
-    def _block_runs(self, block: np.ndarray, wanted: np.ndarray, first: int) -> Runs:
+    def _block_runs(self, block: np.ndarray, wanted: np.ndarray, joined: np.ndarray, first: int) -> Runs:
         sums = np.zeros(len(block) + 1, np.uint64)
         np.cumsum(block * self._powers[: len(block)], out=sums[1:])
         hashes = sums[self._gram :] - sums[: -self._gram]
         hashes *= self._inverse_powers[: len(hashes)]
         anchors = _sliding_minimum(hashes, self._window - self._gram + 1)
 
-        goes_on = wanted[:-1] & wanted[1:] & (anchors[:-1] == anchors[1:])
+        goes_on = joined & (anchors[:-1] == anchors[1:])
         starts = np.flatnonzero(wanted & ~np.append(False, goes_on))
         lasts = np.flatnonzero(wanted & ~np.append(goes_on, False))
         # The smallest gram leaves the window here and yet the anchor stays, so the run has that gram twice.
@@ -71,13 +73,14 @@ def windows_within(offsets: np.ndarray, window: int) -> np.ndarray:
 
 def covered_spans(windows: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length in bytes of each stretch of consecutive windows in one text."""
-    joined = np.append(False, windows) & np.append(windows, False)
-    joined[offsets] = False
+    joined = _joined(windows, offsets)
     starts, lasts = np.flatnonzero(windows & ~joined[:-1]), np.flatnonzero(windows & ~joined[1:])
     return starts, lasts - starts + window
 
 
-def equal_groups(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def equal_groups(
+    data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Sort suffixes through their first ``depth`` bytes, most significant digit first, within their buckets.
 
     The suffixes of a bucket must be adjacent. Each pass reads one digit of eight bytes, orders the groups in
@@ -105,6 +108,13 @@ def equal_groups(data: np.ndarray, starts: np.ndarray, buckets: np.ndarray, dept
     return starts, opens
 
 
+def _joined(windows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each position, whether a window starts there and another in the same text just before it."""
+    joined = np.append(False, windows) & np.append(windows, False)
+    joined[offsets] = False
+    return joined
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
