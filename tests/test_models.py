@@ -10,6 +10,7 @@ import pytest
 
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, line, lines_frame, rows_of
+from tillhouse.models import features, segments
 from tillhouse.models.anomalies import score_unusual_receipts
 from tillhouse.models.classifiers import predict_client_gender, predict_item_category
 from tillhouse.models.features import share_vectors
@@ -35,13 +36,23 @@ def assert_every_fifth_is_held_out(result, key):
     assert set(result[result.label.isna()].split) <= {"unlabelled"}
 
 
+def area_under_curve(result):
+    women, men = (result.query("split == 'test'").groupby("label").p_female.get_group(label) for label in "FM")
+    assert len(women) + len(men) >= 50
+    return (np.sign(np.subtract.outer(women.values, men.values)).mean() + 1) / 2
+
+
 def test_gender_is_told_apart_on_held_out_clients(spark, data_root):
     result = models.predict_client_gender(spark, f"{data_root}/sf0.01").toPandas()
     assert_every_fifth_is_held_out(result, "clientcode")
     assert result.p_female.between(0, 1).all()
-    women, men = (result.query("split == 'test'").groupby("label").p_female.get_group(label) for label in "FM")
-    area_under_curve = (np.sign(np.subtract.outer(women.values, men.values)).mean() + 1) / 2
-    assert len(women) + len(men) >= 50 and area_under_curve >= 0.85
+    assert area_under_curve(result) >= 0.85
+
+
+def test_gender_is_found_in_rare_categories_among_a_thousand_common_ones(spark):
+    common = [line(clientcode="0", gender=None, category_name1=f"common {n}") for n in range(1000)] * 21
+    telling = [line(clientcode=f"c{n:03}", gender="FM"[n % 2], category_name1=f"rare {n % 16}") for n in range(320)]
+    assert area_under_curve(predict_client_gender(lines_frame(spark, common + telling)).toPandas()) == 1
 
 
 def test_held_out_labels_do_not_reach_the_gender_model(spark):
@@ -61,6 +72,14 @@ def test_categories_are_found_for_held_out_items(spark, data_root, scale, accura
     assert result.query("split == 'test'").eval("predicted == label").mean() >= accuracy
 
 
+@pytest.mark.parametrize("column, form", [("brand", "Maker {}"), ("itemname", "Model {}00")])
+def test_the_brand_name_or_a_number_alone_can_decide_the_category(spark, column, form):
+    kinds = [0, 0, 0, 0, 0, 1, 2] * 43
+    rows = [line(itemcode=f"I{n:03}", category_name1="ABC"[k], **{column: form.format(k)}) for n, k in enumerate(kinds)]
+    held_out = predict_item_category(lines_frame(spark, rows)).toPandas().query("split == 'test'")
+    assert len(held_out) == 60 and (held_out.predicted == held_out.label).all()
+
+
 def test_a_single_label_is_predicted_for_all(spark):
     rows = [line(), line(itemcode="I2", clientcode="2", category_name1="N/A"), line(clientcode="2", gender="M")]
     assert_same_rows(
@@ -85,10 +104,27 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_root):
     assert (result.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).values.sum()
 
 
-def test_tokens_beyond_the_vocabulary_share_a_dimension_and_lose_no_weight(spark):
-    counts = spark.range(400).selectExpr("'client' AS key", "CAST(id AS string) AS token", "1L AS count")
+def test_segments_are_found_in_rare_categories_among_a_thousand_common_ones(spark):
+    common = [line(clientcode="0", category_name1=f"common {n}") for n in range(1000)] * 31
+    rare = [line(clientcode=f"c{n}", category_name1=f"rare {n % 5}") for n in range(150)]
+    result = segment_clients(lines_frame(spark, common + rare)).where("clientcode <> '0'").toPandas()
+    assert len(set(zip(result.clientcode.str[1:].astype(int) % 5, result.segment))) == result.segment.nunique() == 5
+
+
+def test_fewer_profiles_than_segments_and_a_fit_that_is_cut_short(spark, monkeypatch, caplog):
+    lines = lines_frame(spark, [line(clientcode=str(n), category_name1="AB"[n % 2]) for n in range(20)])
+    assert set(rows_of(segment_clients(lines), "segment", "distance")) == {(0, 0.0), (1, 0.0)}
+    assert "did not converge" not in caplog.text
+    for module in (features, segments):
+        monkeypatch.setattr(module, "MAX_ITERATIONS", 1)
+    segment_clients(lines)
+    assert "did not converge" in caplog.text
+
+
+def test_every_token_has_its_own_dimension(spark):
+    counts = spark.range(4000).selectExpr("'client' AS key", "CAST(id AS string) AS token", "1L AS count")
     (row,) = share_vectors(counts, "key").collect()
-    assert row.total == 400 and list(row.features.toArray()) == [145 / 400] + [1 / 400] * 255
+    assert row.total == 4000 and list(row.features.toArray()) == [1 / 4000] * 4000
 
 
 def test_recommendations_beat_the_best_sellers(spark, data_root):
@@ -152,8 +188,10 @@ def test_planted_faults_score_highest_and_are_explained(spark):
         line(ficheno="returned_value", amount=-2.0, linenettotal=-6.0),
         line(ficheno="total_mismatch", linenettotal=60.0),
         line(ficheno="seconds_per_line", startdate=datetime(2017, 1, 1)),
+        line(ficheno="seconds_backward", startdate=line()["enddate"], enddate=line()["startdate"]),
+        line(ficheno="free_lines", price=0.0, linenettotal=0.0),
     ]
-    highest = score_unusual_receipts(lines_frame(spark, rows)).toPandas().nlargest(4, "score")
+    highest = score_unusual_receipts(lines_frame(spark, rows)).toPandas().nlargest(6, "score")
     assert list(highest.ficheno) == list(highest.main_reason)
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, connected_groups, rows_of, table_of
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.keys import absent_rows, assign_keys, one_per_key, unseen_rows
+from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.operators.keys import absent_rows, assign_keys, drop_copies, one_per_key, unseen_rows
 from tillhouse.operators.ordered import exact_quantiles, latest_before, running_totals, top_k
 from tillhouse.operators.sampling import repeatable_sample
 from tillhouse.operators.sessions import event_spans, merge_spans
@@ -38,6 +38,20 @@ def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(strained):
     assert sum(tasks.values()) == 6000 and len(tasks) > 1
 
 
+def test_one_search_finds_the_hot_values_of_several_keys(strained):
+    rows = strained.range(0, 9000, numPartitions=300).selectExpr("id", "if(id % 3 = 0, -1, id) AS skewed")
+    hot = HotKeys(rows, ["id"], ["skewed"], ["id", "skewed"])
+    assert hot.hashes(["skewed"]) == [rows.select(F.xxhash64("skewed")).first()[0]]
+    assert hot.hashes(["id"]) == hot.hashes(["id", "skewed"]) == HotKeys(rows.limit(0), ["id"]).hashes(["id"]) == []
+
+
+def test_dropping_copies_changes_no_value_at_any_size(spark, strained):
+    rows = [(1, -0.0), (2, -0.0), (2, -0.0), (3, math.nan), (3, math.nan), (None, 1.0), (None, 1.0)]
+    for session in (spark, strained):
+        kept = drop_copies(table_of(session, "id bigint, amount double", rows), ["id"])
+        assert sorted(str(amount) for _, amount in kept.collect()) == ["-0.0", "-0.0", "1.0", "1.0", "nan"]
+
+
 def test_a_lookup_refuses_joins_that_salting_would_falsify(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(spark.range(1), spark.range(1), ["id"], "full")

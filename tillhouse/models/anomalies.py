@@ -58,7 +58,9 @@ def _receipt_traits(lines: DataFrame) -> DataFrame:
         "largest_amount": F.max(finite_or_zero(F.abs("amount"))),
         "price_doublings": F.max(off_median),
         "total_mismatch": F.sum(finite_or_zero(F.round(F.abs(F.col("linenettotal") - line_revenue()), 1))),
-        "seconds_per_line": F.max(F.abs(seconds)) / F.count("*"),
+        "free_lines": F.count_if((F.col("price") <= 0) & is_positive(F.abs("amount"))),
+        "seconds_per_line": F.max(F.greatest(seconds, F.lit(0.0))) / F.count("*"),
+        "seconds_backward": F.max(F.greatest(-seconds, F.lit(0.0))),
     }
     measured = (round_money(finite_or_zero(trait)).alias(name) for name, trait in traits.items())
     return priced.groupBy(*RECEIPT).agg(F.count("*").alias("line_count"), *measured)

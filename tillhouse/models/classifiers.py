@@ -5,26 +5,26 @@ Both return every code with its ``label`` and ``split``, so the held-out 'test'
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import null_if_empty, null_if_placeholder
 from tillhouse.functions.measures import is_positive
-from tillhouse.models.features import agreed_labels, share_vectors, with_split
+from tillhouse.models.features import MAX_ITERATIONS, agreed_labels, report_convergence, share_vectors, with_split
+from tillhouse.operators.joins import HotKeys, lookup
 from tillhouse.session import concurrently, materialize
 from tillhouse.tables import CATEGORY_PATH
 
 # Shares are computed as if each client had this many more lines, so that a few lines say little.
 _PRIOR_LINES = 5
 
-# Words are hashed into this many buckets, which bounds what is gathered for one item.
-_WORD_BUCKETS = 1 << 18
+# A word's votes are computed as if this many more items had it, so that a rare word says little.
+_PRIOR_ITEMS = 4
 
-_MAX_ITERATIONS = 25
+# Votes are raised to this power, so that one telling word outweighs many vague ones.
+_VOTE_POWER = 4
 
 
 def predict_client_gender(lines: DataFrame) -> DataFrame:
@@ -48,33 +48,49 @@ def predict_client_gender(lines: DataFrame) -> DataFrame:
 
     # Spark would judge the vectors by the much smaller counts that they come from, and broadcast them.
     examples = materialize(clients.join(vectors.hint("merge"), "clientcode"))
-    learner = LogisticRegression(labelCol="female", regParam=1e-3, standardization=False, maxIter=_MAX_ITERATIONS)
-    scored = learner.fit(examples.where(_is_training())).transform(examples)
+    learner = LogisticRegression(labelCol="female", regParam=1e-3, standardization=False, maxIter=MAX_ITERATIONS)
+    model = learner.fit(examples.where(_is_training()))
+    report_convergence("gender model", model.summary.totalIterations)
+    scored = model.transform(examples)
     return scored.select("clientcode", "label", "split", vector_to_array("probability")[1].alias("p_female"))
 
 
 def predict_item_category(lines: DataFrame) -> DataFrame:
     """A ``predicted`` top-level category for each item code, from its name's words, brand and price band.
 
-    The ``label`` is the item's top-level category if its lines show exactly one.
+    The ``label`` is the item's top-level category if its lines show exactly one. Each word votes for the
+    labels under which it is commoner than chance would have it. The model is a table of those votes, so it is
+    learned and applied by joins, whatever the size of the vocabulary. Without votes the commonest label wins.
     """
     known = lines.where(F.isnotnull("itemcode"))
     items = with_split(agreed_labels(known, "itemcode", null_if_placeholder(F.col("category_name1"))), "itemcode")
 
-    lowest, highest = items.where(_is_training()).agg(F.min("label"), F.max("label")).first()
-    if lowest == highest:
-        return items.withColumn("predicted", F.lit(lowest).cast("string"))
+    training = items.where(_is_training()).drop("split")
+    sizes = materialize(training.groupBy("label").agg(F.count("*").alias("size")))
+    total, commonest = sizes.agg(F.sum("size"), _label_with_most("size")).first()
 
-    examples = materialize(items.join(_item_words(known), "itemcode"))
-    steps = [
-        StringIndexer(inputCol="label", outputCol="target"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORD_BUCKETS),
-        LogisticRegression(labelCol="target", regParam=1e-3, standardization=False, maxIter=_MAX_ITERATIONS),
-    ]
-    model = Pipeline(stages=steps).fit(examples.where(_is_training()))
-    scored = model.transform(examples.withColumnRenamed("label", "known_label"))
-    predicted = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-    return scored.select("itemcode", F.col("known_label").alias("label"), "split", predicted.alias("predicted"))
+    words = materialize(_item_words(known))
+    hot = HotKeys(words, ["itemcode"], ["word"])
+    priors = sizes.select("label", (F.col("size") / total).alias("prior"))
+    votes = materialize(_word_votes(lookup(words, training, ["itemcode"], hot=hot), priors))
+    tallies = lookup(words, votes, ["word"], hot=hot).groupBy("itemcode", "label").agg(F.sum("vote").alias("votes"))
+    winners = tallies.groupBy("itemcode").agg(_label_with_most("votes").alias("predicted"))
+    return items.join(winners, "itemcode", "left").withColumn("predicted", F.coalesce("predicted", F.lit(commonest)))
+
+
+def _word_votes(examples: DataFrame, priors: DataFrame) -> DataFrame:
+    """For each ``word`` and ``label``, by how much of the way from its prior to 1 the word raises the label's share."""
+    counts = materialize(examples.groupBy("word", "label").count())
+    usage = counts.groupBy("word").agg(F.sum("count").alias("items"))
+    excess = F.col("count") - F.col("items") * F.col("prior")
+    lift = F.try_divide(excess, (F.col("items") + _PRIOR_ITEMS) * (1 - F.col("prior")))
+    telling = lookup(counts.join(usage, "word"), priors, ["label"], hot=HotKeys(counts, ["label"])).where(lift > 0)
+    # As decimals, votes add up to the same sum in any order.
+    return telling.select("word", "label", (lift**_VOTE_POWER).cast("decimal(13, 12)").alias("vote"))
+
+
+def _label_with_most(measure: str) -> Column:
+    return F.min_by("label", F.struct(-F.col(measure), "label"))
 
 
 def _category_counts(lines: DataFrame) -> DataFrame:
@@ -84,16 +100,13 @@ def _category_counts(lines: DataFrame) -> DataFrame:
 
 
 def _item_words(lines: DataFrame) -> DataFrame:
-    """For each item, the hashed ``words`` of all its names, brands and price bands."""
-    band = F.when(is_positive(F.col("price")), F.floor(F.log2("price")))
-    variants = lines.select("itemcode", "itemname", "brandcode", band.alias("band")).distinct()
-    name_words = F.regexp_extract_all(F.lower(F.coalesce("itemname", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    facts = F.array(
-        F.concat(F.lit("brand "), null_if_empty(F.col("brandcode"))), F.concat(F.lit("price "), "band")
-    )
-    words = variants.select("itemcode", F.explode(F.concat(name_words, facts)).alias("word"))
-    bucket = F.when(F.isnotnull("word"), F.pmod(F.xxhash64("word"), F.lit(_WORD_BUCKETS)).cast("string"))
-    return words.groupBy("itemcode").agg(F.collect_set(bucket).alias("words"))
+    """Each item with each distinct ``word``: the words and numbers of its names, its brands and its price bands."""
+    band = F.when(is_positive(F.col("price")), F.floor(F.log2("price"))).cast("string")
+    variants = lines.select("itemcode", "itemname", "brandcode", F.lower("brand").alias("brand"), band.alias("band"))
+    name_words = F.regexp_extract_all(F.lower(F.coalesce("itemname", F.lit(""))), F.lit(r"[\p{L}\p{M}]+|\p{N}+"), 0)
+    facts = (F.concat(F.lit(f"{name} "), null_if_empty(F.col(name))) for name in ("brandcode", "brand", "band"))
+    words = variants.distinct().select("itemcode", F.explode(F.concat(name_words, F.array(*facts))).alias("word"))
+    return words.where(F.isnotnull("word")).distinct()
 
 
 def _is_training() -> Column:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
 
 # Every n-th labelled row is held out for testing.
 _TEST_EVERY = 5
 
-# The number of tokens that get a dimension of their own.
-_VOCABULARY_SIZE = 255
+# A fit ends when it meets its tolerance. This only stops one that never would.
+MAX_ITERATIONS = 1000
+
+_log = logging.getLogger(__name__)
 
 
 def agreed_labels(rows: DataFrame, key: str, value: Column) -> DataFrame:
@@ -36,22 +41,23 @@ def with_split(labelled: DataFrame, key: str) -> DataFrame:
 def share_vectors(counts: DataFrame, key: str, prior: float = 0) -> DataFrame:
     """From a ``count`` per ``key`` and ``token``: each key's ``total``, and its tokens' shares as ``features``.
 
-    Shares are taken as if the total were larger by ``prior``. The commonest tokens get a dimension each and
-    all others share one more, so what is gathered for a key, and the vocabulary, have a fixed size.
+    Shares are taken as if the total were larger by ``prior``. Every token has a dimension of its own, in the
+    order of the tokens, and a key gathers one entry for each of its distinct tokens.
     """
-    commonest = counts.groupBy("token").agg(F.sum("count").alias("count")).orderBy(F.desc("count"), "token")
-    vocabulary = sorted(row.token for row in commonest.take(_VOCABULARY_SIZE))
-    dimension = F.array_position(F.lit(vocabulary).cast("array<string>"), F.col("token")).alias("dimension")
-    sums = counts.select(key, dimension, "count")
-    if len(vocabulary) == _VOCABULARY_SIZE:
-        sums = sums.groupBy(key, "dimension").agg(F.sum("count").alias("count"))
+    vocabulary = assign_keys(counts.select("token").distinct(), "dimension", ["token"], start=0)
     entries = F.sort_array(F.collect_list(F.struct("dimension", "count"))).alias("entries")
-    gathered = sums.groupBy(key).agg(entries, F.sum("count").alias("total"))
+    gathered = lookup(counts, vocabulary, ["token"]).groupBy(key).agg(entries, F.sum("count").alias("total"))
     shares = F.transform("entries.count", lambda count: count / (F.col("total") + prior))
-    features = _sparse_vector(len(vocabulary) + 1, F.col("entries.dimension"), shares)
+    features = _sparse_vector(vocabulary.count(), F.col("entries.dimension"), shares)
     return gathered.select(key, "total", features.alias("features"))
 
 
+def report_convergence(model_name: str, iterations: int) -> None:
+    """Warn of a fit that was stopped before it met its tolerance."""
+    if iterations >= MAX_ITERATIONS:
+        _log.warning("the %s did not converge in %d iterations", model_name, iterations)
+
+
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """Spark has no function that builds a sparse vector, but it reads one from JSON without calling Python."""
     parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")

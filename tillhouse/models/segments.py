@@ -6,11 +6,12 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.features import share_vectors
+from tillhouse.models.features import MAX_ITERATIONS, report_convergence, share_vectors
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize
 
-_MAX_ITERATIONS = 40
+# The fit ends when no segment's mean moves farther than this.
+_TOLERANCE = 1e-4
 
 
 def segment_clients(lines: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
@@ -22,11 +23,14 @@ def segment_clients(lines: DataFrame, segments: int = 5, seed: int = 1) -> DataF
     usable = lines.where(F.isnotnull("clientcode") & (F.col("category_name1") != ""))
     counts = materialize(usable.groupBy("clientcode", F.col("category_name1").alias("token")).count())
     profiles = materialize(share_vectors(counts, "clientcode").withColumnRenamed("total", "line_count"))
-    if profiles.isEmpty():
+    segments = profiles.select("features").distinct().limit(segments).count()
+    if segments < 2:
         assigned = profiles.withColumn("segment", F.lit(0))
     else:
-        learner = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="segment")
-        assigned = learner.fit(profiles).transform(profiles)
+        learner = KMeans(k=segments, seed=seed, tol=_TOLERANCE, maxIter=MAX_ITERATIONS, predictionCol="segment")
+        model = learner.fit(profiles)
+        report_convergence("client segments", model.summary.numIter)
+        assigned = model.transform(profiles)
     return _with_distances(counts, materialize(assigned.drop("features")))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -10,24 +11,44 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import fits_broadcast, shuffle_partitions
 
-# Keys on a smaller share of the rows than this are left to adaptive skew-join splitting.
+# Keys on a smaller share of the rows than this, or on fewer rows, are left to adaptive skew-join splitting.
 _LOWEST_HOT_SHARE = 0.001
+_FEWEST_HOT_ROWS = 100
+
+_SKETCH_ENTRIES = 3000
+# The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
+_MERGE_GROUPS = 64
 
 
 class HotKeys:
-    """The keys that are on more rows than one shuffle partition should get. Found on first use.
+    """For some keys of a table, the values on more rows than one shuffle partition should get.
 
-    One pass over the key columns feeds a frequent-items sketch, which returns at most 1,000 hashes and
-    misses no hot key. It may name a few more, and salting those does no harm.
+    They are found on first use, for all the keys in one pass over their columns, by frequent-items sketches.
+    At most 2,000 hashes of each key and group of tasks are collected.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows, self._on = rows, on
+    def __init__(self, rows: DataFrame, *keys: Sequence[str]):
+        self._rows, self._keys = rows, [tuple(key) for key in keys]
+
+    def hashes(self, key: Sequence[str]) -> list[int]:
+        return self._hashes[tuple(key)]
 
     @cached_property
-    def hashes(self) -> list[int]:
+    def _hashes(self) -> dict[tuple[str, ...], list[int]]:
         share = max(0.5 / shuffle_partitions(self._rows.sparkSession), _LOWEST_HOT_SHARE)
-        return self._rows.select(F.xxhash64(*self._on).alias("hash")).freqItems(["hash"], share).first()[0]
+        keys = {f"key{number}": key for number, key in enumerate(self._keys)}
+        group = (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+        hashed = self._rows.select(group, *(F.xxhash64(*key).alias(name) for name, key in keys.items()))
+        tops = (F.expr(f"approx_top_k({name}, {round(2 / share)}, {_SKETCH_ENTRIES})") for name in keys)
+        groups = hashed.groupBy("group").agg(F.count("*"), *map(F.map_from_entries, tops)).collect()
+
+        total, counts = 0, {key: Counter() for key in self._keys}
+        for _, rows, *commonest in groups:
+            total += rows
+            for key, values in zip(self._keys, commonest):
+                counts[key].update(values)
+        fewest = max(share * total, _FEWEST_HOT_ROWS)
+        return {key: [value for value, rows in values.items() if rows >= fewest] for key, values in counts.items()}
 
 
 def lookup(
@@ -42,8 +63,7 @@ def lookup(
 
     A table whose inputs are within Spark's broadcast threshold is broadcast. Beyond that size both sides
     are shuffled: the rows of each hot key are salted over all partitions and that key's table rows are
-    copied to each. The salt also gives both sides an exchange of their own, which adaptive execution needs
-    in order to split any skew that remains.
+    copied to each. Without a hot key it is a plain join.
 
     Args:
         on: key columns, named alike on both sides. The result has those of ``rows``.
@@ -56,8 +76,8 @@ def lookup(
     keys = list(on)
     if fits_broadcast(table):
         table = F.broadcast(table)
-    else:
-        rows, table = _salted(rows, table, on, (hot or HotKeys(rows, on)).hashes)
+    elif hot_hashes := (hot or HotKeys(rows, on)).hashes(on):
+        rows, table = _salted(rows, table, on, hot_hashes)
         keys.append("_salt")
     renamed = {key: f"_table_{key}" for key in keys}
     equal = [
@@ -67,13 +87,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop("_salt", *renamed.values())
 
 
-def with_parents(child: DataFrame, *parents: DataFrame, how: str = "inner") -> DataFrame:
+def with_parents(child: DataFrame, *parents: DataFrame, how: str = "inner", hot: HotKeys | None = None) -> DataFrame:
     """Attach each parent through its first column, which is its id. Hot keys are sought in the bare child."""
-    joined = child
+    hot = hot or HotKeys(child, *(parent.columns[:1] for parent in parents))
     for parent in parents:
-        key = parent.columns[:1]
-        joined = lookup(joined, parent, key, how, hot=HotKeys(child, key))
-    return joined
+        child = lookup(child, parent, parent.columns[:1], how, hot=hot)
+    return child
 
 
 def _salted(

@@ -36,8 +36,15 @@ def drop_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     keyed = rows.where(all_present(*key))
     repeated = sized(keyed.groupBy(*key).count().where(F.col("count") > 1).drop("count"))
     if not fits_broadcast(repeated):
-        return keyed.distinct().unionByName(rows.where(~all_present(*key)))
-    return lookup(rows, repeated, key, "left_anti").unionByName(lookup(rows, repeated, key, "left_semi").distinct())
+        return _distinct(keyed).unionByName(rows.where(~all_present(*key)))
+    return lookup(rows, repeated, key, "left_anti").unionByName(_distinct(lookup(rows, repeated, key, "left_semi")))
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Distinct rows with their values unchanged. Spark's own ``distinct`` turns -0.0 into 0.0."""
+    floats = {name: f"_own_{name}" for name, kind in rows.dtypes if kind in ("float", "double")}
+    groups = rows.groupBy(rows.columns).agg(F.count("*"), *(F.min(name).alias(own) for name, own in floats.items()))
+    return groups.select([F.col(floats.get(name, name)).alias(name) for name in rows.columns])
 
 
 def absent_rows(incoming: DataFrame, existing: DataFrame, key: Sequence[str | Column]) -> DataFrame:

@@ -38,11 +38,12 @@ def sales_ledger(read: TableReader) -> DataFrame:
     """One readable row per sale item. A broken foreign key leaves nulls behind it and never drops the line."""
     branches = read(BRANCHES).drop("latitude", "longitude")
     sellers = with_parents(read(SALESMEN), branches, how="left")
-    sales = with_parents(read(SALES).drop("start_date", "end_date"), read(CLIENTS), how="left")
+    hot_in_sales = HotKeys(read(SALES), ["client_id"], ["salesman_id"])
+    sales = with_parents(read(SALES).drop("start_date", "end_date"), read(CLIENTS), how="left", hot=hot_in_sales)
     items = with_parents(read(ITEMS), read(BRANDS).drop("brand_code"), read(CATEGORIES), how="left")
     # Sellers and their stores are attached last, so that their text is not carried through the shuffles.
     lines = with_parents(read(SALE_ITEMS), sales, items, how="left")
-    lines = lookup(lines, sellers, ["salesman_id"], "left", hot=HotKeys(read(SALES), ["salesman_id"]))
+    lines = lookup(lines, sellers, ["salesman_id"], "left", hot=hot_in_sales)
     receipt = ["fisheno", "sale_date", "client_code", "client_name", "gender"]
     seller = ["salesman_name", "branch_nr", "branch_name", "city", "region"]
     item = ["item_code", "item_name", "price", "brand_name", *CATEGORY_PATH]
