@@ -39,16 +39,17 @@ def conflicting_receipts(lines: DataFrame) -> DataFrame:
 
 
 def missing_store_days(lines: DataFrame) -> DataFrame:
-    """Each run of days on which a store has no line, between two days on which it has some.
+    """Each run of days on which a store has no line, from its first line to the latest day of any line.
 
     The rollups cannot tell a lost delivery from a quiet day. ``expected_lines``, the length of the run times
     the store's mean lines per selling day, says how much may be missing.
     """
-    days = lines.where(all_present("branchnr", "date_")).groupBy("branchnr", F.to_date("date_").alias("day")).count()
+    days = sized(lines.where(F.isnotnull("date_")).groupBy("branchnr", F.to_date("date_").alias("day")).count())
+    (latest_day,) = days.agg(F.max("day")).first()
     store = Window.partitionBy("branchnr")
-    next_day = F.lead("day").over(store.orderBy("day"))
+    next_day = F.coalesce(F.lead("day").over(store.orderBy("day")), F.date_add(F.lit(latest_day), 1))
     missing_days = F.datediff(next_day, "day") - 1
-    runs = days.select(
+    runs = days.where(F.isnotnull("branchnr")).select(
         "branchnr",
         F.date_add("day", 1).alias("first_day"),
         F.date_sub(next_day, 1).alias("last_day"),

@@ -42,11 +42,13 @@ def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_STORE_DAYS_SQL = """
 WITH days AS (
     SELECT branchnr, date_::DATE AS day, count(*) AS lines FROM temp_data
-    WHERE branchnr IS NOT NULL AND date_ IS NOT NULL GROUP BY 1, 2)
+    WHERE branchnr IS NOT NULL AND date_ IS NOT NULL GROUP BY 1, 2),
+ends AS (
+    SELECT branchnr, day FROM days UNION SELECT branchnr, (SELECT max(date_)::DATE + 1 FROM temp_data) FROM days)
 SELECT d.branchnr, d.day + 1 AS first_day, min(later.day) - 1 AS last_day,
        (min(later.day) - d.day - 1)::INT AS missing_days,
        missing_days * (SELECT avg(lines) FROM days WHERE branchnr = d.branchnr) AS expected_lines
-FROM days d JOIN days later ON later.branchnr = d.branchnr AND later.day > d.day
+FROM days d JOIN ends later ON later.branchnr = d.branchnr AND later.day > d.day
 GROUP BY d.branchnr, d.day HAVING missing_days > 0
 """
 
