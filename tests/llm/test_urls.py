@@ -55,11 +55,11 @@ def test_similar_branches_merge_and_impure_templates_are_rejected(strained):
 
     assert [(row.template, row.verdict) for row in judged[:6]] == [
         ("/ads/{n}/{id}", "block"),
-        ("/*/*", "allow"),
+        ("/{news..sport}/*", "allow"),
         ("/*/*", "allow"),
         ("/ads/{n}", "allow"),
         ("/*", "allow"),
-        ("/*", "allow"),
+        ("/*/*", "allow"),
     ]
     host = (48 + 8 * 50 / 162) / (120 + 8)
     sections = (8 + 8 * host) / (80 + 8)

@@ -1,9 +1,10 @@
 """URL filtering by explicit rules and by a tree of path templates learned from labelled pages. Native Spark only.
 
 Each host has a tree that grows one path segment at a time. Numbers and hexadecimal ids are wildcards from the
-start. A branch keeps its name if it is frequent and its share of bad pages differs significantly from that
-of its siblings; all other siblings merge into '*', and their subtrees with them. A template's purity is its
-share of bad pages, smoothed toward its parent's. The tree is built from counts, so no host is ever gathered.
+start. Rare branches, and those whose share of bad pages does not differ significantly from their siblings',
+merge into '*'. Those that stand out keep their name, or merge as '{first..last}' if their shares are alike.
+Subtrees merge with their branches. A template's purity is its share of bad pages, smoothed toward its
+parent's. The tree is built from counts, so no host is ever gathered.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HEXADECIMAL_ID = r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}|\p{XDigit}{16,}"
 _COUNTS = ("pages", "labelled", "bad")
+# Shares of bad pages are alike if they round to the same multiple of this.
+_SHARE_STEP = 0.25
 
 
 class Rule(NamedTuple):
@@ -86,7 +89,7 @@ def path_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
 
     # The corpus's own share must never be enough to reject a host of which nothing is known.
     prior = min(bad / labelled, settings.max_purity / 2) if labelled else 0.0
-    roots = _totals(shapes, "host").select("host", _node(F.lit(""), F.lit(prior), settings).alias("node"))
+    roots = shapes.groupBy("host").agg(*_sums()).select("host", _node(F.lit(""), F.lit(prior), settings).alias("node"))
     placed = materialize(lookup(shapes, roots, ["host"]))
     for level in range(1, levels or 0):
         placed = materialize(_descend(placed, level, settings))
@@ -96,13 +99,18 @@ def path_templates(pages: DataFrame, settings: TreeSettings) -> DataFrame:
 def _descend(shapes: DataFrame, level: int, settings: TreeSettings) -> DataFrame:
     """Move each shape from its ``node`` to the child that its next segment leads to, if it has one."""
     stepped = shapes.select("*", F.col("node.template").alias("parent"), F.get("segments", level).alias("segment"))
-    branches = _totals(stepped.where("segment IS NOT NULL"), "host", "parent", "node", "segment")
-    stays = (F.col("pages") >= settings.min_pages) & (F.expr("pages = node.pages") | _differs(settings.min_z))
-    named = branches.withColumn("template", F.concat_ws("/", "parent", F.when(stays, F.col("segment")).otherwise("*")))
-
-    child = _node(F.col("template"), F.col("node.purity"), settings).alias("child")
-    children = _totals(named, "host", "template", "node").select("host", "template", child)
-    steps = lookup(named.select("host", "parent", "segment", "template"), children, ["host", "template"])
+    branches = stepped.where("segment IS NOT NULL").groupBy("host", "parent", "node", "segment").agg(*_sums())
+    stands_out = (F.col("pages") >= settings.min_pages) & (F.expr("pages = node.pages") | _differs(settings.min_z))
+    share = F.round(F.zeroifnull(F.try_divide("bad", "labelled")) / _SHARE_STEP).cast("string")
+    branches = branches.withColumn("kin", F.when(stands_out, share).otherwise("*"))
+
+    first, last = F.min("segment"), F.max("segment")
+    several = F.format_string("{%s..%s}", first, last)
+    name = F.when(F.col("kin") == "*", "*").when(first == last, first).otherwise(several)
+    merged = branches.groupBy("host", "parent", "node", "kin").agg(name.alias("name"), *_sums())
+    child = _node(F.concat_ws("/", "parent", "name"), F.col("node.purity"), settings).alias("child")
+    kin = ["host", "parent", "kin"]
+    steps = lookup(branches.select(*kin, "segment"), merged.select(*kin, child), kin)
     moved = lookup(stepped, steps, ["host", "parent", "segment"], "left")
     return moved.withColumn("node", F.coalesce("child", "node")).select(shapes.columns)
 
@@ -121,8 +129,8 @@ def _node(template: Column, parent_purity: Column, settings: TreeSettings) -> Co
     return F.struct(template.alias("template"), *_COUNTS, purity.alias("purity"))
 
 
-def _totals(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
 
 def _shape(path: Column) -> Column:
