@@ -20,11 +20,13 @@ def data_dir(spark, tmp_path_factory):
 
 def test_planted_documents_go_and_clean_ones_stay(spark, data_dir):
     clean = [(n, prose(3000, n), "aa") if n % 2 else (n, prose(200, n, OTHER_SYLLABLES), "bb") for n in range(30)]
-    planted = [None, "12 34", clean[0][1].replace(" ", "\n"), clean[1][1] + " more", f"{prose(50, 99)} {ITEM}"]
+    planted = [None, "12 34", clean[0][1].replace(" ", "\n"), clean[5][1] + " more", f"{prose(50, 99)} {ITEM}"]
+    # The same word moves this text's fingerprint by three bits, one more than is linked.
+    clean.append((30, clean[1][1] + " more", "aa"))
     rows = clean + [(100 + n, text, None) for n, text in enumerate(planted)]
     table_of(spark, DOCUMENTS_DDL, rows).write.parquet(f"{data_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, data_dir)
-    assert_same_rows(result.selectExpr("doc_id", "lossless", "n_tokens > 200"), [(n, True, True) for n in range(30)])
+    assert_same_rows(result.selectExpr("doc_id", "lossless", "n_tokens > 200"), [(n, True, True) for n in range(31)])
 
 
 @pytest.mark.parametrize(
