@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 from tests.support import assert_same_rows, duckdb_over, rows_of
 from tillhouse.llm import exact_dedup, queries
 
@@ -47,6 +47,12 @@ def test_one_whole_row_stays_of_any_content(spark):
     assert rows_of(exact_dedup.duplicate_groups(documents(spark, []))) == []
 
 
+def test_the_rows_that_stay_are_picked_in_one_shuffle_of_each_side(strained):
+    kept = exact_dedup.drop_exact_duplicates(documents(strained, ["a", "a", "b"]))
+    assert plan_of(kept).count("hashpartitioning") == 2
+    assert_same_rows(kept, [(0, "a"), (2, "b")])
+
+
 def test_the_query_matches_its_sql(spark, data_root):
     folder = f"{data_root}/sf0.01"
     assert_same_rows(queries.exact_duplicates(spark, folder), duckdb_over(folder).sql(queries.EXACT_DUPLICATES_SQL).fetchall())

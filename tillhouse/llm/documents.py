@@ -26,8 +26,8 @@ def identity() -> list[Column]:
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to ``findings`` that have at most one row for each ``IDENTITY``."""
-    named = findings.select(F.struct(*IDENTITY).alias("_identity"), *findings.drop(*IDENTITY).columns)
-    return docs.join(named, F.struct(*identity()) == named["_identity"], how).drop(named["_identity"])
+    named = findings.select(_key(*IDENTITY), *findings.drop(*IDENTITY).columns)
+    return docs.join(named, _key(*identity()) == named["_identity"], how).drop(named["_identity"])
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -40,7 +40,14 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Among rows with the same id and text, the other columns decide, so the order of the input does not.
     """
-    matched = with_findings(docs, sized(chosen.select(*IDENTITY)), "left_semi")
-    packed = matched.select(F.struct(*identity()).alias("identity"), F.struct("*").alias("row"))
-    rivals = Window.partitionBy("identity").orderBy(F.col("row").dropFields("text").cast("string"), "row.text")
-    return packed.withColumn("rank", F.row_number().over(rivals)).where("rank = 1").select("row.*")
+    packed = docs.select(_key(*identity()), F.struct("*").alias("row"))
+    matched = packed.join(sized(chosen.select(_key(*IDENTITY))), "_identity", "left_semi")
+    # The window needs the same partitioning as the join, so the documents are shuffled once.
+    other_columns = F.col("row").dropFields("text").cast("string")
+    rivals = Window.partitionBy("_identity").orderBy(other_columns, F.isnull("row.text"))
+    return matched.withColumn("rank", F.row_number().over(rivals)).where("rank = 1").select("row.*")
+
+
+def _key(doc_id: Column | str, text_hash: Column | str) -> Column:
+    """An identity as one value that is never null, and so can be joined on."""
+    return F.concat_ws(" ", doc_id, text_hash).alias("_identity")
