@@ -53,7 +53,7 @@ def test_each_position_hears_both_sides_but_not_the_padding():
 
 def test_odd_texts_and_the_far_end_of_a_long_one(spark, model):
     up, down = (prose(40, 500, SYLLABLES[lang]) for lang in ("up", "down"))
-    texts = [up, down, down, f"{up} " * 2000 + f"{down} " * 6000, None, "", " 12 ?! 🙂"]
+    texts = [up.upper(), down, down, f"{up} " * 2000 + f"{down} " * 6000, None, "", " 12 ?! 🙂"]
     identified = identify_language(with_clashing_columns(documents(spark, texts)), model).orderBy("doc_id")
     languages, scores, passed = zip(*rows_of(identified, "lang_pred", "score", "kept"))
     assert model.languages == ["down", "up"]

@@ -22,6 +22,8 @@ _TRAINING_LANES, _TRAINING_BYTES = 64, 48
 # A text is read as consecutive lanes of this many bytes. So many at once keep a step within the CPU's cache.
 _LANES, _LANE_BYTES = 384, 128
 _SLICE_BYTES = 4 << 20
+# A to Z are read in lower case, as a sample has too little text in capitals to learn it from.
+_SYMBOL_OF = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 class LanguageModel(NamedTuple):
@@ -124,4 +126,4 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
 
 def _lanes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     positions = starts + np.arange(length)[:, None]
-    return np.where(positions < ends, data.take(positions, mode="clip"), np.int16(gru.PADDING))
+    return np.where(positions < ends, _SYMBOL_OF[data.take(positions, mode="clip")], np.int16(gru.PADDING))
