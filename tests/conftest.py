@@ -12,6 +12,7 @@ def spark(tmp_path_factory):
     session = get_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch / 'derby.log'}",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -48,4 +49,6 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.environ["TEST_DATA_DIR"]

@@ -6,16 +6,16 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import LOAD_TIME, assert_same_rows, deliveries_frame, line, rows_of
+from tests.support import LOAD_TIME, assert_same_rows, deliveries_frame, frame, line, rows_of
 from tests.workbook_files import workbook_of, write_files
 from tillhouse.jobs.snowflake import OVERLONG_GENDER_LINES
 from tillhouse.jobs.workbooks import WORKBOOK_CHECKS, initial_load
 from tillhouse.sources.deliveries import stream_deliveries
 from tillhouse.sources.warehouse import Load, Warehouse
-from tillhouse.streaming import lines, receipts, rollups
+from tillhouse.streaming import lines, receipts, rollups, workbooks
 from tillhouse.streaming.sink import StreamJob
 from tillhouse.streaming.workbooks import ingest_workbooks
-from tillhouse.tables import CLIENTS, DATE_PURCHASES, PURCHASES, SALE_ITEMS, STAGING
+from tillhouse.tables import CATEGORIES, CLIENTS, DATE_PURCHASES, ITEMS, PURCHASES, SALE_ITEMS, STAGING
 
 FIRST, SECOND = datetime(2017, 2, 3, 2), datetime(2017, 2, 4, 2)
 
@@ -124,12 +124,70 @@ def test_a_very_late_line_leaves_the_months_after_it_alone(deliver, warehouse):
     long_ago, midnight = datetime(2016, 11, 5), datetime(2017, 2, 1)
     crossing = [line(date_=midnight + timedelta(minutes=minutes)) for minutes in (-40, -20, 5)]
     deliver(receipts.client_visits, line(date_=datetime(2016, 12, 5)), *crossing)
-    december = warehouse.read(receipts.CLIENT_VISITS, [201612]).inputFiles()
+    december = warehouse.read(receipts.CLIENT_VISITS, [20161205]).inputFiles()
     deliver(receipts.client_visits, line(date_=long_ago), line(date_=midnight - timedelta(minutes=60)))
-    assert december and warehouse.read(receipts.CLIENT_VISITS, [201612]).inputFiles() == december
+    assert december and warehouse.read(receipts.CLIENT_VISITS, [20161205]).inputFiles() == december
     assert_same_rows(warehouse.read(receipts.CLIENT_VISITS).select("line_count"), [(1,), (1,), (4,)])
 
 
+@pytest.mark.parametrize(
+    "job, table", [(receipts.receipt_totals, receipts.RECEIPT_TOTALS), (receipts.client_visits, receipts.CLIENT_VISITS)]
+)
+def test_a_late_line_leaves_the_files_of_neighboring_days_alone(deliver, warehouse, job, table):
+    deliver(job, *(line(date_=datetime(2017, 1, day, 12)) for day in (1, 2, 3)), line(ficheno="F2", clientcode="2"))
+    neighbors = sorted(warehouse.read(table, [20170101, 20170103]).inputFiles())
+    deliver(job, line(date_=datetime(2017, 1, 2, 12)))
+    assert len(neighbors) == 2 and sorted(warehouse.read(table, [20170101, 20170103]).inputFiles()) == neighbors
+    assert_same_rows(warehouse.read(table).select("line_count"), [(1,), (1,), (1,), (2,)])
+
+
+def test_a_visit_of_several_days_is_found_from_any_of_them(deliver, warehouse):
+    times = [datetime(2017, 1, 1, 23) + timedelta(minutes=30 * step) for step in range(150)]
+    for part in (times[:4], times[4:-1], [times[-1], times[70]]):
+        deliver(receipts.client_visits, *(line(date_=time) for time in part))
+    visits = warehouse.read(receipts.CLIENT_VISITS)
+    assert rows_of(visits, "first_time", "last_time", "line_count") == [(times[0], times[-1], 151)]
+
+
+def test_a_new_client_gets_the_smallest_name_of_a_delivery_in_two_batches(spark, deliver, warehouse):
+    def job(stream):
+        return lines.new_clients(stream, frame(spark, CLIENTS, [(1, "known", "Stored", None)]))
+
+    deliver(job, line(clientname="Zed"), line(clientcode="2"), line(clientcode="known"))
+    deliver(job, line(clientname="Abe"), line(clientcode="2", clientname="Aa", delivered_at=SECOND))
+    assert_same_rows(warehouse.read(lines.NEW_CLIENTS), [("100", "Abe", FIRST), ("2", "Alpha", FIRST)])
+
+
+def test_a_late_batch_adds_to_the_stored_category_revenue(spark, deliver, warehouse):
+    def job(stream):
+        items = frame(spark, ITEMS, [(1, "I1", "Milk", None, 5, 3.0)])
+        return rollups.category_revenue(stream, items, frame(spark, CATEGORIES, [(5, "Food", None, None)]))
+
+    sold, later = line()["date_"], datetime(2017, 1, 20)
+    deliver(job, line(), line(date_=later))
+    deliver(job, line(amount=5.0), line(itemcode="new"))
+    assert_same_rows(
+        warehouse.read(rollups.CATEGORY_REVENUE).drop("unrounded"),
+        [(sold.date(), "Food", 2, 21.0), (sold.date(), "Unknown", 1, 6.0), (later.date(), "Food", 1, 6.0)],
+    )
+
+
+def test_a_late_batch_restates_the_weeks_that_it_falls_in(deliver, warehouse):
+    deliver(rollups.branch_weekly_revenue, line(date_=datetime(2017, 1, 5, 9)))
+    deliver(rollups.branch_weekly_revenue, line(date_=datetime(2017, 1, 2, 9), amount=1.0))
+    weeks = warehouse.read(rollups.BRANCH_WEEKLY_REVENUE).orderBy("window_start")
+    assert weeks.first().window_start == datetime(2016, 12, 27)
+    assert rows_of(weeks, "line_count", "revenue") == [(1, 3.0)] * 3 + [(2, 9.0)] * 4 + [(1, 6.0)] * 3
+
+
+def test_the_upload_folder_is_searched_for_empty_files_once_in_a_run(spark, warehouse, tmp_path, monkeypatch):
+    listings, empty_files = [], workbooks.empty_files
+    monkeypatch.setattr(workbooks, "empty_files", lambda *arguments: listings.append(1) or empty_files(*arguments))
+    folder = write_files(tmp_path / "uploads", {"a.xlsx": b"no workbook", "b.xlsx": b"nor this", "c.xlsx": b""})
+    ingest_workbooks(spark, folder, LOAD_TIME, files_per_batch=2).catch_up(warehouse)
+    assert (len(listings), warehouse.snapshot().version, warehouse.read(WORKBOOK_CHECKS).count()) == (1, 2, 3)
+
+
 def test_copies_are_recognized_across_restarts_but_corrections_pass(deliver, warehouse):
     first = [line(amount=0.0), line(price=math.nan, date_=None), line(city="Central", region=None)]
     # The second of these hashes like the last of the first batch, since nulls are not hashed.

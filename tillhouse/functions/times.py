@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 # The time that tills write when they do not know one.
 EPOCH = datetime(1970, 1, 1)
 
-# The month number of a null time.
-NO_MONTH = 0
+# The month or day number of a null time.
+NO_PERIOD = 0
 
 
 def wall_clock(moment: datetime) -> Column:
@@ -31,9 +31,14 @@ def start_of_month(time: Column) -> Column:
 
 
 def month_number(time: Column) -> Column:
-    """The month as an integer such as 202401, or ``NO_MONTH`` for null."""
+    """The month as an integer such as 202401, or ``NO_PERIOD`` for null."""
     day = time.cast("date")
-    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_MONTH))
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(NO_PERIOD))
+
+
+def day_number(time: Column) -> Column:
+    """The day as an integer such as 20240131, or ``NO_PERIOD`` for null."""
+    return F.coalesce(month_number(time) * 100 + F.day(time.cast("date")), F.lit(NO_PERIOD))
 
 
 def second_of_day(time: Column) -> Column:

@@ -1,44 +1,65 @@
-"""Helpers for jobs that change stored tables: touching only some months, and noticing a repeated batch."""
+"""Helpers for jobs that change stored tables: touching only some periods, and noticing a repeated batch."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.functions.times import month_number
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import absent_rows
-from tillhouse.sources.warehouse import Load
+from tillhouse.sources.warehouse import Load, period_number
 from tillhouse.tables import LINE_COLUMNS, Table
 
+OFFERED_BATCHES = Table("offered_batches", "purpose string, digest string")
 
-def months_in(rows: DataFrame, time_column: str | None) -> set[int] | None:
-    """The months that occur in a column. Without a column it gives None, which stands for a whole table."""
-    if time_column is None:
+
+def periods_in(table: Table, rows: DataFrame) -> set[int] | None:
+    """The months or days of a table that rows fall in. If it is stored whole, None stands for all of it."""
+    if table.period_column is None:
         return None
-    return {month for (month,) in rows.select(month_number(rows[time_column])).distinct().collect()}
+    return {period for (period,) in rows.select(period_number(table)).distinct().collect()}
+
 
+def touched_periods(load: Load, table: Table, rows: DataFrame) -> set[int] | None:
+    """The periods of a stored table that new rows fall in. While the table is empty, the rows are not read."""
+    return periods_in(table, rows) if load.was_written(table) else None
 
-def touched_months(load: Load, table: Table, rows: DataFrame) -> set[int] | None:
-    """The months of a stored table that new rows fall in. While the table is empty, the rows are not read."""
-    return months_in(rows, table.month_of) if load.was_written(table) else None
+
+def by_period(table: Table, rows: DataFrame) -> DataFrame:
+    """Bring each period's rows together, so that not every task writes a file for it. Large periods are split."""
+    return rows.withColumn("_period", period_number(table)).hint("rebalance", "_period").drop("_period")
 
 
 def upsert(load: Load, table: Table, rows: DataFrame) -> None:
-    """Insert rows, replacing the stored rows with the same key. The key must include the month column."""
-    months = touched_months(load, table, rows)
-    untouched = absent_rows(load.read(table, months), rows, table.key)
-    load.replace(table, untouched.unionByName(rows), months)
+    """Insert rows, replacing the stored rows with the same key. The key must include the period column."""
+    periods = touched_periods(load, table, rows)
+    untouched = absent_rows(load.read(table, periods), rows, table.key)
+    load.replace(table, untouched.unionByName(rows), periods)
+
+
+def supersede(load: Load, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
+    """Take the stored rows with the keys of ``outdated`` out of a large table, and add ``rows``.
+
+    Only the periods that lose a row are rewritten, and while the keys can be broadcast, without a shuffle.
+    """
+    periods = touched_periods(load, table, outdated)
+    rows = by_period(table, rows.select(table.columns))
+    if periods:
+        rows = lookup(load.read(table, periods), outdated.select(*table.key), table.key, "left_anti").unionByName(rows)
+    load.replace(table, rows, periods)
 
 
 def first_offer(load: Load, purpose: str, lines: DataFrame) -> bool:
-    """Whether these very lines are new for a purpose. They are marked as seen together with the load.
+    """Whether these very lines are new for a purpose. They are recorded as seen together with the load.
 
     Rows without a key cannot show that they are already stored, so a batch is recognized by its size and
     the sum of its row hashes, whatever its order.
     """
     # The hash skips nulls, so where they are is hashed as well.
     values = ", ".join(f"{name} IS NULL, {name}" for name in LINE_COLUMNS)
-    count, digest = lines.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(38, 0)))").first()
-    mark = f"{purpose} batch {count}:{digest}"
-    is_new = mark not in load.marks
-    load.marks[mark] = count
+    count, hashes = lines.selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS decimal(38, 0)))").first()
+    batch = load.spark.range(1).select(F.lit(purpose).alias("purpose"), F.lit(f"{count}:{hashes}").alias("digest"))
+    is_new = not absent_rows(batch, load.read(OFFERED_BATCHES), batch.columns).isEmpty()
+    if is_new:
+        load.replace(OFFERED_BATCHES, load.read(OFFERED_BATCHES).unionByName(batch).coalesce(1))
     return is_new

@@ -125,7 +125,7 @@ WHERE branchnr IS NOT NULL GROUP BY 1, 2
 def stream_client_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each client's arriving lines into shopping visits."""
     warehouse = _run_once(spark, data_dir, receipts.client_visits)
-    return warehouse.read(receipts.CLIENT_VISITS).drop("unrounded", "month")
+    return warehouse.read(receipts.CLIENT_VISITS).drop("unrounded", "day")
 
 
 STREAM_CLIENT_VISITS_SQL = f"""

@@ -4,7 +4,7 @@ A job writes its rows into fresh folders that no reader looks at, checks them, a
 small file that lists the folders of every table::
 
     <root>/temp_data/load6-5f0c.../part-*.parquet
-    <root>/purchases/load7-91ab.../yyyymm=202401/part-*.parquet
+    <root>/purchases/load7-91ab.../period=202401/part-*.parquet
     <root>/_published/000000007.json
 
 So a load of nine tables appears at once or not at all, a job that dies leaves no trace in any table, and a
@@ -20,17 +20,17 @@ from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentLoad, SchemaMismatch
-from tillhouse.functions.times import month_number
+from tillhouse.functions.times import day_number, month_number
 from tillhouse.session import spread
 from tillhouse.sources.files import Folder
 from tillhouse.tables import Table
 
 _PUBLISHED = "_published"
-_MONTH = "yyyymm"
+_PERIOD = "period"
 _WRITE_PATTERN = "load[0-9]*-" + "[0-9a-f]" * 32
 
 _log = logging.getLogger(__name__)
@@ -47,8 +47,8 @@ class Warehouse:
         """All tables as they are published now."""
         return Snapshot(self)
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        return self.snapshot().read(table, months)
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
+        return self.snapshot().read(table, periods)
 
     @contextmanager
     def load(self) -> Iterator[Load]:
@@ -83,10 +83,16 @@ class Snapshot:
             for name, types in self._types.items()
         ]
 
-    def read(self, table: Table, months: Collection[int] | None = None) -> DataFrame:
-        """The table's rows, or only those of some months (202401, ...) if it is stored by month."""
+    def as_stored(self, table: Table) -> Table:
+        """The table with the further columns that loads have given it, which a rewrite must not lose."""
+        stored = self._types.get(table.name, {})
+        further = [f"{name} {kind}" for name, kind in stored.items() if name not in table.types]
+        return table.widened(", ".join(further)) if further else table
+
+    def read(self, table: Table, periods: Collection[int] | None = None) -> DataFrame:
+        """The table's rows, or only those of some of its months (202401) or days (20240131)."""
         folders = self._folders.get(table.name, [])
-        return self._read(table, [folder for folder in folders if _in_months(folder, months)])
+        return self._read(table, [folder for folder in folders if _in_periods(folder, periods)])
 
     def read_since(self, table: Table, version: int) -> DataFrame:
         """The table's rows that were written after an earlier version of the warehouse."""
@@ -111,7 +117,7 @@ class Snapshot:
         for name in self._folder.names(".", "[^_]*"):
             used = set(self._folders.get(name, []))
             for write in (f"{name}/{child}" for child in self._folder.names(name, _WRITE_PATTERN)):
-                unused += [folder for folder in self._month_folders(write) or [write] if folder not in used]
+                unused += [folder for folder in self._period_folders(write) or [write] if folder not in used]
         return [f"{self._folder.uri}/{folder}" for folder in unused]
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
@@ -121,8 +127,8 @@ class Snapshot:
             return self.spark.sql(f"SELECT {nulls} WHERE false")
         return self.spark.read.schema(table.ddl).parquet(*(f"{self._folder.uri}/{name}" for name in folders))
 
-    def _month_folders(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(write, f"{_MONTH}=*")]
+    def _period_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names(write, "*=*")]
 
 
 class Load(Snapshot):
@@ -150,31 +156,31 @@ class Load(Snapshot):
         self.create(table)
         write = _new_write(table, self.next_version)
         writer = _arrange(table, rows).write
-        writer.parquet(f"{self._folder.uri}/{write}", partitionBy=_MONTH if table.month_of else None)
-        folders = self._month_folders(write) if table.month_of else [write]
+        writer.parquet(f"{self._folder.uri}/{write}", partitionBy=_PERIOD if table.period_column else None)
+        folders = self._period_folders(write) if table.period_column else [write]
         self._folders.setdefault(table.name, []).extend(folders)
         _log.info("wrote %s", write)
         return self._read(table, folders)
 
-    def replace(self, table: Table, rows: DataFrame, months: Collection[int] | None = None) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, periods: Collection[int] | None = None) -> DataFrame:
         """Put ``rows`` in place of the whole table, or of some of its months. Return them as written."""
         folders = self._folders.get(table.name, [])
-        self._folders[table.name] = [folder for folder in folders if not _in_months(folder, months)]
+        self._folders[table.name] = [folder for folder in folders if not _in_periods(folder, periods)]
         return self.append(table, rows)
 
     def merge_small_folders(self, table: Table, small_bytes: int, up_to_version: int) -> None:
-        """Rewrite the small folders written up to a version as one, or as one for each month.
+        """Rewrite the small folders written up to a version as one, or as one for each period.
 
         The merged rows count as written with the latest of them, not as new.
         """
-        folders, small_by_month = self._folders.get(table.name, []), defaultdict(list)
+        folders, small_by_period = self._folders.get(table.name, []), defaultdict(list)
         for folder in folders:
             if _version(folder) <= up_to_version and self._folder.size(folder) < small_bytes:
-                _, _, *month_folder = folder.split("/")
-                small_by_month[tuple(month_folder)].append(folder)
-        for month_folder, small in small_by_month.items():
+                _, _, *period_folder = folder.split("/")
+                small_by_period[tuple(period_folder)].append(folder)
+        for period_folder, small in small_by_period.items():
             if len(small) > 1:
-                merged = "/".join([_new_write(table, max(map(_version, small))), *month_folder])
+                merged = "/".join([_new_write(table, max(map(_version, small))), *period_folder])
                 self._read(table, small).hint("rebalance").write.parquet(f"{self._folder.uri}/{merged}")
                 folders[:] = [*sorted(set(folders) - set(small)), merged]
 
@@ -202,6 +208,11 @@ class Load(Snapshot):
         return json.dumps({"types": self._types, "folders": self._folders, "marks": self.marks}, indent=1)
 
 
+def period_number(table: Table) -> Column:
+    """The month or day under which a row of the table is stored."""
+    return day_number(F.col(table.day_of)) if table.day_of else month_number(F.col(table.month_of))
+
+
 def _new_write(table: Table, version: int) -> str:
     return f"{table.name}/load{version}-{uuid.uuid4().hex}"
 
@@ -210,12 +221,8 @@ def _version(folder: str) -> int:
     return int(folder.partition("/load")[2].partition("-")[0])
 
 
-def _month(folder: str) -> int:
-    return int(folder.rpartition(f"/{_MONTH}=")[2])
-
-
-def _in_months(folder: str, months: Collection[int] | None) -> bool:
-    return months is None or _month(folder) in months
+def _in_periods(folder: str, periods: Collection[int] | None) -> bool:
+    return periods is None or int(folder.rpartition("=")[2]) in periods
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
@@ -225,10 +232,10 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
     rows = rows.selectExpr([f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.types.items()])
     if table.order:
         rows = _in_ranges(table, rows)
-    if table.month_of:
-        rows = rows.withColumn(_MONTH, month_number(F.col(table.month_of)))
+    if table.period_column:
+        rows = rows.withColumn(_PERIOD, period_number(table))
     if table.order:
-        rows = rows.sortWithinPartitions(*([_MONTH] if table.month_of else []), *table.order)
+        rows = rows.sortWithinPartitions(*([_PERIOD] if table.period_column else []), *table.order)
     if table.uuid_column:
         # Drawn after the shuffle: a retried task may draw other UUIDs, which must not move rows.
         rows = rows.withColumn(table.uuid_column, F.coalesce(table.uuid_column, F.expr("uuid()")))

@@ -2,5 +2,5 @@
 
 No line is ever too late, so there are no watermarks. State that is bounded by the calendar lives in
 Spark's state store. State that grows with the data lives in the tables themselves, of which a batch reads
-and rewrites only the months that it touches.
+and rewrites only the days or months that it touches.
 """

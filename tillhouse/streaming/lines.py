@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.jobs.marts import REJECTED_PURCHASES
-from tillhouse.jobs.updates import months_in
+from tillhouse.jobs.updates import periods_in, supersede
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import absent_rows, one_per_key, unseen_rows
 from tillhouse.plans import marts
@@ -20,7 +20,12 @@ from tillhouse.tables import DELIVERED_PURCHASES, LINE_COLUMNS, LINE_DDL, Table
 
 REJECTED_DELIVERED_LINES = REJECTED_PURCHASES.widened("delivered_at timestamp_ntz")
 DISTINCT_LINES = Table("distinct_lines", LINE_DDL, month_of="date_")
-NEW_CLIENTS = Table("new_clients", "client_code string, client_name string, first_delivered_at timestamp_ntz")
+NEW_CLIENTS = Table(
+    "new_clients",
+    "client_code string, client_name string, first_delivered_at timestamp_ntz",
+    key=("client_code",),
+    day_of="first_delivered_at",
+)
 
 
 def purchases(deliveries: DataFrame, load_time: datetime | None = None) -> StreamJob:
@@ -63,7 +68,7 @@ def _possible_copies(load: Load, keys: DataFrame) -> DataFrame:
     Copies share their sale time, so only the batch's own months are read. If its hashes can be broadcast,
     they keep nearly all of those lines out of the shuffle.
     """
-    stored = load.read(DISTINCT_LINES, months_in(keys, "date_"))
+    stored = load.read(DISTINCT_LINES, periods_in(DISTINCT_LINES, keys))
     if not fits_broadcast(keys):
         return stored
     return lookup(stored.select("*", _line_hash()), keys.select("hash"), ["hash"], "left_semi").drop("hash")
@@ -74,12 +79,20 @@ def _line_hash() -> Column:
 
 
 def new_clients(deliveries: DataFrame, known_clients: DataFrame) -> StreamJob:
-    """Append a client to ``new_clients`` the first time a delivery names one that is not known."""
+    """Append a client to ``new_clients`` the first time a delivery names one that is not known.
+
+    It gets its smallest name in its earliest delivery. If a part of that delivery comes in a later batch and
+    has a smaller name, the client's row is corrected, so the table does not depend on how files are batched.
+    """
+    rank = F.struct("first_delivered_at", "client_name")
 
     def apply(load: Load, mentions: DataFrame) -> None:
-        taken = known_clients.select("client_code").union(load.read(NEW_CLIENTS).select("client_code"))
         first_mentions = one_per_key(mentions, ["client_code"], mostly_repeats=True)
-        load.append(NEW_CLIENTS, absent_rows(first_mentions, taken, ["client_code"]))
+        announced = load.read(NEW_CLIENTS).select("client_code", rank.alias("announced"))
+        compared = absent_rows(first_mentions, known_clients, ["client_code"]).join(announced, "client_code", "left")
+        with temporary_copy(compared.where(F.isnull("announced") | (rank < F.col("announced"))), load.spark) as news:
+            corrected = news.where(F.isnotnull("announced")).select("client_code", "announced.*")
+            supersede(load, NEW_CLIENTS, corrected, news)
 
     mentions = deliveries.where(describes_client()).select(
         F.col("clientcode").alias("client_code"),

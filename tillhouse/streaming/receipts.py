@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import finite_or_zero, round_money
-from tillhouse.functions.times import NO_MONTH, start_of_month
-from tillhouse.jobs.updates import months_in
+from tillhouse.functions.times import NO_PERIOD
+from tillhouse.jobs.updates import by_period, periods_in, supersede
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.sessions import event_spans, merge_spans
+from tillhouse.session import temporary_copy
 from tillhouse.sources.warehouse import Load
 from tillhouse.streaming.sink import StreamJob
 from tillhouse.tables import RECEIPT, Table
@@ -19,22 +21,22 @@ from tillhouse.tables import RECEIPT, Table
 RECEIPT_PARTS = Table(
     "receipt_parts",
     "ficheno string, date_ timestamp_ntz, delivered_at timestamp_ntz, line_count bigint, unrounded double",
-    month_of="date_",
+    day_of="date_",
 )
 RECEIPT_TOTALS = Table(
     "receipt_totals",
     "ficheno string, date_ timestamp_ntz, line_count bigint, total double, deliveries bigint, "
     "first_delivered_at timestamp_ntz, last_delivered_at timestamp_ntz",
     key=tuple(RECEIPT),
-    month_of="date_",
+    day_of="date_",
 )
-# A visit is filed under its month. The few that cross the end of one have a null ``month``.
+# A visit is filed under its first day. The few that last beyond the next day have a null ``day``.
 CLIENT_VISITS = Table(
     "client_visits",
     "clientcode string, first_time timestamp_ntz, last_time timestamp_ntz, line_count bigint, "
-    "total double, unrounded double, month date",
+    "total double, unrounded double, day date",
     key=("clientcode", "first_time"),
-    month_of="month",
+    day_of="day",
 )
 
 VISIT_GAP = timedelta(minutes=30)
@@ -44,21 +46,28 @@ def receipt_totals(deliveries: DataFrame) -> StreamJob:
     """Keep one current row per receipt in ``receipt_totals``.
 
     What each delivery brought for a receipt is kept in ``receipt_parts``. From those, deliveries can be
-    counted exactly even if one of them is spread over several batches.
+    counted exactly even if one of them is spread over several batches. A batch totals only its own receipts
+    again, and rewrites only the sale days on which one of them was already stored.
     """
 
     def apply(load: Load, lines: DataFrame) -> None:
         sums = F.sum("line_count").alias("line_count"), F.sum("unrounded").alias("unrounded")
-        parts = load.append(RECEIPT_PARTS, lines.groupBy(*RECEIPT, "delivered_at").agg(*sums))
-        months = months_in(parts, "date_")
-        receipts = load.read(RECEIPT_PARTS, months).groupBy(*RECEIPT)
+        parts = by_period(RECEIPT_PARTS, lines.groupBy(*RECEIPT, "delivered_at").agg(*sums))
+        touched = load.append(RECEIPT_PARTS, parts).select(RECEIPT)
+        days = periods_in(RECEIPT_PARTS, touched)
+
+        def of_touched_receipts(table: Table) -> DataFrame:
+            return lookup(load.read(table, days), touched, RECEIPT, "left_semi")
+
+        receipts = of_touched_receipts(RECEIPT_PARTS).groupBy(*RECEIPT)
         totals = receipts.agg(
             *sums,
             F.count_distinct("delivered_at").alias("deliveries"),
             F.min("delivered_at").alias("first_delivered_at"),
             F.max("delivered_at").alias("last_delivered_at"),
         )
-        load.replace(RECEIPT_TOTALS, totals.withColumn("total", round_money("unrounded")), months)
+        totals = totals.withColumn("total", round_money("unrounded"))
+        supersede(load, RECEIPT_TOTALS, of_touched_receipts(RECEIPT_TOTALS), totals)
 
     lines = deliveries.where(all_present(*RECEIPT)).select(*RECEIPT, "delivered_at", *_line_measures())
     return StreamJob(RECEIPT_TOTALS.name, lines, apply)
@@ -67,28 +76,39 @@ def receipt_totals(deliveries: DataFrame) -> StreamJob:
 def client_visits(deliveries: DataFrame, gap: timedelta = VISIT_GAP) -> StreamJob:
     """Keep each client's visits in ``client_visits``: runs of lines that are at most ``gap`` apart.
 
-    A late line may extend a visit or join two into one. Only the months within ``gap`` of a batch's lines
-    are read and rewritten, together with the visits that lie in several months.
+    A late line may extend a visit or join two into one. A batch merges only its own clients' visits of the
+    days within ``gap`` of its lines, and rewrites only the days on which there are any.
     """
     measures = ["line_count", "unrounded"]
+    first_day = F.when(F.datediff("last_time", "first_time") <= 1, F.to_date("first_time"))
 
     def apply(load: Load, lines: DataFrame) -> None:
-        months = _months_within(lines, gap) | {NO_MONTH} if load.was_written(CLIENT_VISITS) else None
-        stored = load.read(CLIENT_VISITS, months).drop("total", "month")
-        spans = stored.unionByName(event_spans(lines, "clientcode", "date_", gap, measures))
-        visits = merge_spans(spans, "clientcode", gap, measures)
-        first_month, last_month = (start_of_month(F.col(name)) for name in ("first_time", "last_time"))
-        derived = {"total": round_money("unrounded"), "month": F.when(first_month == last_month, first_month)}
-        load.replace(CLIENT_VISITS, visits.withColumns(derived), months)
+        with (
+            temporary_copy(event_spans(lines, "clientcode", "date_", gap, measures), load.spark) as spans,
+            temporary_copy(_visits_near(load, spans, gap), load.spark) as near,
+        ):
+            visits = merge_spans(near.select(spans.columns).union(spans), "clientcode", gap, measures)
+            visits = visits.withColumns({"total": round_money("unrounded"), "day": first_day})
+            supersede(load, CLIENT_VISITS, near, visits)
 
     lines = deliveries.where(all_present("clientcode", "date_")).select("clientcode", "date_", *_line_measures())
     return StreamJob(CLIENT_VISITS.name, lines, apply)
 
 
-def _months_within(lines: DataFrame, gap: timedelta) -> set[int]:
-    earliest, latest = (start_of_month(F.col("date_") + F.lit(shift)) for shift in (-gap, gap))
-    reaches = lines.select(earliest.alias("earliest"), latest.alias("latest")).distinct()
-    return months_in(reaches.selectExpr("explode(sequence(earliest, latest)) AS day"), "day")
+def _visits_near(load: Load, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored visits that share a day with the surroundings of one of their client's new spans."""
+    if not load.was_written(CLIENT_VISITS):
+        return load.read(CLIENT_VISITS)
+
+    def each_day(margin: timedelta) -> Column:
+        first, last = F.col("first_time") - F.lit(margin), F.col("last_time") + F.lit(margin)
+        return F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("shared_day")
+
+    reached = spans.select("clientcode", each_day(gap)).distinct()
+    filed_under = reached.select(F.explode(F.array("shared_day", F.date_sub("shared_day", 1))).alias("day"))
+    stored = load.read(CLIENT_VISITS, periods_in(CLIENT_VISITS, filed_under) | {NO_PERIOD})
+    sharing = lookup(stored.select("*", each_day(timedelta(0))), reached, reached.columns, "left_semi")
+    return sharing.drop("shared_day").distinct()
 
 
 def _line_measures() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import is_finite, line_revenue, round_money
-from tillhouse.jobs.updates import touched_months, upsert
+from tillhouse.jobs.updates import touched_periods, upsert
 from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
 from tillhouse.session import temporary_copy
@@ -67,7 +67,7 @@ def category_revenue(deliveries: DataFrame, items: DataFrame, categories: DataFr
     def apply(load: Load, lines: DataFrame) -> None:
         sold = lines.groupBy("day", "itemcode").agg(*sums).join(catalog, "itemcode", "left")
         added = sold.withColumn("category", F.coalesce("category_name1", F.lit(UNKNOWN_CATEGORY)))
-        months = touched_months(load, CATEGORY_REVENUE, lines)
+        months = touched_periods(load, CATEGORY_REVENUE, lines)
         both = load.read(CATEGORY_REVENUE, months).unionByName(added, allowMissingColumns=True)
         totals = both.groupBy(*CATEGORY_REVENUE.key).agg(*sums)
         load.replace(CATEGORY_REVENUE, totals.withColumn("revenue", round_money("unrounded")), months)

@@ -39,12 +39,14 @@ class StreamJob:
         rows: the stream. Spark cannot prune the columns of a batch, so it should have only those needed.
         apply: gets a load and one batch. Each action on the batch computes it anew.
         is_aggregate: whether ``rows`` are a streaming aggregate, of which a batch holds the rows that changed.
+        state_partitions: the most partitions that such an aggregate gets. Its first start fixes their number.
     """
 
     name: str
     rows: DataFrame
     apply: Callable[[Load, DataFrame], None]
     is_aggregate: bool = False
+    state_partitions: int = _STATE_PARTITIONS
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Take what has arrived and then stop, or look for more at an interval such as '5 minutes'."""
@@ -57,7 +59,7 @@ class StreamJob:
         if not self.is_aggregate:
             return writer.start()
         spark = self.rows.sparkSession
-        partitions = min(_STATE_PARTITIONS, shuffle_partitions(spark))
+        partitions = min(self.state_partitions, shuffle_partitions(spark))
         # A stream copies the session's settings when it starts.
         with _STARTING, session_setting(spark, "spark.sql.shuffle.partitions", partitions):
             return writer.outputMode("update").start()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from tillhouse.sources.warehouse import Load
 from tillhouse.sources.workbooks import empty_files, stream_files, unpack
 from tillhouse.streaming.sink import StreamJob
 
+# The stream gives no row for an empty file, so those take a listing of their own. They hold no line and can wait.
+_EMPTY_FILE_INTERVAL = timedelta(hours=6)
+
 
 def ingest_workbooks(
     spark: SparkSession, folder: str, load_time: datetime | None = None, files_per_batch: int | None = None
@@ -25,7 +28,9 @@ def ingest_workbooks(
     A batch reaches all twelve tables together. Bad input never stops the stream: refused files, dropped
     rows and overlong genders go to their report tables, and a known store keeps its stored description.
     Undated lines get ``load_time``, by default the time at which their batch is processed.
+    Empty files are reported with the first batch of a run, and then every six hours.
     """
+    next_listing = datetime.min
 
     def ingest(load: Load, unpacked: DataFrame) -> None:
         stage_valid_rows(load, unpacked)
@@ -33,9 +38,14 @@ def ingest_workbooks(
         concurrently(spark, partial(extend_snowflake, load), refresh_marts)
 
     def apply(load: Load, files: DataFrame) -> None:
-        # The stream takes note of empty files but gives no row for them, so they are looked up apart.
-        unreported = absent_rows(empty_files(spark, folder), load.read(WORKBOOK_CHECKS), ["file_name"])
-        with temporary_copy(unpack(unreported.unionByName(files)), spark) as unpacked:
+        nonlocal next_listing
+        is_listing_due = datetime.now() >= next_listing
+        if is_listing_due:
+            unreported = absent_rows(empty_files(spark, folder), load.read(WORKBOOK_CHECKS), ["file_name"])
+            files = unreported.unionByName(files)
+        with temporary_copy(unpack(files), spark) as unpacked:
             concurrently(spark, partial(report_checks, load, unpacked), partial(ingest, load, unpacked))
+        if is_listing_due:
+            next_listing = datetime.now() + _EMPTY_FILE_INTERVAL
 
     return StreamJob("workbooks", stream_files(spark, folder, files_per_batch), apply)

@@ -17,6 +17,7 @@ class Table:
         key: the columns that identify a row in business terms.
         order: rows are stored sorted by these columns, in files whose ranges do not overlap.
         month_of: a time column. Each of its months gets a folder that is read and replaced on its own.
+        day_of: the same by day, for tables of which a month is too much to rewrite for a few rows.
         uuid_column: a column that is filled with a random UUID in rows written without one.
     """
 
@@ -25,6 +26,7 @@ class Table:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     month_of: str | None = None
+    day_of: str | None = None
     uuid_column: str | None = None
 
     @property
@@ -40,6 +42,11 @@ class Table:
         """The surrogate id of a normalized table, which is its first column."""
         return self.columns[0]
 
+    @property
+    def period_column(self) -> str | None:
+        """The column by whose months or days the table is stored, if any."""
+        return self.day_of or self.month_of
+
     def widened(self, ddl: str) -> Table:
         """The same table with more columns, which are null in rows that were written without them."""
         return replace(self, ddl=f"{self.ddl}, {ddl}")
