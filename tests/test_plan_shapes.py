@@ -10,8 +10,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import absent_rows
 from tillhouse.plans import marts, sales_reports, sheets, snowflake
 from tillhouse.queries import inputs
+from tillhouse.queries.catalog import named_queries
 from tillhouse.session import fits_broadcast, materialize, sized
-from tillhouse.tables import STAGING
+from tillhouse.tables import SALE_ITEMS, STAGING
 
 
 @pytest.fixture
@@ -28,6 +29,19 @@ def sample(data_root):
     return f"{data_root}/sf0.001"
 
 
+def executed_plans(spark, action):
+    """For each statement that an action runs: the tree of its final plan, and the whole description."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    spark.range(1).collect()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    last_before = store.executionsList().last().executionId()
+    action()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    numbers = range(last_before + 1, store.executionsList().last().executionId() + 1)
+    plans = [store.execution(number).get().physicalPlanDescription() for number in numbers]
+    return [(re.split(r"== Initial Plan|\n\n", plan)[0], plan) for plan in plans]
+
+
 def columns_read(plan):
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -66,11 +80,30 @@ def test_a_table_without_files_costs_no_join(spark, warehouse, sample, plan_of):
     assert "Join" not in plan_of(absent_rows(lines, empty, ["id"])) + plan_of(absent_rows(empty, lines, ["id"]))
 
 
-def test_the_ledger_broadcasts_small_parents_and_salts_large_ones(spark, strained, sample, plan_of):
+def test_the_ledger_broadcasts_small_parents_and_salts_only_hot_keys(spark, strained, sample, plan_of):
     small = plan_of(sales_reports.sales_ledger(inputs.stored_tables(spark, sample)))
     assert "BroadcastHashJoin" in small and "hashpartitioning" not in small
     large = plan_of(sales_reports.sales_ledger(inputs.stored_tables(strained, sample)))
-    assert "_salt" in large and "Broadcast" not in large
+    assert "_salt" not in large and "Broadcast" not in large
+
+    read, best_seller = inputs.stored_tables(strained, sample), F.expr("if(sale_item_id % 3 = 0, 1, item_id)")
+    sold = read(SALE_ITEMS).withColumn("item_id", best_seller)
+    skewed = plan_of(sales_reports.sales_ledger(lambda table: sold if table == SALE_ITEMS else read(table)))
+    assert "_salt" in skewed and "Broadcast" not in skewed
+
+
+@pytest.mark.parametrize(
+    "name, most_scans, most_searches", [("normalize_staging", 6, 2), ("lost_sale_lines", 4, 3), ("sales_ledger", 0, 4)]
+)
+def test_large_inputs_are_scanned_and_searched_for_hot_keys_few_times(strained, sample, name, most_scans, most_searches):
+    plans = executed_plans(strained, lambda: named_queries()[name](strained, sample).collect())
+    scans = [
+        re.search(rf"\({number}\) Scan parquet.*?Location: (.*?)\n", plan, re.DOTALL)[1]
+        for tree, plan in plans
+        for number in re.findall(r"Scan parquet +\((\d+)\)", tree)
+    ]
+    assert scans and sum(STAGING.name in location for location in scans) <= most_scans
+    assert 1 <= sum("approx_top_k" in plan for _, plan in plans) <= most_searches
 
 
 def test_a_summary_of_a_large_input_is_broadcast_only_once_its_size_is_known(spark, plan_of):

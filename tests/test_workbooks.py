@@ -156,6 +156,34 @@ def test_daily_runs_add_up_but_a_retried_one_adds_nothing(warehouse, uploads, tm
     assert_same_rows(rollup, [(datetime(2017, 1, 2), 6.0), (LOAD_TIME, 4.0)])
 
 
+def test_a_daily_run_takes_each_file_once_whatever_else_has_landed(warehouse, tmp_path):
+    content = workbook_of([line(), line(clientcode="X9")])
+
+    def run(folder, files):
+        workbooks.daily_run(warehouse, write_files(tmp_path / folder, files), LOAD_TIME)
+        return [warehouse.read(table).count() for table in (STAGING, workbooks.WORKBOOK_CHECKS, REJECTED_SHEET_ROWS)]
+
+    assert run("monday", {"a.xlsx": content}) == [1, 1, 1]
+    assert run("monday", {"late.xlsx": content}) == [2, 2, 2]
+    version = warehouse.snapshot().version
+    assert run("monday", {}) == [2, 2, 2] and warehouse.snapshot().version == version
+    assert run("tuesday", {"renamed.xlsx": content}) == [3, 3, 3]
+
+    moved = workbook_of([line(city="Lakeside")])
+    for _ in range(2):
+        with pytest.raises(ConstraintViolation, match="1 store numbers"):
+            run("wednesday", {"a.xlsx": moved})
+    assert (warehouse.read(STAGING).count(), warehouse.read(workbooks.WORKBOOK_CHECKS).count()) == (3, 4)
+
+
+def test_files_are_unpacked_on_all_cores_without_a_shuffle(spark, tmp_path, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    unpacked = unpack(read_files(spark, write_files(tmp_path / "many", {f"{n}.xlsx": GOOD for n in range(3 * cores)})))
+    unpacked.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert len(set(rows_of(unpacked, F.spark_partition_id()))) >= cores
+
+
 @pytest.mark.parametrize(
     "lines, error",
     [

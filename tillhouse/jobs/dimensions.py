@@ -74,8 +74,8 @@ def merge_items(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def merge_sales(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Add unknown receipts whose client and seller are stored. Stored receipts win."""
     with warehouse.load() as load:
-        offered = snowflake.build_sales(lines, _stored_ids(load, CLIENTS), load.read(SALESMEN))
-        return _merge(load, lines, SALES, offered)
+        parents = _stored_ids(load, CLIENTS), load.read(SALESMEN)
+        return _merge(load, lines, SALES, snowflake.build_sales(lines, *parents, snowflake.hot_keys(lines)))
 
 
 def _stored_ids(load: Load, table: Table) -> DataFrame:

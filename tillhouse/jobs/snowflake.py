@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConstraintViolation
-from tillhouse.jobs.updates import first_offer, months_in
+from tillhouse.jobs.updates import first_offer, periods_in
 from tillhouse.operators.frames import row_counts, union_all
 from tillhouse.operators.keys import absent_rows, serial_ids
 from tillhouse.plans import snowflake
-from tillhouse.session import concurrently, temporary_copy
+from tillhouse.session import concurrently, materialize, temporary_copy
 from tillhouse.sources.warehouse import Load, Warehouse
 from tillhouse.tables import (
     BRANCHES,
@@ -37,6 +37,9 @@ from tillhouse.tables import (
 
 OVERLONG_GENDER_LINES = Table("overlong_gender_lines", LINE_DDL)
 
+# Sale items have no key, so each notes whether its line is in staging. Only those can be offered again.
+TRACED_SALE_ITEMS = SALE_ITEMS.widened("is_staged boolean")
+
 SNOWFLAKE_MARK = "snowflake holds staging up to version"
 _IDS_SEEN = "ids seen up to version"
 
@@ -47,13 +50,19 @@ class SnowflakeLoader:
     A method named after a table loads its parents first, independent ones side by side, and then the table
     itself. It returns the id of each key, stored or new, for the table's children to look up.
 
+    Args:
+        is_staged: whether the lines are in staging, as opposed to a batch that is merged past it.
+        guard_stores: whether it is also a violation to contradict the stored description of a store.
+
     Attributes:
         first_new_ids: for each id column, a value that no new id is below and no stored one reaches.
         violations: for the branches and the clients, once loaded, how many keys break their constraint.
     """
 
-    def __init__(self, load: Load, lines: DataFrame):
+    def __init__(self, load: Load, lines: DataFrame, is_staged: bool = True, guard_stores: bool = False):
         self._load, self._lines, self._spark = load, lines, load.spark
+        self._is_staged, self._guard_stores = is_staged, guard_stores
+        self._hot = snowflake.hot_keys(lines)
         self.first_new_ids = _first_free_ids(load)
         self.violations: dict[Table, int] = {}
 
@@ -64,7 +73,10 @@ class SnowflakeLoader:
                 branch_ids = self.insert_if_absent(BRANCHES, snowflake.build_branches(variants))
                 return self.insert_if_absent(SALESMEN, snowflake.build_salesmen(variants, branch_ids))
 
-            conflicts = snowflake.conflicting_branches(variants)
+            if self._guard_stores and self._load.was_written(BRANCHES):
+                conflicts = snowflake.redescribed_branches(variants, self._load.read(BRANCHES))
+            else:
+                conflicts = snowflake.conflicting_branches(variants)
             ids, self.violations[BRANCHES] = concurrently(self._spark, insert, conflicts.count)
         return ids
 
@@ -90,15 +102,13 @@ class SnowflakeLoader:
 
     def sales(self) -> DataFrame:
         client_ids, salesmen = concurrently(self._spark, self.clients, self.salesmen)
-        return self.insert_if_absent(SALES, snowflake.build_sales(self._lines, client_ids, salesmen))
+        return self.insert_if_absent(SALES, snowflake.build_sales(self._lines, client_ids, salesmen, self._hot))
 
     def all_tables(self) -> None:
         """Load all eight tables. Sale items have no key, so every usable line adds one."""
         self._load.create(*SNOWFLAKE)
         sale_ids, item_ids = concurrently(self._spark, self.sales, self.items)
-        rows = snowflake.build_sale_items(self._lines, sale_ids, item_ids)
-        # Sorted within each task, so that a rerun numbers the same rows alike.
-        self._append_numbered(SALE_ITEMS, rows.sortWithinPartitions(rows.columns))
+        self._insert_sale_items(snowflake.build_sale_items(self._lines, sale_ids, item_ids, self._hot))
 
     def insert_if_absent(self, table: Table, offered: DataFrame) -> DataFrame:
         """Give ids to the offered rows whose key is not stored and append them. Return the id of each key."""
@@ -108,18 +118,48 @@ class SnowflakeLoader:
             stored = self._load.read(table, self._sale_months if table == SALES else None)
             stored_ids.append(snowflake.lowest_ids(stored, table.key))
             offered = absent_rows(offered, stored, snowflake.identity(table))
-        # Ids ascend with the key, so "the variant with the lowest ids" does not depend on the input's layout.
-        # Sales are in time order first, which keeps each task from writing a file for every month.
         order = [F.asc_nulls_last(name) for name in (table.month_of, *offered.columns) if name]
-        added = self._append_numbered(table, offered.orderBy(order))
+        # A dimension's ids ascend with its key, so "the variant with the lowest ids" does not depend on the
+        # input's layout. No such choice rests on the id of a sale, which spares the largest table the shuffle.
+        ordered = offered.sortWithinPartitions(order) if table == SALES else offered.orderBy(order)
+        added = self._append_numbered(table, ordered)
         return union_all([added.select(table.id_column, *table.key), *stored_ids])
 
+    def _insert_sale_items(self, rows: DataFrame) -> None:
+        # Sorted within each task, so that a rerun numbers the same rows alike.
+        ordered = rows.sortWithinPartitions(rows.columns)
+        self._append_numbered(TRACED_SALE_ITEMS, ordered.withColumn("is_staged", F.lit(self._is_staged)))
+
     def _append_numbered(self, table: Table, rows: DataFrame) -> DataFrame:
         return self._load.append(table, serial_ids(rows, table.id_column, self.first_new_ids[table.id_column]))
 
     @cached_property
     def _sale_months(self) -> set[int]:
-        return months_in(self._lines, "date_")
+        return periods_in(SALES, self._lines.withColumnRenamed("date_", SALES.month_of))
+
+
+class _Renormalizer(SnowflakeLoader):
+    """Loads all of staging, part of which earlier loads may have taken. Like any loader, it only ever inserts.
+
+    Attributes:
+        described: for each table that held rows before, those that the lines describe, stored or not.
+    """
+
+    def __init__(self, load: Load, lines: DataFrame):
+        super().__init__(load, lines)
+        self.described: dict[Table, DataFrame] = {}
+
+    def insert_if_absent(self, table: Table, offered: DataFrame) -> DataFrame:
+        if self._load.was_written(table):
+            offered = self.described[table] = materialize(offered)
+        return super().insert_if_absent(table, offered)
+
+    def _insert_sale_items(self, rows: DataFrame) -> None:
+        if self._load.was_written(SALE_ITEMS):
+            self.described[SALE_ITEMS] = materialize(rows)
+            taken = self._load.read(TRACED_SALE_ITEMS).where("is_staged").select(rows.columns)
+            rows = self.described[SALE_ITEMS].exceptAll(taken)
+        super()._insert_sale_items(rows)
 
 
 def _first_free_ids(load: Load) -> dict[str, int]:
@@ -136,19 +176,17 @@ def _first_free_ids(load: Load) -> dict[str, int]:
         for name, value in maxima.asDict().items():
             highest[name] = load.marks[f"highest {name}"] = max(highest[name], value or 0)
         load.marks[_IDS_SEEN] = load.version
-    if not load.was_written(SALE_ITEMS):
-        highest[SALE_ITEMS.id_column] = 0
     return {name: value + 1 for name, value in highest.items()}
 
 
 def normalize(load: Load, lines: DataFrame, also_count: Sequence[Table] = ()) -> DataFrame:
     """Fill the eight tables from all staged lines, and abandon the load if they break a constraint.
 
-    Returns ``row_count`` and ``violations`` for each ``table_name`` either way. Sale items are rebuilt
-    and the other tables only gain what is absent, so a rerun leaves the same rows.
+    Returns ``row_count`` and ``violations`` for each ``table_name`` either way. The counts are of the rows
+    that the lines describe. Tables only gain what is absent, so history that is no longer staged stays, and a
+    rerun leaves the same rows under the same ids.
     """
-    load.drop(SALE_ITEMS)
-    loader = SnowflakeLoader(load, lines)
+    loader = _Renormalizer(load, lines)
     loader.all_tables()
     mark_staging_normalized(load)
     if any(loader.violations.values()):
@@ -156,8 +194,8 @@ def normalize(load: Load, lines: DataFrame, also_count: Sequence[Table] = ()) ->
     violations = F.lit(0).cast("bigint")
     for table, count in loader.violations.items():
         violations = F.when(F.col("table_name") == table.name, count).otherwise(violations)
-    counts = row_counts({table.name: load.read(table) for table in (*also_count, *SNOWFLAKE)})
-    return counts.withColumn("violations", violations)
+    counted = {table.name: loader.described.get(table, load.read(table)) for table in (*also_count, *SNOWFLAKE)}
+    return row_counts(counted).withColumn("violations", violations)
 
 
 def normalize_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -169,8 +207,8 @@ def normalize_staging(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def extend_snowflake(load: Load, strict: bool = False) -> None:
     """Add the lines staged since the snowflake schema last took any, at a cost that follows those lines.
 
-    If they describe a store in two ways or hold an overlong gender, a ``strict`` load fails. Otherwise one
-    description wins, and the lines with such a gender go to a quarantine.
+    A ``strict`` load fails if they describe a store in two ways or otherwise than it is stored, or if they hold
+    an overlong gender. Otherwise one description wins, and the lines with such a gender go to a quarantine.
     """
     lines = load.read_since(STAGING, load.marks.get(SNOWFLAKE_MARK, 0))
     if strict:
@@ -186,7 +224,7 @@ def mark_staging_normalized(load: Load) -> None:
 
 
 def _merge_lines_or_fail(load: Load, lines: DataFrame) -> None:
-    loader = SnowflakeLoader(load, lines)
+    loader = SnowflakeLoader(load, lines, guard_stores=True)
     loader.all_tables()
     if any(loader.violations.values()):
         raise ConstraintViolation(
@@ -195,11 +233,11 @@ def _merge_lines_or_fail(load: Load, lines: DataFrame) -> None:
         )
 
 
-def _merge_lines(load: Load, lines: DataFrame) -> None:
+def _merge_lines(load: Load, lines: DataFrame, is_staged: bool = True) -> None:
     overlong = snowflake.has_overlong_gender()
     concurrently(
         load.spark,
-        lambda: SnowflakeLoader(load, lines.where(~overlong)).all_tables(),
+        lambda: SnowflakeLoader(load, lines.where(~overlong), is_staged).all_tables(),
         lambda: load.append(OVERLONG_GENDER_LINES, lines.where(overlong)),
     )
 
@@ -212,6 +250,6 @@ def incremental_load(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     with warehouse.load() as load:
         before = row_counts({table.name: load.read(table) for table in SNOWFLAKE}, "rows_before")
         if first_offer(load, "snowflake", lines):
-            _merge_lines(load, lines)
+            _merge_lines(load, lines, is_staged=False)
     added = row_counts({table.name: load.read_since(table, load.version) for table in SNOWFLAKE}, "rows_added")
     return before.join(added, "table_name").withColumn("rows_after", F.col("rows_before") + F.col("rows_added"))

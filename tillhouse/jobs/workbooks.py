@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import wall_clock
-from tillhouse.jobs.marts import rebuild_marts
+from tillhouse.jobs.marts import rebuild_marts, staged_lines
 from tillhouse.jobs.snowflake import extend_snowflake, normalize
 from tillhouse.jobs.staging import REJECTED_SHEET_ROWS
-from tillhouse.jobs.updates import first_offer
 from tillhouse.operators.frames import require_rows, row_counts
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import sheets
-from tillhouse.session import concurrently, materialize
-from tillhouse.sources.warehouse import Load, Warehouse
+from tillhouse.session import concurrently, materialize, sized
+from tillhouse.sources.files import Folder
+from tillhouse.sources.warehouse import Load, Snapshot, Warehouse
 from tillhouse.sources.workbooks import read_files, unpack
 from tillhouse.tables import MARTS, SNOWFLAKE, STAGING, Table
 
@@ -28,6 +29,12 @@ SKIPPED_WORKBOOKS = Table("skipped_workbooks", "file_name string, reason string"
 MALFORMED_CELLS = Table("malformed_cells", "file_name string, row_nr bigint, column_name string, cell_text string")
 DAILY_RUN_COUNTS = Table("daily_run_counts", "load_time timestamp_ntz, table_name string, row_count bigint")
 
+# The files that daily runs have checked or staged. Each step is recorded in the same load as its rows.
+WORKBOOK_STEPS = Table("workbook_steps", "folder string, file_name string, digest string, step string")
+CHECKED, STAGED = "checked", "staged"
+
+_FILE = ["file_name", "digest"]
+
 
 def read_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
     """The typed lines of a folder's workbooks, with file and row. Skipped files are reported in a table."""
@@ -69,30 +76,63 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
     Returns the ``row_count`` of the twelve tables, and keeps it in ``daily_run_counts``. Refused files and
     dropped rows are reported in ``workbook_checks`` and ``rejected_sheet_rows``, also if the run then fails.
 
-    A run that finds exactly the lines of an earlier run loads nothing, so a scheduler may retry it. Apart
-    from that every file is taken for new; for a folder that keeps old files, use ``streaming.workbooks``.
+    Each file of a folder is reported once and staged once, so a scheduler may retry a run, also after more
+    files have landed. A file is known by its name and its bytes: a renamed copy or a changed file is new.
 
     Raises:
-        NoValidRows: if validation leaves nothing.
-        ConstraintViolation: if the new lines describe a store in two ways or hold an overlong gender.
+        NoValidRows: if validation leaves nothing of the folder.
+        ConstraintViolation: if the new lines describe a store in two ways or otherwise than it is stored, or
+            if they hold an overlong gender.
     """
-    unpacked = _unpack_folder(warehouse, folder)
     tables = (STAGING, *SNOWFLAKE, *MARTS)
+    stored, steps = warehouse.snapshot(), _FolderSteps(Folder(warehouse.spark, folder).uri)
+    is_retry = not steps.files(stored, STAGED).isEmpty()
+    files = read_files(warehouse.spark, folder)
+    unpacked = materialize(unpack(steps.pending(stored, files, STAGED) if is_retry else files))
+    if is_retry and unpacked.isEmpty():
+        return row_counts({table.name: stored.read(table) for table in tables})
+
     with warehouse.load() as load:
         load.create(*tables)
-        report_checks(load, unpacked)
-    with warehouse.load() as load:
-        new_lines = require_rows(stage_valid_rows(load, unpacked))
-        if first_offer(load, "daily run", new_lines):
-            refresh = partial(rebuild_marts, load, load.read(STAGING), load_time)
-            concurrently(load.spark, partial(extend_snowflake, load, strict=True), refresh)
-        else:
-            load.abandon()
+        unchecked = steps.pending(load, unpacked, CHECKED)
+        record = partial(steps.record, load, unchecked, CHECKED)
+        concurrently(load.spark, partial(report_checks, load, unchecked), record)
     with warehouse.load() as load:
+        # Asked again within the load, in case another run has staged the same files meanwhile.
+        unstaged = steps.pending(load, unpacked, STAGED)
+        record = partial(steps.record, load, unstaged, STAGED)
+        new_lines, _ = concurrently(load.spark, partial(stage_valid_rows, load, unstaged), record)
+        if not is_retry:
+            require_rows(new_lines)
+        refresh = partial(rebuild_marts, load, staged_lines(load), load_time)
+        concurrently(load.spark, partial(extend_snowflake, load, strict=True), refresh)
         counts = row_counts({table.name: load.read(table) for table in tables})
         return load.append(DAILY_RUN_COUNTS, counts.withColumn("load_time", wall_clock(load_time))).drop("load_time")
 
 
+class _FolderSteps:
+    """What ``workbook_steps`` says about the files of one folder."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def files(self, stored: Snapshot, step: str) -> DataFrame:
+        steps = stored.read(WORKBOOK_STEPS)
+        return steps.where((F.col("folder") == self._folder) & (F.col("step") == step)).select(_FILE)
+
+    def pending(self, stored: Snapshot, rows: DataFrame, step: str) -> DataFrame:
+        """Those of some files, packed or unpacked, that have not been through a step."""
+        if not stored.was_written(WORKBOOK_STEPS):
+            return rows
+        if "digest" not in rows.columns:
+            rows = rows.withColumn("digest", F.sha2("file_bytes", 256))
+        return lookup(rows, sized(self.files(stored, step)), _FILE, "left_anti")
+
+    def record(self, load: Load, unpacked: DataFrame, step: str) -> None:
+        files = unpacked.where(F.isnull("row_nr"))
+        load.append(WORKBOOK_STEPS, files.withColumns({"folder": F.lit(self._folder), "step": F.lit(step)}))
+
+
 def report_checks(load: Load, unpacked: DataFrame) -> None:
     """Record the verdict on each file, and each row that validation drops."""
     cells = sheets.sheet_rows(unpacked, check_names=True)

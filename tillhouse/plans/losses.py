@@ -21,18 +21,18 @@ _ITEM_FAULTS = ("no_name", "no_price", "no_brand", "no_category")
 
 def lost_items(lines: DataFrame) -> DataFrame:
     """The item codes of which every line has a fault, with the number of lines that have each fault."""
-    sold = lines.where(F.isnotnull("itemcode"))
-    variants = sold.groupBy(
+    variants = lines.groupBy(
         "itemcode",
         "brandcode",
+        (snowflake.describes_brand() & (F.col("brandcode") != "")).alias("loads_brand"),
         F.isnull("itemname").alias("no_name"),
         nan_to_null(F.col("price")).isNull().alias("no_price"),
         (~snowflake.has_clean_category()).alias("no_category"),
-    ).count()
+    )
+    variants = sized(variants.count())
 
-    coded = lines.where(snowflake.describes_brand() & (F.col("brandcode") != ""))
-    brands = sized(coded.select("brandcode").distinct()).withColumn("no_brand", F.lit(False))
-    variants = lookup(variants, brands, ["brandcode"], "left", hot=HotKeys(sold, ["brandcode"]))
+    brands = sized(variants.where("loads_brand").select("brandcode").distinct()).withColumn("no_brand", F.lit(False))
+    variants = lookup(variants.where(F.isnotnull("itemcode")), brands, ["brandcode"], "left")
     items = variants.fillna({"no_brand": True}).groupBy("itemcode")
     counted = items.agg(
         F.sum("count").alias("line_count"),
@@ -44,14 +44,17 @@ def lost_items(lines: DataFrame) -> DataFrame:
 
 def lost_receipts(lines: DataFrame) -> DataFrame:
     """The receipts of which no line has both a client and a seller that get loaded."""
-    posts = sized(lines.select("salesman", "branchnr", snowflake.describes_branch().alias("whole")).distinct())
-    posts = lookup(posts, posts.where("whole").select("branchnr").distinct(), ["branchnr"])
-    loaded = {"salesman": posts, "clientcode": lines.where(snowflake.describes_client())}
-
-    headers = lines.where(all_present(*RECEIPT)).select(*RECEIPT, *loaded).distinct()
+    flags = snowflake.describes_branch().alias("loads_branch"), snowflake.describes_client().alias("loads_client")
+    variants = sized(lines.select(*RECEIPT, "clientcode", "salesman", "branchnr", *flags).distinct())
+    posts = sized(variants.select("salesman", "branchnr", "loads_branch").distinct())
+    posts = posts.join(posts.where("loads_branch").select("branchnr"), "branchnr", "left_semi")
+    loaded = {"salesman": posts, "clientcode": variants.where("loads_client")}
+
+    headers = variants.where(all_present(*RECEIPT)).select(*RECEIPT, *loaded)
+    hot = HotKeys(headers, *([key] for key in loaded))
     for key, source in loaded.items():
         known = sized(source.select(key).distinct()).withColumn(f"known_{key}", F.lit(True))
-        headers = lookup(headers, known, [key], "left", hot=HotKeys(lines, [key]))
+        headers = lookup(headers, known, [key], "left", hot=hot)
     complete = all_present("known_salesman", "known_clientcode")
     receipts = headers.groupBy(*RECEIPT).agg(F.bool_or(complete).alias("loaded"))
     return receipts.where(~F.col("loaded")).drop("loaded")
@@ -80,8 +83,9 @@ def _with_loss_reason(lines: DataFrame, keep: list[str]) -> DataFrame:
     judged = lines.select(*keep, *RECEIPT, "itemcode", snowflake.has_measures().alias("measured"))
     receipts = sized(lost_receipts(lines)).withColumn("receipt_lost", F.lit(True))
     items = sized(lost_items(lines).select("itemcode")).withColumn("item_lost", F.lit(True))
-    judged = lookup(judged, receipts, RECEIPT, "left")
-    judged = lookup(judged, items, ["itemcode"], "left", hot=HotKeys(lines, ["itemcode"]))
+    hot = HotKeys(lines, RECEIPT, ["itemcode"])
+    judged = lookup(judged, receipts, RECEIPT, "left", hot=hot)
+    judged = lookup(judged, items, ["itemcode"], "left", hot=hot)
     reason = (
         F.when(~all_present(*RECEIPT), "no_receipt_key")
         .when(F.col("receipt_lost"), "receipt_not_loaded")

@@ -93,6 +93,18 @@ def conflicting_branches(lines: DataFrame, within: Sequence[str] = ()) -> DataFr
     return variants.where(F.col("count") > 1).drop("count")
 
 
+def stored_descriptions(branches: DataFrame) -> DataFrame:
+    """The rows of a branches table in the form of ``branch_descriptions``; of a number stored twice, the first."""
+    position = {name: null_if_zero(nan_to_null(F.col(name))) for name in ("latitude", "longitude")}
+    return one_per_key(branches, BRANCHES.key).withColumns(position).drop(BRANCHES.id_column)
+
+
+def redescribed_branches(variants: DataFrame, branches: DataFrame) -> DataFrame:
+    """Each ``branch_nr`` that store variants and a branches table together describe in several ways."""
+    described = branch_descriptions(variants).unionByName(stored_descriptions(branches)).distinct()
+    return described.groupBy("branch_nr").count().where(F.col("count") > 1).drop("count")
+
+
 def overlong_clients(variants: DataFrame) -> DataFrame:
     """Each ``client_code`` that some client variant gives a gender too long for the clients table."""
     return variants.where(has_overlong_gender()).select(F.col("clientcode").alias("client_code")).distinct()
@@ -106,7 +118,8 @@ def build_branches(variants: DataFrame) -> DataFrame:
 def build_salesmen(variants: DataFrame, branch_ids: DataFrame) -> DataFrame:
     """From store variants: each seller name at each known store."""
     posts = variants.where(F.isnotnull("salesman")).select("salesman", "branchnr").distinct()
-    return _resolve(posts, branch_ids, ["branchnr"], variants).withColumnRenamed("salesman", "salesman_name")
+    placed = posts.join(branch_ids.toDF("branch_id", "branchnr"), "branchnr")
+    return placed.select(F.col("salesman").alias("salesman_name"), "branch_id")
 
 
 def build_clients(variants: DataFrame, first_by: Sequence[str] = ()) -> DataFrame:
@@ -141,13 +154,19 @@ def build_categories(products: DataFrame) -> DataFrame:
 
 def build_items(variants: DataFrame, brand_ids: DataFrame, category_ids: DataFrame) -> DataFrame:
     """From product variants: one name, brand, category and price for each item code that has all four."""
-    branded = _resolve(variants.where(describes_item()), brand_ids, ["brandcode"], variants)
-    placed = _resolve(branded, category_ids, CATEGORY_PATH, variants, null_safe=CATEGORY_PATH[1:])
+    hot = HotKeys(variants, ["brandcode"], CATEGORY_PATH)
+    branded = _resolve(variants.where(describes_item()), brand_ids, ["brandcode"], hot)
+    placed = _resolve(branded, category_ids, CATEGORY_PATH, hot, null_safe=CATEGORY_PATH[1:])
     names = F.col("itemcode").alias("item_code"), F.col("itemname").alias("item_name")
     return one_per_key(placed.select(*names, "brand_id", "category_id", "price"), ITEMS.key)
 
 
-def build_sales(lines: DataFrame, client_ids: DataFrame, salesmen: DataFrame) -> DataFrame:
+def hot_keys(lines: DataFrame) -> HotKeys:
+    """One search for all the keys by which sales and sale items look up their parents."""
+    return HotKeys(lines, ["salesman"], ["clientcode"], ["itemcode"], RECEIPT)
+
+
+def build_sales(lines: DataFrame, client_ids: DataFrame, salesmen: DataFrame, hot: HotKeys) -> DataFrame:
     """One header for each receipt that has a line with a known client and a known seller.
 
     Sellers are found by name alone, so a name used at several stores may credit the wrong one;
@@ -155,8 +174,8 @@ def build_sales(lines: DataFrame, client_ids: DataFrame, salesmen: DataFrame) ->
     """
     header = [*RECEIPT, "clientcode", "salesman"]
     variants = lines.where(all_present(*header)).select(*header, "startdate", "enddate").distinct()
-    variants = _resolve(variants, lowest_ids(salesmen, ["salesman_name"]), ["salesman"], lines)
-    variants = _resolve(variants, client_ids, ["clientcode"], lines)
+    variants = _resolve(variants, lowest_ids(salesmen, ["salesman_name"]), ["salesman"], hot)
+    variants = _resolve(variants, client_ids, ["clientcode"], hot)
     candidates = variants.select(
         F.col("ficheno").alias("fisheno"),
         F.col("date_").alias("sale_date"),
@@ -168,13 +187,13 @@ def build_sales(lines: DataFrame, client_ids: DataFrame, salesmen: DataFrame) ->
     return one_per_key(candidates, SALES.key)
 
 
-def build_sale_items(lines: DataFrame, sale_ids: DataFrame, item_ids: DataFrame) -> DataFrame:
+def build_sale_items(lines: DataFrame, sale_ids: DataFrame, item_ids: DataFrame, hot: HotKeys) -> DataFrame:
     """Every line with all three measures whose receipt and item are known. Repeats stay; zeros become null."""
     measures = [null_if_zero(F.col(name)).alias(stored_as) for name, stored_as in _MEASURES.items()]
     facts = lines.where(has_measures() & all_present(*RECEIPT, "itemcode")).select(*RECEIPT, "itemcode", *measures)
     # Receipts come last, so that even after a shuffle the lines of one receipt are written side by side.
-    facts = _resolve(facts, item_ids, ["itemcode"], lines)
-    facts = _resolve(facts, sale_ids, RECEIPT, lines)
+    facts = _resolve(facts, item_ids, ["itemcode"], hot)
+    facts = _resolve(facts, sale_ids, RECEIPT, hot)
     return facts.select("sale_id", "item_id", *_MEASURES.values())
 
 
@@ -201,14 +220,10 @@ def lowest_ids(stored: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _resolve(
-    rows: DataFrame, ids: DataFrame, on: Sequence[str], source: DataFrame, null_safe: Sequence[str] = ()
+    rows: DataFrame, ids: DataFrame, on: Sequence[str], hot: HotKeys, null_safe: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace the columns ``on`` with the id of that key. Rows whose key has none drop out.
-
-    Hot keys are sought in the ``source`` that ``rows`` came from, which is cheaper to read a second time.
-    """
-    ids = ids.toDF(ids.columns[0], *on)
-    return lookup(rows, ids, on, null_safe=null_safe, hot=HotKeys(source, on)).drop(*on)
+    """Replace the columns ``on`` with the id of that key. Rows whose key has none drop out."""
+    return lookup(rows, ids.toDF(ids.columns[0], *on), on, null_safe=null_safe, hot=hot).drop(*on)
 
 
 def _cleaned_path() -> list[Column]:

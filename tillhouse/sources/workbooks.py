@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import uuid
 from collections.abc import Iterator
@@ -14,7 +15,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import spread
 from tillhouse.sources import xlsx
 from tillhouse.sources.files import Folder, watch
 from tillhouse.tables import LINE_COLUMNS, REQUIRED_HEADERS, SHEET_ROWS
@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
-_UNPACKED_DDL = f"{SHEET_ROWS.ddl}, header_cells int, missing_columns string"
+_UNPACKED_DDL = f"{SHEET_ROWS.ddl}, header_cells int, missing_columns string, digest string"
 _ROWS_PER_BATCH = 10_000
 
 # The row that stands for a file itself: it has no number and no cells.
@@ -60,10 +60,12 @@ def unpack(files: DataFrame) -> DataFrame:
     Each data row gives a row, and each file gives one more whose ``row_nr`` is null, so that files without
     data still show. All carry the file's number of ``header_cells`` and the required headers that it lacks
     as ``missing_columns``, so a row can be judged without a join. A file that cannot be read to its end
-    gives only its own row, in which both are null.
+    gives only its own row, in which both are null. ``digest`` is the SHA-256 of the file.
+
+    Files are unpacked by the tasks that read them. Spark deals a folder's files over all cores, and with its
+    default split size gives a task 32 of them at most.
     """
-    # Unpacking a file costs about a hundred times more than moving it, so the files are dealt out evenly.
-    return spread(files.select("file_name", "file_bytes"), "file_name").mapInArrow(_unpack_files, _UNPACKED_DDL)
+    return files.select("file_name", "file_bytes").mapInArrow(_unpack_files, _UNPACKED_DDL)
 
 
 def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +75,8 @@ def _unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             unpacked = list(_unpack_file(name, content))
         except xlsx.DAMAGE:
             unpacked = [_record_batch(name, [_FILE_ROW], None, None)]
-        yield from unpacked
+        digest = hashlib.sha256(content).hexdigest()
+        yield from (batch.append_column("digest", pa.repeat(digest, len(batch))) for batch in unpacked)
 
 
 def _unpack_file(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
