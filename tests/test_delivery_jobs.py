@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 
 from tests.support import LOAD_TIME, assert_same_rows, deliveries_frame, line, lines_frame, rows_of
+from tillhouse.errors import ChangedDelivery
 from tillhouse.jobs import deliveries
-from tillhouse.jobs.marts import refresh_marts
+from tillhouse.jobs.marts import refresh_marts, staged_lines, store_purchases_by_time
 from tillhouse.sources.warehouse import Load, Warehouse
-from tillhouse.tables import DATE_PURCHASES, DATE_PURCHASES_BY_GENDER, DELIVERED_STAGING, PURCHASES
+from tillhouse.tables import DATE_PURCHASES, DATE_PURCHASES_BY_GENDER, DELIVERED_STAGING, PURCHASES, SALE_ITEMS
 
 FIRST, SECOND, THIRD = (datetime(2017, 1, day, 2) for day in (3, 4, 5))
 
@@ -87,3 +88,54 @@ def test_corrections_may_move_a_line_to_another_month_or_come_out_of_order(spark
         current.select("id", "delivered_at", "amount"),
         [(1, SECOND, 8.0), (1, SECOND, 9.0), (2, None, 2.0), (None, None, 2.0), (None, FIRST, 2.0)],
     )
+
+
+def test_the_nightly_run_completes_a_delivery_that_landed_in_parts(spark, warehouse):
+    rows = [line(delivered_at=FIRST, id=number) for number in (1, 2, 2, None, 3)]
+    for landed in (2, 5, 5):
+        totals = deliveries.nightly_run(warehouse, deliveries_frame(spark, rows[:landed]), LOAD_TIME)
+    deliveries.catch_up_snowflake(warehouse)
+    assert_same_rows(totals, [(FIRST, 5, 5, 30.0)])
+    assert warehouse.read(SALE_ITEMS).count() == 5
+
+    with pytest.raises(ChangedDelivery):
+        deliveries.nightly_run(warehouse, deliveries_frame(spark, [line(delivered_at=FIRST, id=9)] * 5), LOAD_TIME)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        deliveries.load_deliveries_atomically,
+        deliveries.upsert_corrected_lines,
+        lambda warehouse, delivered: deliveries.upsert_daily_rollup(warehouse, delivered, LOAD_TIME),
+    ],
+    ids=["atomic", "corrections", "rollup"],
+)
+def test_the_other_jobs_refuse_a_delivery_that_has_grown(spark, warehouse, job):
+    job(warehouse, deliveries_frame(spark, [line(delivered_at=FIRST)] * 2))
+    version = warehouse.snapshot().version
+    with pytest.raises(ChangedDelivery, match="2017-01-03"):
+        job(warehouse, deliveries_frame(spark, [line(delivered_at=FIRST)] * 5))
+    assert warehouse.snapshot().version == version
+
+
+def test_a_refused_delivery_that_has_grown_is_quarantined_once(spark, warehouse):
+    for landed in (2, 5):
+        delivered = deliveries_frame(spark, [line(delivered_at=FIRST, gender="Female")] * landed)
+        deliveries.load_deliveries_atomically(warehouse, delivered)
+    assert rows_of(warehouse.read(deliveries.REFUSED_LINES), "overlong_genders") == [(5,)] * 5
+
+
+def test_rebuilt_and_sorted_purchases_keep_their_delivery(spark, warehouse):
+    deliveries.nightly_run(warehouse, deliveries_frame(spark, [line(delivered_at=FIRST)] * 2), LOAD_TIME)
+    refresh_marts(warehouse, staged_lines(warehouse.snapshot()), LOAD_TIME)
+    store_purchases_by_time(warehouse)
+    assert_same_rows(deliveries.delivery_totals(warehouse.snapshot()), [(FIRST, 2, 2, 12.0)])
+
+
+def test_a_correction_leaves_the_files_of_other_days_alone(spark, warehouse):
+    deliveries.start_current_lines(warehouse, lines_frame(spark, [line(), line(id=2, date_=datetime(2017, 1, 1))]))
+    new_year = warehouse.read(deliveries.CURRENT_LINES, [20170101]).inputFiles()
+    current = deliveries.upsert_corrected_lines(warehouse, deliveries_frame(spark, [line(delivered_at=FIRST)]))
+    assert new_year and warehouse.read(deliveries.CURRENT_LINES, [20170101]).inputFiles() == new_year
+    assert_same_rows(current.select("id", "delivered_at"), [(1, FIRST), (2, None)])

@@ -17,6 +17,10 @@ class ConstraintViolation(TillhouseError):
     """The lines would break a key or a length limit of the normalized tables."""
 
 
+class ChangedDelivery(TillhouseError):
+    """A delivery now has other lines than when it was taken, and the job cannot make up the difference."""
+
+
 class SchemaMismatch(TillhouseError):
     """A table is stored with other column types than it is declared with."""
 

@@ -2,7 +2,8 @@
 
 Each step records the deliveries it has finished in the ``delivery_steps`` table, in the same load as its
 rows. So any of them can be offered the same deliveries again, after a crash or by mistake, and will only
-do what is still to be done.
+do what is still to be done. A delivery that has gained lines since is completed by the nightly run; the other
+jobs cannot do that and raise ``ChangedDelivery``.
 """
 
 from __future__ import annotations
@@ -14,10 +15,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_revenue
-from tillhouse.functions.times import wall_clock
 from tillhouse.jobs.marts import add_to_rollup, extend_marts
+from tillhouse.jobs.progress import (
+    CORRECTED,
+    IN_MARTS,
+    IN_ROLLUP,
+    NORMALIZED,
+    REFUSED,
+    STAGED,
+    DueDeliveries,
+    recorded_tallies,
+    tallies_of,
+)
 from tillhouse.jobs.snowflake import extend_snowflake
-from tillhouse.jobs.updates import months_in
+from tillhouse.jobs.updates import by_period, periods_in, supersede
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import drop_copies
 from tillhouse.plans import marts
@@ -26,15 +37,15 @@ from tillhouse.session import concurrently, materialize, sized
 from tillhouse.sources.warehouse import Load, Snapshot, Warehouse
 from tillhouse.tables import DATE_PURCHASES_BY_GENDER, DELIVERED_PURCHASES, DELIVERED_STAGING, DELIVERIES, Table
 
-DELIVERY_STEPS = Table("delivery_steps", "delivered_at timestamp_ntz, step string")
-REFUSED_LINES = Table("refused_lines", f"{DELIVERIES.ddl}, branch_conflicts bigint, overlong_genders bigint")
+REFUSED_LINES = Table(
+    "refused_lines",
+    f"{DELIVERIES.ddl}, branch_conflicts bigint, overlong_genders bigint",
+    key=("delivered_at",),
+    day_of="delivered_at",
+)
 
 # Staging with corrections applied: it holds each line id in its latest version only.
-CURRENT_LINES = Table("current_lines", DELIVERIES.ddl, month_of="date_")
-
-# The steps that a delivery can have been through.
-STAGED, REFUSED, NORMALIZED = "staged", "refused", "normalized"
-IN_MARTS, IN_ROLLUP, CORRECTED = "in_marts", "in_rollup", "corrected"
+CURRENT_LINES = Table("current_lines", DELIVERIES.ddl, day_of="date_")
 
 
 def load_deliveries_atomically(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -43,19 +54,19 @@ def load_deliveries_atomically(warehouse: Warehouse, deliveries: DataFrame) -> D
     Returns the verdict on each delivery and its ``staged_rows``. A refused one may be repaired and resent.
     """
     verdicts = materialize(judge_deliveries(deliveries))
-
-    def route(load: Load, status: str, step: str, table: Table) -> DataFrame:
-        due = _pending(load, verdicts.where(F.col("status") == status), step)
-        load.append(table, lookup(deliveries, due, ["delivered_at"]))
-        return due.withColumn("step", F.lit(step))
+    tallies = materialize(tallies_of(deliveries).join(verdicts.select("delivered_at", "status"), "delivered_at"))
 
     with warehouse.load() as load:
-        staged, refused = concurrently(
-            load.spark,
-            lambda: route(load, "committed", STAGED, DELIVERED_STAGING),
-            lambda: route(load, "refused", REFUSED, REFUSED_LINES),
-        )
-        load.append(DELIVERY_STEPS, staged.unionByName(refused))
+        unstaged = DueDeliveries(load, tallies, STAGED)
+        unstaged.refuse_changes()
+        offered = unstaged.tallies.drop("is_changed")
+        if sound := DueDeliveries(load, offered.where("status = 'committed'"), STAGED):
+            load.append(DELIVERED_STAGING, sound.lines_among(deliveries))
+            sound.record(load, STAGED)
+        if broken := DueDeliveries(load, offered.where("status = 'refused'"), REFUSED):
+            explained = lookup(broken.lines_among(deliveries), verdicts, ["delivered_at"])
+            supersede(load, REFUSED_LINES, broken.tallies.where("is_changed"), explained)
+            broken.record(load, REFUSED)
     return verdicts.join(_staged_rows(load.read(DELIVERED_STAGING)), "delivered_at", "left").fillna({"staged_rows": 0})
 
 
@@ -70,21 +81,34 @@ def nightly_run(warehouse: Warehouse, deliveries: DataFrame, load_time: datetime
 
 
 def stage_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    """Append the deliveries that are not staged yet."""
+    """Append the deliveries that are not staged yet, and the rest of those that were staged in part.
+
+    Raises:
+        ChangedDelivery: if a delivery lacks lines that were staged from it, as nobody can tell which are new.
+    """
     with warehouse.load() as load:
-        _run_step(load, STAGED, deliveries, lambda new: load.append(DELIVERED_STAGING, new))
+        due = DueDeliveries(load, tallies_of(deliveries), STAGED)
+        new = due.lines_among(deliveries).select(DELIVERED_STAGING.columns)
+        if due.first_change:
+            staged = due.lines_among(load.read(DELIVERED_STAGING))
+            if not staged.exceptAll(new).isEmpty():
+                due.refuse_changes()
+            new = new.exceptAll(staged)
+        _run_step(load, STAGED, due, lambda: load.append(DELIVERED_STAGING, new))
 
 
 def catch_up_marts(warehouse: Warehouse, load_time: datetime) -> None:
     """Add the staged deliveries that the marts still lack."""
     with warehouse.load() as load:
-        _run_step(load, IN_MARTS, _finished(load, STAGED), lambda _: extend_marts(load, load_time, by_delivery=True))
+        due = DueDeliveries(load, recorded_tallies(load, STAGED), IN_MARTS)
+        _run_step(load, IN_MARTS, due, lambda: extend_marts(load, load_time))
 
 
 def catch_up_snowflake(warehouse: Warehouse) -> None:
     """Add the staged deliveries that the snowflake schema still lacks."""
     with warehouse.load() as load:
-        _run_step(load, NORMALIZED, _finished(load, STAGED), lambda _: extend_snowflake(load))
+        due = DueDeliveries(load, recorded_tallies(load, STAGED), NORMALIZED)
+        _run_step(load, NORMALIZED, due, lambda: extend_snowflake(load))
 
 
 def delivery_totals(stored: Snapshot, since_version: int = 0) -> DataFrame:
@@ -108,9 +132,10 @@ def upsert_daily_rollup(warehouse: Warehouse, deliveries: DataFrame, load_time:
     table, key = DATE_PURCHASES_BY_GENDER, list(DATE_PURCHASES_BY_GENDER.key)
     with warehouse.load() as load:
         before = load.read(table)
-        new = _pending(load, deliveries, IN_ROLLUP, IN_MARTS)
-        added = materialize(marts.date_purchases_by_gender(marts.to_purchases(new, load_time)))
-        _run_step(load, IN_ROLLUP, new, lambda _: add_to_rollup(load, table, added))
+        due = DueDeliveries(load, tallies_of(deliveries), IN_ROLLUP, IN_MARTS)
+        due.refuse_changes()
+        added = materialize(marts.date_purchases_by_gender(marts.to_purchases(due.lines_among(deliveries), load_time)))
+        _run_step(load, IN_ROLLUP, due, lambda: add_to_rollup(load, table, added))
 
     rollup = load.read(table)
     marked = rollup.join(before.select(*key, F.lit(True).alias("was_stored")), key, "left")
@@ -121,47 +146,34 @@ def upsert_daily_rollup(warehouse: Warehouse, deliveries: DataFrame, load_time:
 
 def start_current_lines(warehouse: Warehouse, staged: DataFrame) -> None:
     """Begin ``current_lines`` from staged lines, as older than any delivery. Copies with an id count once."""
+    lines = drop_copies(staged, ["id"]).withColumn("delivered_at", F.lit(None))
     with warehouse.load() as load:
-        load.replace(CURRENT_LINES, drop_copies(staged, ["id"]).withColumn("delivered_at", F.lit(None)))
+        load.replace(CURRENT_LINES, by_period(CURRENT_LINES, lines))
 
 
 def upsert_corrected_lines(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Let each delivery replace the earlier rows of the line ids it holds. Return ``current_lines``.
 
-    Only the months that gain or lose a line are rewritten; of the others just two columns are read.
+    Only the sale days that lose a line are rewritten; of the others just two columns are read.
     """
 
     def rewrite(new: DataFrame) -> None:
         stored = load.read(CURRENT_LINES).select("id", "date_")
-        outdated = lookup(stored, sized(new.select("id").distinct()), ["id"], "left_semi")
-        months = months_in(outdated.union(new.select("id", "date_")), "date_")
-        load.replace(CURRENT_LINES, latest_versions(load.read(CURRENT_LINES, months), new), months)
+        days = periods_in(CURRENT_LINES, lookup(stored, sized(new.select("id").distinct()), ["id"], "left_semi"))
+        kept, added = latest_versions(load.read(CURRENT_LINES, days), new)
+        load.replace(CURRENT_LINES, kept.unionByName(by_period(CURRENT_LINES, added)), days)
 
     with warehouse.load() as load:
-        _run_step(load, CORRECTED, deliveries, rewrite)
+        due = DueDeliveries(load, tallies_of(deliveries), CORRECTED)
+        due.refuse_changes()
+        _run_step(load, CORRECTED, due, lambda: rewrite(due.lines_among(deliveries)))
     return load.read(CURRENT_LINES)
 
 
-def _run_step(load: Load, step: str, rows: DataFrame, work: Callable[[DataFrame], object]) -> None:
-    """Do the work on the rows of the deliveries that have not been through a step, if any, and record it."""
-    pending = _pending(load, rows, step)
-    (earliest,) = pending.agg(F.min("delivered_at")).first()
-    if earliest is not None:
-        # Unlike the join, this filter reaches the scan, which then skips the files of earlier nights.
-        new = pending.where(F.col("delivered_at") >= wall_clock(earliest))
-        done = new.select("delivered_at", F.lit(step).alias("step")).distinct()
-        concurrently(load.spark, lambda: work(new), lambda: load.append(DELIVERY_STEPS, done))
-
-
-def _finished(stored: Snapshot, *steps: str) -> DataFrame:
-    return stored.read(DELIVERY_STEPS).where(F.col("step").isin(*steps)).select("delivered_at")
-
-
-def _pending(stored: Snapshot, rows: DataFrame, *steps: str) -> DataFrame:
-    """The rows of the deliveries that have been through none of the steps."""
-    if not stored.was_written(DELIVERY_STEPS):
-        return rows
-    return lookup(rows, _finished(stored, *steps), ["delivered_at"], "left_anti")
+def _run_step(load: Load, step: str, due: DueDeliveries, work: Callable[[], object]) -> None:
+    """Do the work if any delivery is due, and record that those have been through the step."""
+    if due:
+        concurrently(load.spark, work, lambda: due.record(load, step))
 
 
 def _staged_rows(staging: DataFrame) -> DataFrame:

@@ -71,8 +71,8 @@ def late_and_resent_lines(deliveries: DataFrame, staged: DataFrame) -> DataFrame
     return timeliness.join(resent, "delivered_at", "left").fillna({"resent_lines": 0})
 
 
-def latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Apply new deliveries to stored lines: of each delivered id, only the latest delivery's rows remain.
+def latest_versions(stored: DataFrame, delivered: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored and the newly delivered lines that remain: of each delivered id, only the latest delivery's.
 
     Equal rows of that delivery count once. A null ``delivered_at`` is older than any delivery, and lines
     without an id never conflict. The latest delivery of each id is worked out from two columns, and the
@@ -85,6 +85,10 @@ def latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     latest = by_id.agg(F.max("delivered_at").alias("latest"), F.bool_or("new").alias("new"))
     latest = sized(latest.where("new").drop("new"))
 
-    lines = stored.unionByName(drop_copies(delivered, version))
-    judged = lookup(lines, latest, ["id"], "left", hot=HotKeys(stored.unionByName(delivered), ["id"]))
-    return judged.where(F.isnull("latest") | (F.col("delivered_at") == F.col("latest"))).drop("latest")
+    hot = HotKeys(stored.unionByName(delivered), ["id"])
+
+    def remaining(lines: DataFrame) -> DataFrame:
+        judged = lookup(lines, latest, ["id"], "left", hot=hot)
+        return judged.where(F.isnull("latest") | (F.col("delivered_at") == F.col("latest"))).drop("latest")
+
+    return remaining(stored), remaining(drop_copies(delivered, version))
