@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TillhouseError
 from tillhouse.functions.times import wall_clock
 from tillhouse.jobs.staging import import_tables
 from tillhouse.plans.marts import to_purchases
-from tillhouse.session import scratch_folder
+from tillhouse.session import runs_locally, scratch_folder
 from tillhouse.sources.deliveries import stream_deliveries
+from tillhouse.sources.jdbc import Database
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import DELIVERIES, SHEET_ROWS, STAGING, UPLOADS, Table, TableReader
 
@@ -60,6 +63,20 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def scratch_database(spark: SparkSession, role: str) -> Database:
+    """The database whose address is in the setting ``spark.tillhouse.transfer.<role>Url``.
+
+    Where that is unset, a local session gets a Derby database embedded in its own process, which opens no
+    port and which no other process can see.
+    """
+    setting = f"spark.tillhouse.transfer.{role}Url"
+    if url := spark.conf.get(setting, None):
+        return Database(url)
+    if not runs_locally(spark):
+        raise TillhouseError(f"Set {setting} to the JDBC address of a database that every executor can reach.")
+    return Database(f"jdbc:derby:{urlsplit(scratch_folder(spark, 'database')).path}/derby;create=true")
+
+
 def copied_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A warehouse that starts with writable copies of some stored tables."""
     warehouse, read = empty_warehouse(spark), stored_tables(spark, data_dir)
