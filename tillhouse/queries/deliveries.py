@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs import deliveries as delivery_jobs
 from tillhouse.jobs.staging import import_tables
+from tillhouse.jobs.stores import enforce_stores
 from tillhouse.plans import deliveries, marts
 from tillhouse.queries import inputs
 from tillhouse.queries import shared_sql as sql
@@ -36,6 +37,14 @@ FROM counted
 """
 
 
+def enforce_stores_across_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the deliveries in two runs, refusing each that contradicts what is known of a store."""
+    root = inputs.empty_warehouse(spark).folder.uri
+    earlier, later = inputs.in_two_waves(inputs.delivered_lines(spark, data_dir), "delivered_at")
+    enforce_stores(Warehouse(spark, root), earlier)
+    return enforce_stores(Warehouse(spark, root), later)
+
+
 def resume_interrupted_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the run of the latest delivery between staging and the marts, and finish it from stored state."""
     warehouse, delivered = inputs.empty_warehouse(spark), inputs.delivered_lines(spark, data_dir)
