@@ -6,7 +6,9 @@ import pytest
 
 from tests.support import assert_same_rows, deliveries_frame, frame, line, lines_frame, rows_of
 from tillhouse import tables
+from tillhouse.errors import ConstraintViolation
 from tillhouse.jobs import dimensions
+from tillhouse.jobs.repair import repair_warehouse
 from tillhouse.jobs.snowflake import OVERLONG_GENDER_LINES, incremental_load, normalize_staging
 from tillhouse.jobs.staging import import_tables, load_if_empty
 from tillhouse.plans.audits import orphan_rows
@@ -81,6 +83,43 @@ def test_an_incremental_load_keeps_stored_rows_and_resolves_new_ones(spark, fill
     assert set(rows_of(again, "rows_added")) == {(0,)} and filled.snapshot().version == version
 
 
+def test_normalizing_keeps_history_and_adds_each_staged_line_once(spark, filled):
+    incremental_load(filled, lines_frame(spark, BATCH))
+    history = set(rows_of(filled.read(tables.SALE_ITEMS)))
+    for copies in (2, 2, 3):
+        counts = normalize_staging(filled, lines_frame(spark, [line()] * copies))
+        assert_same_rows(counts, [(table.name, copies if table == tables.SALE_ITEMS else 1, 0) for table in STORED])
+        sale_items = set(rows_of(filled.read(tables.SALE_ITEMS)))
+        assert history <= sale_items and len(sale_items) == 5 + copies
+        history = sale_items
+
+
+def test_a_repair_merges_duplicates_and_mends_references_once_and_for_all(spark, filled, tmp_path):
+    sales = [(9, "F1", SOLD_AT, 8, 77, None, None), (12, "F1", SOLD_AT, 5, 3, None, None)]
+    sales += [(number, None, SOLD_AT, None, 3, None, None) for number in (13, 14)]
+    sold = [(1, 12, 7, 2.0, 6.0, 5.0), (2, 50, None, None, 1.0, 1.0)]
+    import_tables(filled, {t: frame(spark, t, rows) for t, rows in [(tables.SALES, sales), (tables.SALE_ITEMS, sold)]})
+    once, twice = (Warehouse(spark, str(tmp_path / name)) for name in ("once", "twice"))
+
+    outcomes = repair_warehouse(filled.snapshot().read, once).where("table_name = 'sales'").drop("table_name")
+    assert_same_rows(outcomes, [(9, 9, 5, None), (12, 9, 5, None), (13, 13, None, 3), (14, 14, None, 3)])
+    assert_same_rows(once.read(tables.CLIENTS), [(5, "100", "Old name", "F")])
+    assert_same_rows(once.read(tables.SALE_ITEMS), [(1, 9, 7, 2.0, 6.0, 5.0), (2, None, None, None, 1.0, 1.0)])
+
+    repair_warehouse(once.snapshot().read, twice)
+    for table in STORED:
+        assert_same_rows(twice.read(table), rows_of(once.read(table)))
+
+
+def test_a_repair_that_would_double_a_sold_line_is_not_published(spark, filled, tmp_path):
+    items = [(7, code, "Same id", 2, 6, 1.0) for code in ("I1", "I2")]
+    import_tables(filled, {tables.ITEMS: frame(spark, tables.ITEMS, items)})
+    target = Warehouse(spark, str(tmp_path / "repaired"))
+    with pytest.raises(ConstraintViolation, match="sale items"):
+        repair_warehouse(filled.snapshot().read, target)
+    assert target.snapshot().tables() == []
+
+
 def test_merging_the_same_lines_again_adds_nothing(spark, filled):
     delivered = deliveries_frame(spark, [row | {"delivered_at": datetime(2017, 3, 2)} for row in BATCH])
     merges = {

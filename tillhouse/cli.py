@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import ConstraintViolation, NoWarehouse, TillhouseError
-from tillhouse.jobs import deliveries, maintenance, marts, snowflake, transfer, workbooks
+from tillhouse.jobs import deliveries, maintenance, marts, repair, snowflake, stores, transfer, workbooks
 from tillhouse.plans.marts import monthly_purchases, revenue_for_gender, total_revenue
 from tillhouse.queries.catalog import named_queries
 from tillhouse.reports import REPORTS
@@ -41,6 +41,7 @@ _STREAMS = {
 _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "the warehouse folder"},
     "--input": {"required": True, "help": "the folder to read"},
+    "--into": {"required": True, "help": "the folder of the warehouse to write"},
     "--staging": {"help": "Parquet lines to use in place of the warehouse's own staging table"},
     "--load-time": {"type": datetime.fromisoformat, "help": "the time given to undated lines (default: now)"},
     "--every": {"help": "keep running and look for files at this interval, such as '5 minutes'"},
@@ -94,6 +95,18 @@ def nightly_run(spark: SparkSession, options: Namespace) -> DataFrame:
     return deliveries.delivery_totals(warehouse.snapshot(), since_version=version_before)
 
 
+@_command("--input", "--warehouse", "--output")
+def enforce_stores(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Stage the new deliveries in a folder, except those that contradict what is known of a store."""
+    return stores.enforce_stores(Warehouse(spark, options.warehouse), read_deliveries(spark, options.input))
+
+
+@_command("--warehouse", "--into", "--output")
+def repair_keys(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy the snowflake schema to another warehouse, merging duplicates and mending references."""
+    return repair.repair_warehouse(_existing(spark, options).snapshot().read, Warehouse(spark, options.into))
+
+
 @_command("--warehouse", "--staging", "--output")
 def normalize(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fill the snowflake schema from all staged lines."""
@@ -131,11 +144,16 @@ def import_database(spark: SparkSession, options: Namespace) -> None:
 def transfer_marts(spark: SparkSession, options: Namespace) -> None:
     """Replace the three marts in one database from the lines staged in another."""
     warehouse = Warehouse(spark, options.warehouse)
-    source = Database(options.source, connections=options.connections)
-    target = Database(options.target, {"createTableOptions": options.table_options}, options.connections)
+    source, target = Database(options.source, connections=options.connections), _target(options)
     transfer.transfer_purchases(warehouse, source, target, _load_time(options), options.batch_size, with_rollups=True)
 
 
+@_command("--warehouse", "--target", "--connections", "--batch-size", "--table-options", "--output")
+def publish_rollups(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the two daily rollups in a database from the warehouse's purchases."""
+    return transfer.publish_rollups(_existing(spark, options).read(PURCHASES), _target(options), options.batch_size)
+
+
 @_command("--input", "--warehouse", "--load-time", "--every", "--files-per-batch")
 def watch_workbooks(spark: SparkSession, options: Namespace) -> None:
     """Take the new workbooks in a folder into all tables, each file once."""
@@ -226,6 +244,10 @@ def _existing(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _target(options: Namespace) -> Database:
+    return Database(options.target, {"createTableOptions": options.table_options}, options.connections)
+
+
 def _load_time(options: Namespace) -> datetime:
     return options.load_time or datetime.now()
 
@@ -235,7 +257,7 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _staged(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return _lines(warehouse.spark, options.staging) if options.staging else warehouse.read(STAGING)
+    return _lines(warehouse.spark, options.staging) if options.staging else marts.staged_lines(warehouse.snapshot())
 
 
 def _unless_violated(counts: DataFrame) -> DataFrame:

@@ -3,12 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.jobs import dimensions
+from tillhouse.jobs import dimensions, repair
 from tillhouse.jobs.snowflake import incremental_load
 from tillhouse.queries import inputs
 from tillhouse.queries import shared_sql as sql
-from tillhouse.tables import BRANCHES, BRANDS, CATEGORIES, CLIENTS, ITEMS, SALES, SALESMEN, SNOWFLAKE
+from tillhouse.tables import (
+    BRANCHES,
+    BRANDS,
+    CATEGORIES,
+    CLIENTS,
+    FOREIGN_KEYS,
+    ITEMS,
+    SALES,
+    SALESMEN,
+    SNOWFLAKE,
+    UNIQUELY_KEYED,
+    Table,
+)
 
 
 def incremental_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,3 +183,29 @@ UNION ALL (
     WHERE ficheno IS NOT NULL AND date_ IS NOT NULL
     ORDER BY client_id, salesman_id, start_date NULLS LAST, end_date NULLS LAST)
 """
+
+
+def repair_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the duplicates of the stored tables and mend their references. Say what became of each row."""
+    outcomes = repair.repair_warehouse(inputs.stored_tables(spark, data_dir), inputs.empty_warehouse(spark))
+    return outcomes.withColumn("table_name", F.concat(F.lit(inputs.STORED), "table_name"))
+
+
+def _survivors_sql(table: Table) -> str:
+    own = table.id_column
+    key = table.key if table in UNIQUELY_KEYED else [own]
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    kept = f"if({has_key}, min({own}) OVER (PARTITION BY {', '.join(key)}), {own})"
+    return f"(SELECT {own} AS row_id, {kept} AS kept_id FROM stored_{table.name})"
+
+
+def _repaired_sql(table: Table) -> str:
+    parents = [parent for child, parent in FOREIGN_KEYS if child == table]
+    mended = [f"(SELECT p.kept_id FROM {_survivors_sql(each)} p WHERE p.row_id = t.{each.id_column})" for each in parents]
+    first, second, *_ = *mended, "NULL::BIGINT", "NULL::BIGINT"
+    return f"""
+SELECT 'stored_{table.name}' AS table_name, s.row_id, s.kept_id, {first} AS first_ref, {second} AS second_ref
+FROM {_survivors_sql(table)} s JOIN stored_{table.name} t ON t.{table.id_column} = s.kept_id"""
+
+
+REPAIR_WAREHOUSE_SQL = "\nUNION ALL".join(map(_repaired_sql, SNOWFLAKE))
