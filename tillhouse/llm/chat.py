@@ -38,7 +38,8 @@ def rotate_perspectives(turns: DataFrame, max_turns: int = 512, max_chars: int =
     letters, digits, '.' and '-', so neither can forge a message. No rows give no rows; other columns are ignored.
     """
     speaker = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_SPEAKER)).alias("name")
-    segments = _in_segments(turns.select("conv_id", "turn", speaker, text_or_empty().alias("text")), max_turns, max_chars)
+    named = turns.select("conv_id", "turn", speaker, text_or_empty().alias("text"))
+    segments = _in_segments(named, max_turns, max_chars)
     content = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "<$1>").alias("content")
     said = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "name", content)))
     dialogues = segments.groupBy("conv_id", "segment").agg(said.alias("said"))

@@ -175,7 +175,8 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _Index) -> Iterator[pa.Recor
             known = {gram: sieve.find(_gram_hashes(words.symbols, gram)) for gram, sieve in sieves.items()}
             found = [table for each in index.classes for table in _matches(words, known[each.gram], each)]
             if found:
-                best = pa.concat_tables(found).group_by(["doc", "item"], use_threads=False).aggregate([("edits", "min")])
+                pairs = pa.concat_tables(found).group_by(["doc", "item"], use_threads=False)
+                best = pairs.aggregate([("edits", "min")])
                 doc, item, edits = (best[name].combine_chunks() for name in ("doc", "item", "edits_min"))
                 leaks = docs.select(IDENTITY).take(doc).append_column("item_id", index.item_ids.take(item))
                 yield leaks.append_column("edits", edits)

@@ -26,8 +26,10 @@ def identity() -> list[Column]:
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to ``findings`` that have at most one row for each ``IDENTITY``."""
-    named = findings.select(_key(*IDENTITY), *findings.drop(*IDENTITY).columns)
-    return docs.join(named, _key(*identity()) == named["_identity"], how).drop(named["_identity"])
+    # Longer than any name that the documents have.
+    key = "identity" + "_" * max(map(len, docs.columns))
+    named = findings.select(_key(*IDENTITY).alias(key), *findings.drop(*IDENTITY).columns)
+    return docs.select("*", _key(*identity()).alias(key)).join(named, key, how).drop(key)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

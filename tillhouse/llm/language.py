@@ -36,7 +36,7 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit the network to the ``text`` and ``lang`` of a sample of at most ``sample_rows`` documents.
 
-    Each language gets the same share of the sample, and each document gives 512 characters from a place
+    Each language gets the same share of the sample, and each distinct text gives 512 characters from a place
     that its hash picks. So the model depends neither on the order of the rows nor on their partitions.
     Rows without a ``lang`` or a letter teach nothing; if none is left, the model knows no language.
     """
@@ -79,7 +79,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
 def _sample(docs: DataFrame, sample_rows: int, seed: int) -> DataFrame:
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text")).where("lang IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().take(sample_rows + 1)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text")).take(sample_rows + 1)
     if len(sizes) > sample_rows:
         raise ValueError(f"a sample of {sample_rows} rows cannot hold every language")
     shares = F.create_map(*(F.lit(x) for lang, size in sizes for x in (lang, sample_rows / len(sizes) / size)))

@@ -126,7 +126,7 @@ DETECTORS = (
     Detector(
         kind="local_phone",
         clue="[0-9]",
-        pattern=r"(?=[(0-9])(?<![0-9+][\x20.-]?)(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+        pattern=r"(?=[(\d])(?<![\d+][\x20.-]?)(?:\(\d{3}\)\x20?|\d{3}[\x20.-])\d{3}[\x20.-]\d{4}(?!\d)",
         is_valid=lambda match: _digits(match).rlike("^[2-9]"),
         score=0.3,
         supporting_words="call|fax|mobile|phone|tel",

@@ -126,7 +126,8 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, and report from the archives alone its payload and which page holds that."""
     folder = f"{scratch_folder(spark, 'archives')}/pages"
     warc.write_archives(table(spark, data_dir, "pages"), folder, CAPTURE_TIME)
-    measures = {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": warc.payload_digest("payload")}
+    payload = F.col("payload")
+    measures = {"payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": warc.payload_digest(payload)}
     records = warc.read_records(spark, folder).withColumns(measures)
     page_id = warc.head_field(F.col("head"), warc.PAGE_ID_FIELD).cast("long").alias("page_id")
     records = records.select("record_type", "record_id", "concurrent_to", "refers_to", page_id, *measures)

@@ -73,7 +73,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows:
         rivals = _with_text(rivals, docs) if level == 0 else rivals
 
         sorts = max(total_bytes // _SORT_BYTES, shuffle_partitions(docs.sparkSession))
-        part = F.pmod(F.xxhash64(*IDENTITY, "start"), "parts")
+        part = F.pmod(F.xxhash64(*IDENTITY, "start", F.spark_partition_id()), "parts")
         grouped = rivals.withColumn("sort", F.pmod(F.xxhash64("anchor", part), F.lit(sorts))).groupBy("sort")
         outcome = materialize(grouped.applyInArrow(_sorter(window, level), f"{_RUN_DDL}, text binary"))
         spans = spans.unionByName(outcome.where("anchor IS NULL").select(spans.columns))

@@ -115,14 +115,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     record = F.struct("*").alias("record")
     companions = records.where(F.col("record_type").isin(REQUEST, METADATA)).select(record, F.explode(ids).alias("id"))
-    gathered = companions.join(aliases, "id").groupBy("capture").agg(F.collect_list("record").alias("companions"))
+    gathered = lookup(companions, aliases, ["id"]).groupBy("capture").agg(F.collect_set("record").alias("companions"))
     responses = records.where(is_response).select(record, F.col("record_id").alias("capture"))
 
     def of_type(record_type: str) -> Column:
         found = F.filter(F.coalesce("companions", F.array()), lambda each: each.record_type == record_type)
         return F.sort_array(F.array_distinct(found))
 
-    return responses.join(gathered, "capture", "left").select(
+    return lookup(responses, gathered, ["capture"], "left").select(
         F.col("record").alias(RESPONSE), F.get(of_type(REQUEST), 0).alias(REQUEST), of_type(METADATA).alias(METADATA)
     )
 
