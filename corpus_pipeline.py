@@ -40,7 +40,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     tokenizer = inputs.multilingual_tokenizer()
     encoded = bpe.encode(docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash")), tokenizer)
     decoded = bpe.decode(encoded.selectExpr("doc_id", "text_hash", "ids", "ids AS to_decode"), tokenizer, "to_decode")
-    return decoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "xxhash64(bytes) = text_hash AS lossless")
+    lossless = F.xxhash64("bytes") == F.col("text_hash")
+    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), lossless.alias("lossless"))
 
 
 STAGES = [
