@@ -27,9 +27,10 @@ _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 1 << 20
 _SLICE_TOKENS = 1 << 18
 _CHUNKS_PER_CALL = 512
+_REMEMBERED_TOKENS = 1 << 21
 
 
 def load_tokenizer(rank_file: str) -> Tokenizer:
@@ -57,7 +58,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """
     texts = docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
     ddl = "ids array<int>, starts array<int>, ends array<int>"
-    return map_column(texts, "text", lambda values: _encode(values, tokenizer), ddl, _SLICE_BYTES)
+    return map_column(texts, "text", _Encoder(tokenizer), ddl, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
@@ -94,23 +95,56 @@ def _last_parts(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> list[pa.Array]:
-    """Tokenize each distinct chunk of the texts once, and copy its tokens to wherever it occurs."""
-    data, text_offsets = flat_bytes(texts)
-    chunk_offsets = _chunk_offsets(data, text_offsets)
-    first_chunks = np.searchsorted(chunk_offsets, text_offsets)
-    chunks = binary_array(data, chunk_offsets).dictionary_encode()
-    distinct, which = chunks.dictionary.cast(pa.string()), chunks.indices.to_numpy()
-    ids, spans, counts = _tokenize(distinct.to_pylist(), tokenizer)
+class _Encoder:
+    """Cuts texts into chunks of about a word, and copies a chunk's tokens to wherever it occurs.
 
-    characters = offsets_of(pc.utf8_length(distinct).to_numpy()[which])
-    chunk_starts = characters[:-1] - np.repeat(characters[first_chunks[:-1]], np.diff(first_chunks))
-    sizes = counts[which]
-    shift = np.repeat(chunk_starts.astype(np.int32), sizes)
-    tokens = ranges(offsets_of(counts)[which], sizes)
-    bounds = offsets_of(sizes)[first_chunks].astype(np.int32)
-    columns = ids[tokens], spans[0::2][tokens] + shift, spans[1::2][tokens] + shift
-    return [pa.ListArray.from_arrays(bounds, values) for values in columns]
+    The library sees a chunk only the first time that a task meets it, or after the task's memory has filled up.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        data, text_offsets = flat_bytes(texts)
+        chunk_offsets = _chunk_offsets(data, text_offsets)
+        first_chunks = np.searchsorted(chunk_offsets, text_offsets)
+        chunks = binary_array(data, chunk_offsets).dictionary_encode()
+        distinct, which = chunks.dictionary.cast(pa.string()), chunks.indices.to_numpy()
+        entries = self._entries(distinct)[which]
+
+        sizes = self._counts[entries]
+        ids, starts, ends = self._tokens[ranges(offsets_of(self._counts)[entries], sizes)].T
+        characters = offsets_of(pc.utf8_length(distinct).to_numpy()[which])
+        chunk_starts = characters[:-1] - np.repeat(characters[first_chunks[:-1]], np.diff(first_chunks))
+        shift = np.repeat(chunk_starts.astype(np.int32), sizes)
+        bounds = offsets_of(sizes)[first_chunks].astype(np.int32)
+        return [pa.ListArray.from_arrays(bounds, values) for values in (ids, starts + shift, ends + shift)]
+
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each chunk is among the remembered ones, after the unknown ones have been added."""
+        if len(self._tokens) > _REMEMBERED_TOKENS:
+            self._forget()
+        places = pc.index_in(self._chunks, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._chunks) + np.arange(len(unknown))
+
+        portions = (unknown[at : at + _CHUNKS_PER_CALL] for at in range(0, len(unknown), _CHUNKS_PER_CALL))
+        self._tokens, self._counts = map(np.concatenate, zip((self._tokens, self._counts), *map(self._ask, portions)))
+        self._chunks = pa.concat_arrays([self._chunks, unknown])
+        return entries
+
+    def _ask(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each token, with its id and its start and end in its chunk; and each chunk's number of rows."""
+        encoding = self._tokenizer.encode(chunks.to_pylist(), is_pretokenized=True)
+        spans = np.fromiter(chain.from_iterable(encoding.offsets), np.int32).reshape(-1, 2)
+        return np.column_stack([np.array(encoding.ids, np.int32), spans]), np.bincount(encoding.word_ids)
+
+    def _forget(self) -> None:
+        self._chunks = pa.array([], pa.string())
+        self._tokens, self._counts = np.zeros((0, 3), np.int32), np.zeros(0, np.int64)
 
 
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
@@ -123,17 +157,6 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _tokenize(chunks: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids of all chunks, each id's start and end within its chunk, and each chunk's number of ids."""
-    ids, spans, counts = [], [], []
-    for first in range(0, len(chunks), _CHUNKS_PER_CALL):
-        encoding = tokenizer.encode(chunks[first : first + _CHUNKS_PER_CALL], is_pretokenized=True)
-        ids += encoding.ids
-        spans += chain.from_iterable(encoding.offsets)
-        counts += np.bincount(encoding.word_ids).tolist()
-    return np.array(ids, np.int32), np.array(spans, np.int32), np.array(counts, np.int64)
-
-
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     """The last of ``tokens`` is empty and stands in for unknown ids."""
     ids = lists.flatten().fill_null(-1).to_numpy()
