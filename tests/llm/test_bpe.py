@@ -57,7 +57,8 @@ def test_offsets_are_those_of_the_library_on_the_whole_text(spark, tokenizer):
 def test_ids_that_end_inside_a_character_keep_their_bytes(spark, tokenizer, expected_ids):
     ids = expected_ids("a𓀀")
     lists = [(0, ids[:-1]), (1, None), (2, [ids[0], None, -5, 10**6])]
-    cut, missing, unknown = sorted(bpe.decode(spark.createDataFrame(lists, "n int, ids array<int>"), tokenizer).collect())
+    encoded = spark.createDataFrame(lists, "n int, ids array<int>")
+    cut, missing, unknown = sorted(bpe.decode(encoded, tokenizer).collect())
     assert "a𓀀".encode().startswith(cut.bytes) and len(cut.bytes) > 1 and cut.text == "a\ufffd"
     assert (missing.text, unknown.text) == ("", "a")
 
@@ -74,6 +75,7 @@ def test_the_query_digests_every_sample_document_without_a_shuffle(spark, data_r
         return hashlib.sha256(text.encode()).hexdigest()
 
     result = queries.token_round_trip(spark, f"{data_root}/sf0.01")
-    encoded = [(doc_id, expected_ids(text), text) for doc_id, text in sample_rows(data_root, "documents", "doc_id", "text")]
+    texts = sample_rows(data_root, "documents", "doc_id", "text")
+    encoded = [(doc_id, expected_ids(text), text) for doc_id, text in texts]
     assert "Exchange" not in plan_of(result)
     assert_same_rows(result, [(n, len(ids), digest(",".join(map(str, ids))), digest(text)) for n, ids, text in encoded])

@@ -21,7 +21,8 @@ def contents(row, masks=(True, False)):
 
 
 def test_each_of_three_parties_is_the_assistant_once(spark):
-    said = [(1, 3, "cy", "Me 🙂"), (1, 0, "system", "Be brief."), (1, 1, "ann", "Tea?"), (1, 2, "bo", "No"), (1, 4, "ann", "OK")]
+    dialogue = [("system", "Be brief."), ("ann", "Tea?"), ("bo", "No"), ("cy", "Me 🙂"), ("ann", "OK")]
+    said = [(1, number, *turn) for number, turn in enumerate(dialogue)][::-1]
     sides = {row.assistant: row for row in rotate_perspectives(turns(spark, said)).collect()}
     assert sides["ann"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
@@ -30,7 +31,8 @@ def test_each_of_three_parties_is_the_assistant_once(spark):
         "<|im_start|>user name=cy\nMe 🙂<|im_end|>\n"
         "<|im_start|>assistant\nOK<|im_end|>\n"
     )
-    assert {name: contents(row, [True]) for name, row in sides.items()} == {"ann": ["Tea?", "OK"], "bo": ["No"], "cy": ["Me 🙂"]}
+    trained = {name: contents(row, [True]) for name, row in sides.items()}
+    assert trained == {"ann": ["Tea?", "OK"], "bo": ["No"], "cy": ["Me 🙂"]}
     assert [message.role for message in sides["bo"].messages] == ["system", "user", "assistant", "user", "user"]
     assert sides["cy"].trained_chars == len(f"Me 🙂{CLOSING}")
 
@@ -63,7 +65,8 @@ def test_a_huge_conversation_is_cut_into_segments_that_lose_no_turn(strained):
     for row in sides:
         trained[row.conv_id, row.assistant] += contents(row, [True])
     expected = {(None, f"p{party}"): [text for *_, text in huge[party::3]] for party in range(3)}
-    assert trained == expected | {(1, "a"): ["again"] * 700, (2, "a"): ["é" * 200_000], (2, "b"): ["short"], (3, "a"): ["whole"]}
+    expected |= {(1, "a"): ["again"] * 700, (2, "a"): ["é" * 200_000], (2, "b"): ["short"], (3, "a"): ["whole"]}
+    assert trained == expected
 
 
 def test_the_query_renders_the_sample_natively(spark, data_root):
@@ -72,11 +75,13 @@ def test_the_query_renders_the_sample_natively(spark, data_root):
         dialogues[conv_id].append((role, text))
 
     def rendered(said, side):
-        headers = {"system": "system", side: "assistant"}
-        return "".join(f"<|im_start|>{headers.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for role, text in said)
+        headers = {role: f"user name={role}" for role, _ in said} | {"system": "system", side: "assistant"}
+        return "".join(f"<|im_start|>{headers[role]}\n{text}<|im_end|>\n" for role, text in said)
 
     result = queries.chat_perspectives(spark, f"{data_root}/sf0.01")
     assert_native(result)
     assert sorted(rows_of(result, "conv_id", "assistant", "text")) == sorted(
-        (conv_id, side, rendered(said, side)) for conv_id, said in dialogues.items() for side in dict(said).keys() - {"system"}
+        (conv_id, side, rendered(said, side))
+        for conv_id, said in dialogues.items()
+        for side in dict(said).keys() - {"system"}
     )

@@ -44,8 +44,11 @@ def test_verification_gives_the_exact_distance(item, text):
 def test_the_target_recall_is_reached_at_the_most_edits_allowed(spark):
     draw = random.Random(3)
     items = [prose(draw.randint(10, 70), seed) for seed in range(60)]
-    planted = [(number, damaged(item, len(item.split()) // 5, draw)) for number, item in enumerate(items) for _ in range(10)]
-    texts = [f"{prose(draw.randint(0, 9), -n)} {copy} {prose(draw.randint(0, 9), -n - 0.5)}" for n, (_, copy) in enumerate(planted, 100)]
+    planted = [(n, damaged(item, len(item.split()) // 5, draw)) for n, item in enumerate(items) for _ in range(10)]
+    texts = [
+        f"{prose(draw.randint(0, 9), -n)} {copy} {prose(draw.randint(0, 9), -n - 0.5)}"
+        for n, (_, copy) in enumerate(planted, 100)
+    ]
 
     found = rows_of(find_leaks(documents(spark, texts), benchmark(spark, items)), "doc_id", "item_id", "edits")
     assert len(found) >= Search().recall * len(texts)
@@ -57,9 +60,14 @@ def test_the_target_recall_is_reached_at_the_most_edits_allowed(spark):
 def test_blocks_find_what_a_plain_search_finds_and_nothing_else(strained):
     draw = random.Random(5)
     items = [prose(size, size) for size in (5, 6, 9, 14, 15, 30, 31, 200)]
-    texts = [f"{prose(20, 900)} {damaged(item, edits, draw)}" for item in items for edits in (0, 1, len(item.split()) // 2)]
+    copies = [damaged(item, edits, draw) for item in items for edits in (0, 1, len(item.split()) // 2)]
+    texts = [f"{prose(20, 900)} {copy}" for copy in copies]
     texts += [" and ".join(items), prose(400, 901)]
-    distances = {(d, i): plain_distance(item.split(), text.split()) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    distances = {
+        (doc_id, item_id): plain_distance(item.split(), text.split())
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    }
     expected = [(*pair, edits) for pair, edits in distances.items() if edits <= len(items[pair[1]].split()) // 5]
 
     leaks = find_leaks(documents(strained, texts), benchmark(strained, items), Search(recall=0.999, block_bytes=1000))

@@ -30,7 +30,8 @@ def test_the_table_tells_contents_with_equal_hashes_apart():
 @pytest.mark.parametrize("bucket_bytes, fewest_levels", [(exact_dedup.BUCKET_BYTES, 1), (4000, 3)])
 def test_groups_are_the_same_however_often_buckets_overflow(strained, monkeypatch, bucket_bytes, fewest_levels):
     spaced = ["a b", "a\tb", "a \r\n\x0b\x0cb", "a  b", " a b", "\na b", "a b ", "a\u00a0b", "a\x1cb", "A b"]
-    texts = [*ODD_TEXTS, *spaced, *[prose(50_000, 1)] * 6, *[prose(20, 2)] * 400, *(prose(20, n % 300) for n in range(700))]
+    copies = [prose(50_000, 1)] * 6 + [prose(20, 2)] * 400 + [prose(20, n % 300) for n in range(700)]
+    texts = [*ODD_TEXTS, *spaced, *copies]
     rows = [*enumerate(texts), (None, "a b"), (None, "no id"), (None, "no id"), *[(5000, "twice")] * 2, (5000, "once")]
     levels, partitioned = [], exact_dedup._partitioned
     monkeypatch.setattr(exact_dedup, "_partitioned", lambda *arguments: levels.append(1) or partitioned(*arguments))
@@ -41,7 +42,8 @@ def test_groups_are_the_same_however_often_buckets_overflow(strained, monkeypatc
 
 
 def test_one_whole_row_stays_of_any_content(spark):
-    rows = [(2, "Same", "b"), (2, "Same", "a"), (3, "same", "c"), (2, "other", None), (None, None, "d"), (None, "", "e")]
+    rows = [(2, "Same", "b"), (2, "Same", "a"), (3, "same", "c"), (2, "other", None)]
+    rows += [(None, None, "d"), (None, "", "e")]
     docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
     assert_same_rows(exact_dedup.drop_exact_duplicates(docs, F.lower("text")), [rows[1], rows[3], rows[4]])
     assert rows_of(exact_dedup.duplicate_groups(documents(spark, []))) == []
@@ -55,4 +57,5 @@ def test_the_rows_that_stay_are_picked_in_one_shuffle_of_each_side(strained):
 
 def test_the_query_matches_its_sql(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    assert_same_rows(queries.exact_duplicates(spark, folder), duckdb_over(folder).sql(queries.EXACT_DUPLICATES_SQL).fetchall())
+    expected = duckdb_over(folder).sql(queries.EXACT_DUPLICATES_SQL).fetchall()
+    assert_same_rows(queries.exact_duplicates(spark, folder), expected)

@@ -29,7 +29,8 @@ PLAIN = {
 
 def plain_spans(text):
     matches = ((kind, match) for kind, (pattern, _) in PLAIN.items() for match in re.finditer(pattern, text or ""))
-    return sorted(((kind, *match.span()) for kind, match in matches if PLAIN[kind][1](match[0])), key=lambda span: span[1])
+    confirmed = [(kind, *match.span()) for kind, match in matches if PLAIN[kind][1](match[0])]
+    return sorted(confirmed, key=lambda span: span[1])
 
 
 def spans_by_text(spark, texts):
@@ -38,9 +39,11 @@ def spans_by_text(spark, texts):
 
 def test_the_certain_kinds_equal_the_plain_patterns_on_jumbled_texts(spark):
     draw = random.Random(1)
-    pieces = [*"@@..-+ _()a0\n\x00é🙂٣", "a@b.c", "1.2.3.4", "255", "256", "0001", "4111 1111 1111 1111", "+1 (555) 010-9999"]
+    pieces = [*"@@..-+ _()a0\n\x00é🙂٣", "a@b.c", "1.2.3.4", "255", "256", "0001"]
+    pieces += ["4111 1111 1111 1111", "+1 (555) 010-9999"]
     texts = ["".join(draw.choices(pieces, k=draw.randint(1, 14))) for _ in range(4000)]
-    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "999.1.1.1.1", "1.2.3.4.5.6.7.8", "0" * 40 + "1.2.3.4", "9" * 30 + ".1.1.1", "1.2.3.4@a.b"]
+    texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4@a.b", "999.1.1.1.1", "1.2.3.4.5.6.7.8"]
+    texts += ["0" * 40 + "1.2.3.4", "9" * 30 + ".1.1.1"]
     for text, spans in zip(texts, spans_by_text(spark, texts), strict=True):
         assert [span[:3] for span in spans if span.kind in PLAIN] == plain_spans(text), text
 

@@ -89,5 +89,8 @@ def test_no_rows_give_none(spark):
 
 def test_the_query_matches_the_count_on_the_sample(spark, data_root):
     removals = plain_removal(sample_rows(data_root, "documents", "doc_id", "text"), 400)
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in removals]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in removals
+    ]
     assert_same_rows(queries.repeated_passages(spark, f"{data_root}/sf0.01"), expected)

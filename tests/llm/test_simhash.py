@@ -77,7 +77,8 @@ def test_links_connect_just_what_all_pairs_connect(strained, distance, paired_bu
         prints += [flipped(centre, draw.randint(0, radius), draw) for _ in range(size)]
     for _ in range(30):
         prints.append(flipped(prints[-1], distance, draw))
-    links = simhash.close_links(strained.createDataFrame(pa.table({"fingerprint": prints})), distance, paired_bucket_size)
+    table = strained.createDataFrame(pa.table({"fingerprint": prints}))
+    links = simhash.close_links(table, distance, paired_bucket_size)
     assert connected_groups(rows_of(links)) == plain_groups(prints, distance)
 
 

@@ -20,7 +20,8 @@ def plain_rule(url):
     """The host, the path, and the rule that decides with its verdict."""
     host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
-    fitting = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    of_host = [rule for rule in queries.URL_RULES if f".{host}".endswith(f".{rule.host}")]
+    fitting = [rule for rule in of_host if path.startswith(rule.path)]
     best = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
     return host, path, best and best.host + best.path, best.verdict if best else "allow"
 
@@ -30,13 +31,11 @@ def slug(number):
 
 
 def test_the_longest_rule_decides_on_odd_urls(spark):
-    urls = [
-        None, "", "example.com/en/", "://", "x://com", "x://com/", "HTTP://WWW.Example.COM/en/A", "http://É.example.com/en/",
-        "http://example.com/EN/", "http://notexample.com/en/", "http://a.www.example.com/en/?q", "http://example.com?/en/",
-        "http://example.com:80/en/", "http://u@example.com/en/", "http://a.net#/es/", "http://a.net/es", "http://a.net/es/",
-        "a?b://net/fr/x://example.com/en/", "http://a\n.net/fr/\nb", "http://internet/fr/", "http://a.org" + "/*" * 20_000,
-        "http://a.net/es/",
-    ]
+    urls = [None, "", "example.com/en/", "://", "x://com", "x://com/", "a?b://net/fr/x://example.com/en/"]
+    urls += ["HTTP://WWW.Example.COM/en/A", "http://É.example.com/en/", "http://example.com/EN/"]
+    urls += ["http://notexample.com/en/", "http://internet/fr/", "http://a.www.example.com/en/?q"]
+    urls += ["http://example.com?/en/", "http://a.net#/es/", "http://example.com:80/en/", "http://u@example.com/en/"]
+    urls += ["http://a.net/es", *["http://a.net/es/"] * 2, "http://a\n.net/fr/\nb", "http://a.org" + "/*" * 20_000]
     clashing = {name: F.lit(0) for name in ("host", "path", "shape", "template", "verdict")}
     judged = judge_urls(pages(spark, [(url, None) for url in urls]).withColumns(clashing), queries.URL_RULES)
     expected = [(number, *plain_rule(url)) for number, url in enumerate(urls)]
@@ -49,7 +48,8 @@ def test_similar_branches_merge_and_impure_templates_are_rejected(strained):
     for number in range(40):
         site += [(f"http://a.org/{section}/{slug(number)}", number % 10 == 0) for section in ("news", "sport")]
         site += [(f"http://a.org/ads/{number}/{number:032x}", True), (f"http://b.org/ads/{number}", False)]
-    unlabelled = ["http://a.org/ads/77/" + "f" * 32, "http://a.org/news/fresh", "http://a.org/rare/x", "http://b.org/ads/77"]
+    unlabelled = [f"http://a.org/{path}" for path in ("ads/77/" + "f" * 32, "news/fresh", "rare/x")]
+    unlabelled.append("http://b.org/ads/77")
     rows = [(url, None) for url in unlabelled] + [("http://c.org/once", True), ("http://a.com/ads/1", True)] + site
     judged = judge_urls(pages(strained, rows), queries.URL_RULES).orderBy("page_id").collect()
 
@@ -67,7 +67,8 @@ def test_similar_branches_merge_and_impure_templates_are_rejected(strained):
 
 
 def test_merged_branches_pool_their_subtrees_and_deep_paths_count_whole(spark):
-    rows = [(f"http://a.org/{slug(user)}/{leaf}", leaf == "x/spam") for user in range(30) for leaf in ("x/spam", "x/posts")]
+    leaves = {"x/spam": True, "x/posts": False}
+    rows = [(f"http://a.org/{slug(user)}/{leaf}", is_bad) for user in range(30) for leaf, is_bad in leaves.items()]
     judged = judge_urls(pages(spark, rows), settings=TreeSettings(max_depth=2))
     assert set(rows_of(judged, "template", "verdict")) == {("/*/x/spam", "block"), ("/*/x/posts", "allow")}
 
