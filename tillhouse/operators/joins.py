@@ -31,7 +31,8 @@ class HotKeys:
         self._rows, self._keys = rows, [tuple(key) for key in keys]
 
     def hashes(self, key: Sequence[str]) -> list[int]:
-        return self._hashes[tuple(key)]
+        """Those of one of the keys. An only key may go by any name."""
+        return self._hashes[tuple(key) if len(self._keys) > 1 else self._keys[0]]
 
     @cached_property
     def _hashes(self) -> dict[tuple[str, ...], list[int]]:
