@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.operators.keys import serial_ids
 from tillhouse.session import materialize, spread
 
 
@@ -53,9 +54,14 @@ def _whole_baskets(members: DataFrame, singles: DataFrame) -> DataFrame:
 
 
 def _with_longer_prefixes(tails: DataFrame) -> DataFrame:
-    """Move each code of a tail into the prefix, leaving the codes after it as the tail."""
-    heads = spread(tails, "prefix", "tail").selectExpr("*", "posexplode(slice(tail, 1, size(tail) - 1)) AS (i, code)")
-    return heads.selectExpr("array_append(prefix, code) AS prefix", "slice(tail, i + 2, size(tail)) AS tail", "baskets")
+    """Move each code of a tail into the prefix, leaving the codes after it as the tail.
+
+    The places in the tails are dealt out before the tails are copied, so a long one is no single task's work.
+    """
+    places = tails.selectExpr("id", "explode(sequence(1, size(tail) - 1)) AS place")
+    return lookup(spread(places, "id", "place"), tails, ["id"], hot=HotKeys(places, ["id"])).selectExpr(
+        "array_append(prefix, tail[place - 1]) AS prefix", "slice(tail, place + 1, size(tail)) AS tail", "baskets"
+    )
 
 
 def _without_rare_codes(tails: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -67,4 +73,4 @@ def _without_rare_codes(tails: DataFrame, frequent: DataFrame) -> DataFrame:
 def _merged(tails: DataFrame) -> DataFrame:
     """Write the tails that can give a longer set than those already counted, equal ones as one row."""
     useful = tails.where(F.size("tail") > 1)
-    return materialize(useful.groupBy("prefix", "tail").agg(F.sum("baskets").alias("baskets")))
+    return materialize(serial_ids(useful.groupBy("prefix", "tail").agg(F.sum("baskets").alias("baskets")), "id"))
