@@ -24,11 +24,11 @@ class Folder:
 
     def names(self, subfolder: str, pattern: str) -> list[str]:
         """The names in a subfolder that match a glob pattern, sorted."""
-        return [status.getPath().getName() for status in self._glob(subfolder, pattern)]
+        matches = self._fs.globStatus(self._path(f"{subfolder}/{pattern}")) or []
+        return [status.getPath().getName() for status in matches]
 
-    def last_name(self, subfolder: str, pattern: str) -> str | None:
-        matches = self._glob(subfolder, pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
 
     def empty_files(self) -> list[str]:
         """The names of the visible files that have no bytes."""
@@ -61,9 +61,6 @@ class Folder:
             stream.close()
         return not self._fs.exists(final) and self._fs.rename(draft, final)
 
-    def _glob(self, subfolder: str, pattern: str):
-        return self._fs.globStatus(self._path(f"{subfolder}/{pattern}")) or []
-
     def _path(self, name: str):
         return self._hadoop_path(f"{self.uri}/{name}")
 

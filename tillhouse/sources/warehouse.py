@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -29,7 +30,6 @@ from tillhouse.session import spread
 from tillhouse.sources.files import Folder
 from tillhouse.tables import Table
 
-_PUBLISHED = "_published"
 _PERIOD = "period"
 _WRITE_PATTERN = "load[0-9]*-" + "[0-9a-f]" * 32
 
@@ -69,9 +69,8 @@ class Snapshot:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self._folder = warehouse.folder
-        latest = self._folder.last_name(_PUBLISHED, "*.json")
-        listing = json.loads(self._folder.read_text(f"{_PUBLISHED}/{latest}")) if latest else {}
-        self.version = int(latest.removesuffix(".json")) if latest else 0
+        self.version = _latest_version(self._folder)
+        listing = json.loads(self._folder.read_text(_listing_name(self.version))) if self.version else {}
         self.marks: dict[str, int] = listing.get("marks", {})
         self._types: dict[str, dict[str, str]] = listing.get("types", {})
         self._folders: dict[str, list[str]] = listing.get("folders", {})
@@ -200,7 +199,7 @@ class Load(Snapshot):
         listing = self._listing()
         if self._abandoned or listing == self._listing_at_start:
             return
-        if not self._folder.create_text(f"{_PUBLISHED}/{self.next_version:09d}.json", listing):
+        if not self._folder.create_text(_listing_name(self.next_version), listing):
             raise ConcurrentLoad(f"{self._folder.uri} was changed by another load; nothing was published")
         _log.info("published version %d of %s", self.next_version, self._folder.uri)
 
@@ -213,6 +212,18 @@ def period_number(table: Table) -> Column:
     return day_number(F.col(table.day_of)) if table.day_of else month_number(F.col(table.month_of))
 
 
+def _listing_name(version: int) -> str:
+    return f"_published/{version:09d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions have no gaps, so the latest is found by bisection, without listing them all."""
+    limit = 1
+    while folder.exists(_listing_name(limit)):
+        limit *= 2
+    return bisect_left(range(1, limit), True, key=lambda version: not folder.exists(_listing_name(version)))
+
+
 def _new_write(table: Table, version: int) -> str:
     return f"{table.name}/load{version}-{uuid.uuid4().hex}"
 
