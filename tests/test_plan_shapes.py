@@ -95,7 +95,7 @@ def test_the_ledger_broadcasts_small_parents_and_salts_only_hot_keys(spark, stra
 @pytest.mark.parametrize(
     "name, most_scans, most_searches", [("normalize_staging", 6, 2), ("lost_sale_lines", 4, 3), ("sales_ledger", 0, 4)]
 )
-def test_large_inputs_are_scanned_and_searched_for_hot_keys_few_times(strained, sample, name, most_scans, most_searches):
+def test_large_inputs_are_scanned_and_searched_few_times(strained, sample, name, most_scans, most_searches):
     plans = executed_plans(strained, lambda: named_queries()[name](strained, sample).collect())
     scans = [
         re.search(rf"\({number}\) Scan parquet.*?Location: (.*?)\n", plan, re.DOTALL)[1]

@@ -22,7 +22,7 @@ def one_by_one(rows):
         described = defaultdict(set)
         for row in lines:
             number, *names = (row[name] for name in ("branchnr", "branch", "city", "region"))
-            position = (row[name] if row[name] and not math.isnan(row[name]) else None for name in ("latitude", "longitude"))
+            position = (None if not x or math.isnan(x) else x for x in (row["latitude"], row["longitude"]))
             if None not in (number, *names):
                 described[number].add((*names, *position))
         conflicts = [len(own) for number, own in described.items() if len(own | known.get(number, set())) > 1]

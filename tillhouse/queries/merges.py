@@ -201,7 +201,10 @@ def _survivors_sql(table: Table) -> str:
 
 def _repaired_sql(table: Table) -> str:
     parents = [parent for child, parent in FOREIGN_KEYS if child == table]
-    mended = [f"(SELECT p.kept_id FROM {_survivors_sql(each)} p WHERE p.row_id = t.{each.id_column})" for each in parents]
+    mended = [
+        f"(SELECT p.kept_id FROM {_survivors_sql(parent)} p WHERE p.row_id = t.{parent.id_column})"
+        for parent in parents
+    ]
     first, second, *_ = *mended, "NULL::BIGINT", "NULL::BIGINT"
     return f"""
 SELECT 'stored_{table.name}' AS table_name, s.row_id, s.kept_id, {first} AS first_ref, {second} AS second_ref
