@@ -39,6 +39,7 @@ def damaged(text, edits, draw):
 def test_verification_gives_the_exact_distance(item, text):
     patterns, texts = np.array([item + [cgk.END] * 2]), np.array([[cgk.END, *text, cgk.END]])
     assert cgk.substring_distances(patterns, texts) == [plain_distance(item, text)]
+    assert cgk.long_substring_distance(np.array(item), np.array(text)) == plain_distance(item, text)
 
 
 def test_the_target_recall_is_reached_at_the_most_edits_allowed(spark):
@@ -74,6 +75,20 @@ def test_blocks_find_what_a_plain_search_finds_and_nothing_else(strained):
     assert_same_rows(leaks.select("doc_id", "item_id", "edits"), expected)
 
 
+def test_a_very_long_item_is_verified_whole(spark):
+    words = prose(20_000, 1).split()
+    every_tenth = ["xq" if at % 10 == 5 else word for at, word in enumerate(words)]
+    texts = [" ".join(each) for each in (["before", *words], every_tenth, words[4000:], words[4001:], words[:300])]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(words)]))
+    assert_same_rows(leaks.select("doc_id", "edits"), [(0, 0), (1, 2000), (2, 4000)])
+
+
+def test_many_items_that_share_a_template_are_told_apart(spark):
+    items = [f"{prose(12, 1)} {prose(8, seed)}" for seed in range(2, 3002)]
+    leaks = find_leaks(documents(spark, [items[7], f"{prose(12, 1)} " * 5]), benchmark(spark, items))
+    assert_same_rows(leaks.select("doc_id", "item_id"), [(0, 7)])
+
+
 def test_odd_rows(spark):
     item, words = "Which river crosses the Élan valley before it meets the sea?", prose(12, 1).split()
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, " ".join(words)), (6, "北京是中国的首都")]

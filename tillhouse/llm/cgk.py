@@ -10,6 +10,7 @@ Sequences are the rows of a matrix of unsigned 32-bit symbols, filled up with ``
 
 from __future__ import annotations
 
+from collections import defaultdict
 from typing import NamedTuple
 
 import numpy as np
@@ -42,7 +43,7 @@ def embed(sequences: np.ndarray, walk: Walk) -> np.ndarray:
     written = np.empty((len(walk.multipliers), count), np.uint32)
     for step, multiplier in enumerate(walk.multipliers):
         written[step] = symbols[at]
-        at += written[step] * multiplier >> 31
+        at += (written[step] * multiplier) >> 31
     return written
 
 
@@ -79,3 +80,22 @@ def substring_distances(patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
         costs = np.minimum.accumulate(costs - columns, axis=1) + columns
         distances[lengths == done] = costs[lengths == done].min(axis=1)
     return distances
+
+
+def long_substring_distance(pattern: np.ndarray, text: np.ndarray) -> int:
+    """The same for one pattern of any length, by Myers's bit-vector algorithm (1999) on Python's integers."""
+    places = defaultdict(int)
+    for at, symbol in enumerate(pattern.tolist()):
+        places[symbol] |= 1 << at
+    last_row, all_rows = len(pattern) - 1, (1 << len(pattern)) - 1
+    # A column of costs is kept as the rows in which it rises or falls from the row above.
+    rises, falls = all_rows, 0
+    distance = least = len(pattern)
+    for symbol in text.tolist():
+        equal = places.get(symbol, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains, drops = (falls | ~(level | rises)) & all_rows, level & rises
+        distance += (gains >> last_row) - (drops >> last_row)
+        least = min(least, distance)
+        rises, falls = ((drops << 1) | ~(level | (gains << 1))) & all_rows, level & (gains << 1) & all_rows
+    return least

@@ -4,6 +4,9 @@ The items are indexed in blocks of bounded size, and each block goes to the task
 text is shuffled. Items of about one length form a class. Every window of that length is embedded by the
 class's CGK walks, unless it has provably too few word groups of the block to match. A window that shares a
 key with an item is then verified against the whole item by exact edit distance.
+
+Walks drift apart over long sequences, so a long item is indexed as several pieces. A match of the whole has
+at least one piece within the same share of edits, and that piece leads to the verification of the whole.
 """
 
 from __future__ import annotations
@@ -27,12 +30,13 @@ from tillhouse.session import materialize
 # The symbol of all words that no item of the block has. The block's own words come after it.
 _FOREIGN = cgk.END + 1
 _IS_WORD_BYTE = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
-# The items of a class differ in length by less than this factor.
+_PIECE_WORDS = 80
+# The pieces of a class differ in length by less than this factor.
 _CLASS_RATIO = 1.2
 _RECALL_TRIALS = 512
 _GRAM_MIX = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 4 << 20
-# How many symbols the windows that are worked on together may have.
+# The most cells of a matrix with a row for each window, which bounds how many are worked on together.
 _MATRIX_CELLS = 1 << 20
 
 
@@ -53,6 +57,9 @@ class Search(NamedTuple):
     block_bytes: int = 8 << 20
     seed: int = 0
 
+    def allowed_edits(self, words: np.ndarray) -> np.ndarray:
+        return (words * self.edit_share).round(6).astype(int)
+
 
 class _Words(NamedTuple):
     """The words of several texts as one array of symbols, with the offset of each text."""
@@ -60,6 +67,10 @@ class _Words(NamedTuple):
     symbols: np.ndarray
     offsets: np.ndarray
 
+    def stretch(self, text: int, start: int = 0, end: float = math.inf) -> np.ndarray:
+        """The symbols of one text that lie between two positions of the array."""
+        return self.symbols[max(start, self.offsets[text]) : min(end, self.offsets[text + 1])]
+
     def windows(self, texts: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
         """So many symbols from each start, as far as they lie in its text."""
         at = starts[:, None] + np.arange(length)
@@ -68,19 +79,22 @@ class _Words(NamedTuple):
 
 
 class _SizeClass(NamedTuple):
+    # For each piece: the item that it is of, its symbols, and the edits that it may have.
     items: np.ndarray
     patterns: np.ndarray
     allowed_edits: np.ndarray
     window: int
-    # A match has at least ``fewest_grams`` groups of ``gram`` words in common with its item.
+    # A match has at least ``fewest_grams`` groups of ``gram`` words in common with its piece.
     gram: int
     fewest_grams: int
-    # For each walk: the items' keys in ascending order, and the row of ``patterns`` that each is from.
+    # For each walk: the pieces' keys in ascending order, and the row of ``patterns`` that each is from.
     tables: list[tuple[cgk.Walk, np.ndarray, np.ndarray]]
 
 
 class _Index(NamedTuple):
     item_ids: pa.Array
+    item_words: _Words
+    allowed_edits: np.ndarray
     vocabulary: pa.Array
     classes: list[_SizeClass]
     # By group length, the hashes of the items' word groups.
@@ -127,20 +141,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Se
 def _build_index(items: pa.Table, search: Search) -> _Index:
     spellings, offsets = _split_words(items["text"].combine_chunks())
     vocabulary = spellings.unique()
-    words = _Words(_symbols(spellings, vocabulary), offsets)
-    lengths = np.diff(offsets)
-    worded = np.flatnonzero(lengths)
-    class_of = (np.log(lengths[worded]) / math.log(_CLASS_RATIO)).astype(int)
+    symbols, lengths = _symbols(spellings, vocabulary), np.diff(offsets)
+
+    counts = -(-lengths // _PIECE_WORDS)
+    item_of = np.repeat(np.arange(len(counts)), counts)
+    starts = offsets[item_of] + ranges(np.zeros_like(counts), counts) * lengths[item_of] // counts[item_of]
+    pieces = _Words(symbols, np.append(starts, len(symbols)))
+
+    class_of = (np.log(np.diff(pieces.offsets)) / math.log(_CLASS_RATIO)).astype(int)
+    members = (np.flatnonzero(class_of == number) for number in np.unique(class_of))
     random = np.random.default_rng(search.seed)
-    classes = [_size_class(words, worded[class_of == number], search, random) for number in np.unique(class_of)]
-    grams = {gram: np.unique(_gram_hashes(words.symbols, gram)) for gram in {each.gram for each in classes}}
-    return _Index(items["item_id"].combine_chunks(), vocabulary, classes, grams)
+    classes = [_size_class(pieces, chosen, item_of[chosen], search, random) for chosen in members]
+    grams = {gram: np.unique(_gram_hashes(symbols, gram)) for gram in {each.gram for each in classes}}
+    item_ids = items["item_id"].combine_chunks()
+    return _Index(item_ids, _Words(symbols, offsets), search.allowed_edits(lengths), vocabulary, classes, grams)
 
 
-def _size_class(words: _Words, items: np.ndarray, search: Search, random: np.random.Generator) -> _SizeClass:
-    lengths = np.diff(words.offsets)[items]
-    allowed = (lengths * search.edit_share + 1e-9).astype(int)
-    patterns, window = words.windows(items, words.offsets[items], lengths.max()), int(lengths.min())
+def _size_class(
+    pieces: _Words, chosen: np.ndarray, items: np.ndarray, search: Search, random: np.random.Generator
+) -> _SizeClass:
+    lengths = np.diff(pieces.offsets)[chosen]
+    allowed = search.allowed_edits(lengths)
+    patterns, window = pieces.windows(chosen, pieces.offsets[chosen], lengths.max()), int(lengths.min())
 
     trials = random.integers(len(items), size=_RECALL_TRIALS)
     copies = np.array([_edited(patterns[row, : lengths[row]], allowed[row], random)[:window] for row in trials])
@@ -175,25 +197,36 @@ def _scan(batches: Iterator[pa.RecordBatch], index: _Index) -> Iterator[pa.Recor
             known = {gram: sieve.find(_gram_hashes(words.symbols, gram)) for gram, sieve in sieves.items()}
             found = [table for each in index.classes for table in _matches(words, known[each.gram], each)]
             if found:
-                pairs = pa.concat_tables(found).group_by(["doc", "item"], use_threads=False)
-                best = pairs.aggregate([("edits", "min")])
-                doc, item, edits = (best[name].combine_chunks() for name in ("doc", "item", "edits_min"))
+                doc, item, edits = _whole_items(pa.concat_tables(found), words, index)
                 leaks = docs.select(IDENTITY).take(doc).append_column("item_id", index.item_ids.take(item))
-                yield leaks.append_column("edits", edits)
+                yield leaks.append_column("edits", pa.array(edits)).filter(edits <= index.allowed_edits[item])
+
+
+def _whole_items(matches: pa.Table, words: _Words, index: _Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document and item that have a matching piece, with the edit distance of the whole item."""
+    summary = matches.group_by(["doc", "item"], use_threads=False)
+    summary = summary.aggregate([("edits", "min"), ("start", "min"), ("start", "max")])
+    names = "doc", "item", "edits_min", "start_min", "start_max"
+    doc, item, edits, first, last = (summary[name].to_numpy().copy() for name in names)
+    for at in np.flatnonzero(np.diff(index.item_words.offsets)[item] > _PIECE_WORDS):
+        pattern = index.item_words.stretch(item[at])
+        surroundings = words.stretch(doc[at], first[at] - 2 * len(pattern), last[at] + 2 * len(pattern))
+        edits[at] = cgk.long_substring_distance(pattern, surroundings)
+    return doc, item, edits
 
 
 def _matches(words: _Words, known_grams: np.ndarray, size_class: _SizeClass) -> Iterator[pa.Table]:
-    """``doc``, ``item`` and ``edits`` of verified windows, given where the block's word groups occur."""
-    slack, longest = int(size_class.allowed_edits.max()), size_class.patterns.shape[1]
+    """``doc``, ``start``, ``item`` and ``edits`` of verified pieces, given where the block's word groups occur."""
+    slack, (count, longest) = int(size_class.allowed_edits.max()), size_class.patterns.shape
     width = longest + 3 * slack
-    for starts in _portions(_dense_starts(known_grams, size_class.fewest_grams, longest + slack), width):
+    for starts in _portions(_dense_starts(known_grams, size_class.fewest_grams, longest + slack), max(width, count)):
         docs = owners(words.offsets, starts)
-        for pairs in _portions(_candidates(words.windows(docs, starts, size_class.window), size_class), width):
-            window, row = np.divmod(pairs, len(size_class.items))
-            surroundings = words.windows(docs[window], starts[window] - slack, width)
-            edits = cgk.substring_distances(size_class.patterns[row], surroundings)
-            verified = pa.table({"doc": docs[window], "item": size_class.items[row], "edits": edits})
-            yield verified.filter(edits <= size_class.allowed_edits[row])
+        shares_key = _candidates(words.windows(docs, starts, size_class.window), size_class)
+        for pairs in _portions(np.argwhere(shares_key), width):
+            doc, start, piece = docs[pairs[:, 0]], starts[pairs[:, 0]], pairs[:, 1]
+            edits = cgk.substring_distances(size_class.patterns[piece], words.windows(doc, start - slack, width))
+            verified = pa.table({"doc": doc, "start": start, "item": size_class.items[piece], "edits": edits})
+            yield verified.filter(edits <= size_class.allowed_edits[piece])
 
 
 def _dense_starts(marks: np.ndarray, fewest: int, reach: int) -> np.ndarray:
@@ -205,16 +238,15 @@ def _dense_starts(marks: np.ndarray, fewest: int, reach: int) -> np.ndarray:
 
 
 def _candidates(windows: np.ndarray, size_class: _SizeClass) -> np.ndarray:
-    """The distinct pairs of a window and an item that share a key, each as one number."""
-    pairs = []
-    for walk, item_keys, rows in size_class.tables:
+    """For each window and piece, whether they share a key."""
+    shares_key = np.zeros((len(windows), len(size_class.patterns)), bool)
+    for walk, piece_keys, pieces in size_class.tables:
         keys = cgk.keys(windows, walk).ravel()
-        first = np.searchsorted(item_keys, keys)
-        hits = np.flatnonzero(item_keys.take(first, mode="clip") == keys)
-        counts = np.searchsorted(item_keys, keys[hits], side="right") - first[hits]
-        window = np.repeat(hits % len(windows), counts)
-        pairs.append(np.unique(window * len(size_class.items) + rows[ranges(first[hits], counts)]))
-    return np.unique(np.concatenate(pairs))
+        first = np.searchsorted(piece_keys, keys)
+        hits = np.flatnonzero(piece_keys.take(first, mode="clip") == keys)
+        counts = np.searchsorted(piece_keys, keys[hits], side="right") - first[hits]
+        shares_key[np.repeat(hits % len(windows), counts), pieces[ranges(first[hits], counts)]] = True
+    return shares_key
 
 
 def _portions(values: np.ndarray, width: int) -> Iterator[np.ndarray]:
