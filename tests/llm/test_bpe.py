@@ -7,6 +7,7 @@ import random
 import unicodedata
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -54,6 +55,14 @@ def test_offsets_are_those_of_the_library_on_the_whole_text(spark, tokenizer):
         assert list(zip(row.starts, row.ends)) == tokenizer.encode(texts[row.doc_id]).offsets
 
 
+@pytest.mark.parametrize("remembered", [0, 500, 10**6])
+def test_remembering_chunks_changes_no_id(tokenizer, expected_ids, monkeypatch, remembered):
+    monkeypatch.setattr(bpe, "_REMEMBERED_TOKENS", remembered)
+    encoder = bpe._Encoder(tokenizer)
+    for text in [prose(80, seed % 5) for seed in range(10)] + [""]:
+        assert encoder(pa.array([text]))[0].to_pylist() == [expected_ids(text)]
+
+
 def test_ids_that_end_inside_a_character_keep_their_bytes(spark, tokenizer, expected_ids):
     ids = expected_ids("a𓀀")
     lists = [(0, ids[:-1]), (1, None), (2, [ids[0], None, -5, 10**6])]

@@ -91,4 +91,4 @@ def test_the_query_matches_the_plain_patterns_on_the_sample_natively(spark, data
     result = queries.personal_data_spans(spark, f"{data_root}/sf0.01")
     assert_native(result)
     assert "Exchange" not in plan_of(result)
-    assert_same_rows(result.drop("spans"), expected)
+    assert_same_rows(result.drop("spans", "scores"), expected)

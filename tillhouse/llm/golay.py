@@ -34,7 +34,7 @@ def nearby_indices(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _syndromes(words: np.ndarray) -> np.ndarray:
     """The remainders of the words, as polynomials, by the generator."""
     for shift in reversed(range(INDEX_BITS)):
-        words = words ^ (words >> (shift + _CHECK_BITS) & 1) * (_GENERATOR << shift)
+        words = np.where(words & (1 << (shift + _CHECK_BITS)), words ^ (_GENERATOR << shift), words)
     return words
 
 

@@ -91,7 +91,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document: counts and a digest of the certain kinds of personal data, and the spans of all kinds."""
+    """For every document: counts and a digest of the certain kinds of personal data, and all scored spans."""
     certain = [detector.kind for detector in personal_data.DETECTORS if detector.certain]
 
     def of_kinds(*kinds: str) -> Column:
@@ -105,6 +105,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.col("spans.score").alias("scores"),
     )
 
 

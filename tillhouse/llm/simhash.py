@@ -125,9 +125,9 @@ def _keys(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.R
             prints = batch["fingerprint"].to_numpy()
             keys = np.full(len(prints), number)
             for (low, width), errors in zip(_SEGMENTS, layout):
-                choices, counts, bits = _segment_keys(prints >> low & (1 << width) - 1, width, errors)
+                choices, counts, bits = _segment_keys((prints >> low) & ((1 << width) - 1), width, errors)
                 row = np.repeat(np.arange(len(prints)), counts)
-                keys, prints = keys[row] << bits | choices[row, ranges(np.zeros_like(prints), counts)], prints[row]
+                keys, prints = (keys[row] << bits) | choices[row, ranges(np.zeros_like(prints), counts)], prints[row]
             yield pa.record_batch({"key": keys, "fingerprint": prints})
 
 
