@@ -80,7 +80,7 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
     files have landed. A file is known by its name and its bytes: a renamed copy or a changed file is new.
 
     Raises:
-        NoValidRows: if validation leaves nothing of the folder.
+        NoValidRows: if validation leaves nothing of the new files.
         ConstraintViolation: if the new lines describe a store in two ways or otherwise than it is stored, or
             if they hold an overlong gender.
     """
@@ -102,8 +102,7 @@ def daily_run(warehouse: Warehouse, folder: str, load_time: datetime) -> DataFra
         unstaged = steps.pending(load, unpacked, STAGED)
         record = partial(steps.record, load, unstaged, STAGED)
         new_lines, _ = concurrently(load.spark, partial(stage_valid_rows, load, unstaged), record)
-        if not is_retry:
-            require_rows(new_lines)
+        require_rows(new_lines)
         refresh = partial(rebuild_marts, load, staged_lines(load), load_time)
         concurrently(load.spark, partial(extend_snowflake, load, strict=True), refresh)
         counts = row_counts({table.name: load.read(table) for table in tables})
