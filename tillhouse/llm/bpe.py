@@ -27,6 +27,7 @@ _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # The bytes with which a white space character can begin in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r\xc2\xe1\xe2\xe3"))
 
+_TOKENS_DDL = "ids array<int>, starts array<int>, ends array<int>"
 _SLICE_BYTES = 1 << 20
 _SLICE_TOKENS = 1 << 18
 _CHUNKS_PER_CALL = 512
@@ -56,9 +57,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     and a long one is encoded whole. Rows are independent: nothing is shuffled, and repeats stay. Other
     columns pass through unless they bear one of the three names. ``tokenizer`` is from ``load_tokenizer``.
     """
-    texts = docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
-    ddl = "ids array<int>, starts array<int>, ends array<int>"
-    return map_column(texts, "text", _Encoder(tokenizer), ddl, _SLICE_BYTES)
+    return map_column(_with_valid_text(docs), "text", _Encoder(tokenizer), _TOKENS_DDL, _SLICE_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFrame:
@@ -69,15 +68,37 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFr
     A null list is empty, and an id that is null or unknown has no bytes. Other columns pass through unless
     they bear one of the two names.
     """
+    table = _token_bytes(tokenizer)
+    lists = encoded.withColumn(ids, F.coalesce(F.col(ids), F.array()))
+    decoded = map_column(lists, ids, lambda values: [_decode(values, table)], "bytes binary", _SLICE_TOKENS)
+    return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Like ``encode``, with the ``bytes`` that ``decode`` gives for the ids.
+
+    Calling one after the other would hold two Python workers for every task; this takes one.
+    """
+    encoder, table = _Encoder(tokenizer), _token_bytes(tokenizer)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids, starts, ends = encoder(texts)
+        return [ids, starts, ends, _decode(ids, table)]
+
+    return map_column(_with_valid_text(docs), "text", there_and_back, f"{_TOKENS_DDL}, bytes binary", _SLICE_BYTES)
+
+
+def _with_valid_text(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("text", F.make_valid_utf8(text_or_empty()))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
+    """The bytes of each id, by the reversed byte table, and an empty last entry for unknown ids."""
     vocabulary = tokenizer.get_vocab()
     tokens = [b""] * (max(vocabulary.values()) + 2)
     for spelling, token_id in vocabulary.items():
         tokens[token_id] = spelling.translate(_BYTE_OF).encode("latin-1")
-    table = pa.array(tokens, pa.binary())
-
-    lists = encoded.withColumn(ids, F.coalesce(F.col(ids), F.array()))
-    decoded = map_column(lists, ids, lambda values: [_decode(values, table)], "bytes binary", _SLICE_TOKENS)
-    return decoded.withColumn("text", F.make_valid_utf8(F.col("bytes").cast("string")))
+    return pa.array(tokens, pa.binary())
 
 
 def _spelled(token: bytes) -> str:
@@ -158,7 +179,6 @@ def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
-    """The last of ``tokens`` is empty and stands in for unknown ids."""
     ids = lists.flatten().fill_null(-1).to_numpy()
     data, offsets = flat_bytes(tokens.take(np.where((ids < 0) | (ids >= len(tokens)), len(tokens) - 1, ids)))
     return binary_array(data, offsets[offsets_of(pc.list_value_length(lists).to_numpy())])

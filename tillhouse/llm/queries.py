@@ -29,16 +29,13 @@ CAPTURE_TIME = datetime(2024, 1, 1)
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded bytes."""
-    tokenizer = multilingual_tokenizer()
-    encoded = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), tokenizer)
-    counted = encoded.select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, multilingual_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(counted, tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
