@@ -37,11 +37,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, token ``ids`` and ``n_tokens``, and whether decoding them is ``lossless``."""
-    tokenizer = inputs.multilingual_tokenizer()
-    encoded = bpe.encode(docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash")), tokenizer)
-    decoded = bpe.decode(encoded.selectExpr("doc_id", "text_hash", "ids", "ids AS to_decode"), tokenizer, "to_decode")
+    texts = docs.select("doc_id", "text", F.xxhash64(text_or_empty()).alias("text_hash"))
+    encoded = bpe.round_trip(texts, inputs.multilingual_tokenizer())
     lossless = F.xxhash64("bytes") == F.col("text_hash")
-    return decoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), lossless.alias("lossless"))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), lossless.alias("lossless"))
 
 
 STAGES = [
