@@ -27,7 +27,7 @@ _SMALLEST_SHARE_BYTES = 256 << 10
 _RECORD_BYTES = 256
 # A table takes this many records however long they are, so that every level makes progress.
 _FEWEST_RECORDS = 4
-# Buckets are planned a quarter full, so that only a frequent or very long content makes one overflow.
+# Tables are planned a quarter full, so that only a frequent or very long content makes a bucket overflow.
 _HEADROOM = 4
 
 _GROUP = ("keep_id", "group_size", "kept", "sha256")
@@ -87,7 +87,7 @@ def first_equal(hashes: Sequence[int], contents: Sequence[bytes]) -> list[int]:
 def _grouped(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
     """The group of each record. A spilled record stands for ``copies`` rows, those of the entry ``origin``."""
     hashed = records.withColumn("hash", F.xxhash64(F.lit(level), "content"))
-    tables = _partitioned(hashed, bucket_bytes).groupBy("bucket", "part", "parts")
+    tables = _partitioned(hashed, bucket_bytes).groupBy("task", "bucket", "part", "parts")
     probed = materialize(tables.applyInArrow(_probe, _PROBED_DDL))
     settled = probed.where("entry IS NULL").select(*IDENTITY, "origin", *_GROUP)
     unsettled = probed.where("entry IS NOT NULL")
@@ -102,22 +102,25 @@ def _grouped(records: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
 
 
 def _partitioned(records: DataFrame, bucket_bytes: int) -> DataFrame:
-    """Add each record's ``bucket``, the number of ``parts`` that the bucket needs, and the record's ``part``."""
+    """Send each record to the ``task`` of its ``bucket``, or of its ``part`` if the bucket needs several ``parts``."""
     weights = materialize(records.select("hash", (F.octet_length("content") + _RECORD_BYTES).alias("bytes")))
     total = weights.agg(F.sum("bytes")).first()[0] or 0
-    task_share = max(total // shuffle_partitions(records.sparkSession), _SMALLEST_SHARE_BYTES)
-    capacity = min(bucket_bytes, task_share)
+    tasks = shuffle_partitions(records.sparkSession)
+    capacity = min(bucket_bytes, max(total // tasks, _SMALLEST_SHARE_BYTES) + 1)
     bucket = F.pmod("hash", F.lit(_HEADROOM * total // capacity + 1)).alias("bucket")
 
-    parts = F.ceil(F.least(F.sum("bytes") / capacity, F.count("*") / _FEWEST_RECORDS)).alias("parts")
-    overflowing = materialize(weights.groupBy(bucket).agg(parts).where("parts > 1"))
+    sizes = weights.groupBy(bucket).agg(F.sum("bytes").alias("bytes"), F.count("*").alias("records"))
+    parts = F.ceil(F.least(F.col("bytes") * _HEADROOM / capacity, F.col("records") / _FEWEST_RECORDS))
+    overflowing = materialize(sizes.where(F.col("bytes") > capacity).select("bucket", parts.alias("parts")))
     placed = lookup(records.select("*", bucket), overflowing, ["bucket"], "left").fillna({"parts": 1})
-    return placed.withColumn("part", F.pmod(F.xxhash64("doc_id", "origin", F.spark_partition_id()), "parts"))
+    placed = placed.withColumn("part", F.pmod(F.xxhash64("doc_id", "origin", F.spark_partition_id()), "parts"))
+    # A task gets only a few buckets, so they are dealt in turn. Hashing them would be uneven.
+    return placed.withColumn("task", F.expr(f"int((bucket + part) % {tasks})")).repartitionById(tasks, "task")
 
 
 def _probe(key: tuple[pa.Scalar, ...], records: pa.Table) -> pa.Table:
     """Fill one table. If it has only a part of its bucket, name its entries and spill their contents."""
-    bucket, part, parts = (value.as_py() for value in key)
+    _, bucket, part, parts = (value.as_py() for value in key)
     records = records.sort_by([(name, "ascending") for name in IDENTITY])
     contents = records["content"].to_pylist()
     firsts = first_equal(records["hash"].to_pylist(), contents)
