@@ -12,6 +12,7 @@ windows more finely. In the end the gram is the whole window, and only equal win
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
@@ -71,11 +72,8 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows:
             return spans
         rivals = lookup(runs, shared.drop("bytes"), ["anchor"]).drop("recurs")
         rivals = _with_text(rivals, docs) if level == 0 else rivals
-
-        sorts = max(total_bytes // _SORT_BYTES, shuffle_partitions(docs.sparkSession))
-        part = F.pmod(F.xxhash64(*IDENTITY, "start", F.spark_partition_id()), "parts")
-        grouped = rivals.withColumn("sort", F.pmod(F.xxhash64("anchor", part), F.lit(sorts))).groupBy("sort")
-        outcome = materialize(grouped.applyInArrow(_sorter(window, level), f"{_RUN_DDL}, text binary"))
+        sorts = _dealt(rivals, total_bytes).groupBy("task", "sort")
+        outcome = materialize(sorts.applyInArrow(_sorter(window, level), f"{_RUN_DDL}, text binary"))
         spans = spans.unionByName(outcome.where("anchor IS NULL").select(spans.columns))
         runs = outcome.where("anchor IS NOT NULL")
 
@@ -96,6 +94,15 @@ def _with_text(runs: DataFrame, docs: DataFrame) -> DataFrame:
     return texts.select(*IDENTITY, F.inline(cut))
 
 
+def _dealt(runs: DataFrame, total_bytes: int) -> DataFrame:
+    """Give each part of an anchor to a ``sort``, and each ``task`` the same number of sorts."""
+    tasks = shuffle_partitions(runs.sparkSession)
+    sorts = tasks * math.ceil(total_bytes / _SORT_BYTES / tasks)
+    part = F.pmod(F.xxhash64(*IDENTITY, "start", F.spark_partition_id()), "parts")
+    placed = runs.withColumn("sort", F.pmod(F.xxhash64("anchor", part), F.lit(sorts)))
+    return placed.withColumn("task", F.expr(f"int(sort % {tasks})")).repartitionById(tasks, "task")
+
+
 def _anchors(window: int, level: int) -> suffixes.Anchors:
     """Grams begin at a quarter of the window. At each level, what they lack of it shrinks to an eighth."""
     return suffixes.Anchors(window, window - 3 * window // 4 // 8**level, seed=level)
