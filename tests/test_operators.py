@@ -38,6 +38,12 @@ def test_a_lookup_spreads_a_hot_key_even_if_its_rows_are_copies(strained):
     assert sum(tasks.values()) == 6000 and len(tasks) > 1
 
 
+def test_a_salted_lookup_carries_columns_that_cannot_be_hashed(strained):
+    rows = strained.range(600).selectExpr("1 AS key", "id AS `a.b`", "struct(map(1, id)) AS tags", "parse_json('1')")
+    joined = lookup(rows, table_of(strained, "key int, name string", [(1, "hot")]), ["key"])
+    assert joined.columns == [*rows.columns, "name"] and joined.count() == 600
+
+
 def test_one_search_finds_the_hot_values_of_several_keys(strained):
     rows = strained.range(0, 9000, numPartitions=300).selectExpr("id", "if(id % 3 = 0, -1, id) AS skewed")
     hot = HotKeys(rows, ["id"], ["skewed"], ["id", "skewed"])

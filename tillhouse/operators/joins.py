@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.session import fits_broadcast, shuffle_partitions
@@ -19,6 +20,13 @@ _SKETCH_ENTRIES = 3000
 # The tasks' sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 64
 
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b")
+
+
+def merge_group() -> Column:
+    """The ``group`` of tasks whose sketches are merged with that of this row's task."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
+
 
 class HotKeys:
     """For some keys of a table, the values on more rows than one shuffle partition should get.
@@ -38,8 +46,7 @@ class HotKeys:
     def _hashes(self) -> dict[tuple[str, ...], list[int]]:
         share = max(0.5 / shuffle_partitions(self._rows.sparkSession), _LOWEST_HOT_SHARE)
         keys = {f"key{number}": key for number, key in enumerate(self._keys)}
-        group = (F.spark_partition_id() % _MERGE_GROUPS).alias("group")
-        hashed = self._rows.select(group, *(F.xxhash64(*key).alias(name) for name, key in keys.items()))
+        hashed = self._rows.select(merge_group(), *(F.xxhash64(*key).alias(name) for name, key in keys.items()))
         tops = (F.expr(f"approx_top_k({name}, {round(2 / share)}, {_SKETCH_ENTRIES})") for name in keys)
         groups = hashed.groupBy("group").agg(F.count("*"), *map(F.map_from_entries, tops)).collect()
 
@@ -100,8 +107,9 @@ def _salted(
     rows: DataFrame, table: DataFrame, on: Sequence[str], hot_hashes: list[int]
 ) -> tuple[DataFrame, DataFrame]:
     salts = shuffle_partitions(rows.sparkSession)
+    hashable = (f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind))
     # Unlike a random number, this salt is the same when a task is retried. The partition id spreads copies.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.lit(salts))
     row_is_hot = F.xxhash64(*on).isin(hot_hashes)
     # Equal numbers of different types hash differently.
     entry_is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on)).isin(hot_hashes)
