@@ -5,9 +5,9 @@ import math
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import duckdb_over, line, lines_frame, rows_of
+from tests.support import assert_same_rows, duckdb_over, line, lines_frame, rows_of
 from tillhouse.jobs.summaries import DAILY_CLIENT_SKETCHES, add_to_client_sketches
-from tillhouse.plans.estimates import approx_active_clients
+from tillhouse.plans.estimates import approx_active_clients, approx_heavy_keys
 from tillhouse.queries import estimates
 from tillhouse.queries import shared_sql as sql
 
@@ -78,6 +78,16 @@ def test_heavy_keys(spark, folder):
     assert all(mine == theirs for mine, theirs in paired(estimates.approx_heavy_keys(spark, folder), folder, exact, 2))
 
 
+def test_heavy_keys_of_many_tasks_are_not_merged_in_one(spark):
+    code = """CASE WHEN id % 2 = 1 THEN NULL WHEN id % 200 = 0 THEN 'everywhere' WHEN id < 6062 THEN 'in one place'
+                   WHEN id % 200 = 2 THEN 'just too rare' ELSE string(id) END AS code"""
+    lines = spark.range(0, 600_000, numPartitions=100).selectExpr(code, "string(NULL) AS blank")
+    heavy = approx_heavy_keys(lines, ["code", "blank"])
+    assert "SinglePartition" not in heavy._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(heavy, [("code", value, 3000, 300_000) for value in ("everywhere", "in one place")])
+    assert approx_heavy_keys(lines.limit(0), ["code"]).isEmpty()
+
+
 def test_sampled_revenue(spark, folder):
     exact = f"""
         SELECT date_trunc('month', day)::DATE, count(*), sum(amount * price), sum((amount * price) ^ 2)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cleaning import all_present
 from tillhouse.functions.measures import is_finite, line_revenue, round_money
 from tillhouse.functions.times import start_of_day, start_of_month
+from tillhouse.operators.joins import merge_group
 from tillhouse.plans.marts import dated_purchases
 from tillhouse.tables import RECEIPT
 
@@ -19,6 +20,9 @@ _SKETCH_PRECISION = 14
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 10_000
 
+# With so many entries for each key that can be heavy, a count is off by under a fifth of a heavy key's.
+_ENTRIES_PER_HEAVY_KEY = 15
+
 
 def approx_clients_by_day_and_gender(purchases: DataFrame) -> DataFrame:
     """The purchases, and about how many different clients, behind each row of the daily gender rollup."""
@@ -57,15 +61,16 @@ def approx_heavy_keys(
 ) -> DataFrame:
     """The values of some text columns that are on at least one of every ``one_in`` lines that have a value.
 
-    A frequent-items sketch names at most ``2 * one_in`` candidates per column and misses no heavy value. A
+    A value that is heavy among all lines is heavy in one of a fixed number of groups of tasks. For each column
+    and group a frequent-items sketch names at most ``2 * one_in`` candidates, and misses no heavy value. A
     second pass counts only those, so neither pass shuffles the columns' many rare values.
     """
-    sketched = lines.freqItems(list(columns), 0.5 / one_in).toDF(*columns)
-    candidates = sketched.unpivot([], list(columns), "column_name", "values")
-    candidates = candidates.select("column_name", F.explode("values").alias("value"))
+    values = lines.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
+    commonest = F.expr(f"approx_top_k(value, {2 * one_in}, {_ENTRIES_PER_HEAVY_KEY * one_in}).item").alias("values")
+    sketched = values.select("*", merge_group()).groupBy("column_name", "group").agg(commonest)
+    candidates = sketched.select("column_name", F.explode("values").alias("value")).distinct()
     candidates = F.broadcast(candidates.withColumn("key_value", F.col("value")))
 
-    values = lines.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
     named = values.join(candidates, ["column_name", "value"], "left")
     counts = named.groupBy("column_name", "key_value").agg(F.count("*").alias("approx_lines"))
     counts = counts.withColumn("total_lines", F.sum("approx_lines").over(Window.partitionBy("column_name")))
