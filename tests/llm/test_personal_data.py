@@ -68,6 +68,14 @@ def test_validators_and_context_decide_on_the_further_kinds(spark):
         assert [(span.kind, text[span.start : span.end], span.score) for span in spans] == expected
 
 
+def test_an_account_number_does_not_swallow_the_word_after_it(spark):
+    accounts = ["BE68 5390 0754 7034", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332"]
+    accounts += ["PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"]
+    cases = [(account, f"{account} {after}") for account in accounts for after in ("BIC ABCDEF12", "2500 EUR", "")]
+    for (account, text), spans in zip(cases, spans_by_text(spark, [text for _, text in cases]), strict=True):
+        assert [text[span.start : span.end] for span in spans if span.kind == "iban"] == [account], text
+
+
 def test_long_runs_and_many_matches(spark):
     many = "🙂 a@b.co 10.0.0.1 " * 10_000
     runs = ["a" * 500_000 + " @", "1" * 500_000, "1 " * 100_000, "x@" + "a." * 100_000 + "a", "+1" + "(" * 200_000]

@@ -21,6 +21,14 @@ _SUPPORT, _DOUBT = 0.35, 0.3
 _DOUBTING_WORDS = "dummy|example|invoice|isbn|order|sample|serial|sku|tracking|version"
 # Matches are set off by this character, after the text's own have been replaced by the next one.
 _MARK, _UNMARKED = "\x00", "\x01"
+# By length, the countries whose IBANs end in a whole group of four, so that only the length shows where they end.
+_WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 class Detector(NamedTuple):
@@ -58,6 +66,13 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda rest, n: (rest * F.when(n > 9, 100).otherwise(10) + n) % 97) == 1
 
 
+def _iban_pattern() -> str:
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    known = (f"(?<=(?:{codes})..){group}{{{length // 4 - 1}}}" for length, codes in _WHOLE_GROUP_IBANS.items())
+    account = "|".join([*known, group + r"{2,7}(?:\x20?[A-Z0-9]{1,3})?"])
+    return f"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9][0-9](?:{account})(?![A-Za-z0-9])"
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -110,7 +125,7 @@ DETECTORS = (
     Detector(
         kind="iban",
         clue="[0-9]",
-        pattern=r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        pattern=_iban_pattern(),
         is_valid=lambda match: passes_mod_97(F.replace(match, F.lit(" "))),
         score=0.8,
         supporting_words="account|bank|iban|transfer",
