@@ -89,23 +89,27 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     message or the fields of a metadata record, and the payload is the rest of the block, as it is stored.
     A stretch that is no record, or a record that is cut off, gives a row of the type 'unreadable'.
 
-    A file streams through one task, since a payload may look like a record. So an uncompressed file
-    that Spark would split is refused.
+    A file streams through one task, since a payload may look like a record. A gzipped one is parsed by the
+    task that reads it. Spark may split any other, so those are shuffled to put each back in order.
     """
-    split_error = F.raise_error(F.concat(F.lit("compress this archive to read it: "), "_metadata.file_path"))
-    file = F.when(F.col("_metadata.file_block_start") > 0, split_error).otherwise(F.col("_metadata.file_path"))
-    chunks = spark.read.text(path, lineSep=_BLANK_LINE).select(file.alias("file"), F.col("value").cast("binary"))
+    scan = spark.read.text(path, lineSep=_BLANK_LINE)
+    chunk = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary")
+    place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("number")
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    pieces = scan.where(~is_gzipped).select(*chunk, *place)
+    rejoined = pieces.repartition("file").sortWithinPartitions("file", "split", "number").drop("split", "number")
+    chunks = scan.where(is_gzipped).select(*chunk).union(rejoined)
     return chunks.mapInArrow(_parse_files, from_arrow_schema(_RECORD_SCHEMA))
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row for each response or revisit record: it as ``response``, its ``request``, and its list of ``metadata``.
 
-    Each is a struct of all the columns of ``records``, which are read several times and so best materialized.
+    Each is a struct of the columns of ``records``, which are read several times and so best materialized.
     Records belong together, in whichever files they lie, if one is concurrent to the other or both are to a
     third; metadata may also be concurrent to the request alone. Without a request that column is null, and of
-    several the smallest is taken. Requests and metadata count once however often they are stored, and are left
-    out if they have no response. No records give no rows.
+    several the smallest is taken. Requests and metadata count once however often and wherever they are stored,
+    so they name no ``file``, and are left out if they have no response. No records give no rows.
     """
     ids = F.array_distinct(F.array_compact(F.array_prepend(F.coalesce("concurrent_to", F.array()), F.col("record_id"))))
     is_response = F.col("record_type").isin(RESPONSE, REVISIT)
@@ -114,7 +118,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     aliases = of_responses.union(of_requests).distinct()
 
     record = F.struct("*").alias("record")
-    companions = records.where(F.col("record_type").isin(REQUEST, METADATA)).select(record, F.explode(ids).alias("id"))
+    companions = records.where(F.col("record_type").isin(REQUEST, METADATA)).drop("file")
+    companions = companions.select(record, F.explode(ids).alias("id"))
     gathered = lookup(companions, aliases, ["id"]).groupBy("capture").agg(F.collect_set("record").alias("companions"))
     responses = records.where(is_response).select(record, F.col("record_id").alias("capture"))
 
