@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
-from tillhouse.llm import cgk, queries
+from tillhouse.llm import cgk, decontamination, queries
 from tillhouse.llm.decontamination import Search, contamination_report, drop_contaminated, find_leaks
 
 
@@ -89,6 +89,14 @@ def test_many_items_that_share_a_template_are_told_apart(spark):
     assert_same_rows(leaks.select("doc_id", "item_id"), [(0, 7)])
 
 
+def test_a_tight_memory_bound_changes_no_result(spark, monkeypatch):
+    items = [f"{prose(16, 1)} {prose(4, seed)}" for seed in range(2, 42)]
+    docs = documents(spark, [f"{prose(n, -n)} {item}" for n, item in enumerate(items[:6])], partitions=1)
+    monkeypatch.setattr(decontamination, "_MATRIX_CELLS", 300)
+    leaks = find_leaks(docs, benchmark(spark, items), Search(recall=0.999)).select("doc_id", "item_id")
+    assert_same_rows(leaks, [(doc_id, item_id) for doc_id in range(6) for item_id in range(40)])
+
+
 def test_odd_rows(spark):
     item, words = "Which river crosses the Élan valley before it meets the sea?", prose(12, 1).split()
     items = [(1, item), (1, item), (2, None), (3, ""), (4, "?!"), (None, " ".join(words)), (6, "北京是中国的首都")]

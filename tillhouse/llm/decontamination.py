@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -217,12 +218,12 @@ def _whole_items(matches: pa.Table, words: _Words, index: _Index) -> tuple[np.nd
 
 def _matches(words: _Words, known_grams: np.ndarray, size_class: _SizeClass) -> Iterator[pa.Table]:
     """``doc``, ``start``, ``item`` and ``edits`` of verified pieces, given where the block's word groups occur."""
-    slack, (count, longest) = int(size_class.allowed_edits.max()), size_class.patterns.shape
+    slack, longest = int(size_class.allowed_edits.max()), size_class.patterns.shape[1]
     width = longest + 3 * slack
-    for starts in _portions(_dense_starts(known_grams, size_class.fewest_grams, longest + slack), max(width, count)):
+    for starts in _portions(_dense_starts(known_grams, size_class.fewest_grams, longest + slack), width):
         docs = owners(words.offsets, starts)
-        shares_key = _candidates(words.windows(docs, starts, size_class.window), size_class)
-        for pairs in _portions(np.argwhere(shares_key), width):
+        candidates = _candidates(words.windows(docs, starts, size_class.window), size_class)
+        for pairs in chain.from_iterable(_portions(found, width) for found in candidates):
             doc, start, piece = docs[pairs[:, 0]], starts[pairs[:, 0]], pairs[:, 1]
             edits = cgk.substring_distances(size_class.patterns[piece], words.windows(doc, start - slack, width))
             verified = pa.table({"doc": doc, "start": start, "item": size_class.items[piece], "edits": edits})
@@ -237,16 +238,22 @@ def _dense_starts(marks: np.ndarray, fewest: int, reach: int) -> np.ndarray:
     return ranges(earliest, np.maximum(latest - earliest + 1, 0))
 
 
-def _candidates(windows: np.ndarray, size_class: _SizeClass) -> np.ndarray:
-    """For each window and piece, whether they share a key."""
-    shares_key = np.zeros((len(windows), len(size_class.patterns)), bool)
+def _candidates(windows: np.ndarray, size_class: _SizeClass, first_number: int = 0) -> Iterator[np.ndarray]:
+    """The numbers of each window and piece that share a key. Windows with too many such pairs are taken by halves."""
+    count, pairs = len(size_class.patterns), np.zeros(0, np.int64)
     for walk, piece_keys, pieces in size_class.tables:
         keys = cgk.keys(windows, walk).ravel()
         first = np.searchsorted(piece_keys, keys)
         hits = np.flatnonzero(piece_keys.take(first, mode="clip") == keys)
         counts = np.searchsorted(piece_keys, keys[hits], side="right") - first[hits]
-        shares_key[np.repeat(hits % len(windows), counts), pieces[ranges(first[hits], counts)]] = True
-    return shares_key
+        if len(pairs) + counts.sum() > _MATRIX_CELLS and (half := len(windows) // 2):
+            yield from _candidates(windows[:half], size_class, first_number)
+            yield from _candidates(windows[half:], size_class, first_number + half)
+            return
+        numbers = np.repeat(first_number + hits % len(windows), counts)
+        pairs = np.sort(np.append(pairs, numbers * count + pieces[ranges(first[hits], counts)]))
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    yield np.column_stack(np.divmod(pairs, count))
 
 
 def _portions(values: np.ndarray, width: int) -> Iterator[np.ndarray]:
