@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tillhouse.llm import exact_dedup, repeats, simhash
+from tillhouse.llm import documents, exact_dedup, repeats, simhash
 from tillhouse.session import materialize
 
 ROWS, TASKS = 12_000, 16
@@ -60,3 +60,22 @@ def test_a_crowd_of_close_fingerprints_is_not_linked_pair_by_pair(numbers):
     crowd = numbers.selectExpr("shiftleft(1L, int(doc_id % 64)) ^ shiftleft(1L, int(doc_id div 64)) AS fingerprint")
     members = crowd.distinct().count()
     assert members == 2017 and simhash.close_links(crowd, 2).distinct().count() < 65 * members
+
+
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_a_wholly_repeated_row_meets_its_finding_in_many_tasks(spark, hot_id):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", TASKS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    numbers = session.range(0, ROWS, numPartitions=4 * TASKS).toDF("doc_id")
+    ids = numbers.select(F.when(F.col("doc_id") % 3 == 0, hot_id).otherwise(F.col("doc_id")).alias("doc_id"))
+    docs = ids.withColumns({"text": noise("doc_id", 1), "tags": F.expr("map('a', 1)"), "_salt": F.lit("own")})
+    findings = materialize(docs.select(*documents.identity()).distinct())
+
+    tasks = documents.with_findings(docs, findings, "inner").groupBy(F.spark_partition_id()).count()
+    largest, total = tasks.agg(F.max("count"), F.sum("count")).first()
+    assert total == ROWS and largest < ROWS / 5
+    kept, others = documents.only(docs, findings), documents.without(docs, findings.where("doc_id > 0"))
+    assert kept.dtypes == others.dtypes == docs.dtypes
+    assert (kept.count(), others.count()) == (2 * ROWS // 3 + 1, ROWS // 3)

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import sized
+from tillhouse.operators.joins import HotKeys, lookup
+from tillhouse.session import fits_broadcast, sized
 
 IDENTITY = ("doc_id", "text_hash")
 IDENTITY_DDL = "doc_id bigint, text_hash bigint"
@@ -25,16 +26,13 @@ def identity() -> list[Column]:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to ``findings`` that have at most one row for each ``IDENTITY``."""
-    # Longer than any name that the documents have.
-    key = "identity" + "_" * max(map(len, docs.columns))
-    named = findings.select(_key(*IDENTITY).alias(key), *findings.drop(*IDENTITY).columns)
-    return docs.select("*", _key(*identity()).alias(key)).join(named, key, how).drop(key)
+    """Join the ``doc_id`` and ``text`` of documents to ``findings`` that have at most one row for each ``IDENTITY``."""
+    return _joined(docs, ["doc_id", "text"], findings, how).drop("_identity")
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``IDENTITY`` is not among the ``rejected``, with all their columns."""
-    return with_findings(docs, sized(rejected.select(*IDENTITY).distinct()), "left_anti")
+    return _joined(docs, [_whole_row()], sized(rejected.select(*IDENTITY).distinct()), "left_anti").select("row.*")
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -42,14 +40,28 @@ def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
     Among rows with the same id and text, the other columns decide, so the order of the input does not.
     """
-    packed = docs.select(_key(*identity()), F.struct("*").alias("row"))
-    matched = packed.join(sized(chosen.select(_key(*IDENTITY))), "_identity", "left_semi")
-    # The window needs the same partitioning as the join, so the documents are shuffled once.
+    matched = _joined(docs, [_whole_row()], sized(chosen.select(*IDENTITY)), "left_semi")
+    # The window reuses the partitioning of a plain join. After any other, each task sends only its best rival.
     other_columns = F.col("row").dropFields("text").cast("string")
     rivals = Window.partitionBy("_identity").orderBy(other_columns, F.isnull("row.text"))
     return matched.withColumn("rank", F.row_number().over(rivals)).where("rank = 1").select("row.*")
 
 
+def _joined(docs: DataFrame, columns: list[Column | str], findings: DataFrame, how: str) -> DataFrame:
+    """Join some columns of the documents to their findings. A row that is repeated very often is salted."""
+    keyed = docs.select(_key(*identity()), *columns)
+    named = findings.select(_key(*IDENTITY), *findings.drop(*IDENTITY).columns)
+    # An identity is frequent only if its id is, and that shows without reading any text.
+    if not fits_broadcast(named) and HotKeys(docs, ["doc_id"]).hashes(["doc_id"]):
+        return lookup(keyed, named, ["_identity"], how)
+    return keyed.join(named, "_identity", how)
+
+
+def _whole_row() -> Column:
+    """All columns as one, so that none of their names can clash."""
+    return F.struct("*").alias("row")
+
+
 def _key(doc_id: Column | str, text_hash: Column | str) -> Column:
     """An identity as one value that is never null, and so can be joined on."""
     return F.concat_ws(" ", doc_id, text_hash).alias("_identity")
