@@ -1,6 +1,7 @@
 """A bidirectional gated recurrent network over bytes that gives every position a class, in NumPy.
 
 Symbols come as a matrix of positions by lanes, and all lanes of both directions advance in one step.
+Gates and candidates are squashed by the softsign x / (1 + |x|), as tanh is slow without wide vector units.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def random_network(classes: int, units: int, random: np.random.Generator) -> Net
 
     inputs = normal(0.2, 3, 2 * _SYMBOLS, units)
     inputs[_UPDATE] += 0.7
-    inputs[_UPDATE, PADDING::_SYMBOLS] = 100
+    inputs[_UPDATE, PADDING::_SYMBOLS] = 1e20
     scale = 0.5 / np.sqrt(units)
     return Network(inputs, normal(scale, 3, 2, units, units), normal(scale, 2, classes, units), normal(0, classes))
 
@@ -65,9 +66,9 @@ def gradient(network: Network, symbols: np.ndarray, labels: np.ndarray) -> Netwo
         (reset, update, candidate), recalled, _ = history[step]
         before = states[:, step - 1] if step else np.zeros_like(to_state)
         to_state += from_outputs[:, step]
-        to_candidate = to_state * (1 - update) * (1 - candidate * candidate)
-        to_reset = to_candidate * recalled * 2 * reset * (1 - reset)
-        to_update = to_state * (before - candidate) * 2 * update * (1 - update)
+        to_candidate = to_state * (1 - update) * _softsign_slope(candidate)
+        to_reset = to_candidate * recalled * _softsign_slope(2 * reset - 1) / 2
+        to_update = to_state * (before - candidate) * _softsign_slope(2 * update - 1) / 2
         to_inputs[:, step] = to_reset, to_update, to_candidate
         to_products = np.stack([to_reset, to_update, to_candidate * reset])
         to_recurrent += before.swapaxes(1, 2) @ to_products
@@ -99,20 +100,29 @@ def _steps(network: Network, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.
     state = np.zeros((*rows.shape[1:], network.recurrent.shape[-1]), network.inputs.dtype)
     for row in rows:
         gates, products = network.inputs.take(row, axis=1), state @ network.recurrent
-        # (1 + tanh x) / 2 is the logistic function of 2x, and NumPy computes it faster.
         switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]
         switches += products[:_CANDIDATE]
-        np.tanh(switches, out=switches)
+        _apply_softsign(switches)
         switches += 1
         switches *= 0.5
         candidate += gates[_RESET] * products[_CANDIDATE]
-        np.tanh(candidate, out=candidate)
+        _apply_softsign(candidate)
         state = state - candidate
         state *= gates[_UPDATE]
         state += candidate
         yield gates, products[_CANDIDATE], state
 
 
+def _apply_softsign(values: np.ndarray) -> None:
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
+
+
+def _softsign_slope(squashed: np.ndarray) -> np.ndarray:
+    return np.square(1 - np.abs(squashed))
+
+
 def _classify(network: Network, states: np.ndarray) -> np.ndarray:
     _, steps, lanes, units = states.shape
     forward, backward = (network.outputs @ states.reshape(2, -1, units).swapaxes(1, 2)).reshape(2, -1, steps, lanes)
