@@ -34,6 +34,29 @@ def assert_as_plain(spark, rows, window, **options):
     assert_same_rows(actual, list(plain_removal(rows, window)))
 
 
+def plain_passages(rows, words):
+    def windows(text):
+        found = list(re.finditer(rb"\S+", text))
+        spelled = [word[0] for word in found]
+        for at in range(len(found) - words + 1):
+            yield hash(tuple(spelled[at : at + words])), found[at].start(), found[at + words - 1].end()
+
+    texts = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    counts = Counter(key for _, text in texts for key, _, _ in windows(text))
+    for doc_id, text in texts:
+        covered = bytearray(len(text))
+        for key, start, end in windows(text):
+            if counts[key] > 1:
+                covered[start:end] = b"x" * (end - start)
+        yield doc_id, [match.span() for match in re.finditer(b"x+", covered)]
+
+
+def assert_passages_as_plain(spark, rows, words, **options):
+    result = remove_repeats(with_clashing_columns(documents(spark, rows)), passage_words=words, **options).collect()
+    actual = [(row.doc_id, [tuple(span) for span in row.passages]) for row in result]
+    assert_same_rows(actual, list(plain_passages(rows, words)))
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([b"\x00", b"\xff", b"abcdefghi"]), max_size=40).map(b"".join), st.integers(1, 20))
 def test_the_radix_sort_leaves_the_repeated_windows_in_order(data, depth):
@@ -83,14 +106,59 @@ def test_a_passage_in_many_documents_is_dealt_over_several_levels(strained):
     assert_as_plain(strained, list(enumerate(texts)), 40, bucket_windows=16)
 
 
+def test_a_repeat_of_over_fifty_short_words_is_reported_and_kept(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{at}" for at in range(words)) for letter, words in (("a", 51), ("b", 50)))
+    texts = [f"one {over} two", f"three {over}", f"four {fifty} five", f"six {fifty}", prose(200, 1)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passages(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_bytes")
+    assert_same_rows(result, [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+
+
+def test_passages_of_odd_rows(strained):
+    shared, long = prose(51, 1), prose(40_000, 2)
+    rows = [
+        *enumerate(ODD_TEXTS),
+        (20, shared),
+        (21, " é\n" + shared.replace(" ", "\t\r\n ") + "\x0b"),
+        (22, shared.replace(" ", "\u00a0", 1) + " more"),
+        (23, " ".join(shared.split()[:25])),
+        (24, " ".join(shared.split()[25:])),
+        (25, f"{shared}s"),
+        (26, "a " * 51),
+        (27, "b " * 52),
+        (28, long + long[100_000:100_500]),
+        *[(29, prose(100, 3))] * 2,
+        (29, prose(100, 4)),
+        (None, f"{prose(100, 5)} {shared}"),
+    ]
+    assert_passages_as_plain(strained, rows, 51)
+
+
+def test_one_word_is_no_passage(spark):
+    with pytest.raises(ValueError, match="two words"):
+        remove_repeats(documents(spark, []), passage_words=1)
+
+
+@pytest.mark.parametrize("words", [2, 9])
+def test_passages_whose_words_overflow_a_bucket(spark, words):
+    draw = random.Random(words)
+    texts = [" ".join(draw.choices(["a", "b" * 30], k=draw.randint(0, 24))) for _ in range(60)]
+    assert_passages_as_plain(spark, list(enumerate([*texts, "c"])), words, window=1000, bucket_windows=2)
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
 
+def test_no_rows_give_no_passages(spark):
+    assert remove_repeats(documents(spark, []), passage_words=51).isEmpty()
+
+
 def test_the_query_matches_the_count_on_the_sample(spark, data_root):
-    removals = plain_removal(sample_rows(data_root, "documents", "doc_id", "text"), 400)
+    rows = sample_rows(data_root, "documents", "doc_id", "text")
+    passage_bytes = [sum(end - start for start, end in spans) for _, spans in plain_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in removals
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), in_passages)
+        for (doc_id, size, spans, kept), in_passages in zip(plain_removal(rows, 400), passage_bytes, strict=True)
     ]
     assert_same_rows(queries.repeated_passages(spark, f"{data_root}/sf0.01"), expected)

@@ -8,6 +8,8 @@ tasks, so hashes only route windows and never decide that two are equal.
 An anchor with too many runs, as in a passage that a third of the corpus has, is dealt over several sorts.
 Each reports its repeats and hands one window of every group to the next level, whose longer grams part
 windows more finely. In the end the gram is the whole window, and only equal windows remain to be merged.
+
+A window is so many bytes or so many words. The sort is the same for both, and spans are always in bytes.
 """
 
 from __future__ import annotations
@@ -23,24 +25,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import suffixes
-from tillhouse.llm.batches import binary_array, flat_bytes, offsets_of, owners, ranges, slices
+from tillhouse.llm.batches import binary_array, offsets_of, owners, ranges, slices
 from tillhouse.llm.documents import IDENTITY, IDENTITY_DDL, identity, text_or_empty, with_findings
+from tillhouse.llm.units import Bytes, Unit, Words
+from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import lookup
 from tillhouse.session import materialize, shuffle_partitions, sized
 
 WINDOW_BYTES = 400
+PASSAGE_WORDS = 51
 BUCKET_WINDOWS = 1024
 
 # How much text one sort is given. It takes about sixty times as much memory.
 _SORT_BYTES = 1 << 20
 _SLICE_BYTES = 4 << 20
+_FEWEST_PART_RUNS = 8
 
 _SPAN_DDL = f"{IDENTITY_DDL}, start bigint, length bigint"
 _RUN_DDL = f"{_SPAN_DDL}, anchor bigint, recurs boolean"
+_SPANS_DDL = "array<struct<start: bigint, end: bigint>>"
 _SPANS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows: int = BUCKET_WINDOWS, passage_words: int | None = None
+) -> DataFrame:
     """For each document: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans, and the bytes that are ``kept``.
 
     A byte of UTF-8 is removed if it lies in a string of ``window`` bytes that also starts anywhere else in the
@@ -48,22 +57,36 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows:
     any other. ``kept`` is binary because a span may end inside a character. A null text is empty, a text
     shorter than the window stays whole, ids may be null, no rows give no rows, and other columns are ignored.
 
-    ``bucket_windows`` is how much text, in window lengths, one anchor may bring to one sort. It changes no result.
+    A passage of many short words may not fill the window. With ``passage_words``, a further column ``passages``
+    has the maximal spans covered by so many words in a row that also start anywhere else in the input, whatever
+    ASCII white space parts them. They are only reported, and change neither ``removed`` nor ``kept``.
+
+    One anchor may bring ``bucket_windows`` bytes to one sort for each unit of its window. That changes no result.
     """
-    spans = repeated_spans(docs, window, bucket_windows).groupBy(*IDENTITY)
-    spans = sized(spans.agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans")))
+    found = {"removed": repeated_spans(docs, window, bucket_windows)}
+    ddl = f"doc_id bigint, n_bytes bigint, removed {_SPANS_DDL}, kept binary"
+    if passage_words is not None:
+        found["passages"] = repeated_spans(docs, passage_words, bucket_windows, Words)
+        ddl += f", passages {_SPANS_DDL}"
+    span = F.struct("start", "length")
+    spans = union_all([rows.select(*IDENTITY, span.alias(name)) for name, rows in found.items()], allow_missing=True)
+    spans = sized(spans.groupBy(*IDENTITY).agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in found)))
     marked = with_findings(docs.select("doc_id", "text"), spans, "left")
-    texts = marked.select(identity()[0], text_or_empty().cast("binary").alias("text"), "spans")
-    ddl = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
+    texts = marked.select(identity()[0], text_or_empty().cast("binary").alias("text"), *found)
     return texts.mapInArrow(_cut_out, ddl)
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows: int = BUCKET_WINDOWS) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``start`` and ``length`` of spans, maybe overlapping, that cover just the repeats."""
-    if window < 1 or bucket_windows < 2:
-        raise ValueError("a window has at least one byte, and a bucket at least two windows")
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows: int = BUCKET_WINDOWS, unit: Unit = Bytes
+) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``start`` and ``length`` of spans, maybe overlapping, that cover just the repeats.
+
+    A repeat has at least ``window`` of the ``unit``, which is ``Bytes`` or ``Words``.
+    """
+    if window < unit.SHORTEST_WINDOW or bucket_windows < 2:
+        raise ValueError("a window has at least one byte or two words, and a bucket at least two windows")
     texts = docs.select(*identity(), text_or_empty().cast("binary").alias("text"))
-    runs = materialize(texts.mapInArrow(partial(_find_runs, window=window), _RUN_DDL))
+    runs = materialize(texts.mapInArrow(partial(_find_runs, window=window, unit=unit), _RUN_DDL))
     spans = runs.drop("anchor", "recurs").limit(0)
     for level in count():
         shared = materialize(_shared_anchors(runs, bucket_windows * window))
@@ -73,7 +96,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows:
         rivals = lookup(runs, shared.drop("bytes"), ["anchor"]).drop("recurs")
         rivals = _with_text(rivals, docs) if level == 0 else rivals
         sorts = _dealt(rivals, total_bytes).groupBy("task", "sort")
-        outcome = materialize(sorts.applyInArrow(_sorter(window, level), f"{_RUN_DDL}, text binary"))
+        outcome = materialize(sorts.applyInArrow(_sorter(window, unit, level), f"{_RUN_DDL}, text binary"))
         spans = spans.unionByName(outcome.where("anchor IS NULL").select(spans.columns))
         runs = outcome.where("anchor IS NOT NULL")
 
@@ -81,8 +104,10 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, bucket_windows:
 def _shared_anchors(runs: DataFrame, bucket_bytes: int) -> DataFrame:
     """The anchors under which a window may repeat, with their ``bytes`` and the ``parts`` to deal them over."""
     is_shared = (F.count("*") > 1) | F.bool_or("recurs")
-    sizes = runs.groupBy("anchor").agg(F.sum("length").alias("bytes"), is_shared.alias("is_shared"))
-    return sizes.where("is_shared").select("anchor", "bytes", F.ceil(F.col("bytes") / bucket_bytes).alias("parts"))
+    # One window of long words can overflow a bucket, yet runs have to meet for the levels to come to an end.
+    parts = F.ceil(F.least(F.sum("length") / bucket_bytes, F.count("*") / _FEWEST_PART_RUNS)).alias("parts")
+    sizes = runs.groupBy("anchor").agg(F.sum("length").alias("bytes"), parts, is_shared.alias("is_shared"))
+    return sizes.where("is_shared").drop("is_shared")
 
 
 def _with_text(runs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -108,23 +133,24 @@ def _anchors(window: int, level: int) -> suffixes.Anchors:
     return suffixes.Anchors(window, window - 3 * window // 4 // 8**level, seed=level)
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _find_runs(batches: Iterator[pa.RecordBatch], window: int, unit: Unit) -> Iterator[pa.RecordBatch]:
     anchors = _anchors(window, level=0)
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
             docs = batch[part]
-            data, offsets = flat_bytes(docs["text"])
-            runs = anchors.runs(data, offsets, suffixes.windows_within(offsets, window))
-            doc = owners(offsets, runs.starts)
-            place = {name: docs[name].take(doc) for name in IDENTITY} | {"start": runs.starts - offsets[doc]}
-            yield pa.record_batch(place | {"length": runs.lengths, "anchor": runs.anchors, "recurs": runs.recurs})
+            units = unit(docs["text"])
+            runs = anchors.runs(units.hashes, units.offsets, suffixes.windows_within(units.offsets, window))
+            doc = owners(units.offsets, runs.starts)
+            starts, lengths = units.in_bytes(runs.starts, runs.lengths)
+            place = {name: docs[name].take(doc) for name in IDENTITY} | {"start": starts - units.byte_offsets[doc]}
+            yield pa.record_batch(place | {"length": lengths, "anchor": runs.anchors, "recurs": runs.recurs})
 
 
-def _sorter(window: int, level: int):
-    return lambda runs: _sort(runs, window, level)
+def _sorter(window: int, unit: Unit, level: int):
+    return lambda runs: _sort(runs, window, unit, level)
 
 
-def _sort(runs: pa.Table, window: int, level: int) -> pa.Table:
+def _sort(runs: pa.Table, window: int, unit: Unit, level: int) -> pa.Table:
     """Rows without an anchor for the repeated spans, and rows with one for the runs that go to the next level."""
     runs = runs.sort_by("anchor")
     # Equal runs are repeats from end to end, and one of them can stand for all in the sort.
@@ -133,14 +159,16 @@ def _sort(runs: pa.Table, window: int, level: int) -> pa.Table:
     whole = runs.select([*IDENTITY, "start", "length"]).filter(copies[kind] > 1)
     runs = runs.take(firsts)
 
-    data, offsets = flat_bytes(runs["text"].combine_chunks())
+    units = unit(runs["text"].combine_chunks())
+    offsets = units.offsets
     windows = suffixes.windows_within(offsets, window)
     buckets = np.repeat(runs["anchor"].to_numpy(), np.diff(offsets) - window + 1)
-    repeated, opens_group = suffixes.equal_groups(data, np.flatnonzero(windows), buckets, window)
+    repeated, opens_group = suffixes.equal_groups(units.codes, np.flatnonzero(windows), buckets, window)
 
     def located(starts: np.ndarray, lengths: np.ndarray) -> dict:
         run = owners(offsets, starts)
-        place = {"start": runs["start"].to_numpy()[run] + starts - offsets[run], "length": lengths}
+        starts, lengths = units.in_bytes(starts, lengths)
+        place = {"start": runs["start"].to_numpy()[run] + starts - units.byte_offsets[run], "length": lengths}
         return {name: runs[name].take(run) for name in IDENTITY} | place
 
     is_repeated = np.zeros_like(windows)
@@ -149,8 +177,9 @@ def _sort(runs: pa.Table, window: int, level: int) -> pa.Table:
 
     undecided = windows & np.repeat(runs["parts"].to_numpy() > 1, np.diff(offsets))
     undecided[repeated[~opens_group]] = False
-    onward = _anchors(window, level + 1).runs(data, offsets, undecided)
-    text = binary_array(data[ranges(onward.starts, onward.lengths)], offsets_of(onward.lengths))
+    onward = _anchors(window, level + 1).runs(units.hashes, offsets, undecided)
+    starts, lengths = units.in_bytes(onward.starts, onward.lengths)
+    text = binary_array(units.data[ranges(starts, lengths)], offsets_of(lengths))
     handed_on = located(onward.starts, onward.lengths)
     handed_on |= {"anchor": onward.anchors, "recurs": onward.recurs, "text": text}
     return pa.concat_tables([pa.table(handed_on), whole, partial_spans], promote_options="default")
@@ -161,15 +190,17 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batch["text"], _SLICE_BYTES):
             docs = batch[part]
             texts = docs["text"].to_pylist()
-            removed = [_merged(spans or []) for spans in docs["spans"].to_pylist()]
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"],
-                    "n_bytes": pa.array(map(len, texts), pa.int64()),
-                    "removed": pa.array(removed, _SPANS_TYPE),
-                    "kept": pa.array(map(_outside, texts, removed), pa.binary()),
-                }
-            )
+            removed = [_merged(spans or []) for spans in docs["removed"].to_pylist()]
+            columns = {
+                "doc_id": docs["doc_id"],
+                "n_bytes": pa.array(map(len, texts), pa.int64()),
+                "removed": pa.array(removed, _SPANS_TYPE),
+                "kept": pa.array(map(_outside, texts, removed), pa.binary()),
+            }
+            if "passages" in docs.schema.names:
+                passages = [_merged(spans or []) for spans in docs["passages"].to_pylist()]
+                columns["passages"] = pa.array(passages, _SPANS_TYPE)
+            yield pa.record_batch(columns)
 
 
 def _merged(spans: list[dict]) -> list[tuple[int, int]]:

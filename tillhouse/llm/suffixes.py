@@ -1,6 +1,7 @@
 """Windows of a byte array: anchors that bring equal ones together, and a radix sort that tells them apart.
 
 A window is the first bytes of a suffix. Sets of windows are boolean arrays that mark where they start.
+Wider integers, such as the codes of words, may stand in place of bytes. Positions and lengths then count those.
 """
 
 from __future__ import annotations
@@ -87,11 +88,12 @@ def equal_groups(
     which it varies, and lets go of the suffixes that now stand alone. The result is those that never did,
     in sorted order, with a mark on the first of each group. They are exactly the repeated windows.
     """
-    padded = np.append(data, np.zeros(_DIGIT_BYTES, np.uint8))
-    digit_at = np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
+    step = _DIGIT_BYTES // data.itemsize
+    padded = np.append(data, np.zeros(step, data.dtype))
+    digit_at = np.ndarray(len(data), ">u8", padded, strides=(data.itemsize,)).astype(np.uint64)
     starts, opens = starts.copy(), np.append(True, buckets[1:] != buckets[:-1])[: len(starts)]
-    for done in range(0, depth, _DIGIT_BYTES):
-        digits = digit_at[done:][starts] >> np.uint64(8 * max(done + _DIGIT_BYTES - depth, 0))
+    for done in range(0, depth, step):
+        digits = digit_at[done:][starts] >> np.uint64(8 * data.itemsize * max(done + step - depth, 0))
         bounds = np.flatnonzero(np.append(opens, True))
         varies = np.flatnonzero((digits[1:] != digits[:-1]) & ~opens[1:])
         is_mixed = np.zeros(len(bounds) - 1, bool)
